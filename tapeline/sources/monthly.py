@@ -1,0 +1,68 @@
+"""The stand's text table: Parquet folders by month, registered in the catalog for SQL users."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapeline.functions.times import year_month
+from tapeline.sources import layouts
+from tapeline.sources.tables import Table
+
+
+class MonthlyTable(Table):
+    """The external table ``database.table``, whose files lie under ``path``."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str, database_dir: str | None = None):
+        if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
+            raise ValueError(f"Expected a name like database.table, got {name!r}.")
+        super().__init__(spark, path, layouts.STAND_BY_MONTH)
+        self.name = name
+        self._database_dir = database_dir
+
+    @property
+    def life(self) -> str:
+        """A name that changes whenever the table is recreated, for keeping each life's stream progress apart."""
+        return self.folder.removeprefix(self.path).strip("/") or "first"
+
+    def create(self) -> "MonthlyTable":
+        """Make the database and the table if they are absent, keeping any rows that are already stored."""
+        super().create()
+        location = f"LOCATION {self._location(self._database_dir)}" if self._database_dir else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]} {location}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema}) USING parquet "
+            f"PARTITIONED BY (yyyymm) LOCATION {self._location(self.folder)}"
+        )
+        self._register_months()
+        return self
+
+    def recreate(self) -> "MonthlyTable":
+        """Drop the table and make it anew, empty, in a new version folder. The old files stay where they are."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name):
+            if catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is not an external table; dropping it would delete its files.")
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self.clear()
+        return self.create()
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add text trades once per label, each to the month of its time."""
+        super().append(with_month(rows), label)
+        self._register_months()
+
+    def _register_months(self) -> None:
+        partitions = " ".join(f"PARTITION ({month})" for month in self._files.find(self.folder, "yyyymm=*"))
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _location(self, path: str) -> str:
+        """A path as an SQL literal. It is made absolute, or the catalog would look in its warehouse folder."""
+        escaped = self._files.absolute(path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("yyyymm", year_month(F.col("trade_time")))
