@@ -1,8 +1,11 @@
 """Strict JSON parsing that remembers each value's type, so that 5, 5.0 and "5" stay apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapeline.functions.binding import let
 from tapeline.functions.numbers import finite_or_null
 
 # Epoch milliseconds from here on (the year 2096) are taken for times in another unit.
@@ -11,30 +14,30 @@ EPOCH_MS_LIMIT = 4_000_000_000_000
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def parse_envelope(payload: Column, object_type: str) -> Column:
-    """Parse a payload for :func:`enveloped_object`.
+def read_object(payload: Column, object_type: str, read: Callable[[Column], Column]) -> Column:
+    """Parse a payload once and ``read`` it: as ``object_type``, or as null unless it is one well-formed JSON object.
 
-    Spark's parser stops after the first value and ignores whatever follows it. As the first
-    element of an array, a payload with trailing text is a syntax error.
+    Spark's parser stops after the first value and ignores whatever follows it, so the payload is
+    parsed as the first element of an array, where trailing text is a syntax error.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
-    return F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
 
+    def only_object(envelope: Column) -> Column:
+        return F.when(envelope["corrupt"].isNull() & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
 
-def enveloped_object(envelope: Column) -> Column:
-    """The parsed payload, or null unless it is exactly one well-formed JSON object."""
-    items = envelope["items"]
-    return F.when(envelope["corrupt"].isNull() & (F.size(items) == 2), F.get(items, 0))
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    envelope = F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
+    return let(let(envelope, only_object), read)
 
 
-def json_type(variant_schema: Column) -> Column:
-    """JSON's name for the type that ``schema_of_variant`` reports."""
+def json_type(value: Column) -> Column:
+    """JSON's name for a value's type."""
+    schema = F.schema_of_variant(value)
     return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema == "VOID", "null")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema.startswith("OBJECT"), "object")
+        F.when(schema == "STRING", "string")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema.startswith("OBJECT"), "object")
         .otherwise("number")
     )
 

@@ -17,6 +17,10 @@ EPOCH = datetime(1970, 1, 1)
 # Writers store a time in 1970 when the real one is missing or in the wrong unit.
 FIRST_CREDIBLE_TIME = datetime(2000, 1, 1)
 
+# The lake's folder names for rows that have no time.
+UNKNOWN_YEAR = "unknown_year"
+UNKNOWN_MONTH = "unknown_month"
+
 MOSCOW_ZONE = "Europe/Moscow"
 MOSCOW_OFFSET = timedelta(hours=3)
 
@@ -38,7 +42,7 @@ def instant(moment: datetime) -> Column:
 
 
 def bucket_start(time: Column | str, width_seconds: int) -> Column:
-    """The start of the epoch-aligned bucket. Spark allows one bucket width per projection."""
+    """The start of the epoch-aligned bucket. Spark drops rows without a time, and allows one width per projection."""
     return F.window(time, f"{width_seconds} seconds").start
 
 
@@ -74,7 +78,17 @@ def utc_date(time: str) -> Column:
     return F.col(time).cast("date")
 
 
-def year_month(time: Column) -> Column:
+def year_month(time: str) -> Column:
     """The year times 100 plus the month."""
-    day = time.cast("date")
+    day = utc_date(time)
     return F.year(day) * 100 + F.month(day)
+
+
+def year_text(time: str) -> Column:
+    """The year in four digits, as the lake's folders have it."""
+    return F.coalesce(F.lpad(F.year(utc_date(time)).cast("string"), 4, "0"), F.lit(UNKNOWN_YEAR))
+
+
+def month_text(time: str) -> Column:
+    """The month in two digits, as the lake's folders have it."""
+    return F.coalesce(F.lpad(F.month(utc_date(time)).cast("string"), 2, "0"), F.lit(UNKNOWN_MONTH))

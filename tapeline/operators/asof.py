@@ -6,29 +6,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import bucket_start
+from tapeline.scratch import materialize
 
+ROWS_PER_LANE = 500_000
 
-def with_latest_tick(rows: DataFrame, time: str, ticks: DataFrame, tick_time: str, max_age_seconds: int) -> DataFrame:
+
+def with_latest_tick(
+    rows: DataFrame,
+    time: str,
+    ticks: DataFrame,
+    tick_time: str,
+    max_age_seconds: int,
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
     """Add the columns of the latest tick at or before each row's time, null if it is older than the limit.
 
-    ``ticks`` has one row per time. The lookup runs on the rows' distinct times, in slices as long
-    as the age limit, so a slice is bounded by the clock's resolution however busy it is. The rows
-    themselves only pass through an equi-join, in which adaptive execution splits a hot time.
+    ``ticks`` has one row per time and no nulls. Rows and ticks are sorted together in slices as
+    long as the age limit, so the rows are shuffled once and never multiplied. A crowded slice is
+    dealt into several lanes, each with a copy of the ticks. Equal rows go by their source partition.
     """
     max_age = timedelta(seconds=max_age_seconds)
-    own_slice = F.col("_slice")
-    offered = ticks.select(
-        F.col(tick_time).alias(time),
-        F.struct(*ticks.columns).alias("_tick"),
-        bucket_start(tick_time, max_age_seconds).alias("_slice"),
-    ).withColumn("_slice", F.explode(F.array(own_slice, own_slice + max_age)))
-    wanted = rows.select(time).distinct().withColumn("_slice", bucket_start(time, max_age_seconds))
-
-    ticks_first = Window.partitionBy("_slice").orderBy(time, "_wanted").rowsBetween(Window.unboundedPreceding, 0)
-    found = (
-        offered.unionByName(wanted, allowMissingColumns=True)
-        .withColumn("_wanted", F.isnull("_tick"))
-        .withColumn("_tick", F.last("_tick", ignorenulls=True).over(ticks_first))
-        .where(F.col("_wanted") & (F.col("_tick")[tick_time] >= F.col(time) - max_age))
+    own_slice, lanes = F.col("_slice"), F.coalesce("_lanes", F.lit(1))
+    sliced = rows.withColumn("_slice", bucket_start(time, max_age_seconds))
+    sizes = sliced.groupBy("_slice").agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
+    crowded = materialize(sizes.where(F.col("_lanes") > 1), "crowded-slices")
+
+    dealt = (
+        sliced.withColumn("_lot", F.hash(F.spark_partition_id(), time))
+        .join(crowded, "_slice", "left")
+        .select(*rows.columns, own_slice, F.pmod("_lot", lanes).alias("_lane"))
+    )
+    offered = (
+        ticks.withColumns({time: F.col(tick_time), "_slice": bucket_start(tick_time, max_age_seconds)})
+        .withColumn("_slice", F.explode(F.array(own_slice, own_slice + max_age)))
+        .join(crowded, "_slice", "left")
+        .select(*ticks.columns, time, own_slice, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+    )
+    ticks_first = Window.partitionBy("_slice", "_lane").orderBy(time, "_is_row")
+    so_far = ticks_first.rowsBetween(Window.unboundedPreceding, 0)
+    is_fresh = F.col(time) - F.col(tick_time) <= max_age
+    return (
+        dealt.unionByName(offered, allowMissingColumns=True)
+        .withColumn("_is_row", F.isnull(tick_time))
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ticks.columns})
+        .where("_is_row")
+        .select(*rows.columns, *(F.when(is_fresh, F.col(name)).alias(name) for name in ticks.columns))
     )
-    return rows.join(found.select(time, "_tick.*"), time, "left")

@@ -30,7 +30,8 @@ def with_exponential_average(series: DataFrame, span: int) -> DataFrame:
 
     The recurrence is linear, so a row's average is what its own day's prices contribute plus a
     decayed share of the average that the day began with. Days are computed in parallel, and only
-    one summary per symbol and day is chained.
+    one summary per symbol and day is chained. With join keys that can't be null, Spark adds no
+    filter to one side of the join, and so computes the series once for both.
     """
     if span < MIN_EXPONENTIAL_SPAN:
         raise ValueError(f"The span is at least {MIN_EXPONENTIAL_SPAN} minutes, got {span}.")
@@ -38,7 +39,8 @@ def with_exponential_average(series: DataFrame, span: int) -> DataFrame:
     in_day = Window.partitionBy("symbol", "day").orderBy("minute")
     decay = F.col("decay")
     within_days = (
-        series.select("symbol", "minute", "avg_price", utc_date("minute").alias("day"))
+        series.where(F.isnotnull("symbol"))
+        .select("symbol", "minute", "avg_price", F.zeroifnull(F.unix_date(utc_date("minute"))).alias("day"))
         .withColumn("decay", F.pow(1 - weight, F.row_number().over(in_day)))
         .withColumn("from_day", weight * decay * F.sum(F.col("avg_price") / decay).over(in_day))
     )

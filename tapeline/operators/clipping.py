@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.binding import let
 from tapeline.operators.quantiles import price_levels
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 DEVIATIONS = 3
 MAX_PASSES = 10
@@ -48,38 +49,33 @@ def _is_kept(price: Column, trades: Column, mean: Column, squares: Column) -> Co
 
 
 def _clip_in_rows(levels: DataFrame, keys: list[str]) -> DataFrame:
-    def centre(prices: Column) -> Column:
-        return F.aggregate(
-            prices,
-            F.struct(F.lit(0).cast("long").alias("trades"), F.lit(0.0).alias("total")),
-            lambda sums, level: F.struct(sums["trades"] + level["trades"], sums["total"] + level["price"] * level["trades"]),
-            lambda sums: F.struct(sums["trades"].alias("trades"), (sums["total"] / sums["trades"]).alias("mean")),
-        )
+    def clip(state: Column, done: Column) -> Column:
+        """One pass, skipped once a pass has removed nothing. The passes that removed something are counted."""
+        prices, before = state["prices"], state["kept"]
 
-    def survivors(prices: Column, middle: Column) -> Column:
-        return F.aggregate(
-            prices,
-            F.lit(0.0),
-            lambda squares, level: squares + level["trades"] * (level["price"] - middle["mean"]) ** 2,
-            lambda squares: F.filter(
-                prices, lambda level: _is_kept(level["price"], middle["trades"], middle["mean"], squares)
-            ),
-        )
+        def after_pass(squares: Column) -> Column:
+            left = F.filter(prices, lambda level: _is_kept(level["price"], before["trades"], before["mean"], squares))
+            return let(left, lambda kept: _clipping_state(kept, done + (F.size(kept) < F.size(prices)).cast("int")))
+
+        def add_square(squares: Column, level: Column) -> Column:
+            distance = level["price"] - before["mean"]
+            return squares + level["trades"] * distance * distance
+
+        return F.when(state["passes"] == done, F.aggregate(prices, F.lit(0.0), add_square, after_pass)).otherwise(state)
 
     groups = levels.groupBy(keys).agg(F.collect_list(F.struct("price", "trades")).alias("prices"))
-    state = groups.withColumn("plain", centre(F.col("prices"))).withColumns({"kept": F.col("plain"), "passes": F.lit(0)})
-    for done in range(MAX_PASSES):
-        active = F.col("passes") == done
-        state = state.withColumn("left", F.when(active, survivors(F.col("prices"), F.col("kept"))))
-        removed = active & (F.size("left") < F.size("prices"))
-        state = state.withColumns(
-            {
-                "prices": F.col("left"),
-                "kept": F.when(removed, centre(F.col("left"))).otherwise(F.col("kept")),
-                "passes": F.col("passes") + removed.cast("int"),
-            }
-        )
-    return state.select(*keys, "plain", "kept", "passes")
+    return (
+        groups.withColumn("start", _clipping_state(F.col("prices"), F.lit(0)))
+        .withColumn("end", F.aggregate(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)), "start", clip))
+        .select(*keys, F.col("start.kept").alias("plain"), "end.kept", "end.passes")
+    )
+
+
+def _clipping_state(prices: Column, passes: Column) -> Column:
+    trades = F.aggregate(prices, F.lit(0).cast("long"), lambda count, level: count + level["trades"])
+    total = F.aggregate(prices, F.lit(0.0), lambda amount, level: amount + level["price"] * level["trades"])
+    kept = let(trades, lambda count: F.struct(count.alias("trades"), (total / count).alias("mean")))
+    return F.struct(prices.alias("prices"), kept.alias("kept"), passes.alias("passes"))
 
 
 def _clip_by_passes(levels: DataFrame, keys: list[str]) -> DataFrame:

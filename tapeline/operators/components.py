@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -2,66 +2,49 @@
 
 Decoding never drops a row and never fails. It adds the trade's fields, null where unfit, and a
 ``reason`` that is null for an accepted row. The same plans serve batch and streaming input.
+Payloads of the usual shape are read straight from their text; all others go through the parser.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.json_shapes import BOOLEAN, EPOCH_MS, INTEGER, NUMBER, QUOTED_DECIMAL, SYMBOL, Shape, Value
 from tapeline.functions.json_values import (
     credible_epoch_ms,
-    enveloped_object,
     integer_value,
     is_missing,
     number_value,
-    parse_envelope,
+    read_object,
     string_value,
 )
 from tapeline.functions.numbers import parse_decimal
 from tapeline.functions.times import from_epoch_ms
 from tapeline.operators.rows import evaluate_once
-from tapeline.session import cached, use_all_cores
-
-MALFORMED = "malformed"
-NOT_TRADE = "not_trade"
-BAD_SYMBOL = "bad_symbol"
-BAD_NUMBER = "bad_number"
-BAD_TIME = "bad_time"
-
-# The keys of a frame. They are renamed by position, because Spark can't tell t from T by name.
-_FRAME_KEYS = "struct<e: string, s: variant, p: string, q: string, T: variant, t: variant>"
-_FRAME_FIELDS = "struct<event: string, symbol: variant, price: string, quantity: string, time: variant, no: variant>"
-
-_TEXT_FRAME_KEYS = "struct<s: variant, p: variant, q: variant, T: variant>"
-_MESSAGE_KEYS = "struct<symbol: variant, price: variant, quantity: variant, trade_time: variant>"
-
+from tapeline.operators.verdicts import BAD_NUMBER, BAD_SYMBOL, BAD_TIME, MALFORMED, NOT_TRADE
+
+# A trade as the exchange writes it: event type and time, symbol, trade number, price, quantity, trade time, flags.
+USUAL_FRAME = Shape(
+    e=Value("string", '"trade"'),
+    E=INTEGER,
+    s=SYMBOL,
+    t=INTEGER,
+    p=QUOTED_DECIMAL,
+    q=QUOTED_DECIMAL,
+    T=EPOCH_MS,
+    m=BOOLEAN,
+    M=BOOLEAN,
+)
 
-def with_parsed_payload(rows: DataFrame, object_type: str) -> DataFrame:
-    """Add ``parsed``: the payload as ``object_type``, or null unless it is a well-formed JSON object."""
-    enveloped = evaluate_once(use_all_cores(rows), envelope=parse_envelope(F.col("payload"), object_type))
-    return enveloped.withColumn("parsed", enveloped_object(F.col("envelope"))).drop("envelope")
+# A trade as a producer publishes it.
+USUAL_MESSAGE = Shape(symbol=SYMBOL, price=NUMBER, quantity=NUMBER, trade_time=EPOCH_MS)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Add the trade in each feed frame: symbol, price, quantity, trade_ms, trade_time and trade_number.
-
-    ``is_trade_event`` tells whether the frame claims to be a trade, whatever its other fields hold.
-    """
-    parsed = F.col("parsed")
-    fields = evaluate_once(
-        with_parsed_payload(frames, _FRAME_KEYS).withColumn("parsed", parsed.cast(_FRAME_FIELDS)),
-        is_object=parsed.isNotNull(),
-        is_trade_event=parsed["event"].eqNullSafe("trade"),
-        symbol=string_value(parsed["symbol"]),
-        price=parse_decimal(parsed["price"]),
-        quantity=parse_decimal(parsed["quantity"]),
-        trade_ms=credible_epoch_ms(integer_value(parsed["time"])),
-    )
-    reason = F.when(~F.col("is_object"), MALFORMED).when(~F.col("is_trade_event"), NOT_TRADE).otherwise(_unfit_field())
-    return fields.withColumns(
-        {"trade_time": from_epoch_ms(F.col("trade_ms")), "trade_number": integer_value(parsed["no"]), "reason": reason}
-    ).drop("parsed", "is_object")
+    """Add the trade in each feed frame: symbol, price, quantity, trade_ms, trade_time and trade_number."""
+    return _frame_decoder()(frames)
 
 
 def decode_text_frames(frames: DataFrame) -> DataFrame:
@@ -69,30 +52,12 @@ def decode_text_frames(frames: DataFrame) -> DataFrame:
 
     Missing fields become empty text or the epoch; only a field of the wrong type rejects the frame.
     """
-    parsed = F.col("parsed")
-
-    def text(key: str) -> Column:
-        return F.when(is_missing(parsed[key]), "").otherwise(string_value(parsed[key]))
-
-    return _with_verdict(
-        with_parsed_payload(frames, _TEXT_FRAME_KEYS),
-        symbol=text("s"),
-        price=text("p"),
-        quantity=text("q"),
-        trade_ms=credible_epoch_ms(F.when(is_missing(parsed["T"]), 0).otherwise(integer_value(parsed["T"]))),
-    )
+    return _text_frame_decoder()(frames)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the trade in each topic message: symbol, price, quantity, trade_ms and trade_time."""
-    parsed = F.col("parsed")
-    return _with_verdict(
-        with_parsed_payload(messages, _MESSAGE_KEYS),
-        symbol=string_value(parsed["symbol"]),
-        price=number_value(parsed["price"]),
-        quantity=number_value(parsed["quantity"]),
-        trade_ms=credible_epoch_ms(integer_value(parsed["trade_time"])),
-    )
+    return _message_decoder()(messages)
 
 
 def encode_messages(trades: DataFrame) -> DataFrame:
@@ -101,30 +66,99 @@ def encode_messages(trades: DataFrame) -> DataFrame:
     return trades.select(F.to_json(message).alias("payload"))
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.isnull("reason"))
-
-
-def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.isnotnull("reason"))
-
-
-def cached_verdicts(decoded: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep decoded rows for a block that writes them to several outputs. Only rejected rows keep their payload."""
-    return cached(decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
-
-
-def _with_verdict(rows: DataFrame, **fields: Column) -> DataFrame:
-    decoded = evaluate_once(rows, is_object=F.isnotnull("parsed"), **fields)
-    reason = F.when(~F.col("is_object"), MALFORMED).otherwise(_unfit_field())
-    return decoded.withColumns({"trade_time": from_epoch_ms(F.col("trade_ms")), "reason": reason}).drop(
-        "parsed", "is_object"
-    )
+class _Decoder:
+    """The expressions that decode one kind of payload. They are built once, not for every micro-batch.
 
+    ``usual_fields`` gives each field's key and SQL type in the usual shape. For any other payload,
+    ``parse`` gets the object as ``object_type`` and returns the same fields; it may add ``is_trade``.
+    """
 
-def _unfit_field() -> Column:
-    return (
-        F.when(F.isnull("symbol"), BAD_SYMBOL)
-        .when(F.isnull("price") | F.isnull("quantity"), BAD_NUMBER)
-        .when(F.isnull("trade_ms"), BAD_TIME)
-    )
+    def __init__(
+        self,
+        usual: Shape,
+        usual_fields: dict[str, tuple[str, str]],
+        object_type: str,
+        parse: Callable[[Column], dict[str, Column]],
+    ):
+        def findings(parsed: Column) -> Column:
+            found = {"is_object": parsed.isNotNull(), "is_trade": F.lit(True)} | parse(parsed)
+            return F.struct(*(column.alias(name) for name, column in found.items()))
+
+        payload, unusual = F.col("payload"), F.col("_unusual")
+        self._unusual = F.when(~usual.matches(payload), read_object(payload, object_type, findings))
+        self._fields = {
+            name: F.nvl2(unusual, unusual[name], usual.text(payload, key).try_cast(sql_type))
+            for name, (key, sql_type) in usual_fields.items()
+        }
+        self._fields["reason"] = (
+            F.when(unusual.isNull(), None)
+            .when(~unusual["is_object"], MALFORMED)
+            .when(~unusual["is_trade"], NOT_TRADE)
+            .when(unusual["symbol"].isNull(), BAD_SYMBOL)
+            .when(unusual["price"].isNull() | unusual["quantity"].isNull(), BAD_NUMBER)
+            .when(unusual["trade_ms"].isNull(), BAD_TIME)
+        )
+        self._time = from_epoch_ms(F.col("trade_ms"))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        decoded = evaluate_once(rows, _unusual=self._unusual).withColumns(self._fields)
+        return decoded.withColumn("trade_time", self._time).drop("_unusual")
+
+
+@cache
+def _frame_decoder() -> _Decoder:
+    def parse(parsed: Column) -> dict[str, Column]:
+        # Spark can't tell t from T by name, so the keys are renamed by position.
+        frame = parsed.cast("struct<e: string, s: variant, p: string, q: string, time: variant, number: variant>")
+        return {
+            "is_trade": frame["e"].eqNullSafe("trade"),
+            "symbol": string_value(frame["s"]),
+            "price": parse_decimal(frame["p"]),
+            "quantity": parse_decimal(frame["q"]),
+            "trade_ms": credible_epoch_ms(integer_value(frame["time"])),
+            "trade_number": integer_value(frame["number"]),
+        }
+
+    fields = {
+        "symbol": ("s", "string"),
+        "price": ("p", "double"),
+        "quantity": ("q", "double"),
+        "trade_ms": ("T", "bigint"),
+        "trade_number": ("t", "bigint"),
+    }
+    keys = "struct<e: string, s: variant, p: string, q: string, T: variant, t: variant>"
+    return _Decoder(USUAL_FRAME, fields, keys, parse)
+
+
+@cache
+def _text_frame_decoder() -> _Decoder:
+    texts = {"symbol": "s", "price": "p", "quantity": "q"}
+
+    def parse(frame: Column) -> dict[str, Column]:
+        time = F.when(is_missing(frame["T"]), 0).otherwise(integer_value(frame["T"]))
+        return {
+            name: F.when(is_missing(frame[key]), "").otherwise(string_value(frame[key])) for name, key in texts.items()
+        } | {"trade_ms": credible_epoch_ms(time)}
+
+    fields = {name: (key, "string") for name, key in texts.items()} | {"trade_ms": ("T", "bigint")}
+    return _Decoder(USUAL_FRAME, fields, "struct<s: variant, p: variant, q: variant, T: variant>", parse)
+
+
+@cache
+def _message_decoder() -> _Decoder:
+    def parse(message: Column) -> dict[str, Column]:
+        return {
+            "symbol": string_value(message["symbol"]),
+            "price": number_value(message["price"]),
+            "quantity": number_value(message["quantity"]),
+            "trade_ms": credible_epoch_ms(integer_value(message["trade_time"])),
+        }
+
+    fields = {
+        "symbol": ("symbol", "string"),
+        "price": ("price", "double"),
+        "quantity": ("quantity", "double"),
+        "trade_ms": ("trade_time", "bigint"),
+    }
+    keys = "struct<symbol: variant, price: variant, quantity: variant, trade_time: variant>"
+    return _Decoder(USUAL_MESSAGE, fields, keys, parse)

@@ -18,10 +18,14 @@ def period_start(as_of: datetime | None, period_hours: int) -> datetime:
 
 
 def since(trades: DataFrame, start: datetime) -> DataFrame:
-    """Trades at or after ``start``. In a table by month, earlier months are not even listed."""
+    """Trades at or after ``start``. In a table by day or month, earlier folders are not opened.
+
+    Files outside any folder have a null partition column, and are filtered by their times alone.
+    """
     start = as_utc(start)
-    if "yyyymm" in trades.columns:
-        trades = trades.where(F.col("yyyymm") >= start.year * 100 + start.month)
+    first_folders = {"trade_date": instant(start).cast("date"), "yyyymm": start.year * 100 + start.month}
+    for name in first_folders.keys() & trades.columns:
+        trades = trades.where(F.isnull(name) | (F.col(name) >= first_folders[name]))
     return trades.where(F.col("trade_time") >= instant(start))
 
 

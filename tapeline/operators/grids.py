@@ -9,7 +9,7 @@ from tapeline.functions.times import MINUTE, bucket_start, floor_divide, instant
 from tapeline.operators.bars import last_trade
 from tapeline.operators.ordered import sum_before, with_prefixes
 from tapeline.operators.rows import spread_by, with_summary
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 
 def shared_grid_average(prices: DataFrame, length: int) -> DataFrame:

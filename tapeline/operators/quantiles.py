@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 ACCURACY = 1000
 
 # An exact median sorts a group in cells of prices that lie within one part in this many of each other.
-CELLS_PER_LOG_UNIT = 1000
+CELLS_PER_LOG_UNIT = 10_000
 
 
 def estimated_quantiles(value: str, **levels: float) -> list[Column]:
@@ -27,8 +27,9 @@ def lower_median(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's exact lower ``median_price`` and its ``trade_count``, from its positive :func:`price_levels`.
 
     Counts per narrow price cell show which cell holds the median, and only that cell is sorted.
+    A cell is never null, so Spark adds no filter to either use of ``levels`` and computes them once.
     """
-    celled = levels.withColumn("cell", F.floor(F.ln("price") * CELLS_PER_LOG_UNIT))
+    celled = levels.withColumn("cell", F.zeroifnull(F.floor(F.ln("price") * CELLS_PER_LOG_UNIT)))
     cells = celled.groupBy(*keys, "cell").agg(F.sum("trades").alias("trades"))
     counted = cells.withColumn("trade_count", F.sum("trades").over(Window.partitionBy(*keys)))
     middle = counted.withColumn("rank", F.shiftright(F.col("trade_count") + 1, 1))

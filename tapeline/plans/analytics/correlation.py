@@ -8,7 +8,7 @@ from tapeline.operators.components import component_roots
 from tapeline.operators.filters import sound_trades
 from tapeline.operators.pair_kernels import moment_summary
 from tapeline.operators.pairs import daily_pair_summaries
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 MIN_COMMON_MINUTES = 20
 LINK_CORRELATION = 0.65

@@ -8,7 +8,7 @@ from tapeline.operators.averages import week_of
 from tapeline.operators.bars import minute_closes, minute_returns
 from tapeline.operators.filters import sound_trades, with_credible_time
 from tapeline.operators.ordered import max_before, with_prefixes
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 # A slice holds one row per distinct time: 600,000 at most for whole milliseconds.
 _SLICE_SECONDS = 10 * MINUTE

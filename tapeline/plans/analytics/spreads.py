@@ -13,7 +13,7 @@ from tapeline.operators.filters import dashboard_coins, sound_trades
 from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.pair_kernels import spread_summary
 from tapeline.operators.pairs import daily_pair_summaries
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 CROSS_QUOTES = ("BTC", "ETH")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.functions.times import MINUTE
 from tapeline.operators.bars import mean_prices
-from tapeline.operators.filters import in_period
 from tapeline.plans.marts import series, templates, ten_second, views
 from tapeline.plans.marts.minute import minute_mart
 from tapeline.plans.marts.requests import request_periods
@@ -33,6 +32,14 @@ def mart_10s(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period
     return ten_second.ten_second_mart(snapshot.read(spark, data_dir, "stand_trades"), as_of, period_hours)
 
 
+def mart_10s_nan_filled(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 24
+) -> DataFrame:
+    """The 10-second mart as older dashboards showed it: a missing price is NaN and spoils the next 119 averages."""
+    rows = snapshot.read(spark, data_dir, "stand_trades")
+    return ten_second.ten_second_mart(rows, as_of, period_hours, nan_fill=True)
+
+
 def price_chart_series(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 168
 ) -> DataFrame:

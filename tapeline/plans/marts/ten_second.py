@@ -6,14 +6,14 @@ bucket takes a place in every coin's moving average, whether the coin traded in
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_decimal
-from tapeline.functions.times import MOSCOW_OFFSET, as_utc, bucket_start
+from tapeline.functions.times import MOSCOW_OFFSET, as_utc, bucket_start, instant, round_down
 from tapeline.markets import COINS
 from tapeline.operators.averages import with_moving_average
-from tapeline.operators.filters import dashboard_coins, in_period
+from tapeline.operators.filters import in_period, period_start
 from tapeline.operators.rows import with_summary
 from tapeline.plans.marts.columns import COUNT_COLUMNS, FIGURES_SCHEMA, coins_side_by_side, with_spreads
 from tapeline.sources.layouts import Layout
@@ -21,64 +21,77 @@ from tapeline.sources.layouts import Layout
 BUCKET_SECONDS = 10
 MA_ROWS = 120
 PERIOD_HOURS = 24
+COUNTED_HOURS = 1
 
 LAYOUT = Layout(", ".join([FIGURES_SCHEMA, *(f"{name} bigint" for name in COUNT_COLUMNS)]), order_by=("minute",))
 
-TOTALS_LAYOUT = Layout(
-    ", ".join(
-        ["bucket_start timestamp_ntz", *(f"{c}_sum double, {c}_priced bigint, {c}_count bigint" for c in COINS)]
-    )
-)
+_COIN_TOTALS = [f"{coin}_sum double, {coin}_priced bigint, {coin}_count bigint" for coin in COINS]
+TOTALS_LAYOUT = Layout(", ".join(["bucket_start timestamp_ntz", *_COIN_TOTALS]))
+
 
+def ten_second_mart(
+    rows: DataFrame, as_of: datetime | None = None, period_hours: int = PERIOD_HOURS, *, nan_fill: bool = False
+) -> DataFrame:
+    """The mart over the last ``period_hours`` (the dashboard offers 1, 6, 12 and 24), in time order.
 
-def ten_second_mart(rows: DataFrame, as_of: datetime | None = None, period_hours: int = PERIOD_HOURS) -> DataFrame:
-    """The mart over the last ``period_hours`` (the dashboard offers 1, 6, 12 and 24), in time order."""
+    ``nan_fill`` reproduces older dashboards: a missing price is NaN instead of null, and so is
+    every average that it enters.
+    """
     as_of = as_utc(as_of)
-    totals = bucket_totals(in_period(rows, as_of, period_hours))
-    return mart_from_totals(totals, last_hour_counts(rows, as_of)).orderBy("minute")
+    counted_from = period_start(as_of, COUNTED_HOURS)
+    totals = bucket_totals(in_period(rows, as_of, period_hours), counted_from)
+    return mart_from_totals(totals, round_down(counted_from, BUCKET_SECONDS), nan_fill=nan_fill).orderBy("minute")
 
 
-def bucket_totals(rows: DataFrame) -> DataFrame:
-    """Per bucket and coin: the sum and number of readable prices, and the number of all rows."""
-    is_coin = F.col("symbol").isin(*COINS.values())
+def bucket_totals(rows: DataFrame, counted_from: datetime | None = None) -> DataFrame:
+    """Per bucket and coin: the sum and number of readable prices, and the number of rows from ``counted_from`` on."""
     priced = rows.select(
         bucket_start("trade_time", BUCKET_SECONDS).alias("bucket_start"),
         "symbol",
-        F.when(is_coin, parse_decimal(F.col("price"))).alias("price"),
+        F.when(F.col("symbol").isin(*COINS.values()), parse_decimal(F.col("price"))).alias("price"),
+        (F.col("trade_time") >= instant(counted_from) if counted_from else F.lit(True)).alias("is_counted"),
     )
     totals = []
     for coin, symbol in COINS.items():
-        price = F.when(F.col("symbol") == symbol, F.col("price"))
+        is_coin = F.col("symbol") == symbol
+        price = F.when(is_coin, F.col("price"))
         totals += [
             F.sum(price).alias(f"{coin}_sum"),
             F.count(price).alias(f"{coin}_priced"),
-            F.count_if(F.col("symbol") == symbol).alias(f"{coin}_count"),
+            F.count_if(is_coin & F.col("is_counted")).alias(f"{coin}_count"),
         ]
     return priced.groupBy("bucket_start").agg(*totals)
 
 
 def bucket_prices(totals: DataFrame) -> DataFrame:
     """Each coin's mean price in every bucket of the grid, null where it has none."""
-    prices = (F.try_divide(f"{coin}_sum", f"{coin}_priced").alias(f"{coin}_price") for coin in COINS)
-    return totals.select("bucket_start", *prices)
+    return totals.select("bucket_start", *(_mean_price(coin).alias(f"{coin}_price") for coin in COINS))
 
 
-def last_hour_counts(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Exactly one row: each coin's number of rows, priced or not, in the last hour."""
-    counts = (F.count_if(F.col("symbol") == symbol).alias(f"{coin}_count") for coin, symbol in COINS.items())
-    return dashboard_coins(in_period(rows, as_of, 1)).agg(*counts)
+def mart_from_totals(totals: DataFrame, first_counted_bucket: datetime, *, nan_fill: bool = False) -> DataFrame:
+    """The mart's rows, from the period's :func:`bucket_totals`.
 
-
-def mart_from_totals(totals: DataFrame, counts: DataFrame) -> DataFrame:
-    """The mart's rows, from the period's :func:`bucket_totals` and the one row of counts."""
+    Averages and counts are both taken from one long series, so Spark scans and shuffles the trades once.
+    """
+    is_counted = F.col("bucket_start") >= instant(first_counted_bucket)
     coin_rows = [
-        F.struct(F.lit(symbol).alias("symbol"), F.col(f"{coin}_price").alias("avg_price"))
+        F.struct(
+            F.lit(symbol).alias("symbol"),
+            F.coalesce(_mean_price(coin), F.lit(float("nan") if nan_fill else None)).alias("avg_price"),
+            F.when(is_counted, F.col(f"{coin}_count")).alias("counted"),
+        )
         for coin, symbol in COINS.items()
     ]
-    series = bucket_prices(totals).select(
-        (F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*coin_rows))
-    )
-    mart = with_summary(with_spreads(coins_side_by_side(with_moving_average(series, MA_ROWS))), counts)
+    series = totals.select((F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*coin_rows)))
+    counts = [
+        F.zeroifnull(F.sum(F.when(F.col("symbol") == symbol, F.col("counted")))).alias(f"{coin}_count")
+        for coin, symbol in COINS.items()
+    ]
+    mart = with_summary(with_spreads(coins_side_by_side(with_moving_average(series, MA_ROWS))), series.agg(*counts))
     if missing := [name for name in LAYOUT.columns if name not in mart.columns]:
         raise ValueError(f"The 10-second mart lacks the columns {missing}.")
     return mart.select(LAYOUT.columns)
+
+
+def _mean_price(coin: str) -> Column:
+    return F.try_divide(f"{coin}_sum", f"{coin}_priced")

@@ -13,13 +13,13 @@ from tapeline.functions.display import (
     time_text,
     without_grouping,
 )
-from tapeline.functions.times import MOSCOW_OFFSET, bucket_start, seconds_between
+from tapeline.functions.times import MOSCOW_OFFSET, seconds_between
 from tapeline.markets import COINS, SPREAD_PAIRS
-from tapeline.operators.filters import in_period
+from tapeline.operators.filters import dashboard_coins, in_period
 from tapeline.operators.rows import with_summary
 from tapeline.plans.marts import ten_second
 from tapeline.plans.marts.columns import FIGURE_COLUMNS, spread_to
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 DEBUG_ROWS = 100
 
@@ -38,19 +38,13 @@ def spread_lines(
     rows: DataFrame, as_of: datetime | None = None, period_hours: int = ten_second.PERIOD_HOURS
 ) -> DataFrame:
     """The stand's two spreads in long form and Moscow time, with tick labels and the axis range."""
-    recent = in_period(rows, as_of, period_hours)
+    prices = ten_second.bucket_prices(ten_second.bucket_totals(in_period(rows, as_of, period_hours)))
     points = [
         F.struct(F.lit(pair).alias("pair"), spread_to(coin).alias("spread")) for pair, coin in SPREAD_PAIRS.items()
     ]
-    lines = (
-        ten_second.bucket_prices(ten_second.bucket_totals(recent))
-        .select((F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*points)))
-        .withColumn("tick_label", clock_label(time_text(F.col("minute"))))
-    )
-    axis = recent.select(bucket_start("trade_time", ten_second.BUCKET_SECONDS).alias("start")).agg(
-        (F.min("start") + MOSCOW_OFFSET).alias("axis_start"), (F.max("start") + MOSCOW_OFFSET).alias("axis_end")
-    )
-    return with_summary(lines, axis)
+    lines = prices.select((F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*points)))
+    axis = lines.agg(F.min("minute").alias("axis_start"), F.max("minute").alias("axis_end"))
+    return with_summary(lines.withColumn("tick_label", clock_label(time_text(F.col("minute")))), axis)
 
 
 def latest_figures(mart: DataFrame) -> DataFrame:
@@ -73,11 +67,9 @@ def stand_kpis(mart: DataFrame) -> DataFrame:
 
 def count_bars(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The statistics tab's three bars: each coin's records in the last hour, 0 if it has none."""
-    bars = [
-        F.struct(F.lit(coin.upper()).alias("cryptocurrency"), F.col(f"{coin}_count").alias("record_count"))
-        for coin in COINS
-    ]
-    return ten_second.last_hour_counts(rows, as_of).select(F.inline(F.array(*bars)))
+    recent = dashboard_coins(in_period(rows, as_of, ten_second.COUNTED_HOURS))
+    counts = recent.agg(*(F.count_if(F.col("symbol") == symbol).alias(coin.upper()) for coin, symbol in COINS.items()))
+    return counts.unpivot([], counts.columns, "cryptocurrency", "record_count")
 
 
 def profile(mart: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tapeline.operators.bars import minute_candles, same_bucket_value
 from tapeline.operators.filters import sound_trades, with_credible_time
 from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.quantiles import estimated_quantiles
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 PLACES_PER_DAY = 25
 MIN_SCORE = 4.0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import instant, utc_date
 from tapeline.plans.models.evaluation import Forecast, evaluate
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 TRAINING_DAYS = 9
 

@@ -17,7 +17,7 @@ from tapeline.operators.bars import by_bucket, last_trade, same_bucket_value
 from tapeline.operators.filters import sound_trades
 from tapeline.operators.ordered import with_clock_lookback
 from tapeline.plans.models.evaluation import Forecast, evaluate
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 # A log move beyond this within minutes is taken for a bad print rather than for news.
 WILD_MOVE = 0.05

@@ -1,20 +1,25 @@
 """Trading regimes, from quiet to turbulent, learnt by k-means over every symbol's hours."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR
 from tapeline.operators.bars import by_bucket
 from tapeline.operators.filters import sound_trades
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 REGIMES = 4
 
 _BASIS_POINTS = 10_000
 _SEED = 1
 
+# The ratio of two absurd prices can overflow. Such an hour is placed as if it had this ratio.
+_WIDEST_RANGE = 1e300
+
+Centre = tuple[float, float]
+
 
 def hourly_regimes(trades: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """Each symbol's traded hours with their ``regime``, numbered from the narrowest price range to the widest.
@@ -30,28 +35,49 @@ def hourly_regimes(trades: DataFrame, regimes: int = REGIMES) -> DataFrame:
     described = hours.join(usual, "symbol").select(
         "symbol", "hour_start", (F.col("trade_count") / F.col("usual_count")).alias("activity"), "range_ratio"
     )
-    point = _scaled(described, [F.ln("activity"), F.log1p(_BASIS_POINTS * (F.col("range_ratio") - 1))])
-    centres = _learn_centres(described.select(F.array(*point).alias("features")), regimes)
-    return described.withColumn("regime", _nearest(point, sorted(centres, key=lambda centre: centre[::-1])))
+    price_range = _BASIS_POINTS * (F.least("range_ratio", F.lit(_WIDEST_RANGE)) - 1)
+    placed = _with_unit_deviation(described, x=F.ln("activity"), y=F.log1p(price_range))
+    centres = _learn_centres(materialize(placed.groupBy("x", "y").count(), "points"), regimes)
+    return placed.select(*described.columns, _nearest(centres).alias("regime"))
+
+
+def _with_unit_deviation(rows: DataFrame, **coordinates: Column) -> DataFrame:
+    """Add the coordinates, scaled to unit standard deviation over the rows, or as 0 if they are constant."""
+    deviations = rows.agg(
+        *(F.when(F.min(value) < F.max(value), F.stddev(value)).alias(name) for name, value in coordinates.items())
+    ).first()
+    return rows.withColumns(
+        {name: value / deviations[name] if deviations[name] else F.lit(0.0) for name, value in coordinates.items()}
+    )
+
+
+def _learn_centres(points: DataFrame, wanted: int) -> list[Centre]:
+    """Centres for distinct points with their ``count``, ordered by the mean ``y`` of the points nearest to each.
+
+    k-means may leave a centre without points. It is then replaced by the point that is served worst.
+    """
+    few = points.take(wanted + 1)
+    if len(few) <= wanted:
+        return [(point.x, point.y) for point in sorted(few, key=lambda point: (point.y, point.x))]
+    vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
+    model = KMeans(k=wanted, weightCol="count", maxIter=200, tol=5e-3, seed=_SEED).fit(vectors)
+    centres = _used_centres(points, [tuple(centre.tolist()) for centre in model.clusterCenters()])
+    while len(centres) < wanted:
+        farthest = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "x", "y").first()
+        centres = _used_centres(points, [*centres, (farthest.x, farthest.y)])
+    return centres
 
 
-def _scaled(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
-    """The coordinates with unit standard deviation over the rows, or 0 where they are constant."""
-    deviations = rows.agg(*(F.when(F.min(c) < F.max(c), F.stddev(c)) for c in coordinates)).first()
-    return [c / deviation if deviation else F.lit(0.0) for c, deviation in zip(coordinates, deviations)]
+def _used_centres(points: DataFrame, centres: list[Centre]) -> list[Centre]:
+    mean_y = F.sum(F.col("y") * F.col("count")) / F.sum("count")
+    members = points.groupBy(_nearest(centres).alias("place")).agg(mean_y.alias("mean_y")).collect()
+    return [centres[row.place] for row in sorted(members, key=lambda row: (row.mean_y, centres[row.place]))]
 
 
-def _learn_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """Cluster centres. Equal points are weighed instead of repeated, and too few points are their own centres."""
-    weighted = materialize(points.groupBy("features").count(), "points")
-    few = weighted.take(count + 1)
-    if len(few) <= count:
-        return [row.features for row in few]
-    model = KMeans(k=count, weightCol="count", initSteps=5, maxIter=200, tol=2e-3, seed=_SEED).fit(weighted)
-    return np.array(model.clusterCenters()).tolist()
+def _squared_distances(centres: list[Centre]) -> Column:
+    return F.array(*((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2 for x, y in centres)).cast("array<double>")
 
 
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum((c - at) ** 2 for c, at in zip(point, centre)) for centre in centres))
-    distances = distances.cast("array<double>")
+def _nearest(centres: list[Centre]) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

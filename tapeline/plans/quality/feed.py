@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, bucket_start, epoch_ms, floor_divide
-from tapeline.operators.decode import NOT_TRADE, accepted, cached_verdicts, decode_frames, rejected
+from tapeline.operators.decode import decode_frames
 from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.quantiles import estimated_quantiles
+from tapeline.operators.verdicts import NOT_TRADE, accepted, fail_on_rejects, rejected, trade_events
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 
 NUMBERS_PER_BLOCK = 65_536
 
 
-class FaultyFrame(ValueError):
-    """A strict split met a frame that is malformed, or that claims to be a trade and isn't one."""
-
-
 def split_frames(frames: DataFrame, trades_dir: str, rejects_dir: str, *, strict: bool = False) -> tuple[Table, Table]:
     """Write every frame to one of two tables: its trade to the first, or itself and a reason to the second.
 
@@ -25,11 +22,11 @@ def split_frames(frames: DataFrame, trades_dir: str, rejects_dir: str, *, strict
     """
     trades = Table(frames.sparkSession, trades_dir, layouts.SERVING)
     rejects = Table(frames.sparkSession, rejects_dir, layouts.REJECTED_FRAMES)
-    with cached_verdicts(decode_frames(frames)) as decoded:
-        if strict and (frame := decoded.where(F.col("reason") != NOT_TRADE).first()):
-            raise FaultyFrame(f"Frame {frame.frame_id} is {frame.reason}: {frame.payload!r}")
-        trades.replace(accepted(decoded))
-        rejects.replace(rejected(decoded))
+    decoded = decode_frames(frames)
+    if strict:
+        fail_on_rejects(decoded.where(F.col("reason") != NOT_TRADE).select(rejects.layout.columns))
+    trades.replace(accepted(decoded))
+    rejects.replace(rejected(decoded).hint("rebalance"))
     return trades, rejects
 
 
@@ -37,8 +34,8 @@ def missing_trade_numbers(frames: DataFrame, numbers_per_block: int = NUMBERS_PE
     """The holes in each symbol's trade numbers, and when the number after each hole first arrived."""
     number = F.col("trade_number")
     numbers = (
-        decode_frames(frames)
-        .where(F.col("is_trade_event") & F.isnotnull("symbol") & (number >= 0))
+        trade_events(decode_frames(frames))
+        .where(F.isnotnull("symbol") & (number >= 0))
         .groupBy("symbol", "trade_number")
         .agg(F.min("received_at").alias("noticed_at"))
     )
@@ -62,8 +59,8 @@ def missing_trade_numbers(frames: DataFrame, numbers_per_block: int = NUMBERS_PE
 def latency_percentiles(frames: DataFrame) -> DataFrame:
     """Per collector and hour: estimated percentiles, and the exact maximum, of the delay from trade to receipt."""
     delays = (
-        decode_frames(frames)
-        .where(F.col("is_trade_event") & F.isnotnull("trade_ms"))
+        trade_events(decode_frames(frames))
+        .where(F.isnotnull("trade_ms"))
         .select(
             "collector_id",
             bucket_start("received_at", HOUR).alias("hour_start"),

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.operators.decode import accepted, decode_frames
+from tapeline.operators.decode import decode_frames
+from tapeline.operators.verdicts import accepted
 from tapeline.plans.quality import feed, subscriptions, topic, trades
-from tapeline.session import scratch_folder
+from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, snapshot
 
 
 def parse_trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trade in every frame that holds one: the counterpart of :func:`split_rejects`."""
     decoded = decode_frames(snapshot.read(spark, data_dir, "feed_frames"))
-    return accepted(decoded).select("frame_id", *layouts.SERVING.columns)
+    return accepted(decoded).select("frame_id", *layouts.TRADES.columns)
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.symbols import ascii_upper, trim_ascii_space, unicode_lower
 from tapeline.operators.decode import decode_frames
+from tapeline.operators.verdicts import trade_events
 
 # What a main collector subscribes to when its setting is unset.
 DEFAULT_SYMBOLS = "btcusdt"
@@ -38,8 +39,7 @@ def subscribed_trades(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def coverage(subscriptions: DataFrame, frames: DataFrame) -> DataFrame:
     """How many trade frames each collector got for each symbol it lists. 0 marks a misspelt or dead entry."""
     received = (
-        decode_frames(frames)
-        .where("is_trade_event")
+        trade_events(decode_frames(frames))
         .groupBy("collector_id", "symbol")
         .agg(F.count("*").alias("trade_frames"), F.max("received_at").alias("last_received_at"))
     )

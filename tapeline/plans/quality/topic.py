@@ -1,16 +1,19 @@
 """Checks on the topic's partitions and on the shape of JSON payloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.json_values import json_type
+from tapeline.functions.json_shapes import Shape
+from tapeline.functions.json_values import json_type, read_object
 from tapeline.functions.times import floor_divide
-from tapeline.operators.decode import decode_messages, with_parsed_payload
+from tapeline.operators.decode import USUAL_FRAME, USUAL_MESSAGE, decode_messages
 from tapeline.operators.ordered import max_before, with_prefixes
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 
 OFFSETS_PER_BLOCK = 65_536
 
+_TYPED_KEYS = "array<struct<json_key: string, json_type: string>>"
+
 
 def audit_partitions(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Per partition: skipped offsets, invalid messages, and trades older than one at a lower offset."""
@@ -41,10 +44,10 @@ def key_census(frames: DataFrame, messages: DataFrame) -> DataFrame:
 
     Payloads are first counted by their shape, of which there are few, and only shapes are split into keys.
     """
-    shapes = _shapes(frames, "feed", "received_at").unionByName(_shapes(messages, "topic", "appended_at"))
-    fields = F.array_distinct(F.arrays_zip("json_key", "json_type"))
+    feed = _keys_of_shapes(frames, USUAL_FRAME, "received_at").withColumn("origin", F.lit("feed"))
+    topic = _keys_of_shapes(messages, USUAL_MESSAGE, "appended_at").withColumn("origin", F.lit("topic"))
     return (
-        shapes.select("origin", F.inline(fields), "payload_count", "first_seen", "last_seen")
+        feed.unionByName(topic)
         .groupBy("origin", "json_key", "json_type")
         .agg(
             F.sum("payload_count").alias("payload_count"),
@@ -54,11 +57,17 @@ def key_census(frames: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(rows: DataFrame, origin: str, time: str) -> DataFrame:
-    objects = with_parsed_payload(rows, "map<string, variant>").where(F.isnotnull("parsed"))
-    schemas = F.transform(F.map_values("parsed"), lambda value: F.schema_of_variant(value))
-    return objects.groupBy(
-        F.lit(origin).alias("origin"),
-        F.map_keys("parsed").alias("json_key"),
-        F.transform(schemas, json_type).alias("json_type"),
-    ).agg(F.count("*").alias("payload_count"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
+def _keys_of_shapes(rows: DataFrame, usual: Shape, time: str) -> DataFrame:
+    def typed_keys(parsed: Column) -> Column:
+        return F.array_distinct(F.map_entries(F.transform_values(parsed, lambda _, value: json_type(value))))
+
+    payload, is_usual = F.col("payload"), F.col("is_usual")
+    other_keys = F.when(~is_usual, read_object(payload, "map<string, variant>", typed_keys))
+    shapes = (
+        rows.withColumn("is_usual", usual.matches(payload))
+        .groupBy(is_usual, other_keys.cast(_TYPED_KEYS).alias("other_keys"))
+        .agg(F.count("*").alias("payload_count"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
+    )
+    usual_keys = F.arrays_zip(F.lit(list(usual.values)), F.lit([value.json_type for value in usual.values.values()]))
+    keys = F.when(is_usual, usual_keys.cast(_TYPED_KEYS)).otherwise(F.col("other_keys"))
+    return shapes.select(F.inline(keys), "payload_count", "first_seen", "last_seen")

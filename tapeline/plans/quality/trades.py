@@ -13,7 +13,7 @@ from tapeline.operators.filters import sound_trades, with_credible_time
 from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.quantiles import lower_median, price_levels
 from tapeline.operators.rows import evaluate_once
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 from tapeline.sources import layouts
 
 OUTAGE_SECONDS = 30
@@ -30,7 +30,7 @@ def daily_report(trades: DataFrame) -> DataFrame:
     def bad_rows(number: str) -> Column:
         return F.sum(F.when(is_positive(F.col(number)), 0).otherwise(copies)).alias(f"bad_{number}_rows")
 
-    distinct = trades.groupBy(layouts.SERVING.columns).count()
+    distinct = trades.groupBy(layouts.TRADES.columns).count()
     days = distinct.groupBy("symbol", utc_date("trade_time").alias("trade_date")).agg(
         F.sum(copies).alias("row_count"),
         bad_rows("price"),
@@ -74,7 +74,7 @@ def price_spikes(trades: DataFrame) -> DataFrame:
     # Stored medians are broadcast if they are small. If not, both sides are freshly shuffled, which
     # lets adaptive execution split a hot bucket.
     compared = bucketed.join(materialize(medians.drop("trade_count"), "medians"), group).select(
-        *layouts.SERVING.columns, "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
+        *layouts.TRADES.columns, "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
     )
     return compared.where(~F.col("price_ratio").between(*SPIKE_BAND))
 

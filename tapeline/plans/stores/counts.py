@@ -12,7 +12,7 @@ from tapeline.functions.times import year_month
 def rows_by_month(stores: Mapping[str, DataFrame]) -> DataFrame:
     """Row count and time range per named store and month. Rows without a time count under month 0."""
     times = (rows.select(F.lit(name).alias("store"), "trade_time") for name, rows in stores.items())
-    month = F.zeroifnull(year_month(F.col("trade_time"))).alias("yyyymm")
+    month = F.zeroifnull(year_month("trade_time")).alias("yyyymm")
     return (
         reduce(DataFrame.unionByName, times)
         .groupBy("store", month)

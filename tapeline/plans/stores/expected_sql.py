@@ -66,3 +66,5 @@ FROM (SELECT 'serving' AS store, trade_time FROM crypto_trades
       UNION ALL SELECT 'stand', trade_time FROM stand_trades
       UNION ALL SELECT 'lake', trade_time FROM ({_LAKE_ROWS}))
 GROUP BY ALL"""
+
+SERVING_ROWS = "SELECT symbol, price, quantity, trade_time FROM crypto_trades"

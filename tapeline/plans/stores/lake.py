@@ -1,17 +1,17 @@
-"""Jobs over the legacy lake, whose many small files may lie in the wrong month's folder."""
+"""Jobs over lake rows, whose many small files may lie in the wrong month's folder."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import epoch_ns
+from tapeline.functions.times import epoch_ns, month_text, utc_date, year_text
 from tapeline.operators.bars import mean_prices
 from tapeline.operators.filters import dashboard_coins
 from tapeline.plans.marts import minute
-from tapeline.session import materialize
+from tapeline.scratch import materialize
 from tapeline.sources import layouts
-from tapeline.sources.lake import is_complete, is_misfiled, with_lake_folder, with_trade_time
+from tapeline.sources.lake import is_complete, is_misfiled
 from tapeline.sources.layouts import Layout
 from tapeline.sources.tables import Table
 
@@ -26,36 +26,30 @@ class RowCountMismatch(RuntimeError):
     """A rewritten store doesn't hold as many rows as its source."""
 
 
-def replay_month(legacy_rows: DataFrame, year: int, month: int) -> DataFrame:
+def replay_month(lake_rows: DataFrame, year: int, month: int) -> DataFrame:
     """The trades of one month by their own time, and whether each was filed under another.
 
-    Folders can't be trusted, so files are skipped by their Parquet time statistics instead.
+    In a lake of this library only that month's folder is opened. A legacy lake's folders can't be
+    trusted, so there the stored nanoseconds are compared, which Spark can do in the scan.
     """
-    start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
-    time = F.col("trade_time_ns")
-    in_month = with_trade_time(legacy_rows.where((time >= epoch_ns(start)) & (time < epoch_ns(end))))
-    misfiled = ~F.col("object_name").startswith(f"{year:04d}/{month:02d}/")
-    return in_month.select(*layouts.SERVING.columns, misfiled.alias("misfiled"))
+    year_folder, month_folder = f"{year:04d}", f"{month:02d}"
+    if "trade_time_ns" in lake_rows.columns:
+        start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+        in_month = F.col("trade_time_ns").between(epoch_ns(start), epoch_ns(end) - 1)
+    else:
+        in_month = (F.col("lake_year") == year_folder) & (F.col("lake_month") == month_folder)
+    misfiled = ~F.col("object_name").startswith(f"{year_folder}/{month_folder}/")
+    return lake_rows.where(in_month).select(*layouts.TRADES.columns, misfiled.alias("misfiled"))
 
 
-def compact(legacy_rows: DataFrame, target_dir: str) -> DataFrame:
+def compact(lake_rows: DataFrame, target_dir: str) -> DataFrame:
     """Rewrite the lake into large files in time order, each row in its own month, and describe the new folders.
 
     The source is only read. The new lake replaces an earlier one once its row counts are confirmed.
     """
-    target = Table(legacy_rows.sparkSession, target_dir, layouts.LAKE)
-    folder = list(layouts.LAKE.partition_by)
-    filed = with_lake_folder(with_trade_time(legacy_rows))
-    summary = materialize(
-        filed.groupBy(folder).agg(
-            F.count("*").alias("row_count"),
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
-            F.count_distinct("object_name").alias("source_objects"),
-            F.count_if(is_misfiled()).alias("moved_rows"),
-        ),
-        "lake-folders",
-    )
+    target = Table(lake_rows.sparkSession, target_dir, layouts.LAKE)
+    folder = layouts.LAKE.partition_by
+    summary = materialize(_folder_summary(lake_rows), "lake-folders")
 
     def check_counts(written: DataFrame) -> None:
         found = {tuple(row) for row in written.groupBy(folder).count().collect()}
@@ -63,32 +57,57 @@ def compact(legacy_rows: DataFrame, target_dir: str) -> DataFrame:
         if found != expected:
             raise RowCountMismatch(f"Wrote {sorted(found - expected)} where the source has {sorted(expected - found)}.")
 
-    target.replace(target.clustered(filed.select(layouts.LAKE.columns)), check=check_counts)
+    target.replace(target.clustered(lake_rows), check=check_counts)
     return summary
 
 
-def write_manifest(legacy_rows: DataFrame, manifest_dir: str) -> Table:
+def write_manifest(lake_rows: DataFrame, manifest_dir: str) -> Table:
     """Store each file's time range and faults, so that a replay can tell which files to open."""
+    misfiled = F.isnotnull("first_time") & is_misfiled("first_time")
     files = (
-        with_lake_folder(with_trade_time(legacy_rows))
+        _file_days(lake_rows, "symbol")
         .groupBy("object_name")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.count_distinct("symbol").alias("symbol_count"),
-            F.count_if(~is_complete()).alias("incomplete_rows"),
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
-            F.count_if(F.isnotnull("trade_time") & is_misfiled()).alias("misfiled_rows"),
+            F.sum("incomplete_rows").alias("incomplete_rows"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum(F.when(misfiled, F.col("row_count")).otherwise(0)).alias("misfiled_rows"),
         )
     )
-    manifest = Table(legacy_rows.sparkSession, manifest_dir, MANIFEST)
+    manifest = Table(lake_rows.sparkSession, manifest_dir, MANIFEST)
     manifest.replace(files)
     return manifest
 
 
-def rebuild_minute_mart(legacy_rows: DataFrame, mart_dir: str) -> Table:
+def rebuild_minute_mart(lake_rows: DataFrame, mart_dir: str) -> Table:
     """Replace the stored minute mart by one over the lake's whole history."""
-    priced = dashboard_coins(legacy_rows).where(F.isnotnull("price") & F.isnotnull("trade_time_ns"))
-    mart = Table(legacy_rows.sparkSession, mart_dir, minute.LAYOUT)
-    mart.replace(minute.mart_from_prices(mean_prices(with_trade_time(priced))))
+    priced = dashboard_coins(lake_rows).where(F.isnotnull("price") & F.isnotnull("trade_time"))
+    mart = Table(lake_rows.sparkSession, mart_dir, minute.LAYOUT)
+    mart.replace(minute.mart_from_prices(mean_prices(priced)))
     return mart
+
+
+def _folder_summary(lake_rows: DataFrame) -> DataFrame:
+    return (
+        _file_days(lake_rows)
+        .groupBy(year_text("first_time").alias("lake_year"), month_text("first_time").alias("lake_month"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.count_distinct("object_name").alias("source_objects"),
+            F.sum(F.when(is_misfiled("first_time"), F.col("row_count")).otherwise(0)).alias("moved_rows"),
+        )
+    )
+
+
+def _file_days(lake_rows: DataFrame, *further_keys: str) -> DataFrame:
+    """Totals per file and day. A day's rows share their folder, so folder names are made per total, not per row."""
+    return lake_rows.groupBy("object_name", utc_date("trade_time").alias("day"), *further_keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~is_complete()).alias("incomplete_rows"),
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
+    )

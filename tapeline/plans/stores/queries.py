@@ -5,38 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.plans.stores import lake, serving
 from tapeline.plans.stores.counts import rows_by_month
 from tapeline.plans.stores.rollup import MinuteRollup
-from tapeline.session import scratch_folder
+from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, snapshot
-from tapeline.sources.lake import with_trade_time
-from tapeline.sources.monthly import with_month
 from tapeline.sources.tables import Table
 
 
 def scan_raw_lake(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
     """One month of the lake's trades, those filed under another month included."""
-    return lake.replay_month(snapshot.read(spark, data_dir, "lake_trades"), year, month)
+    return lake.replay_month(snapshot.lake_rows(spark, data_dir), year, month)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the lake after it is rewritten into large, correctly filed Parquet files."""
-    return lake.compact(snapshot.read(spark, data_dir, "lake_trades"), scratch_folder(spark, "compacted-lake"))
+    return lake.compact(snapshot.lake_rows(spark, data_dir), scratch_folder(spark, "compacted-lake"))
 
 
 def lake_object_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake file's time range and faults."""
-    return lake.write_manifest(snapshot.read(spark, data_dir, "lake_trades"), scratch_folder(spark, "manifest")).read()
+    return lake.write_manifest(snapshot.lake_rows(spark, data_dir), scratch_folder(spark, "manifest")).read()
 
 
 def mart_rebuild_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute mart over the whole history, rebuilt from the lake."""
-    return lake.rebuild_minute_mart(snapshot.read(spark, data_dir, "lake_trades"), scratch_folder(spark, "mart")).read()
+    return lake.rebuild_minute_mart(snapshot.lake_rows(spark, data_dir), scratch_folder(spark, "mart")).read()
 
 
 def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lake and the serving table have lost or repeated trades, by symbol and hour."""
-    return serving.reconcile(
-        snapshot.read(spark, data_dir, "lake_trades"), snapshot.read(spark, data_dir, "crypto_trades")
-    )
+    return serving.reconcile(snapshot.lake_rows(spark, data_dir), snapshot.read(spark, data_dir, "crypto_trades"))
 
 
 def serving_backfill_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +40,27 @@ def serving_backfill_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "backfill")
     copy = Table(spark, f"{work}/serving", layouts.SERVING)
     copy.replace(snapshot.read(spark, data_dir, "crypto_trades"))
-    return serving.backfill(snapshot.read(spark, data_dir, "lake_trades"), copy.path, f"{work}/rejects").read()
+    repaired = serving.backfill(snapshot.lake_rows(spark, data_dir), copy.path, f"{work}/rejects")
+    return repaired.read().select(layouts.TRADES.columns)
 
 
 def stand_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand's text table, migrated to a numeric serving table."""
     work = scratch_folder(spark, "migration")
     stand_rows = snapshot.read(spark, data_dir, "stand_trades")
-    return serving.migrate_stand(stand_rows, f"{work}/serving", f"{work}/rejects").read()
+    return serving.migrate_stand(stand_rows, f"{work}/serving", f"{work}/rejects").read().select(layouts.TRADES.columns)
+
+
+def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table after it is rewritten into day folders, in order of symbol and time."""
+    table = serving.rewrite(snapshot.read(spark, data_dir, "crypto_trades"), scratch_folder(spark, "serving"))
+    return table.read().select(layouts.TRADES.columns)
 
 
 def write_serving_table_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand's rows after a bulk load into month folders, in time order."""
-    table = Table(spark, scratch_folder(spark, "monthly"), layouts.STAND_BY_MONTH)
-    table.replace(table.clustered(with_month(snapshot.read(spark, data_dir, "stand_trades"))))
+    table = Table(spark, scratch_folder(spark, "monthly"), layouts.STAND)
+    table.replace(table.clustered(snapshot.read(spark, data_dir, "stand_trades")))
     return table.read()
 
 
@@ -75,6 +78,6 @@ def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "serving": snapshot.read(spark, data_dir, "crypto_trades"),
             "stand": snapshot.read(spark, data_dir, "stand_trades"),
-            "lake": with_trade_time(snapshot.read(spark, data_dir, "lake_trades")),
+            "lake": snapshot.lake_rows(spark, data_dir),
         }
     )

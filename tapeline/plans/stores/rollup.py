@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.bars import add_up, price_totals, with_avg_price
-from tapeline.operators.decode import accepted, decode_messages
-from tapeline.session import cached
+from tapeline.operators.decode import decode_messages
+from tapeline.operators.verdicts import accepted
+from tapeline.scratch import cached
+from tapeline.sources.daily import DailyTable
 from tapeline.sources.layouts import MINUTE_TOTALS, Layout
-from tapeline.sources.tables import DailyTable, Table, new_label
+from tapeline.sources.tables import Table
+from tapeline.sources.versions import new_label
 
 TOTALS = Layout(f"{MINUTE_TOTALS.schema}, message_count bigint")
 

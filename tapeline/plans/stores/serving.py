@@ -1,4 +1,4 @@
-"""Jobs that compare the serving table with the lake, repair it, or fill it from the stand.
+"""Jobs that load the serving table, compare it with the lake, repair it, or fill it from the stand.
 
 Trades have no id. Two rows are the same trade if all four fields agree, and copies are counted
 rather than joined, so a mass of equal rows costs no more than one.
@@ -11,35 +11,43 @@ from tapeline.functions.numbers import parse_decimal
 from tapeline.functions.times import HOUR
 from tapeline.markets import PROBE_SYMBOL
 from tapeline.operators.bars import by_bucket
-from tapeline.operators.decode import BAD_NUMBER, BAD_SYMBOL, accepted, rejected
 from tapeline.operators.rows import evaluate_once, repeat_rows
+from tapeline.operators.verdicts import BAD_NUMBER, BAD_SYMBOL, accepted, fail_on_rejects, rejected
 from tapeline.sources import layouts
-from tapeline.sources.lake import is_complete, with_trade_time
+from tapeline.sources.lake import is_complete
 from tapeline.sources.layouts import Layout
-from tapeline.sources.tables import Table, new_label
+from tapeline.sources.tables import Table
+from tapeline.sources.versions import new_label
 
-NOT_MIGRATED = Layout(f"{layouts.STAND.schema}, reason string")
+INCOMPLETE_LAKE_ROWS = Layout(f"object_name string, {layouts.TRADES.fields}")
+NOT_MIGRATED = Layout(f"{layouts.TEXT_TRADES.fields}, reason string")
 
 _BACKFILL = "backfill"
 
 
-class UnreadableNumber(ValueError):
-    """A strict migration met a price or quantity that is no finite decimal number."""
+def rewrite(trades: DataFrame, table_dir: str) -> Table:
+    """Replace a serving table by the given trades, in few files per day that are ordered by symbol and time.
+
+    This is the bulk load, and also what merges the many small files that a stream has appended.
+    """
+    table = Table(trades.sparkSession, table_dir, layouts.SERVING)
+    table.replace(table.clustered(trades))
+    return table
 
 
-def copies_on_each_side(legacy_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
-    """Each distinct trade with its number of copies ``in_lake`` and ``in_serving``. Incomplete lake rows are left out."""
-    trade = layouts.SERVING.columns
-    lake = with_trade_time(legacy_rows.where(is_complete())).select(*trade, F.lit(True).alias("from_lake"))
+def copies_on_each_side(lake_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
+    """Each distinct, complete trade with its number of copies ``in_lake`` and ``in_serving``."""
+    trade = layouts.TRADES.columns
+    lake = lake_rows.where(is_complete()).select(*trade, F.lit(True).alias("from_lake"))
     both = lake.unionByName(serving_rows.select(*trade, F.lit(False).alias("from_lake")))
     return both.groupBy(trade).agg(
         F.count_if("from_lake").alias("in_lake"), F.count_if(~F.col("from_lake")).alias("in_serving")
     )
 
 
-def reconcile(legacy_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
+def reconcile(lake_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
     """Per symbol and hour: the rows of each store, those that match, and those that only one has."""
-    hours = by_bucket(copies_on_each_side(legacy_rows, serving_rows), HOUR, "hour_start").agg(
+    hours = by_bucket(copies_on_each_side(lake_rows, serving_rows), HOUR, "hour_start").agg(
         F.sum("in_lake").alias("lake_rows"),
         F.sum("in_serving").alias("serving_rows"),
         F.sum(F.least("in_lake", "in_serving")).alias("matched_rows"),
@@ -55,18 +63,19 @@ def reconcile(legacy_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
     )
 
 
-def backfill(legacy_rows: DataFrame, table_dir: str, rejects_dir: str) -> Table:
+def backfill(lake_rows: DataFrame, table_dir: str, rejects_dir: str) -> Table:
     """Append the lake's trades that the serving table lacks, with all their copies. Stored rows are never touched.
 
     An interrupted run is completed first; otherwise a trade with only some of its copies moved in
     would look present. After that, running again finds nothing to add.
     """
-    spark = legacy_rows.sparkSession
+    spark = lake_rows.sparkSession
     table = Table(spark, table_dir, layouts.SERVING).create()
     table.finish_appends(f"{_BACKFILL}-*")
-    Table(spark, rejects_dir, layouts.LEGACY_LAKE).replace(legacy_rows.where(~is_complete()))
-    missing = copies_on_each_side(legacy_rows, table.read()).where(F.col("in_serving") == 0).drop("in_serving")
-    table.append(repeat_rows(missing, "in_lake"), new_label(_BACKFILL))
+    Table(spark, rejects_dir, INCOMPLETE_LAKE_ROWS).replace(lake_rows.where(~is_complete()).hint("rebalance"))
+    missing = copies_on_each_side(lake_rows, table.read()).where(F.col("in_serving") == 0).drop("in_serving")
+    additions = layouts.SERVING.with_folders(repeat_rows(missing, "in_lake"))
+    table.append(additions.hint("rebalance", "trade_date"), new_label(_BACKFILL))
     return table
 
 
@@ -76,20 +85,15 @@ def migrate_stand(stand_rows: DataFrame, table_dir: str, rejects_dir: str, *, st
     Rows with unreadable numbers, blank rows and probe rows are set aside unchanged. With
     ``strict``, an unreadable number fails the job before anything is written.
     """
-    spark = stand_rows.sparkSession
     parsed = evaluate_once(
         stand_rows, price_value=parse_decimal(F.col("price")), quantity_value=parse_decimal(F.col("quantity"))
     )
     unreadable = F.isnull("price_value") | F.isnull("quantity_value")
     no_market = F.coalesce(F.col("symbol").isin("", PROBE_SYMBOL), F.lit(True))
     judged = parsed.withColumn("reason", F.when(unreadable, BAD_NUMBER).when(no_market, BAD_SYMBOL))
-    if strict and (row := parsed.where(unreadable).first()):
-        raise UnreadableNumber(f"{row.symbol} at {row.trade_time}: price {row.price!r}, quantity {row.quantity!r}")
+    if strict:
+        fail_on_rejects(judged.where(unreadable).select(NOT_MIGRATED.columns))
 
-    Table(spark, rejects_dir, NOT_MIGRATED).replace(rejected(judged))
-    trades = accepted(judged).select(
-        "symbol", F.col("price_value").alias("price"), F.col("quantity_value").alias("quantity"), "trade_time"
-    )
-    table = Table(spark, table_dir, layouts.SERVING)
-    table.replace(table.clustered(trades))
-    return table
+    Table(stand_rows.sparkSession, rejects_dir, NOT_MIGRATED).replace(rejected(judged).hint("rebalance"))
+    numbers = {"price": F.col("price_value"), "quantity": F.col("quantity_value")}
+    return rewrite(accepted(judged).withColumns(numbers), table_dir)

@@ -1,66 +1,17 @@
-"""The Spark session and the shared scratch space in which jobs keep intermediate tables."""
+"""The settings that suit these jobs. Master, memory and partition counts come from spark-submit."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+SETTINGS = {
+    # No result depends on the zone, but times then print as the UTC that they are.
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-from tapeline.sources.files import Files
 
-
-def build_session(app_name: str = "tapeline") -> SparkSession:
-    """The session of a command-line run. Master, memory and partition counts come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
-
-    The result survives the loss of any executor and has no lineage. Spark also knows its true
-    size, so it broadcasts it in a join exactly when it is small enough.
-    """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors for a block that reads them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Redistribute a scan that has too few splits to occupy the cluster, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
-    return context.getCheckpointDir()
+def session_builder(app_name: str = "tapeline") -> SparkSession.Builder:
+    """A builder with :data:`SETTINGS`. The library gives the same results in any other session."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)

@@ -1,7 +1,12 @@
 """The few file operations that tables need, on any file system that Spark can write to."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+# An object store moves a file by copying it, which takes long but runs well in parallel.
+_PARALLEL_MOVES = 16
+
 
 class Files:
     """The file system that holds ``location``. It deletes only folders that this object made."""
@@ -14,6 +19,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -47,7 +55,13 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.create(self._path(path), False).close()
 
-    def move(self, source: str, target: str) -> None:
+    def move_all(self, source_folder: str, pattern: str, target_folder: str) -> None:
+        """Move the files that match a glob pattern to the same relative paths, many at once."""
+        names = self.find(source_folder, pattern)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda name: self._move(f"{source_folder}/{name}", f"{target_folder}/{name}"), names))
+
+    def _move(self, source: str, target: str) -> None:
         """Move a file, unless an earlier attempt already put it there."""
         if self.exists(target):
             return

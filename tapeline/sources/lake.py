@@ -1,52 +1,39 @@
-"""The raw lake's folders, and the files that its former single-process writer left behind."""
+"""Reading raw lakes as *lake rows*: the four fields of a trade, and the ``object_name`` of the file that holds it.
+
+A legacy lake is the work of a single-process writer: plain ``YYYY/MM`` folders, chosen by each
+file's first row, and times in nanoseconds.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import from_epoch_ns, utc_date
-
-# Folder names for rows that have no time.
-UNKNOWN_YEAR = "unknown_year"
-UNKNOWN_MONTH = "unknown_month"
+from tapeline.functions.times import from_epoch_ns, month_text, year_text
+from tapeline.sources import layouts
+from tapeline.sources.tables import Table
 
 
-def with_lake_folder(trades: DataFrame) -> DataFrame:
-    """Add ``lake_year`` and ``lake_month``, taken from each row's own time."""
-    day = utc_date("trade_time")
-    return trades.withColumns(
-        {
-            "lake_year": F.coalesce(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit(UNKNOWN_YEAR)),
-            "lake_month": F.coalesce(F.lpad(F.month(day).cast("string"), 2, "0"), F.lit(UNKNOWN_MONTH)),
-        }
-    )
+def read_lake(spark: SparkSession, lake_dir: str, *, legacy: bool = False) -> DataFrame:
+    """A lake's rows. Spark has no nanosecond timestamps, so a legacy time is read as the stored integer."""
+    file_and_folders = F.substring_index("_metadata.file_path", "/", -3)
+    object_name = F.regexp_replace(file_and_folders, "lake_(year|month)=", "").alias("object_name")
+    if not legacy:
+        return Table(spark, lake_dir, layouts.LAKE).read().select(object_name, "*")
+    reader = spark.read.schema("symbol string, price double, quantity double, trade_time bigint")
+    files = reader.parquet(lake_dir, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return with_trade_time(files.select(object_name, "*").withColumnRenamed("trade_time", "trade_time_ns"))
 
 
 def with_trade_time(legacy_rows: DataFrame) -> DataFrame:
-    """Add ``trade_time``: the old writer's nanoseconds, rounded down to the millisecond."""
+    """Make lake rows of ``layouts.LEGACY_LAKE``: add the time, rounded down to the millisecond."""
     return legacy_rows.withColumn("trade_time", from_epoch_ns(F.col("trade_time_ns")))
 
 
-def is_misfiled() -> Column:
-    """Whether a row's file lies outside the row's own folder. The old writer filed by a file's first row."""
-    folder = F.concat("lake_year", F.lit("/"), "lake_month", F.lit("/"))
+def is_misfiled(time: str = "trade_time") -> Column:
+    """Whether a row's file lies outside the folder of the row's own time."""
+    folder = F.concat(year_text(time), F.lit("/"), month_text(time), F.lit("/"))
     return ~F.col("object_name").startswith(folder)
 
 
 def is_complete() -> Column:
-    """Whether a legacy row has all four fields of a trade."""
-    return F.isnotnull("symbol") & F.isnotnull("price") & F.isnotnull("quantity") & F.isnotnull("trade_time_ns")
-
-
-def read_legacy_files(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The old writer's ``YYYY/MM/*.parquet`` files as rows of ``layouts.LEGACY_LAKE``.
-
-    Spark has no nanosecond timestamps, so the time is declared as the integer that the files store.
-    """
-    reader = spark.read.schema("symbol string, price double, quantity double, trade_time bigint")
-    return reader.parquet(lake_dir, recursiveFileLookup=True, pathGlobFilter="*.parquet").select(
-        F.substring_index("_metadata.file_path", "/", -3).alias("object_name"),
-        "symbol",
-        "price",
-        "quantity",
-        F.col("trade_time").alias("trade_time_ns"),
-    )
+    """Whether a lake row has all four fields of a trade."""
+    return F.isnotnull("symbol") & F.isnotnull("price") & F.isnotnull("quantity") & F.isnotnull("trade_time")

@@ -1,41 +1,69 @@
-"""The declared columns, folders and row order of the tables that several jobs share."""
+"""The declared columns, folders and row order of the tables that several jobs share.
 
+Spark can't skip Parquet row groups by a ``timestamp_ntz``, so every table that is read by period
+has folders by time.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+
+from tapeline.functions.times import month_text, utc_date, year_month, year_text
+
+
+class Folder(NamedTuple):
+    """A partition column, and how it follows from a row's ``trade_time``."""
+
+    name: str
+    sql_type: str
+    of_time: Callable[[str], Column]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns as flat DDL, the columns that name its folders, and the order within its files."""
+    """A table's own columns as flat DDL, its levels of folders, and the order of its rows."""
 
-    schema: str
-    partition_by: tuple[str, ...] = ()
+    fields: str
+    folders: tuple[Folder, ...] = ()
     order_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+        """The names of the table's own columns."""
+        return [field.split()[0] for field in self.fields.split(",")]
 
+    @property
+    def partition_by(self) -> list[str]:
+        return [folder.name for folder in self.folders]
+
+    @property
+    def schema(self) -> str:
+        """All that a reader sees: the table's own columns, then the partition columns."""
+        return ", ".join([self.fields, *(f"{folder.name} {folder.sql_type}" for folder in self.folders)])
 
-_TRADE = "symbol string, price double, quantity double, trade_time timestamp_ntz"
-_TEXT_TRADE = "symbol string, price string, quantity string, trade_time timestamp_ntz"
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({folder.name: folder.of_time("trade_time") for folder in self.folders})
+
+
+BY_DAY = (Folder("trade_date", "date", utc_date),)
+BY_MONTH = (Folder("yyyymm", "int", year_month),)
+BY_YEAR_AND_MONTH = (Folder("lake_year", "string", year_text), Folder("lake_month", "string", month_text))
 
 FRAMES = Layout("frame_id bigint, collector_id bigint, received_at timestamp_ntz, payload string")
-REJECTED_FRAMES = Layout(f"{FRAMES.schema}, reason string")
+REJECTED_FRAMES = Layout(f"{FRAMES.fields}, reason string")
 
 MESSAGES = Layout("topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, payload string")
-REJECTED_MESSAGES = Layout(f"{MESSAGES.schema}, reason string")
-
-SERVING = Layout(_TRADE, order_by=("symbol", "trade_time"))
+REJECTED_MESSAGES = Layout(f"{MESSAGES.fields}, reason string")
 
-LAKE = Layout(
-    f"{_TRADE}, lake_year string, lake_month string",
-    partition_by=("lake_year", "lake_month"),
-    order_by=("trade_time",),
-)
+TRADES = Layout("symbol string, price double, quantity double, trade_time timestamp_ntz")
+SERVING = Layout(TRADES.fields, BY_DAY, order_by=("trade_date", "symbol", "trade_time"))
+LAKE = Layout(TRADES.fields, BY_YEAR_AND_MONTH, order_by=("trade_time",))
 LEGACY_LAKE = Layout("object_name string, symbol string, price double, quantity double, trade_time_ns bigint")
 
-STAND = Layout(_TEXT_TRADE)
-STAND_BY_MONTH = Layout(f"{_TEXT_TRADE}, yyyymm int", partition_by=("yyyymm",), order_by=("trade_time", "symbol"))
+TEXT_TRADES = Layout("symbol string, price string, quantity string, trade_time timestamp_ntz")
+STAND = Layout(TEXT_TRADES.fields, BY_MONTH, order_by=("trade_time", "symbol"))
 
 MINUTE_TOTALS = Layout("symbol string, minute timestamp_ntz, price_sum double, trade_count bigint")
 

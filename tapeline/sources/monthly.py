@@ -3,9 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapeline.functions.times import year_month
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 
@@ -16,7 +14,7 @@ class MonthlyTable(Table):
     def __init__(self, spark: SparkSession, name: str, path: str, database_dir: str | None = None):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"Expected a name like database.table, got {name!r}.")
-        super().__init__(spark, path, layouts.STAND_BY_MONTH)
+        super().__init__(spark, path, layouts.STAND)
         self.name = name
         self._database_dir = database_dir
 
@@ -49,7 +47,7 @@ class MonthlyTable(Table):
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add text trades once per label, each to the month of its time."""
-        super().append(with_month(rows), label)
+        super().append(rows, label)
         self._register_months()
 
     def _register_months(self) -> None:
@@ -62,7 +60,3 @@ class MonthlyTable(Table):
         """A path as an SQL literal. It is made absolute, or the catalog would look in its warehouse folder."""
         escaped = self._files.absolute(path).replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
-
-
-def with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("yyyymm", year_month(F.col("trade_time")))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.sources import layouts
+from tapeline.sources.lake import with_trade_time
 from tapeline.sources.tables import Table
 
 # The moment that queries over a snapshot take as "now" unless they are given another.
@@ -13,9 +14,9 @@ AS_OF = datetime(2025, 1, 3)
 LAYOUTS = {
     "feed_frames": layouts.FRAMES,
     "topic_messages": layouts.MESSAGES,
-    "crypto_trades": layouts.SERVING,
+    "crypto_trades": layouts.TRADES,
     "lake_trades": layouts.LEGACY_LAKE,
-    "stand_trades": layouts.STAND,
+    "stand_trades": layouts.TEXT_TRADES,
     "dashboard_requests": layouts.REQUESTS,
     "subscriptions": layouts.SUBSCRIPTIONS,
 }
@@ -27,3 +28,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> Table:
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name).read()
+
+
+def lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported legacy lake in the form that :mod:`tapeline.sources.lake` gives every lake."""
+    return with_trade_time(read(spark, data_dir, "lake_trades"))

@@ -1,82 +1,23 @@
-"""Parquet folders that are safe to write again after a crash.
+"""Plain Parquet tables that are safe to write again after a crash.
 
 Spark does the writing; this module only decides when its output becomes visible. Every write has
-a label, and a write whose label the table already holds changes nothing. Nothing is overwritten
-in place: a replacement is a new version folder that counts once its marker file exists.
-A table has one replacing writer at a time.
+a label, and a write whose label the table already holds changes nothing.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from datetime import datetime
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import instant, utc_date
-from tapeline.session import cached
-from tapeline.sources.files import Files
-from tapeline.sources.layouts import Layout
+from tapeline.sources.streams import rows_per_batch
+from tapeline.sources.versions import COMMITTED, VersionedFolder
 
 MAX_ROWS_PER_FILE = 20_000_000
 
-# Superseded versions stay for this many further writes, so that running readers can finish.
-GRACE_VERSIONS = 10
-
 # Typical size of a row in Parquet. It turns a block size in rows into the bytes that a file stream admits.
 _BYTES_PER_ROW = 25
 
-_COMMITTED = "_COMMITTED"
-
-
-def new_label(kind: str) -> str:
-    return f"{kind}-{uuid.uuid4().hex}"
-
-
-class VersionedFolder:
-    """A folder of versions named ``v<number>_<attempt>_<label>``."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.layout = layout
-        self._files = Files(spark, path)
-
-    def versions(self) -> list[str]:
-        """The folders of the committed versions, oldest first."""
-        markers = self._files.find(self.path, f"v[0-9]*/{_COMMITTED}")
-        return [f"{self.path}/{marker.split('/')[0]}" for marker in markers]
-
-    def labels(self) -> list[str]:
-        """The labels of the committed versions, oldest first."""
-        return [folder.rpartition("/")[2].split("_", 2)[2] for folder in self.versions()]
-
-    @contextmanager
-    def new_version(self, label: str) -> Iterator[str]:
-        """An empty folder that becomes the newest version if the block ends without an error."""
-        earlier = self.versions()
-        number = int(earlier[-1].removeprefix(f"{self.path}/v").split("_")[0]) + 1 if earlier else 1
-        folder = f"{self.path}/v{number:010d}_{uuid.uuid4().hex[:8]}_{label}"
-        self._files.make_own_folder(folder)
-        try:
-            yield folder
-            if self.versions()[-1:] != earlier[-1:]:
-                raise RuntimeError(f"Another writer changed {self.path} meanwhile.")
-        except BaseException:
-            self._files.discard(folder)
-            raise
-        self._files.touch(f"{folder}/{_COMMITTED}")
-        for superseded in self._superseded(earlier[:-GRACE_VERSIONS]):
-            self._files.discard(superseded)
-
-    def superseded_versions(self) -> list[str]:
-        """The version folders that no new reader will open. A run removes only those that it wrote itself."""
-        return self._superseded(self.versions())
-
-    def _superseded(self, versions: list[str]) -> list[str]:
-        return versions[:-1]
-
 
 class Table(VersionedFolder):
     """A Parquet file or folder to read, stream, append to or replace as a whole."""
@@ -92,14 +33,15 @@ class Table(VersionedFolder):
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(self.folder).select(self.layout.columns)
+        return self.spark.read.schema(self.layout.schema).parquet(self.folder)
 
     def stream(self, block_size: int | None = None) -> DataFrame:
         """All rows, oldest files first. A micro-batch takes whole files, of about ``block_size`` rows in all."""
-        reader = self.spark.readStream.schema(self.layout.schema).option("recursiveFileLookup", "true")
-        if block_size is not None:
-            reader = reader.option("maxBytesPerTrigger", block_size * _BYTES_PER_ROW)
-        return reader.parquet(self.folder).drop(*self.layout.partition_by)
+        admitted_bytes = rows_per_batch(self.spark, block_size) * _BYTES_PER_ROW
+        reader = self.spark.readStream.schema(self.layout.schema).option("maxBytesPerTrigger", admitted_bytes)
+        folder = self.folder
+        is_flat = not self.layout.folders or self._files.is_file(folder)
+        return reader.parquet(folder, recursiveFileLookup=is_flat)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows once per label. A retry moves in what is left of the first attempt instead of writing again."""
@@ -109,123 +51,52 @@ class Table(VersionedFolder):
     def prepare_append(self, rows: DataFrame, label: str) -> None:
         """Write rows to a hidden folder of the table, unless that has been done under this label."""
         folder = self.folder
-        if not self._written_batches(folder, label):
+        if self.layout.folders and self._files.find(folder, "*.parquet"):
+            raise ValueError(f"{folder} has files outside its folders, which an append would hide. Rewrite it first.")
+        if not self._prepared_appends(folder, label):
             attempt = f"{folder}/_batches/{label}/{uuid.uuid4().hex}"
             self._write(rows, attempt)
-            self._files.touch(f"{attempt}/{_COMMITTED}")
+            self._files.touch(f"{attempt}/{COMMITTED}")
 
     def finish_appends(self, label_pattern: str) -> None:
         """Move in the files of prepared appends whose labels match a glob pattern."""
         folder = self.folder
-        data_files = "*/" * len(self.layout.partition_by) + "part-*"
-        for batch in self._written_batches(folder, label_pattern):
-            for name in self._files.find(batch, data_files):
-                self._files.move(f"{batch}/{name}", f"{folder}/{name}")
+        data_files = "*/" * len(self.layout.folders) + "part-*"
+        for prepared in self._prepared_appends(folder, label_pattern):
+            self._files.move_all(prepared, data_files, folder)
 
     def replace(
         self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make ``rows`` the table's content. ``check`` sees them as written and may raise to refuse them."""
-        if label in self.labels():
+        if label and label in self.labels():
             return
-        with self.new_version(label or "full") as folder:
+        with self._new_version(label or "full") as folder:
             self._write(rows, folder)
             if check:
                 check(Table(self.spark, folder, self.layout).read())
 
     def clear(self) -> None:
         """Make the table empty by starting a new version."""
-        with self.new_version("empty"):
+        with self._new_version("empty"):
             pass
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows in ranges of the table's order, so that files don't overlap and scans can skip most of them.
+        """Rows in ranges of the table's order, so that a bulk write makes few files that don't overlap.
 
         The source partition breaks ties, which lets a mass of equal rows span several ranges.
         """
-        order = [*self.layout.partition_by, *self.layout.order_by, "source_partition"]
-        tagged = rows.withColumn("source_partition", F.spark_partition_id())
-        return tagged.repartitionByRange(*order).drop("source_partition")
+        tagged = self.layout.with_folders(rows).withColumn("source_partition", F.spark_partition_id())
+        return tagged.repartitionByRange(*self.layout.order_by, "source_partition").select(self.layout.columns)
 
-    def _written_batches(self, folder: str, label_pattern: str) -> list[str]:
-        markers = self._files.find(folder, f"_batches/{label_pattern}/*/{_COMMITTED}")
+    def _prepared_appends(self, folder: str, label_pattern: str) -> list[str]:
+        markers = self._files.find(folder, f"_batches/{label_pattern}/*/{COMMITTED}")
         return [f"{folder}/{marker.rpartition('/')[0]}" for marker in markers]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(self.layout.columns)
-        if self.layout.order_by:
-            rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.order_by)
+        layout = self.layout
+        rows = layout.with_folders(rows.select(layout.columns))
+        if layout.order_by:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*layout.partition_by, *layout.order_by]))
         writer = rows.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.partitionBy(*self.layout.partition_by).parquet(folder)
-
-
-class DailyTable(VersionedFolder):
-    """A table that is updated by day: a version holds only the days that changed, and the newest copy counts.
-
-    An update therefore costs as much as the days it touches, however long the history is.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, time_column: str):
-        super().__init__(spark, path, layout)
-        self._time_column = time_column
-        self._day = utc_date(time_column).cast("string").alias("day")
-
-    def read(self) -> DataFrame:
-        return self._read_days(lambda day: True)
-
-    def read_since(self, start: datetime) -> DataFrame:
-        """The rows at or after ``start``. Earlier days are not opened."""
-        first_day = start.date().isoformat()
-        return self._read_days(lambda day: day >= first_day).where(F.col(self._time_column) >= instant(start))
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days of this table, as yyyy-MM-dd, that the rows belong to."""
-        return [row.day for row in rows.select(self._day).distinct().collect()]
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        label: str,
-        also_rewrite: Callable[[list[str]], list[str]] | None = None,
-    ) -> None:
-        """Fold changes in, once per label. ``merge`` reduces stored and new rows together to one row per key.
-
-        If merging can move a row to another day, ``also_rewrite`` names the days that may be
-        affected besides those of the changes.
-        """
-        applied = self.labels()
-        if label in applied:
-            return
-        if not applied:
-            self._replace_days(merge(changes), set(), label)
-            return
-        with cached(changes):
-            touched = self.days_of(changes)
-            days = set(touched).union(also_rewrite(touched) if also_rewrite else [])
-            stored = self._read_days(lambda day: day in days).select(changes.columns)
-            self._replace_days(merge(changes.unionByName(stored)), days, label)
-
-    def _read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
-        current = self._version_of_each_day(self.versions())
-        folders = [f"{version}/day={day}" for day, version in current.items() if wanted(day)]
-        if not folders:
-            return self.spark.createDataFrame([], self.layout.schema).limit(0)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
-
-    def _replace_days(self, rows: DataFrame, days: set[str], label: str) -> None:
-        """Commit whole days. One of ``days`` that gets no rows becomes empty."""
-        by_day = rows.select(*self.layout.columns, self._day).hint("rebalance", "day")
-        with self.new_version(label) as folder:
-            by_day.write.mode("append").partitionBy("day").parquet(folder)
-            for day in days:
-                self._files.make_folder(f"{folder}/day={day}")
-
-    def _version_of_each_day(self, versions: list[str]) -> dict[str, str]:
-        committed = set(versions)
-        copies = (f"{self.path}/{name}".rsplit("/day=", 1) for name in self._files.find(self.path, "v[0-9]*/day=*"))
-        return {day: version for version, day in copies if version in committed}
-
-    def _superseded(self, versions: list[str]) -> list[str]:
-        in_use = set(self._version_of_each_day(versions).values()) if versions else set()
-        return [version for version in versions[:-1] if version not in in_use]
+        writer.partitionBy(layout.partition_by).parquet(folder)

@@ -1,6 +1,5 @@
 """The keyless topic of normalised trades, kept in Kafka or in a folder. Both give rows of ``layouts.MESSAGES``."""
 
-from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import as_utc, from_epoch_ms, instant
 from tapeline.sources import layouts
+from tapeline.sources.streams import ROWS_PER_TASK, rows_per_batch
 from tapeline.sources.tables import Table
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
 
-class Source(Protocol):
-    """Anything that a streaming job can read from its beginning."""
-
-    spark: SparkSession
-
-    def stream(self, block_size: int | None = None) -> DataFrame: ...
-
-
 class FolderTopic(Table):
     """A topic as a folder of Parquet files. Publishing is exactly once."""
 
@@ -52,27 +44,27 @@ class KafkaTopic:
         """Nothing to do: the broker makes the topic when it is first used."""
         return self
 
-    def read_options(self, block_size: int | None = None) -> dict[str, str]:
-        """Read from the earliest offsets, splitting full partitions over several tasks."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-        }
-        return options if block_size is None else options | {"maxOffsetsPerTrigger": str(block_size)}
-
     def read(self) -> DataFrame:
-        return kafka_messages(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return kafka_messages(self.spark.read.format("kafka").options(**self._read_options()).load())
 
     def stream(self, block_size: int | None = None) -> DataFrame:
-        return kafka_messages(self.spark.readStream.format("kafka").options(**self.read_options(block_size)).load())
+        reader = self.spark.readStream.format("kafka").options(**self._read_options())
+        return kafka_messages(reader.option("maxOffsetsPerTrigger", rows_per_batch(self.spark, block_size)).load())
 
     def publish(self, payloads: DataFrame, batch_number: int, label: str) -> None:
         """Send payloads. The broker assigns partitions and offsets itself."""
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
+    def _read_options(self) -> dict[str, str]:
+        """Read from the earliest offsets, splitting a full partition over several tasks."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(ROWS_PER_TASK),
+        }
+
 
 Topic = FolderTopic | KafkaTopic
 

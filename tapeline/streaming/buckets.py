@@ -13,12 +13,14 @@ from tapeline.functions.symbols import is_usdt_market
 from tapeline.functions.times import HOUR, MINUTE, bucket_start, instant
 from tapeline.markets import BTC
 from tapeline.operators import bars
-from tapeline.operators.decode import accepted, decode_messages
+from tapeline.operators.decode import decode_messages
 from tapeline.operators.filters import sound_trades
-from tapeline.session import cached
+from tapeline.operators.verdicts import accepted
+from tapeline.scratch import cached
 from tapeline.sources import layouts
+from tapeline.sources.daily import DailyTable
 from tapeline.sources.layouts import Layout
-from tapeline.sources.tables import DailyTable, Table
+from tapeline.sources.tables import Table
 from tapeline.streaming.jobs import MicroBatch
 from tapeline.streaming.live import LiveTable
 
@@ -108,7 +110,7 @@ class ClosedCandles(LiveTable):
         "open_time timestamp_ntz, close_time timestamp_ntz, turnover double"
     )
     LATE_LAYOUT = Layout(
-        f"topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, {layouts.SERVING.schema}"
+        f"topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, {layouts.TRADES.fields}"
     )
 
     def __init__(self, spark: SparkSession, path: str):

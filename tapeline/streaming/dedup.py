@@ -1,12 +1,15 @@
 """The feed's trades without those that it delivered again."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import instant, utc_date
-from tapeline.operators.decode import accepted, decode_frames
-from tapeline.session import cached
-from tapeline.sources.layouts import Layout
+from tapeline.functions.times import EPOCH, HOUR, floor_divide
+from tapeline.operators.decode import decode_frames
+from tapeline.operators.verdicts import accepted
+from tapeline.scratch import cached
+from tapeline.sources.layouts import BY_DAY, Layout
 from tapeline.sources.tables import Table
 from tapeline.streaming.jobs import MicroBatch
 from tapeline.streaming.live import LiveTable
@@ -18,34 +21,39 @@ class DistinctTrades(LiveTable):
     """From the feed: each numbered trade once, and every trade that has no number to tell it by.
 
     A repeat may come after any delay, so the table itself is the memory. A repeat has its
-    original's time, so a micro-batch is only compared with the stored days that it has trades on.
+    original's time, so a micro-batch is only compared with the stored hours that it has trades in.
     """
 
     LAYOUT = Layout(
-        "symbol string, trade_number bigint, price double, quantity double, trade_time timestamp_ntz, trade_date date",
-        partition_by=("trade_date",),
-        order_by=("trade_time",),
+        "symbol string, trade_number bigint, price double, quantity double, trade_time timestamp_ntz, "
+        "epoch_hour bigint",
+        BY_DAY,
+        order_by=("epoch_hour",),
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, self.LAYOUT).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("payload")
+        epoch_hour = floor_divide(F.col("trade_ms"), HOUR * 1000)
+        return accepted(decode_frames(stream)).select(*_TRADE, epoch_hour.alias("epoch_hour"))
 
     def update(self, batch: MicroBatch) -> None:
-        decoded = accepted(decode_frames(batch.rows)).select(*_TRADE, utc_date("trade_time").alias("trade_date"))
-        with cached(decoded) as trades:
+        """Stored rows are narrowed to the repeats first, so a small batch is broadcast and they aren't shuffled."""
+        columns = self.LAYOUT.columns
+        with cached(batch.rows) as trades:
             numbered = trades.where(F.isnotnull("trade_number"))
-            unseen = numbered.distinct().join(self._stored_around(numbered), self.LAYOUT.columns, "left_anti")
+            repeats = self._stored_in_hours_of(numbered).join(numbered.distinct(), columns, "left_semi")
+            unseen = numbered.distinct().join(repeats, columns, "left_anti")
             kept = unseen.unionByName(trades.where(F.isnull("trade_number")))
-            self._table.append(kept.hint("rebalance", "trade_date"), batch.label)
+            self._table.append(self.LAYOUT.with_folders(kept).hint("rebalance", "trade_date"), batch.label)
 
     def read(self) -> DataFrame:
         return self._table.read().select(_TRADE)
 
-    def _stored_around(self, trades: DataFrame) -> DataFrame:
-        """The stored rows that could equal one of the trades. Folders are pruned by day, and files by time."""
-        days, first, last = trades.agg(F.collect_set("trade_date"), F.min("trade_time"), F.max("trade_time")).first()
-        on_those_days = self._table.read().where(F.col("trade_date").isin(days))
-        return on_those_days.where(F.col("trade_time").between(instant(first), instant(last))) if days else on_those_days
+    def _stored_in_hours_of(self, trades: DataFrame) -> DataFrame:
+        """The stored rows that could equal one of the trades. Folders are pruned by day, and row groups by hour."""
+        stored = self._table.read()
+        hours = [hour for (hour,) in trades.select("epoch_hour").distinct().collect()]
+        days = {(EPOCH + timedelta(hours=hour)).date().isoformat() for hour in hours}
+        return stored.where(F.col("trade_date").cast("string").isin(days) & F.col("epoch_hour").isin(hours))

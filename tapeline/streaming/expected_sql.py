@@ -25,8 +25,8 @@ SELECT *, strftime(trade_time, '%Y%m')::INT AS yyyymm
 FROM ({FEED_TEXT_ROWS} UNION ALL SELECT 'TEST', '1234.56780000', '0.12340000', {AS_OF})"""
 
 EXTRACTOR_COUNTS = f"""
-SELECT total_frames, stored_frames, total_frames - stored_frames AS failed_frames
-FROM (SELECT (SELECT count(*) FROM feed_frames) AS total_frames, count(*) AS stored_frames FROM ({FEED_TEXT_ROWS}))"""
+SELECT total_rows, stored_rows, total_rows - stored_rows AS failed_rows
+FROM (SELECT (SELECT count(*) FROM feed_frames) AS total_rows, count(*) AS stored_rows FROM ({FEED_TEXT_ROWS}))"""
 
 FEED_MINUTE_MART = minute_mart(f"FROM ({FEED_TRADES}) WHERE trade_time >= {AS_OF} - INTERVAL 168 HOUR")
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import as_utc, instant
 from tapeline.markets import PROBE_PRICE, PROBE_QUANTITY, PROBE_SYMBOL
-from tapeline.operators.decode import accepted, cached_verdicts, decode_text_frames, rejected
+from tapeline.operators.decode import decode_text_frames
 from tapeline.sources import layouts
 from tapeline.sources.monthly import MonthlyTable
+from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
-from tapeline.sources.topics import Source
+from tapeline.streaming.ingest import sort_out
 from tapeline.streaming.jobs import MicroBatch, StreamJob
 
 log = logging.getLogger(__name__)
@@ -44,10 +45,7 @@ def extract_to_table(
     table.append(probe_row(feed.spark, probe_time), "probe")
 
     def load(batch: MicroBatch) -> None:
-        with cached_verdicts(decode_text_frames(batch.rows)) as frames:
-            table.append(accepted(frames), batch.label)
-            rejects.append(rejected(frames), batch.label)
-            log.info("%s batch %d: %d frames, %d stored, %d failed", table.name, batch.number, *counts(frames).first())
+        sort_out(table.name, batch, decode_text_frames(batch.rows).drop("trade_ms"), table.append, rejects)
 
     return StreamJob(feed.stream(block_size), load, f"{checkpoint_dir}/{table.life}", interval_seconds)
 
@@ -60,12 +58,3 @@ def probe_row(spark: SparkSession, time: datetime | None = None) -> DataFrame:
         F.lit(PROBE_QUANTITY).alias("quantity"),
         instant(as_utc(time)).alias("trade_time"),
     )
-
-
-def counts(decoded: DataFrame) -> DataFrame:
-    """One row: how many frames there are, how many give a row, and how many fail."""
-    return decoded.agg(
-        F.count("*").alias("total_frames"),
-        F.count_if(F.isnull("reason")).alias("stored_frames"),
-        F.count("reason").alias("failed_frames"),
-    )

@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 from tapeline.plans.marts import minute, ten_second
 from tapeline.sources import layouts
 from tapeline.sources.monthly import MonthlyTable
+from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
-from tapeline.sources.topics import FolderTopic, Source, Topic
+from tapeline.sources.topics import FolderTopic, Topic
 from tapeline.streaming.extractor import extract_to_table
 from tapeline.streaming.ingest import archive_to_lake, fill_serving_table, publish_trades
 from tapeline.streaming.jobs import Flow, StreamJob

@@ -1,26 +1,26 @@
 """The main variant's ingestion: a producer from the feed to the topic, and the topic's two consumers.
 
 Every input row ends in exactly one place: the job's output, or its rejects with a reason.
-``block_size`` limits a micro-batch to about that many rows; None takes all that is available.
+``block_size`` limits a micro-batch to about that many rows; by default one fills the cluster.
 """
 
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.decode import (
-    MALFORMED,
-    accepted,
-    cached_verdicts,
-    decode_frames,
-    decode_messages,
-    encode_messages,
-    rejected,
-)
+from tapeline.operators import verdicts
+from tapeline.operators.decode import decode_frames, decode_messages, encode_messages
+from tapeline.scratch import cached
 from tapeline.sources import layouts
-from tapeline.sources.lake import with_lake_folder
+from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
-from tapeline.sources.topics import Source, Topic
+from tapeline.sources.topics import Topic
 from tapeline.streaming.jobs import MicroBatch, StreamJob
 
+log = logging.getLogger(__name__)
+
 
 def publish_trades(
     feed: Source,
@@ -36,9 +36,10 @@ def publish_trades(
     rejects = Table(feed.spark, rejects_dir, layouts.REJECTED_FRAMES).create()
 
     def publish(batch: MicroBatch) -> None:
-        with cached_verdicts(decode_frames(batch.rows)) as frames:
-            topic.publish(encode_messages(accepted(frames)), batch.number, batch.label)
-            rejects.append(rejected(frames), batch.label)
+        def send(trades: DataFrame, label: str) -> None:
+            topic.publish(encode_messages(trades), batch.number, label)
+
+        sort_out("Producer", batch, decode_frames(batch.rows).drop("trade_number", "trade_time"), send, rejects)
 
     return StreamJob(feed.stream(block_size), publish, checkpoint_dir, interval_seconds)
 
@@ -55,12 +56,11 @@ def archive_to_lake(
     """Archive every message that is a JSON object in the folder of its own month, with unfit fields as null."""
     lake = Table(topic.spark, lake_dir, layouts.LAKE).create()
     rejects = Table(topic.spark, rejects_dir, layouts.REJECTED_MESSAGES).create()
-    undecodable = F.col("reason").eqNullSafe(MALFORMED)
+    only_malformed = F.when(F.col("reason") == verdicts.MALFORMED, verdicts.MALFORMED)
 
     def archive(batch: MicroBatch) -> None:
-        with cached_verdicts(decode_messages(batch.rows)) as messages:
-            lake.append(with_lake_folder(messages.where(~undecodable)), batch.label)
-            rejects.append(messages.where(undecodable), batch.label)
+        messages = decode_messages(batch.rows).drop("trade_ms").withColumn("reason", only_malformed)
+        sort_out("Lake", batch, messages, lake.append, rejects)
 
     return StreamJob(topic.stream(block_size), archive, checkpoint_dir, interval_seconds)
 
@@ -73,14 +73,37 @@ def fill_serving_table(
     *,
     interval_seconds: float = 1,
     block_size: int | None = None,
+    strict: bool = False,
 ) -> StreamJob:
-    """Append every valid message to the serving table, in files that are sorted by symbol and time."""
+    """Append every valid message to the serving table, in files that are sorted by symbol and time.
+
+    With ``strict``, an invalid message stops the job before anything of its micro-batch is stored.
+    """
     table = Table(topic.spark, table_dir, layouts.SERVING).create()
     rejects = Table(topic.spark, rejects_dir, layouts.REJECTED_MESSAGES).create()
 
     def fill(batch: MicroBatch) -> None:
-        with cached_verdicts(decode_messages(batch.rows)) as messages:
-            table.append(accepted(messages), batch.label)
-            rejects.append(rejected(messages), batch.label)
+        messages = decode_messages(batch.rows).drop("trade_ms")
+        if strict:
+            verdicts.fail_on_rejects(messages.select(rejects.layout.columns))
+        sort_out("Serving table", batch, messages, table.append, rejects)
 
     return StreamJob(topic.stream(block_size), fill, checkpoint_dir, interval_seconds)
+
+
+def sort_out(
+    job_name: str, batch: MicroBatch, decoded: DataFrame, store: Callable[[DataFrame, str], None], rejects: Table
+) -> None:
+    """Decode a micro-batch once, ``store`` its accepted rows, set the others aside, and log the counts.
+
+    Only rejected rows keep their input columns in the cache, which leaves out nearly all payloads.
+    """
+    inputs = batch.rows.columns
+    slim = decoded.withColumn("input", F.when(F.isnotnull("reason"), F.struct(*inputs))).drop(*inputs)
+    with cached(slim) as rows:
+        total, stored, failed = verdicts.counts(rows).first()
+        if stored:
+            store(verdicts.accepted(rows), batch.label)
+        if failed:
+            rejects.append(verdicts.rejected(rows).select("input.*", "reason").hint("rebalance"), batch.label)
+    log.info("%s, batch %d: %d received, %d stored, %d failed", job_name, batch.number, total, stored, failed)

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from tapeline.sources.topics import Source
+from tapeline.sources.streams import Source
 from tapeline.streaming.jobs import MicroBatch, StreamJob
 
 

@@ -4,21 +4,21 @@ Each micro-batch is added to stored bucket totals, and the mart is recomputed fr
 its period. A refresh therefore never reads a trade twice, yet a trade that is days late still
 corrects its bucket and the averages after it. ``as_of`` is rounded down to a whole bucket; if it
 is None, each refresh takes the time at which it runs.
+
+Trades from before the period are not read at all. To move the period's start back, use a new
+checkpoint folder.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from tapeline.functions.times import MINUTE, as_utc, round_down
 from tapeline.operators.bars import add_up, price_totals, with_avg_price
-from tapeline.operators.filters import dashboard_coins, period_start
+from tapeline.operators.filters import dashboard_coins, period_start, since
 from tapeline.plans.marts import minute, ten_second
-from tapeline.plans.marts.columns import COUNT_COLUMNS
 from tapeline.sources import layouts
-from tapeline.sources.tables import DailyTable, Table
-from tapeline.sources.topics import Source
+from tapeline.sources.daily import DailyTable
+from tapeline.sources.streams import Source
+from tapeline.sources.tables import Table
 from tapeline.streaming.jobs import MicroBatch, StreamJob
 
 WEEK_HOURS = 168
@@ -41,13 +41,15 @@ def refresh_minute_mart(
     totals = DailyTable(trades.spark, f"{checkpoint_dir}/totals", layouts.MINUTE_TOTALS, "minute")
     mart = Table(trades.spark, mart_dir, minute.LAYOUT).create()
 
+    def start() -> datetime:
+        return period_start(round_down(as_utc(as_of), MINUTE), period_hours)
+
     def refresh(batch: MicroBatch) -> None:
-        changes = price_totals(dashboard_coins(batch.rows))
-        totals.upsert(changes, lambda rows: add_up(rows, "symbol", "minute"), batch.label)
-        start = period_start(round_down(as_utc(as_of), MINUTE), period_hours)
-        mart.replace(minute.mart_from_prices(with_avg_price(totals.read_since(start))), batch.label)
+        totals.upsert(price_totals(batch.rows), lambda rows: add_up(rows, "symbol", "minute"), batch.label)
+        mart.replace(minute.mart_from_prices(with_avg_price(totals.read_since(start()))), batch.label)
 
-    return StreamJob(trades.stream(block_size).drop("quantity"), refresh, f"{checkpoint_dir}/stream", interval_seconds)
+    stream = dashboard_coins(since(trades.stream(block_size), start())).select("symbol", "price", "trade_time")
+    return StreamJob(stream, refresh, f"{checkpoint_dir}/stream", interval_seconds)
 
 
 def refresh_ten_second_mart(
@@ -67,15 +69,14 @@ def refresh_ten_second_mart(
     totals = DailyTable(rows.spark, f"{checkpoint_dir}/totals", ten_second.TOTALS_LAYOUT, "bucket_start")
     mart = Table(rows.spark, mart_dir, ten_second.LAYOUT).create()
 
+    def now() -> datetime:
+        return round_down(as_utc(as_of), ten_second.BUCKET_SECONDS)
+
     def refresh(batch: MicroBatch) -> None:
         totals.upsert(ten_second.bucket_totals(batch.rows), lambda both: add_up(both, "bucket_start"), batch.label)
-        now = round_down(as_utc(as_of), ten_second.BUCKET_SECONDS)
-        counts = _summed_counts(totals.read_since(period_start(now, 1)))
-        in_period = totals.read_since(period_start(now, period_hours))
-        mart.replace(ten_second.mart_from_totals(in_period, counts), batch.label)
-
-    return StreamJob(rows.stream(block_size).drop("quantity"), refresh, f"{checkpoint_dir}/stream", interval_seconds)
-
+        end = now()
+        in_period = totals.read_since(period_start(end, period_hours))
+        mart.replace(ten_second.mart_from_totals(in_period, period_start(end, ten_second.COUNTED_HOURS)), batch.label)
 
-def _summed_counts(totals: DataFrame) -> DataFrame:
-    return totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNT_COLUMNS))
+    stream = since(rows.stream(block_size), period_start(now(), period_hours)).select("symbol", "price", "trade_time")
+    return StreamJob(stream, refresh, f"{checkpoint_dir}/stream", interval_seconds)

@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.operators import verdicts
 from tapeline.operators.decode import decode_messages, decode_text_frames
 from tapeline.plans.marts import minute, ten_second
-from tapeline.session import scratch_folder
+from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, snapshot
 from tapeline.sources.snapshot import AS_OF
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic
-from tapeline.streaming import extractor, ingest, marts
+from tapeline.streaming import ingest, marts
 from tapeline.streaming.buckets import ClosedCandles, LastHourCounts, LiveSpreads, MinutePrices
 from tapeline.streaming.dedup import DistinctTrades
 from tapeline.streaming.flows import MainVariant, StandVariant
@@ -46,7 +47,7 @@ def topic_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "serving")
     topic = snapshot.table(spark, data_dir, "topic_messages")
     ingest.fill_serving_table(topic, f"{work}/table", f"{work}/rejects", f"{work}/checkpoint").drain()
-    return Table(spark, f"{work}/table", layouts.SERVING).read()
+    return Table(spark, f"{work}/table", layouts.SERVING).read().select(layouts.TRADES.columns)
 
 
 def feed_to_monthly_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -58,7 +59,7 @@ def feed_to_monthly_table(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's frames the stand's extractor stores and how many it fails on."""
-    return extractor.counts(decode_text_frames(snapshot.read(spark, data_dir, "feed_frames")))
+    return verdicts.counts(decode_text_frames(snapshot.read(spark, data_dir, "feed_frames")))
 
 
 def mart_minute_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from tapeline.functions.times import instant
 from tapeline.streaming.flows import MainVariant
 from tapeline.streaming.jobs import Flow
 
+_REPORT = "run_no int, sink string, added_rows bigint, total_rows bigint"
+
 
 def rehearse_restarts(messages: DataFrame, horizons: Sequence[datetime | None], root: str) -> DataFrame:
     """Each sink's row count, and its growth, after every run. ``root`` is a new folder.
@@ -29,6 +32,6 @@ def rehearse_restarts(messages: DataFrame, horizons: Sequence[datetime | None],
         Flow([variant.consumers()]).drain()
         for sink, table in (("lake", variant.lake), ("serving", variant.serving)):
             total = table.read().count()
-            report.append((run_no, sink, total - totals[sink], total))
+            report.append({"run_no": run_no, "sink": sink, "added_rows": total - totals[sink], "total_rows": total})
             totals[sink] = total
-    return spark.createDataFrame(report, "run_no int, sink string, added_rows bigint, total_rows bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(report), _REPORT)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, seconds_between
 from tapeline.operators.bars import by_bucket
-from tapeline.session import cached
+from tapeline.sources.daily import DailyTable
 from tapeline.sources.layouts import Layout
-from tapeline.sources.tables import DailyTable
 from tapeline.streaming.jobs import MicroBatch
 from tapeline.streaming.live import LiveTable
 

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.decode import NOT_TRADE, accepted, decode_frames, decode_messages
+from tapeline.operators.decode import decode_frames, decode_messages
+from tapeline.operators.verdicts import NOT_TRADE, accepted
 from tapeline.sources import layouts
 from tapeline.sources.layouts import Layout
 from tapeline.sources.tables import Table
@@ -54,7 +55,7 @@ class LatestPrices(LiveTable):
 
     output_mode = "update"
 
-    LAYOUT = Layout(f"{layouts.SERVING.schema}, trade_count bigint", order_by=("symbol",))
+    LAYOUT = Layout(f"{layouts.TRADES.fields}, trade_count bigint", order_by=("symbol",))
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, self.LAYOUT).create()
