@@ -17,16 +17,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def read_object(payload: Column, object_type: str, read: Callable[[Column], Column]) -> Column:
     """Parse a payload once and ``read`` it: as ``object_type``, or as null unless it is one well-formed JSON object.
 
-    Spark's parser stops after the first value and ignores whatever follows it, so the payload is
-    parsed as the first element of an array, where trailing text is a syntax error.
+    Spark's parsers stop after the first value and ignore whatever follows it. But only a payload
+    without trailing text fits both as the sole element of an array and as a member of an object.
     """
-
-    def only_object(envelope: Column) -> Column:
-        return F.when(envelope["corrupt"].isNull() & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
-
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
-    envelope = F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
-    return let(let(envelope, only_object), read)
+    stands_alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    member = F.when(stands_alone, F.concat(F.lit('{"value":'), payload, F.lit("}")))
+    envelope = F.from_json(member, f"value {object_type}, corrupt string", _STRICT)
+    return let(let(envelope, lambda parsed: F.when(parsed["corrupt"].isNull(), parsed["value"])), read)
 
 
 def json_type(value: Column) -> Column:

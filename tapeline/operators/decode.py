@@ -135,10 +135,11 @@ def _text_frame_decoder() -> _Decoder:
     texts = {"symbol": "s", "price": "p", "quantity": "q"}
 
     def parse(frame: Column) -> dict[str, Column]:
-        time = F.when(is_missing(frame["T"]), 0).otherwise(integer_value(frame["T"]))
-        return {
-            name: F.when(is_missing(frame[key]), "").otherwise(string_value(frame[key])) for name, key in texts.items()
-        } | {"trade_ms": credible_epoch_ms(time)}
+        def or_default(key: str, read: Callable[[Column], Column], default: str | int) -> Column:
+            return F.when(frame.isNotNull() & is_missing(frame[key]), default).otherwise(read(frame[key]))
+
+        found = {name: or_default(key, string_value, "") for name, key in texts.items()}
+        return found | {"trade_ms": credible_epoch_ms(or_default("T", integer_value, 0))}
 
     fields = {name: (key, "string") for name, key in texts.items()} | {"trade_ms": ("T", "bigint")}
     return _Decoder(USUAL_FRAME, fields, "struct<s: variant, p: variant, q: variant, T: variant>", parse)

@@ -50,12 +50,12 @@ def score_minutes(trades: DataFrame) -> DataFrame:
     }
     # A thin minute is everyday business; only a surge of volume counts.
     z_scores["volume"] = F.greatest(z_scores["volume"], F.lit(0.0))
-    strongest = F.greatest(*(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in z_scores.items()))
+    sizes = [F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in z_scores.items()]
     return signals.join(_normal_behaviour(signals), "symbol").select(
         "symbol",
         "minute",
         F.sqrt(sum(z * z for z in z_scores.values())).alias("score"),
-        strongest["name"].alias("reason"),
+        F.greatest(*sizes)["name"].alias("reason"),
         *(z.alias(f"{name}_z") for name, z in z_scores.items()),
         "low_price",
         "high_price",

@@ -28,8 +28,8 @@ def forecast_hourly_load(trades: DataFrame, day: date, training_days: int = TRAI
     start = datetime.combine(day, time())
     trade_time = F.col("trade_time")
     in_range = (trade_time >= instant(start - timedelta(training_days))) & (trade_time < instant(start + timedelta(1)))
-    hours = trades.where(in_range).groupBy("symbol", utc_date("trade_time").alias("day"), F.hour(trade_time).alias("hour"))
-    counts = materialize(hours.count(), "hourly-counts")
+    day_and_hour = utc_date("trade_time").alias("day"), F.hour(trade_time).alias("hour")
+    counts = materialize(trades.where(in_range).groupBy("symbol", *day_and_hour).count(), "hourly-counts")
     actual = counts.where(F.col("day") == day).select("symbol", "hour", F.col("count").alias("actual_count"))
     scored = (
         _predict(counts.where(F.col("day") < day), training_days)

@@ -14,7 +14,8 @@ FROM lake_trades"""
 _COMPLETE_LAKE_TRADES = f"SELECT symbol, price, quantity, trade_time FROM ({_LAKE_ROWS}) WHERE is_complete"
 
 DECEMBER_REPLAY = f"""
-SELECT symbol, price, quantity, trade_time, misfiled FROM ({_LAKE_ROWS}) WHERE (lake_year, lake_month) = ('2024', '12')"""
+SELECT symbol, price, quantity, trade_time, misfiled
+FROM ({_LAKE_ROWS}) WHERE (lake_year, lake_month) = ('2024', '12')"""
 
 COMPACTED_FOLDERS = f"""
 SELECT lake_year, lake_month, count(*) AS row_count, min(trade_time) AS first_time, max(trade_time) AS last_time,

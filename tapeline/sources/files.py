@@ -59,9 +59,9 @@ class Files:
         """Move the files that match a glob pattern to the same relative paths, many at once."""
         names = self.find(source_folder, pattern)
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda name: self._move(f"{source_folder}/{name}", f"{target_folder}/{name}"), names))
+            list(pool.map(lambda name: self.move(f"{source_folder}/{name}", f"{target_folder}/{name}"), names))
 
-    def _move(self, source: str, target: str) -> None:
+    def move(self, source: str, target: str) -> None:
         """Move a file, unless an earlier attempt already put it there."""
         if self.exists(target):
             return

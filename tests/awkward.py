@@ -144,12 +144,13 @@ def _frames(chance: random.Random) -> list[tuple]:
 
 
 def _messages(chance: random.Random) -> list[tuple]:
-    sent = [(time, message(symbol, price, time, quantity=quantity)) for symbol, price, quantity, time in _market(chance)]
+    sent = [(time, message(symbol, price, time, quantity=size)) for symbol, price, size, time in _market(chance)]
     sent += [(_BORDERS[2], payload) for payload in ODD_MESSAGES * 2]
     chance.shuffle(sent)
     offsets = sorted(chance.sample(range(300_000), len(sent)))
+    delays = [timedelta(seconds=seconds) for seconds in (0, 1, 150, 179.999, 180)]
     return [
-        (chance.choice([0, 0, 1, 5]), offset, time + timedelta(seconds=chance.choice([0, 1, 150, 179.999, 180])), payload)
+        (chance.choice([0, 0, 1, 5]), offset, time + chance.choice(delays), payload)
         for offset, (time, payload) in zip(offsets, sent)
     ]
 

@@ -21,7 +21,7 @@ NAN, INF = float("nan"), float("inf")
 # Ten in the morning of the last day before the snapshots' "now".
 MORNING = datetime(2025, 1, 2, 10)
 
-_ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": "string", "double": "float64", "bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 _deliveries = count(1)
 
 
@@ -55,7 +55,7 @@ def arrow_rows(fields: str, values: Iterable[tuple]) -> pa.Table:
 
 
 def rows(spark: SparkSession, fields: str, values: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_rows(fields, values))
+    return spark.createDataFrame(arrow_rows(fields, values), fields)
 
 
 def trades(spark: SparkSession, values: Iterable[tuple[str, float, datetime]]) -> DataFrame:
