@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import bucket_start
 from tapeline.scratch import materialize
 
-ROWS_PER_LANE = 500_000
+ROWS_PER_LANE = 250_000
 
 
 def with_latest_tick(
@@ -32,7 +32,7 @@ def with_latest_tick(
     crowded = materialize(sizes.where(F.col("_lanes") > 1), "crowded-slices")
 
     dealt = (
-        sliced.withColumn("_lot", F.hash(F.spark_partition_id(), time))
+        sliced.withColumn("_lot", F.hash(time).cast("long") + F.spark_partition_id())
         .join(crowded, "_slice", "left")
         .select(*rows.columns, own_slice, F.pmod("_lot", lanes).alias("_lane"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import log_ratio
 from tapeline.functions.times import MINUTE, bucket_start
 from tapeline.markets import BTC
-from tapeline.operators.ordered import with_clock_lookback
+from tapeline.operators.ordered import with_clock_window
 
 
 def by_bucket(trades: DataFrame, width_seconds: int = MINUTE, name: str = "minute") -> GroupedData:
@@ -78,12 +78,12 @@ def minute_closes(trades: DataFrame) -> DataFrame:
 
 def with_minute_before(series: DataFrame, value: str, name: str) -> DataFrame:
     """Add the symbol's ``value`` of exactly one clock minute earlier, null if it has no row there."""
-    return with_clock_lookback(
+    return with_clock_window(
         series,
         ["symbol"],
         "minute",
-        MINUTE,
         lambda window: {name: F.max(value).over(window.rangeBetween(-MINUTE, -MINUTE))},
+        back_seconds=MINUTE,
     )
 
 

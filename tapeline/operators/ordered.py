@@ -8,12 +8,11 @@ never falls as ``order`` rises.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import DAY, EPOCH, instant, utc_date
+from tapeline.functions.times import DAY, EPOCH, instant
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -36,26 +35,29 @@ def with_row_lookback(
     return deep.unionByName(heads).drop("_block", "_head", "_tail")
 
 
-def with_clock_lookback(
-    rows: DataFrame, keys: Sequence[str], time: str, reach_seconds: int, columns: WindowColumns
+def with_clock_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: WindowColumns,
+    *,
+    back_seconds: int,
+    ahead_seconds: int = 0,
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach_seconds`` back from a time in whole seconds.
+    """Add window ``columns`` that look at most so many seconds back and ahead from a time in whole seconds.
 
     The window is ordered by epoch seconds, ready for ``rangeBetween``. Blocks are days, and the
-    last rows of a day are lent to the next.
+    rows near a day's ends are lent to its neighbours.
     """
-    if not 0 <= reach_seconds <= DAY:
-        raise ValueError("A clock window reaches back one day at most.")
-    own_day = utc_date(time)
-    last_day_reached = (F.col(time) + timedelta(seconds=reach_seconds)).cast("date")
-    lent = rows.withColumns(
-        {
-            "_second": (F.col(time) - instant(EPOCH)).cast("long"),
-            "_block": F.explode(F.sequence(F.unix_date(own_day), F.unix_date(last_day_reached))),
-        }
+    second = F.col("_second")
+    days_reached = F.sequence(F.floor((second - ahead_seconds) / DAY), F.floor((second + back_seconds) / DAY))
+    return (
+        rows.withColumn("_second", (F.col(time) - instant(EPOCH)).cast("long"))
+        .withColumn("_block", F.explode(days_reached))
+        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(second)))
+        .where(F.col("_block") == F.floor(second / DAY))
+        .drop("_block", "_second")
     )
-    computed = lent.withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_second")))
-    return computed.where(F.col("_block") == F.unix_date(own_day)).drop("_block", "_second")
 
 
 @dataclass(frozen=True)

@@ -2,27 +2,28 @@
 
 One ridge regression, shared by all symbols, predicts the next log return from the symbol's own
 last return, BTC's last return, and the part of BTC's return that an early close can't have seen.
-A wild close is not extrapolated: the forecast then starts from the median of the last three.
+Some symbols follow BTC late, so each also gets a correction of its own to the weight of BTC's
+return. Whether a wild jump away from the day's level is undone at once is learnt as well.
 """
 
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import log_ratio
 from tapeline.functions.times import HOUR, MINUTE, instant, seconds_between
 from tapeline.operators.bars import by_bucket, last_trade, same_bucket_value
 from tapeline.operators.filters import sound_trades
-from tapeline.operators.ordered import with_clock_lookback
+from tapeline.operators.ordered import with_clock_window
 from tapeline.plans.models.evaluation import Forecast, evaluate
 from tapeline.scratch import materialize
 
-# A log move beyond this within minutes is taken for a bad print rather than for news.
+# A log move beyond this within minutes may be a bad print, and is kept out of the regression.
 WILD_MOVE = 0.05
 
-# The ridge penalty pulls the weights towards 0 as strongly as this many cases without any signal would.
+# Weights and corrections are pulled towards 0 as strongly as this many cases without any signal would.
 PRIOR_CASES = 30
 
 _FEATURES = ["own_move", "btc_move", "unseen_btc_move"]
@@ -34,72 +35,83 @@ def forecast_next_close(trades: DataFrame, held_out_from: datetime) -> Forecast:
 
     Errors are absolute log ratios. The baseline regresses on BTC's last return alone.
     """
-    minutes = materialize(_features(trades), "price-features")
-    outcomes = minutes.select(
-        "symbol", (F.col("minute") - _ONE_MINUTE).alias("minute"), F.col("close_price").alias("next_close")
-    )
-    cases = minutes.join(outcomes, ["symbol", "minute"])
-    weights, baseline_slope = _train(cases.where(F.col("minute") < instant(held_out_from - _ONE_MINUTE)))
-    expected_move = _tame(sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights)))
-    held_out = cases.where(F.col("minute") >= instant(held_out_from))
+    cases = materialize(_cases(trades), "price-cases")
+    training = cases.where(F.col("minute") < instant(held_out_from - _ONE_MINUTE))
+    sums = materialize(_sums_per_symbol(training), "price-sums")
+    pooled = sums.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums.drop("symbol").columns)).first()
+
+    weights = _shared_weights(pooled)
+    shared_move = sum(F.col(name) * weight for name, weight in weights.items())
+    expected_move = _tame(shared_move + F.zeroifnull("correction") * F.col("btc_move"))
+    start = F.col("repaired_close" if pooled.repair_gain >= 0 else "close_price")
+    baseline_slope = pooled.baseline_product / pooled.baseline_square if pooled.baseline_square else 0.0
     return evaluate(
         "Next-minute close",
-        held_out.withColumn("predicted_close", F.col("anchor") * F.exp(expected_move)),
+        cases.where(F.col("minute") >= instant(held_out_from))
+        .join(_corrections(sums, pooled, weights), "symbol", "left")
+        .withColumn("predicted_close", start * F.exp(expected_move)),
         ["symbol", "minute", "close_price", "next_close", "predicted_close"],
         miss=log_ratio("predicted_close", "next_close"),
         baseline_miss=baseline_slope * F.col("btc_return") - log_ratio("next_close", "close_price"),
     )
 
 
-def _features(trades: DataFrame) -> DataFrame:
-    """What is known about each symbol at the end of each minute in which it traded."""
+def _cases(trades: DataFrame) -> DataFrame:
+    """Each minute that has a ``next_close``, with what was known about its symbol when it ended."""
     close = F.col("close_price")
     closed_after = seconds_between(F.col("minute"), last_trade()["trade_time"]).cast("double")
     closes = by_bucket(sound_trades(trades)).agg(
         last_trade()["price"].alias("close_price"), (1 - closed_after / MINUTE).alias("unseen_share")
     )
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
-        one_back, two_back = F.lag(close, 1).over(window), F.lag(close, 2).over(window)
-        median = F.greatest(F.least(close, one_back), F.least(F.greatest(close, one_back), two_back))
-        adjacent = F.lag("minute", 1).over(window) == F.col("minute") - _ONE_MINUTE
-        within_the_hour = F.lag("minute", 2).over(window) >= F.col("minute") - timedelta(seconds=HOUR)
-        return {"log_return": F.when(adjacent, log_ratio(close, one_back)), "median": F.when(within_the_hour, median)}
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        previous, age = F.lag(close).over(window), F.col("minute") - F.lag("minute").over(window)
+        level_so_far = F.avg(F.ln(close)).over(window)
+        jumped = (age <= timedelta(seconds=HOUR)) & (F.abs(log_ratio(close, previous)) > WILD_MOVE)
+        strayed = F.abs(F.ln(close) - level_so_far) > F.abs(F.ln(previous) - level_so_far) + WILD_MOVE / 2
+        return {
+            "log_return": F.when(age == _ONE_MINUTE, log_ratio(close, previous)),
+            "repaired_close": F.when(jumped & strayed, previous).otherwise(close),
+            "next_close": F.max(close).over(window.rangeBetween(MINUTE, MINUTE)),
+        }
 
     return (
-        with_clock_lookback(closes, ["symbol"], "minute", HOUR, recent)
+        with_clock_window(closes, ["symbol"], "minute", neighbours, back_seconds=HOUR, ahead_seconds=MINUTE)
         .withColumn("btc_return", F.zeroifnull(same_bucket_value("log_return", "minute")))
-        .select(
-            "symbol",
-            "minute",
-            close,
-            "btc_return",
-            F.when(F.abs(log_ratio(close, "median")) > WILD_MOVE, F.col("median")).otherwise(close).alias("anchor"),
-            _tame(F.col("log_return")).alias("own_move"),
-            _tame(F.col("btc_return")).alias("btc_move"),
-            (_tame(F.col("btc_return")) * F.col("unseen_share")).alias("unseen_btc_move"),
-        )
+        .where(F.isnotnull("next_close"))
+        .withColumns({"own_move": _tame(F.col("log_return")), "btc_move": _tame(F.col("btc_return"))})
+        .withColumn("unseen_btc_move", F.col("btc_move") * F.col("unseen_share"))
+        .drop("log_return", "unseen_share")
     )
 
 
-def _train(cases: DataFrame) -> tuple[list[float], float]:
-    """The model's weights and the baseline's slope, from normal equations that one aggregation sums up."""
+def _sums_per_symbol(cases: DataFrame) -> DataFrame:
+    """All that training needs: the normal equations of model and baseline, and the error that repairs would save."""
     move, btc_return = log_ratio("next_close", "close_price"), F.col("btc_return")
-    features = [F.col(name) for name in _FEATURES]
-
-    def products(factor: Column) -> Column:
-        return F.array(*(F.zeroifnull(F.sum(feature * factor)) for feature in features))
-
-    count, gram, targets, baseline_slope = cases.agg(
-        F.count("*"),
-        F.array(*map(products, features)),
-        products(_tame(move)),
-        F.zeroifnull(F.try_divide(F.sum(btc_return * move), F.sum(btc_return * btc_return))),
-    ).first()
-    gram = np.array(gram)
-    penalty = np.diag(np.diag(gram)) * PRIOR_CASES / max(count, 1)
-    weights, *_ = np.linalg.lstsq(gram + penalty, np.array(targets))
-    return weights.tolist(), baseline_slope
+    factors = {name: F.col(name) for name in _FEATURES} | {"outcome": _tame(move)}
+    return cases.groupBy("symbol").agg(
+        F.count("*").alias("cases"),
+        *(F.sum(factors[a] * factors[b]).alias(f"{a}_times_{b}") for a in _FEATURES for b in factors),
+        F.sum(btc_return * move).alias("baseline_product"),
+        F.sum(btc_return * btc_return).alias("baseline_square"),
+        F.sum(F.abs(move) - F.abs(log_ratio("next_close", "repaired_close"))).alias("repair_gain"),
+    )
+
+
+def _shared_weights(pooled: Row) -> dict[str, float]:
+    gram = np.array([[pooled[f"{a}_times_{b}"] for b in _FEATURES] for a in _FEATURES])
+    targets = np.array([pooled[f"{name}_times_outcome"] for name in _FEATURES])
+    penalty = np.diag(np.diag(gram)) * PRIOR_CASES / max(pooled.cases, 1)
+    weights, *_ = np.linalg.lstsq(gram + penalty, targets)
+    return dict(zip(_FEATURES, weights.tolist()))
+
+
+def _corrections(sums: DataFrame, pooled: Row, weights: dict[str, float]) -> DataFrame:
+    """Each symbol's ridge slope, on BTC's return, of what the shared weights leave unexplained."""
+    explained = sum(F.col(f"btc_move_times_{name}") * weight for name, weight in weights.items())
+    penalty = pooled.btc_move_times_btc_move * PRIOR_CASES / max(pooled.cases, 1)
+    slope = F.try_divide(F.col("btc_move_times_outcome") - explained, F.col("btc_move_times_btc_move") + penalty)
+    return sums.select("symbol", slope.alias("correction"))
 
 
 def _tame(move: Column) -> Column:

@@ -12,6 +12,9 @@ from tapeline.scratch import materialize
 
 REGIMES = 4
 
+# The share of hours that must be nearer to the mean of their own regime than to that of any other.
+SETTLED_SHARE = 0.99
+
 _BASIS_POINTS = 10_000
 _SEED = 1
 
@@ -52,26 +55,34 @@ def _with_unit_deviation(rows: DataFrame, **coordinates: Column) -> DataFrame:
 
 
 def _learn_centres(points: DataFrame, wanted: int) -> list[Centre]:
-    """Centres for distinct points with their ``count``, ordered by the mean ``y`` of the points nearest to each.
-
-    k-means may leave a centre without points. It is then replaced by the point that is served worst.
-    """
+    """Centres for distinct points with their ``count``, ordered by the mean ``y`` of the points nearest to each."""
     few = points.take(wanted + 1)
     if len(few) <= wanted:
         return [(point.x, point.y) for point in sorted(few, key=lambda point: (point.y, point.x))]
     vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
-    model = KMeans(k=wanted, weightCol="count", maxIter=200, tol=5e-3, seed=_SEED).fit(vectors)
-    centres = _used_centres(points, [tuple(centre.tolist()) for centre in model.clusterCenters()])
-    while len(centres) < wanted:
-        farthest = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "x", "y").first()
-        centres = _used_centres(points, [*centres, (farthest.x, farthest.y)])
-    return centres
-
-
-def _used_centres(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    mean_y = F.sum(F.col("y") * F.col("count")) / F.sum("count")
-    members = points.groupBy(_nearest(centres).alias("place")).agg(mean_y.alias("mean_y")).collect()
-    return [centres[row.place] for row in sorted(members, key=lambda row: (row.mean_y, centres[row.place]))]
+    model = KMeans(k=wanted, weightCol="count", tol=0.02, seed=_SEED).fit(vectors)
+    return settle(points, [tuple(centre.tolist()) for centre in model.clusterCenters()], wanted)
+
+
+def settle(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
+    """Go on with k-means until ``wanted`` centres have points and hardly any point would still change sides.
+
+    MLlib promises neither. A centre without points is replaced by the point that is served worst.
+    """
+    while True:
+        sides = points.withColumn("side", _nearest(centres))
+        means = sides.groupBy("side").agg(_mean(F.col("x")).alias("x"), _mean(F.col("y")).alias("y")).collect()
+        moved = [(mean.x, mean.y) for mean in sorted(means)]
+        if len(moved) < wanted:
+            farthest = points.orderBy(F.array_min(_squared_distances(moved)).desc(), "x", "y").first()
+            moved.append((farthest.x, farthest.y))
+        elif sides.agg(_mean((F.col("side") == _nearest(moved)).cast("int"))).first()[0] >= SETTLED_SHARE:
+            return [centres[mean.side] for mean in sorted(means, key=lambda mean: (mean.y, mean.x))]
+        centres = moved
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
 
 
 def _squared_distances(centres: list[Centre]) -> Column:

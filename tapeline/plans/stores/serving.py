@@ -25,13 +25,14 @@ NOT_MIGRATED = Layout(f"{layouts.TEXT_TRADES.fields}, reason string")
 _BACKFILL = "backfill"
 
 
-def rewrite(trades: DataFrame, table_dir: str) -> Table:
+def rewrite(trades: DataFrame, table_dir: str, row_count: int | None = None) -> Table:
     """Replace a serving table by the given trades, in few files per day that are ordered by symbol and time.
 
     This is the bulk load, and also what merges the many small files that a stream has appended.
+    An estimated ``row_count`` saves counting the trades.
     """
     table = Table(trades.sparkSession, table_dir, layouts.SERVING)
-    table.replace(table.clustered(trades))
+    table.replace(table.clustered(trades, row_count))
     return table
 
 
@@ -74,8 +75,7 @@ def backfill(lake_rows: DataFrame, table_dir: str, rejects_dir: str) -> Table:
     table.finish_appends(f"{_BACKFILL}-*")
     Table(spark, rejects_dir, INCOMPLETE_LAKE_ROWS).replace(lake_rows.where(~is_complete()).hint("rebalance"))
     missing = copies_on_each_side(lake_rows, table.read()).where(F.col("in_serving") == 0).drop("in_serving")
-    additions = layouts.SERVING.with_folders(repeat_rows(missing, "in_lake"))
-    table.append(additions.hint("rebalance", "trade_date"), new_label(_BACKFILL))
+    table.append(repeat_rows(missing, "in_lake"), new_label(_BACKFILL))
     return table
 
 
@@ -96,4 +96,4 @@ def migrate_stand(stand_rows: DataFrame, table_dir: str, rejects_dir: str, *, st
 
     Table(stand_rows.sparkSession, rejects_dir, NOT_MIGRATED).replace(rejected(judged).hint("rebalance"))
     numbers = {"price": F.col("price_value"), "quantity": F.col("quantity_value")}
-    return rewrite(accepted(judged).withColumns(numbers), table_dir)
+    return rewrite(accepted(judged).withColumns(numbers), table_dir, stand_rows.count())

@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.streams import rows_per_batch
+from tapeline.sources.streams import ROWS_PER_TASK, rows_per_batch
 from tapeline.sources.versions import COMMITTED, VersionedFolder
 
-MAX_ROWS_PER_FILE = 20_000_000
+MIN_ROWS_PER_RANGE = 100_000
+MAX_ROWS_PER_FILE = 2 * ROWS_PER_TASK
 
 # Typical size of a row in Parquet. It turns a block size in rows into the bytes that a file stream admits.
 _BYTES_PER_ROW = 25
@@ -81,13 +82,17 @@ class Table(VersionedFolder):
         with self._new_version("empty"):
             pass
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Rows in ranges of the table's order, so that a bulk write makes few files that don't overlap.
 
-        The source partition breaks ties, which lets a mass of equal rows span several ranges.
+        The number of ranges follows from ``row_count``, which may be an estimate and is counted if
+        not given. The source partition breaks ties, which lets a mass of equal rows span several.
         """
+        row_count = rows.count() if row_count is None else row_count
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_RANGE)
+        ranges = max(1, busy_cores, row_count // ROWS_PER_TASK)
         tagged = self.layout.with_folders(rows).withColumn("source_partition", F.spark_partition_id())
-        return tagged.repartitionByRange(*self.layout.order_by, "source_partition").select(self.layout.columns)
+        return tagged.repartitionByRange(ranges, *self.layout.order_by, "source_partition").select(self.layout.columns)
 
     def _prepared_appends(self, folder: str, label_pattern: str) -> list[str]:
         markers = self._files.find(folder, f"_batches/{label_pattern}/*/{COMMITTED}")

@@ -15,7 +15,7 @@ from tapeline.plans.models import queries
 from tapeline.plans.models.anomalies import unusual_minutes
 from tapeline.plans.models.load_forecast import forecast_hourly_load
 from tapeline.plans.models.price_forecast import forecast_next_close
-from tapeline.plans.models.regimes import hourly_regimes
+from tapeline.plans.models.regimes import hourly_regimes, settle
 from tapeline.sources import layouts, snapshot
 from tests.build import BTC, ETH, XRP, at, rows, trades
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -78,6 +78,13 @@ def test_load_forecast_is_as_good_as_its_baseline(spark, market_dir):
     assert (forecast.error, forecast.baseline_error) == pytest.approx((error(found), error(baseline)))
 
 
+@pytest.mark.parametrize(("minutes_per_jump", "start"), [(1, 100), (4, 1000)], ids=["bad prints", "lasting jumps"])
+def test_training_decides_whether_a_wild_close_is_trusted(spark, minutes_per_jump, start):
+    given = [(ETH, 1000 if 10 <= minute % 20 < 10 + minutes_per_jump else 100, at(minute)) for minute in range(200)]
+    predictions = forecast_next_close(trades(spark, given), at(180)).predictions
+    assert dict(tuples(predictions, "minute", "predicted_close"))[at(190)] == pytest.approx(start)
+
+
 def test_later_prices_change_no_earlier_prediction(spark, awkward_dir):
     def predictions(table):
         predicted = forecast_next_close(table, HELD_OUT).predictions
@@ -123,6 +130,14 @@ def test_few_distinct_hours_each_get_their_own_regime(spark):
     assert [regime for _, regime in hours] == [0, 0, 2, 1]
 
 
+def test_centres_without_points_are_replaced(spark):
+    corners = [(0.0, 0.0), (9.0, 1.0), (0.0, 8.0), (9.0, 9.0)]
+    spread_out = [(x + shift, y, 1) for x, y in corners for shift in (-0.1, 0.1)]
+    centres = settle(rows(spark, "x double, y double, count bigint", spread_out), [(4.0, 4.0), (99.0, 99.0)], 4)
+    sides = [min(range(4), key=lambda side: math.dist(centres[side], (x, y))) for x, y, _ in spread_out]
+    assert sides == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
 def test_planted_anomalies_lead_the_shortlist(spark):
     chance = random.Random(3)
     given, level = [], 0.0

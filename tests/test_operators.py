@@ -47,14 +47,15 @@ def test_row_lookback(spark, depth):
     assert_same_rows(blocked, series.withColumns(columns(Window.partitionBy("symbol").orderBy("minute"))))
 
 
-@pytest.mark.parametrize("reach", [60, 3540, 86400])
-def test_clock_lookback(spark, reach):
+@pytest.mark.parametrize(("back", "ahead"), [(60, 0), (3540, 60), (86400, 0), (0, 200_000)])
+def test_clock_window(spark, back, ahead):
     def columns(window):
-        return {"total": F.sum("avg_price").over(window.rangeBetween(-reach, 0))}
+        return {"total": F.sum("avg_price").over(window.rangeBetween(-back, ahead))}
 
     series = rows(spark, SERIES, irregular_series())
     plain = series.withColumns(columns(Window.partitionBy("symbol").orderBy(epoch_ms(F.col("minute")) / 1000)))
-    assert_same_rows(ordered.with_clock_lookback(series, ["symbol"], "minute", reach, columns), plain)
+    blocked = ordered.with_clock_window(series, ["symbol"], "minute", columns, back_seconds=back, ahead_seconds=ahead)
+    assert_same_rows(blocked, plain)
 
 
 def test_prefixes(spark):
