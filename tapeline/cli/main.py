@@ -20,7 +20,7 @@ SHOWN_ROWS = 20
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    command, once, output = options.pop("command"), options.pop("once", False), options.pop("output", None)
+    command, output, once, restarts = (options.pop(name, None) for name in ("command", "output", "once", "restarts"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapeline").setLevel(logging.INFO)
 
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, DataFrame):
         _deliver(result, output)
     elif isinstance(result, StreamJob | Flow):
-        _run(result, once)
+        _run(result, once, restarts)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,6 +61,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument("--output", help=f"a new folder for the whole result (default: print {SHOWN_ROWS} rows)")
     elif signature.return_annotation in (StreamJob, Flow):
         parser.add_argument("--once", action="store_true", help="stop when the present input is used up")
+        parser.add_argument("--restarts", type=int, default=3, help="restarts after failures (default: %(default)s)")
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -70,14 +71,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def _run(job: StreamJob | Flow, once: bool) -> None:
+def _run(job: StreamJob | Flow, once: bool, restarts: int) -> None:
     if once:
         job.drain()
         return
     stop = Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    job.run_until(stop)
+    job.run_until(stop, restarts)
 
 
 def _dashed(name: str) -> str:

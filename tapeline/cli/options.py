@@ -20,4 +20,5 @@ PeriodHours = Annotated[int, "the length of the period"]
 Interval = Annotated[float, "seconds from one micro-batch to the next"]
 BlockSize = Annotated[int, "about how many rows a micro-batch takes (default: enough to fill the cluster)"]
 Strict = Annotated[bool, "fail on a faulty row instead of setting it aside"]
+OnStand = Annotated[bool, "the input belongs to the stand"]
 FreshStart = Annotated[bool, "recreate the table and read the feed from its beginning"]

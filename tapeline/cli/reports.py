@@ -7,12 +7,12 @@ from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.cli.options import AsOf, CatalogName, LakeDir, Legacy, PeriodHours, ServingDir, StandDir, TargetDir
+from tapeline.cli.options import AsOf, LakeDir, Legacy, OnStand, PeriodHours, ServingDir, StandDir, TargetDir
 from tapeline.cli.streams import LIVE_TABLES
 from tapeline.functions.times import DAY, as_utc, round_down
 from tapeline.plans.analytics import correlation, prices, risk, spreads, trends
 from tapeline.plans.analytics import queries as analytics_queries
-from tapeline.plans.marts import minute, templates, ten_second
+from tapeline.plans.marts import minute, templates, ten_second, views
 from tapeline.plans.marts import queries as mart_queries
 from tapeline.plans.models import anomalies, fits, load_forecast, price_forecast, regimes
 from tapeline.plans.models import queries as model_queries
@@ -26,6 +26,16 @@ from tapeline.sources.lake import read_lake
 from tapeline.sources.tables import Table
 from tapeline.streaming import queries as streaming_queries
 
+DASHBOARD_VIEWS = {
+    "mart": lambda mart: mart.orderBy("minute"),
+    "price-lines": views.price_lines,
+    "spread-lines": views.spread_lines,
+    "kpis": views.main_kpis,
+    "dollar-kpis": views.stand_kpis,
+    "profile": views.profile,
+    "debug": views.debug_rows,
+}
+
 ANALYSES = {
     "quality": trade_checks.daily_report,
     "outages": trade_checks.outages,
@@ -84,6 +94,16 @@ def ten_second_mart(
     return ten_second.ten_second_mart(Table(spark, table, layouts.STAND).read(), as_of, period_hours, nan_fill=nan_fill)
 
 
+def dashboard(
+    spark: SparkSession,
+    view: Annotated[str, "the dataset", DASHBOARD_VIEWS],
+    mart: Annotated[str, "the folder of a stored mart"],
+    stand: OnStand = False,
+) -> DataFrame:
+    """A dashboard page's dataset, from a stored mart."""
+    return DASHBOARD_VIEWS[view](Table(spark, mart, ten_second.LAYOUT if stand else minute.LAYOUT).read())
+
+
 def analyse(spark: SparkSession, analysis: Annotated[str, "what to compute", ANALYSES], table: ServingDir) -> DataFrame:
     """Run a check, statistic or model over the serving table."""
     return ANALYSES[analysis](Table(spark, table, layouts.SERVING).read().select(layouts.TRADES.columns))
@@ -128,12 +148,14 @@ def read_live(spark: SparkSession, kind: Annotated[str, "the live table", LIVE_T
 def sql(
     spark: SparkSession,
     file: Annotated[str, "Spark SQL that may use IDENTIFIER(:table), :as_of, :period_start and :period_hours"],
-    name: CatalogName,
+    table: Annotated[str, "the folder of the serving table, or with --stand of the text table"],
+    stand: OnStand = False,
     as_of: AsOf = None,
     period_hours: PeriodHours = 24,
 ) -> DataFrame:
     """Run a dashboard query that is kept as an SQL template."""
-    return templates.run_template(spark, Path(file).read_text(encoding="utf-8"), name, as_of, period_hours)
+    with templates.as_view(Table(spark, table, layouts.STAND if stand else layouts.SERVING).read()) as view:
+        return templates.run_template(spark, Path(file).read_text(encoding="utf-8"), view, as_of, period_hours)
 
 
 def query(
@@ -145,4 +167,4 @@ def query(
     return SNAPSHOT_QUERIES[name](spark, snapshot)
 
 
-COMMANDS = (minute_mart, ten_second_mart, analyse, forecast, replay, reconcile, read_live, sql, query)
+COMMANDS = (minute_mart, ten_second_mart, dashboard, analyse, forecast, replay, reconcile, read_live, sql, query)

@@ -46,6 +46,11 @@ def bucket_start(time: Column | str, width_seconds: int) -> Column:
     return F.window(time, f"{width_seconds} seconds").start
 
 
+def whole_ms(time: Column | str) -> Column:
+    """The time rounded down to the millisecond. Like :func:`bucket_start`, it drops rows without a time."""
+    return F.window(time, "1 millisecond").start
+
+
 def from_epoch_ms(milliseconds: Column) -> Column:
     return instant(EPOCH) + milliseconds * F.lit(timedelta(milliseconds=1))
 

@@ -37,7 +37,9 @@ def _epoch_ms(key: str) -> str:
 
 JSON_OBJECT = "CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END"
 
-DECODED_FRAMES = f"""
+
+def decoded_frames(frames: str) -> str:
+    return f"""
 SELECT *, epoch_ms(trade_ms) AS trade_time,
        CASE WHEN body IS NULL THEN 'malformed'
             WHEN NOT is_trade_event THEN 'not_trade'
@@ -48,9 +50,12 @@ FROM (
     SELECT *, {_string("e")} IS NOT DISTINCT FROM 'trade' AS is_trade_event, {_string("s")} AS symbol,
            {decimal(_text("p"))} AS price, {decimal(_text("q"))} AS quantity,
            {_epoch_ms("T")} AS trade_ms, {_integer("t")} AS trade_number
-    FROM (SELECT *, {JSON_OBJECT} AS body FROM feed_frames)
+    FROM (SELECT *, {JSON_OBJECT} AS body FROM {frames})
 )"""
 
+
+DECODED_FRAMES = decoded_frames("feed_frames")
+
 FEED_TRADES = f"SELECT * FROM ({DECODED_FRAMES}) WHERE reason IS NULL"
 
 FEED_TEXT_ROWS = f"""

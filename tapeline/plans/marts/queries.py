@@ -1,6 +1,5 @@
 """The marts and dashboard datasets over a snapshot folder."""
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,8 @@ def spread_chart_series(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 24
 ) -> DataFrame:
     """The stand's BTC-ETH and BTC-XRP spread lines, with labels and axis range."""
-    return views.spread_lines(snapshot.read(spark, data_dir, "stand_trades"), as_of, period_hours)
+    rows = snapshot.read(spark, data_dir, "stand_trades")
+    return views.spread_lines(ten_second.mart_prices(rows, as_of, period_hours))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 24) -> DataFrame:
@@ -114,9 +114,5 @@ def parameterised_query(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 168
 ) -> DataFrame:
     """Each symbol's activity in a dashboard period, from an SQL template with bound table and period."""
-    view = f"trades_{uuid.uuid4().hex}"
-    snapshot.read(spark, data_dir, "crypto_trades").createTempView(view)
-    try:
+    with templates.as_view(snapshot.read(spark, data_dir, "crypto_trades")) as view:
         return templates.run_template(spark, templates.PERIOD_SUMMARY, view, as_of, period_hours)
-    finally:
-        spark.catalog.dropTempView(view)

@@ -1,5 +1,8 @@
 """Dashboard queries that analysts keep as Spark SQL text, with the table and the period as parameters."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +34,14 @@ def run_template(
     times = {"as_of": as_of, "period_start": period_start(as_of, period_hours)}
     literals = {name: F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'") for name, time in times.items()}
     return spark.sql(template, args={"table": table, "period_hours": period_hours, **literals})
+
+
+@contextmanager
+def as_view(rows: DataFrame) -> Iterator[str]:
+    """A table name for rows that aren't in the catalog. A query that was built in the block stays valid after it."""
+    name = f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)

@@ -43,6 +43,12 @@ def ten_second_mart(
     return mart_from_totals(totals, round_down(counted_from, BUCKET_SECONDS), nan_fill=nan_fill).orderBy("minute")
 
 
+def mart_prices(rows: DataFrame, as_of: datetime | None = None, period_hours: int = PERIOD_HOURS) -> DataFrame:
+    """Only the mart's minutes and prices, which need no windows."""
+    prices = bucket_prices(bucket_totals(in_period(rows, as_of, period_hours)))
+    return prices.select(_moscow_minute(), "*").drop("bucket_start")
+
+
 def bucket_totals(rows: DataFrame, counted_from: datetime | None = None) -> DataFrame:
     """Per bucket and coin: the sum and number of readable prices, and the number of rows from ``counted_from`` on."""
     priced = rows.select(
@@ -82,7 +88,7 @@ def mart_from_totals(totals: DataFrame, first_counted_bucket: datetime, *, nan_f
         )
         for coin, symbol in COINS.items()
     ]
-    series = totals.select((F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*coin_rows)))
+    series = totals.select(_moscow_minute(), F.inline(F.array(*coin_rows)))
     counts = [
         F.zeroifnull(F.sum(F.when(F.col("symbol") == symbol, F.col("counted")))).alias(f"{coin}_count")
         for coin, symbol in COINS.items()
@@ -93,5 +99,9 @@ def mart_from_totals(totals: DataFrame, first_counted_bucket: datetime, *, nan_f
     return mart.select(LAYOUT.columns)
 
 
+def _moscow_minute() -> Column:
+    return (F.col("bucket_start") + MOSCOW_OFFSET).alias("minute")
+
+
 def _mean_price(coin: str) -> Column:
     return F.try_divide(f"{coin}_sum", f"{coin}_priced")

@@ -13,7 +13,7 @@ from tapeline.functions.display import (
     time_text,
     without_grouping,
 )
-from tapeline.functions.times import MOSCOW_OFFSET, seconds_between
+from tapeline.functions.times import seconds_between
 from tapeline.markets import COINS, SPREAD_PAIRS
 from tapeline.operators.filters import dashboard_coins, in_period
 from tapeline.operators.rows import with_summary
@@ -34,15 +34,12 @@ def price_lines(mart: DataFrame) -> DataFrame:
     return mart.select("minute", F.inline(F.array(*points)))
 
 
-def spread_lines(
-    rows: DataFrame, as_of: datetime | None = None, period_hours: int = ten_second.PERIOD_HOURS
-) -> DataFrame:
-    """The stand's two spreads in long form and Moscow time, with tick labels and the axis range."""
-    prices = ten_second.bucket_prices(ten_second.bucket_totals(in_period(rows, as_of, period_hours)))
+def spread_lines(prices: DataFrame) -> DataFrame:
+    """The two spreads of a mart, or of its prices alone, in long form with tick labels and the axis range."""
     points = [
         F.struct(F.lit(pair).alias("pair"), spread_to(coin).alias("spread")) for pair, coin in SPREAD_PAIRS.items()
     ]
-    lines = prices.select((F.col("bucket_start") + MOSCOW_OFFSET).alias("minute"), F.inline(F.array(*points)))
+    lines = prices.select("minute", F.inline(F.array(*points)))
     axis = lines.agg(F.min("minute").alias("axis_start"), F.max("minute").alias("axis_end"))
     return with_summary(lines.withColumn("tick_label", clock_label(time_text(F.col("minute")))), axis)
 

@@ -8,7 +8,9 @@ from tapeline.operators.expected_sql import (
     FEED_TRADES,
     JSON_OBJECT,
     SOUND_TRADES,
+    TOPIC_TRADES,
     decimal,
+    decoded_frames,
 )
 
 
@@ -27,6 +29,23 @@ PARSED_TRADES = f"SELECT frame_id, symbol, price, quantity, trade_time FROM ({FE
 
 REJECTED_FRAMES = f"SELECT frame_id, reason, payload FROM ({DECODED_FRAMES}) WHERE reason IS NOT NULL"
 
+RECOVERED_TRADES = rf"""
+WITH opened AS (
+    SELECT frame_id, received_at, reason AS rejected_as,
+           CASE WHEN reason = 'not_trade' THEN [json_extract_string(body, '$.data')]
+                WHEN reason = 'malformed' THEN json_extract_string(if(json_valid(payload), payload, NULL), '$[*]')
+                WHEN reason = 'bad_time' THEN [payload] END AS payloads
+    FROM ({DECODED_FRAMES})
+), items AS (
+    SELECT * EXCLUDE payloads, unnest(payloads) AS payload, generate_subscripts(payloads, 1)::INT AS item_no FROM opened
+)
+SELECT frame_id, item_no, rejected_as, symbol, price, quantity, epoch_ms(repaired_ms::BIGINT) AS trade_time
+FROM (SELECT *, try_cast(regexp_extract(json_extract_string(body, '$.T'), '^(\d+)(\.\d+)?$', 1) AS BIGINT) AS whole,
+             coalesce(trade_ms, list_filter([whole::HUGEINT * 1000, whole, whole // 1000, whole // 1000000],
+                                            lambda ms: abs(ms - epoch_ms(received_at)) <= 86400000)[1]) AS repaired_ms
+      FROM ({decoded_frames("items")}) WHERE reason IS NULL OR reason = 'bad_time')
+WHERE repaired_ms IS NOT NULL"""
+
 MISSING_TRADE_NUMBERS = f"""
 SELECT symbol, previous + 1 AS first_missing, trade_number - 1 AS last_missing,
        trade_number - previous - 1 AS missing_count, noticed_at
@@ -61,6 +80,15 @@ FROM (SELECT topic_partition, topic_offset, is_valid, if(is_valid, trade_ms, NUL
       FROM ({DECODED_MESSAGES}))
 GROUP BY topic_partition"""
 
+LATENESS_PROFILE = f"""
+WITH trades AS (SELECT symbol, appended_at, date_trunc('minute', trade_time) AS minute FROM ({TOPIC_TRADES}))
+SELECT grace_seconds, count(symbol) AS late_trades,
+       count(symbol) / (SELECT nullif(count(*), 0) FROM trades) AS late_share,
+       count(DISTINCT (symbol, minute)) FILTER (symbol IS NOT NULL) AS incomplete_candles
+FROM (SELECT unnest([0, 5, 30, 120, 600, 3600, 21600, 86400]) AS grace_seconds)
+LEFT JOIN trades ON appended_at - minute >= to_seconds(60 + grace_seconds)
+GROUP BY grace_seconds"""
+
 KEY_CENSUS = f"""
 WITH objects AS (
     SELECT 'feed' AS origin, [frame_id] AS row_id, received_at AS seen_at, {JSON_OBJECT} AS body FROM feed_frames

@@ -1,17 +1,19 @@
 """Checks on captured feed frames: which give no trade, which trades never came, and how late the rest were."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import HOUR, bucket_start, epoch_ms, floor_divide
+from tapeline.functions.times import HOUR, bucket_start, epoch_ms
 from tapeline.operators.decode import decode_frames
-from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.quantiles import estimated_quantiles
 from tapeline.operators.verdicts import NOT_TRADE, accepted, fail_on_rejects, rejected, trade_events
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 
-NUMBERS_PER_BLOCK = 65_536
+# The sizes of the nested blocks of trade numbers, as powers of two. The last holds every number.
+_BLOCK_BITS = (16, 32, 48, 63)
 
 
 def split_frames(frames: DataFrame, trades_dir: str, rejects_dir: str, *, strict: bool = False) -> tuple[Table, Table]:
@@ -30,28 +32,34 @@ def split_frames(frames: DataFrame, trades_dir: str, rejects_dir: str, *, strict
     return trades, rejects
 
 
-def missing_trade_numbers(frames: DataFrame, numbers_per_block: int = NUMBERS_PER_BLOCK) -> DataFrame:
-    """The holes in each symbol's trade numbers, and when the number after each hole first arrived."""
-    number = F.col("trade_number")
-    numbers = (
+def missing_trade_numbers(frames: DataFrame) -> DataFrame:
+    """The holes in each symbol's trade numbers, and when the number after each hole first arrived.
+
+    Holes are found between the numbers of a block, then between the blocks of a larger block, and
+    so on. However many or scattered the numbers are, at most 65,536 rows are ever put in order together.
+    """
+    first, previous = F.col("first"), F.col("previous")
+    spans = (
         trade_events(decode_frames(frames))
-        .where(F.isnotnull("symbol") & (number >= 0))
-        .groupBy("symbol", "trade_number")
+        .where(F.isnotnull("symbol") & (F.col("trade_number") >= 0))
+        .groupBy("symbol", F.col("trade_number").alias("first"))
         .agg(F.min("received_at").alias("noticed_at"))
+        .withColumn("last", first)
     )
-    neighbours = with_row_lookback(
-        numbers,
-        ["symbol"],
-        "trade_number",
-        floor_divide(number, numbers_per_block),
-        1,
-        lambda window: {"previous": F.lag(number).over(window)},
-    )
-    return neighbours.where(number - F.col("previous") > 1).select(
+    neighbours = []
+    for bits in _BLOCK_BITS:
+        blocked = spans.withColumn("block", F.shiftright(first, bits))
+        in_block = Window.partitionBy("symbol", "block").orderBy(first)
+        neighbours.append(blocked.select("symbol", F.lag("last").over(in_block).alias("previous"), first, "noticed_at"))
+        spans = blocked.groupBy("symbol", "block").agg(
+            F.min(first).alias("first"), F.max("last").alias("last"), F.min_by("noticed_at", first).alias("noticed_at")
+        )
+    holes = reduce(DataFrame.unionByName, neighbours).where(first - previous > 1)
+    return holes.select(
         "symbol",
-        (F.col("previous") + 1).alias("first_missing"),
-        (number - 1).alias("last_missing"),
-        (number - F.col("previous") - 1).alias("missing_count"),
+        (previous + 1).alias("first_missing"),
+        (first - 1).alias("last_missing"),
+        (first - previous - 1).alias("missing_count"),
         "noticed_at",
     )
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.decode import decode_frames
-from tapeline.operators.verdicts import accepted
-from tapeline.plans.quality import feed, subscriptions, topic, trades
+from tapeline.operators.verdicts import accepted, rejected
+from tapeline.plans.quality import feed, recovery, subscriptions, topic, trades
 from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, snapshot
 
@@ -22,6 +22,11 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read().select("frame_id", "reason", "payload")
 
 
+def recover_rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound trades within rejected frames: wrapped, sent as a list, or with a time in another form."""
+    return recovery.recovered_trades(rejected(decode_frames(snapshot.read(spark, data_dir, "feed_frames"))))
+
+
 def trade_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the feed never delivered, as holes in the exchange's trade numbers."""
     return feed.missing_trade_numbers(snapshot.read(spark, data_dir, "feed_frames"))
@@ -56,6 +61,11 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.audit_partitions(snapshot.read(spark, data_dir, "topic_messages"))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades and candles each of several grace periods would miss, for choosing one."""
+    return topic.lateness_profile(snapshot.read(spark, data_dir, "topic_messages"))
+
+
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and value types in the feed and the topic, to detect schema drift."""
     return topic.key_census(

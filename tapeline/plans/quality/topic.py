@@ -1,17 +1,24 @@
-"""Checks on the topic's partitions and on the shape of JSON payloads."""
+"""Checks on the topic's partitions and delays, and on the shape of JSON payloads."""
+
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.json_shapes import Shape
 from tapeline.functions.json_values import json_type, read_object
-from tapeline.functions.times import floor_divide
+from tapeline.functions.times import DAY, HOUR, MINUTE, floor_divide
+from tapeline.operators.bars import by_bucket
 from tapeline.operators.decode import USUAL_FRAME, USUAL_MESSAGE, decode_messages
 from tapeline.operators.ordered import max_before, with_prefixes
+from tapeline.operators.verdicts import accepted
 from tapeline.scratch import materialize
 
 OFFSETS_PER_BLOCK = 65_536
 
+GRACE_CHOICES = (0, 5, 30, 2 * MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
+
 _TYPED_KEYS = "array<struct<json_key: string, json_type: string>>"
 
 
@@ -39,6 +46,26 @@ def audit_partitions(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_B
     )
 
 
+def lateness_profile(messages: DataFrame, grace_seconds: Sequence[int] = GRACE_CHOICES) -> DataFrame:
+    """What each grace period after a minute's end would cost: the trades that come later, and their candles."""
+    closed_for = F.col("appended_at") - F.col("minute") - timedelta(seconds=MINUTE)
+    late = {grace: f"late_after_{grace}" for grace in grace_seconds}
+    candles = by_bucket(accepted(decode_messages(messages))).agg(
+        F.count("*").alias("trades"),
+        *(F.count_if(closed_for >= timedelta(seconds=grace)).alias(name) for grace, name in late.items()),
+    )
+    costs = [
+        F.struct(
+            F.lit(grace).alias("grace_seconds"),
+            F.zeroifnull(F.sum(name)).alias("late_trades"),
+            (F.sum(name) / F.sum("trades")).alias("late_share"),
+            F.count_if(F.col(name) > 0).alias("incomplete_candles"),
+        )
+        for grace, name in late.items()
+    ]
+    return candles.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+
+
 def key_census(frames: DataFrame, messages: DataFrame) -> DataFrame:
     """Every top-level JSON key and value type in the feed and the topic: how often, since when and until when.
 

@@ -67,16 +67,22 @@ def outages(trades: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> Dat
 
 
 def price_spikes(trades: DataFrame) -> DataFrame:
-    """The trades more than 5% away from the exact median price of their symbol and 10-minute bucket."""
+    """The trades more than 5% away from the exact median price of their symbol and 10-minute bucket.
+
+    Medians are needed only where a bucket's high and low are that far apart. Both joins are with
+    stored tables, which Spark broadcasts if they are small; if not, it splits a hot bucket.
+    """
     group = ["symbol", "bucket"]
+    lowest, highest = SPIKE_BAND
     bucketed = sound_trades(trades).withColumn("bucket", bucket_start("trade_time", SPIKE_BUCKET_SECONDS))
-    medians = lower_median(price_levels(bucketed, group), group).where(F.col("trade_count") >= SPIKE_MIN_TRADES)
-    # Stored medians are broadcast if they are small. If not, both sides are freshly shuffled, which
-    # lets adaptive execution split a hot bucket.
-    compared = bucketed.join(materialize(medians.drop("trade_count"), "medians"), group).select(
+    is_wide = (F.min("price") / F.max("price") < lowest) | (F.max("price") / F.min("price") > highest)
+    groups = bucketed.groupBy(group).agg((is_wide & (F.count("*") >= SPIKE_MIN_TRADES)).alias("is_suspect"))
+    suspects = bucketed.join(materialize(groups.where("is_suspect"), "suspect-buckets"), group, "left_semi")
+    medians = materialize(lower_median(price_levels(suspects, group), group), "medians")
+    compared = bucketed.join(medians, group).select(
         *layouts.TRADES.columns, "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
     )
-    return compared.where(~F.col("price_ratio").between(*SPIKE_BAND))
+    return compared.where(~F.col("price_ratio").between(lowest, highest))
 
 
 def compare_variants(main_trades: DataFrame, stand_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ FROM lake_trades"""
 
 _COMPLETE_LAKE_TRADES = f"SELECT symbol, price, quantity, trade_time FROM ({_LAKE_ROWS}) WHERE is_complete"
 
+_SERVED_TRADES = "SELECT * REPLACE (time_bucket(INTERVAL 1 MILLISECOND, trade_time) AS trade_time) FROM crypto_trades"
+
 DECEMBER_REPLAY = f"""
 SELECT symbol, price, quantity, trade_time, misfiled
 FROM ({_LAKE_ROWS}) WHERE (lake_year, lake_month) = ('2024', '12')"""
@@ -31,10 +33,10 @@ FROM ({_LAKE_ROWS}) GROUP BY ALL"""
 REBUILT_MINUTE_MART = minute_mart(f"FROM ({_LAKE_ROWS}) WHERE price IS NOT NULL AND trade_time IS NOT NULL")
 
 RECONCILIATION = f"""
-WITH lake AS ({_COMPLETE_LAKE_TRADES}), sides AS (
+WITH lake AS ({_COMPLETE_LAKE_TRADES}), served AS ({_SERVED_TRADES}), sides AS (
     SELECT 'lake' AS side, * FROM lake
-    UNION ALL SELECT 'serving', * FROM crypto_trades
-    UNION ALL SELECT 'both', * FROM (FROM lake INTERSECT ALL FROM crypto_trades)
+    UNION ALL SELECT 'serving', * FROM served
+    UNION ALL SELECT 'both', * FROM (FROM lake INTERSECT ALL FROM served)
 )
 SELECT symbol, date_trunc('hour', trade_time) AS hour_start, count(*) FILTER (side = 'lake') AS lake_rows,
        count(*) FILTER (side = 'serving') AS serving_rows, count(*) FILTER (side = 'both') AS matched_rows,
@@ -44,7 +46,7 @@ FROM sides GROUP BY symbol, hour_start"""
 BACKFILLED_TRADES = f"""
 FROM crypto_trades
 UNION ALL
-FROM ({_COMPLETE_LAKE_TRADES}) ANTI JOIN crypto_trades USING (symbol, price, quantity, trade_time)"""
+FROM ({_COMPLETE_LAKE_TRADES}) ANTI JOIN ({_SERVED_TRADES}) USING (symbol, price, quantity, trade_time)"""
 
 MIGRATED_TRADES = f"""
 FROM (SELECT symbol, {decimal("price")} AS price, {decimal("quantity")} AS quantity, trade_time FROM stand_trades)

@@ -1,14 +1,14 @@
 """Jobs that load the serving table, compare it with the lake, repair it, or fill it from the stand.
 
-Trades have no id. Two rows are the same trade if all four fields agree, and copies are counted
-rather than joined, so a mass of equal rows costs no more than one.
+Trades have no id. Two rows are the same trade if all four fields agree, times to the millisecond.
+Copies are counted rather than joined, so a mass of equal rows costs no more than one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_decimal
-from tapeline.functions.times import HOUR
+from tapeline.functions.times import HOUR, whole_ms
 from tapeline.markets import PROBE_SYMBOL
 from tapeline.operators.bars import by_bucket
 from tapeline.operators.rows import evaluate_once, repeat_rows
@@ -40,7 +40,8 @@ def copies_on_each_side(lake_rows: DataFrame, serving_rows: DataFrame) -> DataFr
     """Each distinct, complete trade with its number of copies ``in_lake`` and ``in_serving``."""
     trade = layouts.TRADES.columns
     lake = lake_rows.where(is_complete()).select(*trade, F.lit(True).alias("from_lake"))
-    both = lake.unionByName(serving_rows.select(*trade, F.lit(False).alias("from_lake")))
+    served = serving_rows.withColumn("trade_time", whole_ms("trade_time"))
+    both = lake.unionByName(served.select(*trade, F.lit(False).alias("from_lake")))
     return both.groupBy(trade).agg(
         F.count_if("from_lake").alias("in_lake"), F.count_if(~F.col("from_lake")).alias("in_serving")
     )

@@ -77,7 +77,8 @@ class DailyTable(VersionedFolder):
 
     def _version_of_each_day(self, versions: list[str]) -> dict[str, str]:
         committed = set(versions)
-        copies = (f"{self.path}/{name}".rsplit("/day=", 1) for name in self._files.find(self.path, "v[0-9]*/day=*"))
+        names = self._files.find(self._versions_dir, "v[0-9]*/day=*")
+        copies = (f"{self._versions_dir}/{name}".rsplit("/day=", 1) for name in names)
         return {day: version for version, day in copies if version in committed}
 
     def _superseded(self, versions: list[str]) -> list[str]:

@@ -21,7 +21,7 @@ class MonthlyTable(Table):
     @property
     def life(self) -> str:
         """A name that changes whenever the table is recreated, for keeping each life's stream progress apart."""
-        return self.folder.removeprefix(self.path).strip("/") or "first"
+        return self.folder.removeprefix(self.path).rpartition("/")[2] or "first"
 
     def create(self) -> "MonthlyTable":
         """Make the database and the table if they are absent, keeping any rows that are already stored."""

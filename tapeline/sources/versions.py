@@ -25,18 +25,19 @@ def new_label(kind: str) -> str:
 
 
 class VersionedFolder:
-    """A folder of versions named ``v<number>_<attempt>_<label>``."""
+    """A folder with versions in ``_versions/v<number>_<attempt>_<label>``, where a plain read of it sees none."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self._files = Files(spark, path)
+        self._versions_dir = f"{self.path}/_versions"
 
     def versions(self) -> list[str]:
         """The folders of the committed versions, oldest first."""
-        markers = self._files.find(self.path, f"v[0-9]*/{COMMITTED}")
-        return [f"{self.path}/{marker.split('/')[0]}" for marker in markers]
+        markers = self._files.find(self._versions_dir, f"v[0-9]*/{COMMITTED}")
+        return [f"{self._versions_dir}/{marker.split('/')[0]}" for marker in markers]
 
     def labels(self) -> list[str]:
         """The labels of the committed versions, oldest first."""
@@ -50,8 +51,8 @@ class VersionedFolder:
     def _new_version(self, label: str) -> Iterator[str]:
         """An empty folder that becomes the newest version if the block ends without an error."""
         earlier = self.versions()
-        number = int(earlier[-1].removeprefix(f"{self.path}/v").split("_")[0]) + 1 if earlier else 1
-        folder = f"{self.path}/v{number:010d}_{uuid.uuid4().hex[:8]}_{label}"
+        number = int(earlier[-1].removeprefix(f"{self._versions_dir}/v").split("_")[0]) + 1 if earlier else 1
+        folder = f"{self._versions_dir}/v{number:010d}_{uuid.uuid4().hex[:8]}_{label}"
         self._files.make_own_folder(folder)
         try:
             yield folder

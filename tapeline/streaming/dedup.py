@@ -53,7 +53,7 @@ class DistinctTrades(LiveTable):
 
     def _stored_in_hours_of(self, trades: DataFrame) -> DataFrame:
         """The stored rows that could equal one of the trades. Folders are pruned by day, and row groups by hour."""
-        stored = self._table.read()
         hours = [hour for (hour,) in trades.select("epoch_hour").distinct().collect()]
-        days = {(EPOCH + timedelta(hours=hour)).date().isoformat() for hour in hours}
-        return stored.where(F.col("trade_date").cast("string").isin(days) & F.col("epoch_hour").isin(hours))
+        days = {f"DATE '{EPOCH + timedelta(hours=hour):%Y-%m-%d}'" for hour in hours}
+        condition = f"trade_date IN ({', '.join(days)}) AND epoch_hour IN ({', '.join(map(str, hours))})"
+        return self._table.read().where(condition if hours else "false")

@@ -1,13 +1,19 @@
 """Starting, draining and stopping streaming jobs."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
+RESTART_PAUSE_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -38,12 +44,14 @@ class StreamJob:
         """Process everything that is available, then stop."""
         Flow([[self]]).drain()
 
-    def run_until(self, stop: Event) -> None:
-        """Run until ``stop`` is set, then flush what is left."""
-        Flow([[self]]).run_until(stop)
+    def run_until(self, stop: Event, restarts: int = 0) -> None:
+        """Run until ``stop`` is set, then flush what is left. See :meth:`Flow.run_until`."""
+        Flow([[self]]).run_until(stop, restarts)
 
     def _handle_batch(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream_id:
+            raise RuntimeError("The stream's id is not visible to Python. Leave PYSPARK_PIN_THREAD on.")
         self.handle(MicroBatch(rows, number, f"{stream_id}-{number}"))
 
 
@@ -60,14 +68,29 @@ class Flow:
                 for query in queries:
                     query.awaitTermination()
 
-    def run_until(self, stop: Event) -> None:
-        """Run all jobs at once until ``stop`` is set, then flush what is left. A failing job stops the others."""
+    def run_until(self, stop: Event, restarts: int = 0) -> None:
+        """Run all jobs at once until ``stop`` is set, then flush what is left.
+
+        A failing job stops the others. Up to ``restarts`` times, as after a lost connection, all are
+        then started again from their saved progress.
+        """
+        for restarts_left in range(restarts, -1, -1):
+            try:
+                self._run_all(stop)
+                break
+            except StreamingQueryException:
+                if not restarts_left:
+                    raise
+                log.exception("A job failed. Restarting in %s seconds.", RESTART_PAUSE_SECONDS)
+                stop.wait(RESTART_PAUSE_SECONDS)
+        self.drain()
+
+    def _run_all(self, stop: Event) -> None:
         with _started([job for stage in self.stages for job in stage], drain=False) as queries:
             while not stop.wait(timeout=0.5):
                 for query in queries:
                     if failure := query.exception():
                         raise failure
-        self.drain()
 
 
 @contextmanager

@@ -49,7 +49,10 @@ ODD_FRAMES = [
     *(frame(price=price) for price in (None, 5, 0.25, True, [], "", " 1.5 ", "+1", "-.5", "1.", "1e2", "1e999")),
     *(frame(q=quantity) for quantity in ("NaN", "Infinity", "1,5", "1.5d", "0x10", "1 5", "0", "-0.0")),
     *(frame(T=time) for time in (None, 0, -1, 1.5, 1735812000000.0, "1735812000000", 3999999999999, 4000000000000)),
+    *(frame(T=time) for time in (1735812000000.5, "1735812000", 1735812000000123, 1735812000000123456)),
     *(frame(t=number) for number in (None, "8", 8.5, -3, 0, 2**63 - 1, 2**63, 2**70)),
+    *(frame(t=2**bits + step) for bits in (17, 32, 48) for step in (-1, 0, 2)),
+    f"[1,{frame(T=1735812000000123)},{frame(price=None)},{frame(ETH)}]",
 ]
 
 ODD_MESSAGES = [

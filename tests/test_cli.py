@@ -4,7 +4,7 @@ import pytest
 
 from tapeline.cli import reports, streams, upkeep
 from tapeline.cli.main import build_parser, main
-from tapeline.plans.marts import minute, ten_second
+from tapeline.plans.marts import minute
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 from tests.build import BTC, ETH, XRP, frame
@@ -53,9 +53,10 @@ def test_the_stand_job_by_job(spark, run, tmp_path, capsys):
     run("extractor --feed lines:~/feed --table ~/stand --name commands.trades --rejects ~/r1 --checkpoint ~/c1 --once")
     run(f"refresh-10s-mart --table ~/stand --target ~/mart --checkpoint ~/c2 {AS_OF} --once")
     run("migrate-stand --table ~/stand --target ~/serving --rejects ~/r2")
-    run(f"sql --file ~/count.sql --name commands.trades {AS_OF}")
+    run(f"sql --file ~/count.sql --table ~/stand --stand {AS_OF}")
+    run("dashboard spread-lines --mart ~/mart --stand --output ~/lines")
 
-    assert (5.0,) in tuples(Table(spark, f"{tmp_path}/mart", ten_second.LAYOUT).read(), "btc_eth_spread")
+    assert ("BTC-ETH", 5.0, "13:00") in tuples(spark.read.parquet(f"{tmp_path}/lines"), "pair", "spread", "tick_label")
     assert Table(spark, f"{tmp_path}/serving", layouts.SERVING).read().count() == 3
     assert "333" in capsys.readouterr().out
 

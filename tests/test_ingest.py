@@ -13,7 +13,7 @@ from tapeline.sources import layouts
 from tapeline.sources.monthly import MonthlyTable
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
-from tapeline.streaming import ingest
+from tapeline.streaming import ingest, jobs
 from tapeline.streaming.extractor import extract_to_table
 from tapeline.streaming.flows import MainVariant, StandVariant
 from tapeline.streaming.jobs import Flow, StreamJob
@@ -105,6 +105,22 @@ def test_a_failing_job_stops_its_flow(spark, topic, tmp_path):
     assert not spark.streams.active
 
 
+def test_a_job_is_restarted_after_a_passing_failure(topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "RESTART_PAUSE_SECONDS", 0)
+    stop, offered = Event(), []
+
+    def fail_once(batch):
+        offered.append(batch.label)
+        if len(offered) == 1:
+            raise ConnectionError
+        stop.set()
+
+    send(topic, message())
+    StreamJob(topic.stream(), fail_once, f"{tmp_path}/checkpoint", 1).run_until(stop, restarts=1)
+    assert len(offered) > 1
+    assert len(set(offered)) == 1
+
+
 def test_the_extractor_continues_unless_told_to_start_afresh(spark, feed, folders, tmp_path, caplog):
     table = MonthlyTable(spark, "extractor.trades", f"{tmp_path}/table")
     expected = [("", ""), (BTC, "n/a"), (ETH, "100.5"), ("TEST", "1234.56780000")]

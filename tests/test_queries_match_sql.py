@@ -50,11 +50,13 @@ EXPECTED_SQL = {
     stores.monthly_row_counts: stores_sql.ROWS_BY_MONTH,
     quality.parse_trade_events: quality_sql.PARSED_TRADES,
     quality.split_rejects: quality_sql.REJECTED_FRAMES,
+    quality.recover_rejected_trades: quality_sql.RECOVERED_TRADES,
     quality.trade_number_gaps: quality_sql.MISSING_TRADE_NUMBERS,
     quality.normalize_symbols: quality_sql.STREAM_NAMES,
     quality.filter_symbols: quality_sql.SUBSCRIBED_TRADES,
     quality.subscription_coverage: quality_sql.SUBSCRIPTION_COVERAGE,
     quality.topic_partition_audit: quality_sql.PARTITION_AUDIT,
+    quality.late_arrival_profile: quality_sql.LATENESS_PROFILE,
     quality.payload_key_census: quality_sql.KEY_CENSUS,
     quality.trade_quality_report: quality_sql.DAILY_QUALITY_REPORT,
     quality.feed_outages: quality_sql.OUTAGES,
