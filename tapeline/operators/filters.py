@@ -24,8 +24,9 @@ def since(trades: DataFrame, start: datetime) -> DataFrame:
     """
     start = as_utc(start)
     first_folders = {"trade_date": instant(start).cast("date"), "yyyymm": start.year * 100 + start.month}
-    for name in first_folders.keys() & trades.columns:
-        trades = trades.where(F.isnull(name) | (F.col(name) >= first_folders[name]))
+    for name, first in first_folders.items():
+        if name in trades.columns:
+            trades = trades.where(F.isnull(name) | (F.col(name) >= first))
     return trades.where(F.col("trade_time") >= instant(start))
 
 

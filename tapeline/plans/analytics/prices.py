@@ -35,12 +35,15 @@ def candles(trades: DataFrame, widths_seconds: Sequence[int] = (MINUTE, HOUR, DA
     if any(width <= 0 or width % MINUTE for width in widths_seconds):
         raise ValueError(f"Candle widths are whole minutes, got {widths_seconds}.")
     into_bucket = F.pmod((F.col("minute") - instant(EPOCH)).cast("long"), F.col("width_seconds"))
-    placed = (
-        minute_candles(sound_trades(trades))
-        .withColumn("width_seconds", F.explode(F.lit(sorted(set(widths_seconds)))))
-        .withColumn("bucket_start", F.col("minute") - into_bucket * F.lit(timedelta(seconds=1)))
-    )
-    return merge_candles(placed, "bucket_start", "width_seconds", "symbol").select(
+    minutes = minute_candles(sound_trades(trades))
+    placed = minutes.withColumn(
+        "width_seconds", F.explode(F.lit(sorted(set(widths_seconds) - {MINUTE})).cast("array<int>"))
+    ).withColumn("bucket_start", F.col("minute") - into_bucket * F.lit(timedelta(seconds=1)))
+    every_width = merge_candles(placed, "bucket_start", "width_seconds", "symbol")
+    if MINUTE in widths_seconds:
+        narrowest = minutes.withColumn("width_seconds", F.lit(MINUTE)).withColumnRenamed("minute", "bucket_start")
+        every_width = every_width.unionByName(narrowest)
+    return every_width.select(
         "width_seconds",
         "symbol",
         "bucket_start",

@@ -50,14 +50,14 @@ def compact(lake_rows: DataFrame, target_dir: str) -> DataFrame:
     target = Table(lake_rows.sparkSession, target_dir, layouts.LAKE)
     folder = layouts.LAKE.partition_by
     summary = materialize(_folder_summary(lake_rows), "lake-folders")
+    expected = {tuple(row) for row in summary.select(*folder, "row_count").collect()}
 
     def check_counts(written: DataFrame) -> None:
         found = {tuple(row) for row in written.groupBy(folder).count().collect()}
-        expected = {tuple(row) for row in summary.select(*folder, "row_count").collect()}
         if found != expected:
             raise RowCountMismatch(f"Wrote {sorted(found - expected)} where the source has {sorted(expected - found)}.")
 
-    target.replace(target.clustered(lake_rows), check=check_counts)
+    target.replace(target.clustered(lake_rows, sum(count for *_, count in expected)), check=check_counts)
     return summary
 
 

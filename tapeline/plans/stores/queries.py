@@ -41,27 +41,27 @@ def serving_backfill_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = Table(spark, f"{work}/serving", layouts.SERVING)
     copy.replace(snapshot.read(spark, data_dir, "crypto_trades"))
     repaired = serving.backfill(snapshot.lake_rows(spark, data_dir), copy.path, f"{work}/rejects")
-    return repaired.read().select(layouts.TRADES.columns)
+    return repaired.read().drop("trade_date")
 
 
 def stand_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand's text table, migrated to a numeric serving table."""
     work = scratch_folder(spark, "migration")
     stand_rows = snapshot.read(spark, data_dir, "stand_trades")
-    return serving.migrate_stand(stand_rows, f"{work}/serving", f"{work}/rejects").read().select(layouts.TRADES.columns)
+    return serving.migrate_stand(stand_rows, f"{work}/serving", f"{work}/rejects").read().drop("trade_date")
 
 
 def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after it is rewritten into day folders, in order of symbol and time."""
     table = serving.rewrite(snapshot.read(spark, data_dir, "crypto_trades"), scratch_folder(spark, "serving"))
-    return table.read().select(layouts.TRADES.columns)
+    return table.read().drop("trade_date")
 
 
 def write_serving_table_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand's rows after a bulk load into month folders, in time order."""
     table = Table(spark, scratch_folder(spark, "monthly"), layouts.STAND)
     table.replace(table.clustered(snapshot.read(spark, data_dir, "stand_trades")))
-    return table.read()
+    return table.read().drop("trade_date")
 
 
 def minute_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

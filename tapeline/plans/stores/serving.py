@@ -69,7 +69,8 @@ def backfill(lake_rows: DataFrame, table_dir: str, rejects_dir: str) -> Table:
     """Append the lake's trades that the serving table lacks, with all their copies. Stored rows are never touched.
 
     An interrupted run is completed first; otherwise a trade with only some of its copies moved in
-    would look present. After that, running again finds nothing to add.
+    would look present. After that, running again finds nothing to add. Let the table's consumer
+    catch up first: trades that it has yet to deliver would be added here and then again by it.
     """
     spark = lake_rows.sparkSession
     table = Table(spark, table_dir, layouts.SERVING).create()

@@ -56,7 +56,7 @@ class DailyTable(VersionedFolder):
             return
         with cached(changes):
             touched = self.days_of(changes)
-            days = set(touched).union(also_rewrite(touched) if also_rewrite else [])
+            days = set(touched).union(also_rewrite(touched) if also_rewrite and touched else [])
             stored = self._read_days(lambda day: day in days).select(changes.columns)
             self._replace_days(merge(changes.unionByName(stored)), days, label)
 

@@ -63,7 +63,7 @@ LAKE = Layout(TRADES.fields, BY_YEAR_AND_MONTH, order_by=("trade_time",))
 LEGACY_LAKE = Layout("object_name string, symbol string, price double, quantity double, trade_time_ns bigint")
 
 TEXT_TRADES = Layout("symbol string, price string, quantity string, trade_time timestamp_ntz")
-STAND = Layout(TEXT_TRADES.fields, BY_MONTH, order_by=("trade_time", "symbol"))
+STAND = Layout(TEXT_TRADES.fields, BY_MONTH + BY_DAY, order_by=("trade_time", "symbol"))
 
 MINUTE_TOTALS = Layout("symbol string, minute timestamp_ntz, price_sum double, trade_count bigint")
 

@@ -1,4 +1,4 @@
-"""The stand's text table: Parquet folders by month, registered in the catalog for SQL users."""
+"""The stand's text table: Parquet folders by month and day, registered in the catalog for SQL users."""
 
 import re
 
@@ -17,6 +17,7 @@ class MonthlyTable(Table):
         super().__init__(spark, path, layouts.STAND)
         self.name = name
         self._database_dir = database_dir
+        self._registered: set[str] = set()
 
     @property
     def life(self) -> str:
@@ -30,9 +31,10 @@ class MonthlyTable(Table):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]} {location}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema}) USING parquet "
-            f"PARTITIONED BY (yyyymm) LOCATION {self._location(self.folder)}"
+            f"PARTITIONED BY ({', '.join(self.layout.partition_by)}) LOCATION {self._location(self.folder)}"
         )
-        self._register_months()
+        self._registered.clear()
+        self._register_new_folders()
         return self
 
     def recreate(self) -> "MonthlyTable":
@@ -46,14 +48,16 @@ class MonthlyTable(Table):
         return self.create()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add text trades once per label, each to the month of its time."""
+        """Add text trades once per label, each to the folder of its time."""
         super().append(rows, label)
-        self._register_months()
+        self._register_new_folders()
 
-    def _register_months(self) -> None:
-        partitions = " ".join(f"PARTITION ({month})" for month in self._files.find(self.folder, "yyyymm=*"))
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+    def _register_new_folders(self) -> None:
+        new = set(self._files.find(self.folder, "yyyymm=*/trade_date=*")) - self._registered
+        if new:
+            partitions = (re.sub(r"(.*)/(.*)=(.*)", r"PARTITION (\1, \2='\3')", folder) for folder in new)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self._registered |= new
         self.spark.catalog.refreshTable(self.name)
 
     def _location(self, path: str) -> str:

@@ -97,13 +97,12 @@ class LastHourCounts(LiveTable):
 
 
 class ClosedCandles(LiveTable):
-    """From the topic: minute candles that no longer change two minutes after their end.
+    """From the topic: minute candles that no longer change once a grace period after their end has passed.
 
     Lateness is judged by the time at which the broker stored a message, not by when this job sees
     it, so a replay gives the same candles. Late trades go to the table ``late``.
     """
 
-    CLOSES_AFTER = timedelta(minutes=1) + timedelta(minutes=2)
     LAYOUT = Layout(
         "symbol string, minute timestamp_ntz, open_price double, high_price double, low_price double, "
         "close_price double, volume double, trade_count bigint, "
@@ -113,7 +112,8 @@ class ClosedCandles(LiveTable):
         f"topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, {layouts.TRADES.fields}"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: int = 2 * MINUTE):
+        self._closes_after = timedelta(seconds=MINUTE + grace_seconds)
         self._table = DailyTable(spark, f"{path}/candles", self.LAYOUT, "minute")
         self.late = Table(spark, f"{path}/late", self.LATE_LAYOUT).create()
 
@@ -121,7 +121,7 @@ class ClosedCandles(LiveTable):
         return stream
 
     def update(self, batch: MicroBatch) -> None:
-        is_late = F.col("appended_at") >= bucket_start("trade_time", MINUTE) + self.CLOSES_AFTER
+        is_late = F.col("appended_at") >= bucket_start("trade_time", MINUTE) + self._closes_after
         trades = sound_trades(accepted(decode_messages(batch.rows)))
         with cached(trades.select(*self.LATE_LAYOUT.columns, is_late.alias("is_late"))) as judged:
             changes = bars.minute_candles(judged.where(~F.col("is_late")))
@@ -131,4 +131,4 @@ class ClosedCandles(LiveTable):
     def read(self, final_by: datetime | None = None) -> DataFrame:
         """All candles, or those that are final once every message stored before ``final_by`` has been read."""
         candles = self._table.read().drop("open_time", "close_time", "turnover")
-        return candles.where(F.col("minute") <= instant(final_by - self.CLOSES_AFTER)) if final_by else candles
+        return candles.where(F.col("minute") <= instant(final_by - self._closes_after)) if final_by else candles

@@ -1,6 +1,7 @@
 """Starting, draining and stopping streaming jobs."""
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 RESTART_PAUSE_SECONDS = 5
 
+# A stop waits this long for a running micro-batch. One that is interrupted is done again by the final flush.
+STOP_PATIENCE_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -91,6 +95,8 @@ class Flow:
                 for query in queries:
                     if failure := query.exception():
                         raise failure
+            for query in queries:
+                _stop_between_batches(query)
 
 
 @contextmanager
@@ -101,3 +107,10 @@ def _started(jobs: Sequence[StreamJob], *, drain: bool) -> Iterator[list[Streami
             queries.append(job.start(drain=drain))
             running.callback(queries[-1].stop)
         yield queries
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    deadline = time.monotonic() + STOP_PATIENCE_SECONDS
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()

@@ -47,14 +47,14 @@ def topic_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "serving")
     topic = snapshot.table(spark, data_dir, "topic_messages")
     ingest.fill_serving_table(topic, f"{work}/table", f"{work}/rejects", f"{work}/checkpoint").drain()
-    return Table(spark, f"{work}/table", layouts.SERVING).read().select(layouts.TRADES.columns)
+    return Table(spark, f"{work}/table", layouts.SERVING).read().drop("trade_date")
 
 
 def feed_to_monthly_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stand's monthly table after a fresh start: the probe row and the feed, with numbers as text."""
     stand = _scratch_stand(spark)
     stand.extractor(snapshot.table(spark, data_dir, "feed_frames"), as_of, fresh_start=True).drain()
-    return spark.table(stand.table.name)
+    return spark.table(stand.table.name).drop("trade_date")
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:

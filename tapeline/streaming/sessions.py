@@ -1,6 +1,6 @@
 """Each symbol's unbroken spells of trading, which reveal halts, listings and dropped subscriptions."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ class ActivitySessions(LiveTable):
         gap = timedelta(seconds=GAP_SECONDS)
         first, last = (F.col("session_start") - gap).cast("date"), (F.col("session_end") + gap).cast("date")
         near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
-        return self._table.days_of(self._table.read().where(near))
+        earliest_end = datetime.fromisoformat(min(days)) - gap
+        return self._table.days_of(self._table.read_since(earliest_end).where(near))
 
 
 def join_spells(spells: DataFrame) -> DataFrame:

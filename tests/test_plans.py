@@ -61,13 +61,13 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_dir, fina
 @pytest.mark.parametrize(
     ("layout", "build", "mart"),
     [(layouts.SERVING, trades, minute_mart), (layouts.STAND, text_trades, ten_second_mart)],
-    ids=["days", "months"],
+    ids=["serving", "stand"],
 )
 def test_folders_before_the_period_are_not_opened(spark, tmp_path, layout, build, mart):
     table = Table(spark, str(tmp_path), layout)
-    table.append(build(spark, [(BTC, "1", at(-10_000))]), "old")
-    (old_file,) = tmp_path.glob("*/part-*")
+    table.append(build(spark, [(BTC, "1", at(-2000))]), "old")
+    (old_file,) = tmp_path.rglob("part-*")
     table.append(build(spark, [(BTC, "1", at(0))]), "new")
-    expected = mart(table.read(), at(60), 24).collect()
+    expected = mart(table.read(), at(60), 6).collect()
     old_file.write_text("Made up for the test: opening this file fails the query.")
-    assert mart(table.read(), at(60), 24).collect() == expected
+    assert mart(table.read(), at(60), 6).collect() == expected

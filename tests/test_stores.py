@@ -61,7 +61,7 @@ def test_compaction_refiles_every_row_once_however_often_it_runs(spark, legacy_r
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, legacy_rows, tmp_path):
-    with patch.object(Table, "clustered", lambda table, given: given.limit(2)), pytest.raises(lake.RowCountMismatch):
+    with patch.object(Table, "clustered", lambda _, given, count: given.limit(2)), pytest.raises(lake.RowCountMismatch):
         lake.compact(legacy_rows, f"{tmp_path}/lake")
     assert read_lake(spark, f"{tmp_path}/lake").count() == 0
 
