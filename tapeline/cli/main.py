@@ -19,6 +19,7 @@ SHOWN_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, names."""
     options = vars(build_parser().parse_args(argv))
     command, output, once, restarts = (options.pop(name, None) for name in ("command", "output", "once", "restarts"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -32,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per command function."""
     parser = argparse.ArgumentParser("tapeline", description="Ingest, store and analyse an exchange's trade feed.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*streams.COMMANDS, *upkeep.COMMANDS, *reports.COMMANDS):

@@ -39,10 +39,12 @@ def grouped_amount(amount: Column) -> Column:
 
 
 def without_grouping(grouped: Column) -> Column:
+    """A :func:`grouped_amount` without its commas."""
     return F.replace(grouped, F.lit(","), F.lit(""))
 
 
 def in_dollars(grouped: Column) -> Column:
+    """A :func:`grouped_amount` after a dollar sign, which also precedes a minus."""
     return F.concat(F.lit("$"), grouped)
 
 

@@ -20,6 +20,7 @@ def is_positive(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
+    """The number, or null for NaN and infinities."""
     return F.when(is_finite(number), number)
 
 

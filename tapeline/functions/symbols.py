@@ -22,6 +22,7 @@ def unicode_lower(text: Column) -> Column:
 
 
 def trim_ascii_space(text: Column) -> Column:
+    """Trim tabs and line breaks too, which Spark's ``trim`` leaves."""
     return F.btrim(text, F.lit(string.whitespace))
 
 
@@ -31,4 +32,5 @@ def is_well_formed(symbol: Column) -> Column:
 
 
 def is_usdt_market(symbol: Column) -> Column:
+    """A well-formed symbol that is quoted in USDT."""
     return symbol.endswith("USDT") & is_well_formed(symbol)

@@ -52,6 +52,7 @@ def whole_ms(time: Column | str) -> Column:
 
 
 def from_epoch_ms(milliseconds: Column) -> Column:
+    """The time of whole epoch milliseconds."""
     return instant(EPOCH) + milliseconds * F.lit(timedelta(milliseconds=1))
 
 
@@ -66,6 +67,7 @@ def epoch_ms(time: Column) -> Column:
 
 
 def epoch_ns(moment: datetime) -> int:
+    """A moment in epoch nanoseconds."""
     return (as_utc(moment) - EPOCH) // timedelta(microseconds=1) * 1000
 
 
@@ -80,6 +82,7 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 
 def utc_date(time: str) -> Column:
+    """The date of the named time column."""
     return F.col(time).cast("date")
 
 

@@ -36,6 +36,7 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_avg_price(totals: DataFrame) -> DataFrame:
+    """Add ``avg_price`` to :func:`price_totals`."""
     return totals.withColumn("avg_price", F.col("price_sum") / F.col("trade_count"))
 
 

@@ -6,6 +6,7 @@ IS_USDT_MARKET = "regexp_full_match(symbol, '[A-Z0-9]*USDT')"
 
 
 def decimal(text: str) -> str:
+    """The value of a text expression if it is a finite decimal number, else null."""
     number = f"try_cast(trim({text}) AS DOUBLE)"
     is_decimal = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
     return f"if({is_decimal} AND isfinite({number}), {number}, NULL)"
@@ -39,6 +40,7 @@ JSON_OBJECT = "CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJEC
 
 
 def decoded_frames(frames: str) -> str:
+    """The named table of frames, each with its trade's fields and its reason for rejection."""
     return f"""
 SELECT *, epoch_ms(trade_ms) AS trade_time,
        CASE WHEN body IS NULL THEN 'malformed'

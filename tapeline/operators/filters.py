@@ -36,6 +36,7 @@ def in_period(trades: DataFrame, as_of: datetime | None, period_hours: int) -> D
 
 
 def with_credible_time(trades: DataFrame) -> DataFrame:
+    """Trades whose time was not lost."""
     return since(trades, FIRST_CREDIBLE_TIME)
 
 
@@ -45,4 +46,5 @@ def sound_trades(trades: DataFrame) -> DataFrame:
 
 
 def dashboard_coins(trades: DataFrame) -> DataFrame:
+    """Trades of exactly the three symbols that the dashboards show."""
     return trades.where(F.col("symbol").isin(*COINS.values()))

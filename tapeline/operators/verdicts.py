@@ -15,10 +15,12 @@ class FaultyRow(ValueError):
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The rows without a reason."""
     return judged.where(F.isnull("reason"))
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """The rows with a reason."""
     return judged.where(F.isnotnull("reason"))
 
 

@@ -24,8 +24,10 @@ def coins_side_by_side(series: DataFrame) -> DataFrame:
 
 
 def spread_to(coin: str) -> Column:
+    """BTC's price minus the coin's, null if either is."""
     return F.col("btc_price") - F.col(f"{coin}_price")
 
 
 def with_spreads(prices: DataFrame) -> DataFrame:
+    """Add the dashboards' two spreads to rows that have the three coins' prices."""
     return prices.withColumns({name: spread_to(coin) for name, coin in zip(SPREAD_COLUMNS, SPREAD_PAIRS.values())})

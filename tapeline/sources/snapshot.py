@@ -23,10 +23,12 @@ LAYOUTS = {
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """One of the snapshot's tables, to read or to stream."""
     return Table(spark, f"{data_dir}/{name}.parquet", LAYOUTS[name])
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's rows, with its declared schema."""
     return table(spark, data_dir, name).read()
 
 

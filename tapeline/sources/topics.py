@@ -78,6 +78,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
+    """The Kafka source's records as rows of ``layouts.MESSAGES``."""
     return records.select(
         F.col("partition").cast("long").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),

@@ -11,61 +11,61 @@ from tapeline.sources.tables import Table
 from tapeline.streaming import expected_sql
 from tapeline.streaming.buckets import ClosedCandles, LastHourCounts, LiveSpreads, MinutePrices
 from tapeline.streaming.dedup import DistinctTrades
-from tapeline.streaming.jobs import MicroBatch
+from tapeline.streaming.jobs import MicroBatch, StreamJob
 from tapeline.streaming.marts import refresh_minute_mart, refresh_ten_second_mart
 from tapeline.streaming.sessions import ActivitySessions
 from tapeline.streaming.tickers import IngestCounters, LatestPrices
 from tests import awkward
+from tests.ahead import run_ahead
 from tests.build import BTC, ETH, at, deliver, message, trades
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.faults import crash_before_saving_progress
 
 MIDNIGHT = 14 * 60
 
-
-def run_roughly(spark, folder, table_name, make_job):
+# Each live table or mart refresh, the table that it follows, and the SQL of its final result.
+CASES = {
+    MinutePrices: ("topic_messages", expected_sql.TOPIC_MINUTE_PRICES),
+    LiveSpreads: ("topic_messages", expected_sql.LIVE_SPREADS),
+    ClosedCandles: ("topic_messages", expected_sql.CLOSED_CANDLES),
+    LatestPrices: ("topic_messages", expected_sql.LATEST_PRICES),
+    IngestCounters: ("feed_frames", expected_sql.COLLECTOR_COUNTERS),
+    DistinctTrades: ("feed_frames", expected_sql.DISTINCT_TRADES),
+    LastHourCounts: ("stand_trades", expected_sql.SLIDING_HOUR_COUNTS),
+    ActivitySessions: ("crypto_trades", expected_sql.ACTIVITY_SESSIONS),
+    refresh_minute_mart: ("crypto_trades", marts_sql.WEEK_MINUTE_MART),
+    refresh_ten_second_mart: ("stand_trades", marts_sql.TEN_SECOND_MART),
+}
+MART_LAYOUTS = {refresh_minute_mart: minute.LAYOUT, refresh_ten_second_mart: ten_second.LAYOUT}
+
+
+def run_roughly(spark, folder, kind):
     """Deliver an awkward table shuffled and in three parts. The job restarts for each, and crashes on the second."""
+    table_name, _ = CASES[kind]
     source = Table(spark, f"{folder}/source", snapshot.LAYOUTS[table_name]).create()
     values = awkward.tables()[table_name]
     shuffled = random.Random(1).sample(values, len(values))
-    for part in range(3):
+    for part, run in enumerate([StreamJob.drain, crash_before_saving_progress, StreamJob.drain]):
         deliver(source.path, source.layout, shuffled[part::3])
-        if part == 1:
-            crash_before_saving_progress(make_job(source))
+        if kind in MART_LAYOUTS:
+            result = Table(spark, f"{folder}/result", MART_LAYOUTS[kind])
+            run(kind(source, result.path, f"{folder}/checkpoint", as_of=snapshot.AS_OF))
         else:
-            make_job(source).drain()
-
-
-@pytest.mark.parametrize(
-    ("kind", "table_name", "sql"),
-    [
-        pytest.param(MinutePrices, "topic_messages", expected_sql.TOPIC_MINUTE_PRICES, id="minute prices"),
-        pytest.param(LiveSpreads, "topic_messages", expected_sql.LIVE_SPREADS, id="spreads"),
-        pytest.param(ClosedCandles, "topic_messages", expected_sql.CLOSED_CANDLES, id="candles"),
-        pytest.param(LatestPrices, "topic_messages", expected_sql.LATEST_PRICES, id="latest prices"),
-        pytest.param(IngestCounters, "feed_frames", expected_sql.COLLECTOR_COUNTERS, id="counters"),
-        pytest.param(DistinctTrades, "feed_frames", expected_sql.DISTINCT_TRADES, id="distinct trades"),
-        pytest.param(LastHourCounts, "stand_trades", expected_sql.SLIDING_HOUR_COUNTS, id="last hour"),
-        pytest.param(ActivitySessions, "crypto_trades", expected_sql.ACTIVITY_SESSIONS, id="sessions"),
-    ],
-)
-def test_live_table_equals_the_batch_result(spark, tmp_path, awkward_dir, kind, table_name, sql):
-    path = f"{tmp_path}/live"
-    run_roughly(spark, tmp_path, table_name, lambda source: kind(spark, path).follow(source, f"{tmp_path}/checkpoint"))
-    assert_same_rows(kind(spark, path).read(), run_sql(sql, awkward_dir))
-
-
-@pytest.mark.parametrize(
-    ("refresh", "table_name", "layout", "sql"),
-    [
-        pytest.param(refresh_minute_mart, "crypto_trades", minute.LAYOUT, marts_sql.WEEK_MINUTE_MART, id="minute"),
-        pytest.param(refresh_ten_second_mart, "stand_trades", ten_second.LAYOUT, marts_sql.TEN_SECOND_MART, id="10 s"),
-    ],
-)
-def test_refreshed_mart_equals_the_batch_result(spark, tmp_path, awkward_dir, refresh, table_name, layout, sql):
-    folders = f"{tmp_path}/mart", f"{tmp_path}/checkpoint"
-    run_roughly(spark, tmp_path, table_name, lambda source: refresh(source, *folders, as_of=snapshot.AS_OF))
-    assert_same_rows(Table(spark, folders[0], layout).read(), run_sql(sql, awkward_dir))
+            result = kind(spark, f"{folder}/result")
+            run(result.follow(source, f"{folder}/checkpoint"))
+    return result.read().toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("live")
+    yield from run_ahead(request, "kind", lambda kind: run_roughly(spark, root / kind.__name__, kind))
+
+
+@pytest.mark.parametrize("kind", CASES, ids=lambda kind: kind.__name__)
+def test_the_stored_result_equals_the_batch_result(results, awkward_dir, kind):
+    _, sql = CASES[kind]
+    assert_same_rows(results[kind].result(), run_sql(sql, awkward_dir))
 
 
 @pytest.mark.parametrize("seconds", [4, 301])

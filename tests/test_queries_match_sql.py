@@ -1,7 +1,5 @@
 """Every query with an exact result equals its plain SQL statement on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tapeline.plans.analytics import expected_sql as analytics_sql
@@ -16,6 +14,7 @@ from tapeline.plans.stores import expected_sql as stores_sql
 from tapeline.plans.stores import queries as stores
 from tapeline.streaming import expected_sql as streaming_sql
 from tapeline.streaming import queries as streaming
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, run_sql
 
 EXPECTED_SQL = {
@@ -107,11 +106,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries' future results. Small queries leave most cores idle, so several run at once."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, "query", lambda query: query(spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
