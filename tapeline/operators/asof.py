@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import bucket_start
-from tapeline.scratch import materialize
-
-ROWS_PER_LANE = 250_000
+from tapeline.operators.lanes import MIN_LANE_ROWS, Lanes
 
 
 def with_latest_tick(
@@ -17,36 +15,27 @@ def with_latest_tick(
     ticks: DataFrame,
     tick_time: str,
     max_age_seconds: int,
-    rows_per_lane: int = ROWS_PER_LANE,
+    min_lane_rows: int = MIN_LANE_ROWS,
 ) -> DataFrame:
     """Add the columns of the latest tick at or before each row's time, null if it is older than the limit.
 
     ``ticks`` has one row per time and no nulls. Rows and ticks are sorted together in slices as
     long as the age limit, so the rows are shuffled once and never multiplied. A crowded slice is
-    dealt into several lanes, each with a copy of the ticks. Equal rows go by their source partition.
+    dealt into several lanes, each with a copy of the ticks.
     """
     max_age = timedelta(seconds=max_age_seconds)
-    own_slice, lanes = F.col("_slice"), F.coalesce("_lanes", F.lit(1))
+    own_slice = F.col("_slice")
     sliced = rows.withColumn("_slice", bucket_start(time, max_age_seconds))
-    sizes = sliced.groupBy("_slice").agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
-    crowded = materialize(sizes.where(F.col("_lanes") > 1), "crowded-slices")
+    offered = ticks.withColumns({time: F.col(tick_time), "_slice": bucket_start(tick_time, max_age_seconds)})
+    offered = offered.withColumn("_slice", F.explode(F.array(own_slice, own_slice + max_age)))
+    lanes = Lanes(sliced.groupBy("_slice").count(), ["_slice"], min_lane_rows)
 
-    dealt = (
-        sliced.withColumn("_lot", F.hash(time).cast("long") + F.spark_partition_id())
-        .join(crowded, "_slice", "left")
-        .select(*rows.columns, own_slice, F.pmod("_lot", lanes).alias("_lane"))
-    )
-    offered = (
-        ticks.withColumns({time: F.col(tick_time), "_slice": bucket_start(tick_time, max_age_seconds)})
-        .withColumn("_slice", F.explode(F.array(own_slice, own_slice + max_age)))
-        .join(crowded, "_slice", "left")
-        .select(*ticks.columns, time, own_slice, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
-    )
-    ticks_first = Window.partitionBy("_slice", "_lane").orderBy(time, "_is_row")
+    ticks_first = Window.partitionBy(lanes.keys).orderBy(time, "_is_row")
     so_far = ticks_first.rowsBetween(Window.unboundedPreceding, 0)
     is_fresh = F.col(time) - F.col(tick_time) <= max_age
     return (
-        dealt.unionByName(offered, allowMissingColumns=True)
+        lanes.deal(sliced, by=time)
+        .unionByName(lanes.copy(offered), allowMissingColumns=True)
         .withColumn("_is_row", F.isnull(tick_time))
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ticks.columns})
         .where("_is_row")

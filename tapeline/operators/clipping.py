@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.binding import let
+from tapeline.operators.lanes import Lanes
 from tapeline.operators.quantiles import price_levels
 from tapeline.scratch import materialize
 
@@ -24,14 +25,19 @@ def clipped_means(trades: DataFrame, keys: Sequence[str], max_levels_in_row: int
     """Per group: count and mean of all prices and of those kept, and the passes (``rounds``) that removed any.
 
     Trades are reduced to counts per distinct price. Groups with few prices are clipped at once,
-    each within a row. The others get the same result from one distributed aggregation per pass.
+    each within a row. The others get the same result from two distributed aggregations per pass.
     """
     keys = list(keys)
     levels = materialize(price_levels(trades, keys), "price-levels")
-    crowded = materialize(levels.groupBy(keys).count().where(F.col("count") > max_levels_in_row), "crowded-groups")
-    clipped = _clip_in_rows(levels.join(crowded, keys, "left_anti"), keys)
-    if not crowded.isEmpty():
-        clipped = clipped.unionByName(_clip_by_passes(levels.join(crowded, keys, "left_semi"), keys))
+    sizes = materialize(levels.groupBy(keys).count(), "group-sizes")
+    fits_in_row = F.col("count") <= max_levels_in_row
+    if sizes.where(~fits_in_row).isEmpty():
+        clipped = _clip_in_rows(levels, keys)
+    else:
+        lanes = Lanes(sizes, keys, max_levels_in_row)
+        sized = lanes.join(lanes.deal(levels, by="price"), sizes)
+        crowded = materialize(lanes.deal(sized.where(~fits_in_row), by="price"), "crowded-levels")
+        clipped = _clip_in_rows(sized.where(fits_in_row), keys).unionByName(_clip_by_passes(crowded, keys, lanes))
     return clipped.select(
         *keys,
         F.col("plain.trades").alias("trade_count"),
@@ -78,26 +84,28 @@ def _clipping_state(prices: Column, passes: Column) -> Column:
     return F.struct(prices.alias("prices"), kept.alias("kept"), passes.alias("passes"))
 
 
-def _clip_by_passes(levels: DataFrame, keys: list[str]) -> DataFrame:
+def _clip_by_passes(levels: DataFrame, keys: list[str], lanes: Lanes) -> DataFrame:
+    """What remains of a group is always a range of its prices, so passes hand on limits instead of rows."""
     price, trades = F.col("price"), F.col("trades")
     centre = F.struct(F.sum(trades).alias("trades"), (F.sum(price * trades) / F.sum(trades)).alias("mean"))
-    count, mean = F.col("centre.trades"), F.col("centre.mean")
+    extent = centre.alias("centre"), F.min(price).alias("low"), F.max(price).alias("high")
+    squares = F.sum(trades * (price - F.col("centre.mean")) ** 2).alias("squares")
 
     def is_kept(candidate: str) -> Column:
-        return _is_kept(F.col(candidate), count, mean, F.col("squares"))
+        return _is_kept(F.col(candidate), F.col("centre.trades"), F.col("centre.mean"), F.col("squares"))
 
-    history = []
+    def within(limits: DataFrame) -> DataFrame:
+        return levels.join(limits, lanes.keys).where(price.between(F.col("low"), F.col("high")))
+
+    remaining, history = levels, []
     for passes in range(MAX_PASSES + 1):
-        levels = materialize(levels, "remaining-levels")
-        centres = materialize(levels.groupBy(keys).agg(centre.alias("centre")), "centres")
-        history.append(centres.withColumn("passes", F.lit(passes)))
-        if centres.isEmpty():
+        extents = materialize(lanes.copy(remaining.groupBy(keys).agg(*extent)), "extents")
+        history.append(extents.withColumn("passes", F.lit(passes)))
+        spreads = within(extents).groupBy(*keys, "centre", "low", "high").agg(squares)
+        unsettled = materialize(lanes.copy(spreads.where(~(is_kept("low") & is_kept("high")))), "unsettled-groups")
+        if unsettled.isEmpty():
             break
-        spreads = levels.join(centres, keys).groupBy(*keys, "centre").agg(
-            F.sum(trades * (price - mean) ** 2).alias("squares"), F.min(price).alias("low"), F.max(price).alias("high")
-        )
-        unsettled = materialize(spreads.where(~(is_kept("low") & is_kept("high"))), "unsettled-groups")
-        levels = levels.join(unsettled, keys).where(is_kept("price")).select(levels.columns)
+        remaining = within(unsettled).where(is_kept("price"))
     return (
         reduce(DataFrame.unionByName, history)
         .groupBy(keys)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -23,7 +25,7 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle small rows that each start much work. Left to itself, Spark would pack them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -7,6 +7,7 @@ from tapeline.functions.times import EPOCH, MINUTE, bucket_start, instant, utc_d
 from tapeline.operators.averages import week_of
 from tapeline.operators.bars import minute_closes, minute_returns
 from tapeline.operators.filters import sound_trades, with_credible_time
+from tapeline.operators.lanes import MIN_LANE_ROWS, Lanes
 from tapeline.operators.ordered import max_before, with_prefixes
 from tapeline.scratch import materialize
 
@@ -25,15 +26,18 @@ def daily_volatility(trades: DataFrame) -> DataFrame:
     )
 
 
-def deepest_drawdowns(trades: DataFrame) -> DataFrame:
+def deepest_drawdowns(trades: DataFrame, min_lane_rows: int = MIN_LANE_ROWS) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, exact to the trade.
 
     The highs and lows of time slices show which few slices can hold the trough. Only their trades
     are shuffled and put in order.
     """
     sliced = with_credible_time(sound_trades(trades)).withColumn("slice", bucket_start("trade_time", _SLICE_SECONDS))
+    extremes = F.min("price").alias("low"), F.max(_as_peak()).alias("high"), F.count("*").alias("count")
+    ranges = materialize(sliced.groupBy("slice", "symbol").agg(*extremes), "price-ranges")
+    lanes = Lanes(ranges, ["symbol", "slice"], min_lane_rows)
     moments = (
-        sliced.join(_slices_that_may_hold_the_trough(sliced), ["symbol", "slice"])
+        lanes.join(lanes.deal(sliced, by="trade_time"), _slices_that_may_hold_the_trough(ranges))
         .groupBy("symbol", "slice", "earlier_peak", "trade_time")
         .agg(F.min("price").alias("low"), F.max("price").alias("price"))
     )
@@ -51,21 +55,18 @@ def deepest_drawdowns(trades: DataFrame) -> DataFrame:
     )
 
 
-def _slices_that_may_hold_the_trough(sliced: DataFrame) -> DataFrame:
+def _slices_that_may_hold_the_trough(ranges: DataFrame) -> DataFrame:
     """Those slices, each with the ``earlier_peak`` before it.
 
     A slice's low is certainly measured against the earlier peak or itself, and at worst against
     the slice's own high. A slice is out if its worst case is milder than another's certain fall.
     """
-    ranges = sliced.groupBy("slice", "symbol").agg(F.min("price").alias("low"), F.max(_as_peak()).alias("high"))
-    peaked = with_prefixes(
-        materialize(ranges, "price-ranges"), ["symbol"], "slice", week_of("slice"), earlier_peak=max_before("high")
-    )
+    peaked = with_prefixes(ranges, ["symbol"], "slice", week_of("slice"), earlier_peak=max_before("high"))
     certain = F.col("low") / F.greatest("earlier_peak.price", "low")
     at_worst = F.col("low") / F.greatest("earlier_peak.price", "high.price")
     deepest_certain = peaked.groupBy("symbol").agg(F.min(certain).alias("deepest_certain"))
     candidates = peaked.join(deepest_certain, "symbol").where(at_worst <= F.col("deepest_certain"))
-    return materialize(candidates.select("symbol", "slice", "earlier_peak"), "trough-candidates")
+    return candidates.select("symbol", "slice", "earlier_peak")
 
 
 def _as_peak() -> Column:

@@ -10,6 +10,7 @@ from tapeline.functions.symbols import is_well_formed
 from tapeline.functions.times import MINUTE, bucket_start, seconds_between, utc_date
 from tapeline.operators.bars import by_bucket
 from tapeline.operators.filters import sound_trades, with_credible_time
+from tapeline.operators.lanes import MIN_LANE_ROWS, Lanes
 from tapeline.operators.ordered import with_row_lookback
 from tapeline.operators.quantiles import lower_median, price_levels
 from tapeline.operators.rows import evaluate_once
@@ -66,20 +67,21 @@ def outages(trades: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> Dat
     )
 
 
-def price_spikes(trades: DataFrame) -> DataFrame:
+def price_spikes(trades: DataFrame, min_lane_rows: int = MIN_LANE_ROWS) -> DataFrame:
     """The trades more than 5% away from the exact median price of their symbol and 10-minute bucket.
 
-    Medians are needed only where a bucket's high and low are that far apart. Both joins are with
-    stored tables, which Spark broadcasts if they are small; if not, it splits a hot bucket.
+    Medians are needed only where a bucket's high and low are that far apart.
     """
     group = ["symbol", "bucket"]
     lowest, highest = SPIKE_BAND
     bucketed = sound_trades(trades).withColumn("bucket", bucket_start("trade_time", SPIKE_BUCKET_SECONDS))
     is_wide = (F.min("price") / F.max("price") < lowest) | (F.max("price") / F.min("price") > highest)
-    groups = bucketed.groupBy(group).agg((is_wide & (F.count("*") >= SPIKE_MIN_TRADES)).alias("is_suspect"))
-    suspects = bucketed.join(materialize(groups.where("is_suspect"), "suspect-buckets"), group, "left_semi")
-    medians = materialize(lower_median(price_levels(suspects, group), group), "medians")
-    compared = bucketed.join(medians, group).select(
+    groups = materialize(bucketed.groupBy(group).agg(F.count("*").alias("count"), is_wide.alias("is_wide")), "buckets")
+    suspects = groups.where(F.col("is_wide") & (F.col("count") >= SPIKE_MIN_TRADES)).select(group)
+    lanes = Lanes(groups, group, min_lane_rows)
+    dealt = lanes.deal(bucketed, by="trade_time")
+    medians = lower_median(price_levels(lanes.join(dealt, suspects), group), group)
+    compared = lanes.join(dealt, medians).select(
         *layouts.TRADES.columns, "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
     )
     return compared.where(~F.col("price_ratio").between(lowest, highest))

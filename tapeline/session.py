@@ -15,3 +15,8 @@ SETTINGS = {
 def session_builder(app_name: str = "tapeline") -> SparkSession.Builder:
     """A builder with :data:`SETTINGS`. The library gives the same results in any other session."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session is set to spread a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.session import shuffle_partitions
+
 ROWS_PER_TASK = 10_000_000
 
 
@@ -19,5 +21,4 @@ def rows_per_batch(spark: SparkSession, block_size: int | None) -> int:
     """The given block size, or one that fills the cluster once, so that a long backlog is worked off in steps."""
     if block_size is not None:
         return block_size
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return tasks * ROWS_PER_TASK
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)) * ROWS_PER_TASK

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tapeline.plans.analytics import prices, risk
+from tapeline.plans.analytics import expected_sql, prices, risk
+from tapeline.sources import snapshot
 from tests.build import BTC, ETH, NAN, at, trades
-from tests.compare import tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 @pytest.mark.parametrize("widths", [[60], [300], [300, 60]])
@@ -31,3 +32,8 @@ def test_a_drawdown_takes_the_earliest_peak_and_trough(spark):
     path = [(0, 10), (20_000, 10), (20_001, 5), (40_000, 20), (40_000, 10)]
     given = trades(spark, [*((BTC, price, at(minute)) for minute, price in path), (ETH, 1, at(0)), (ETH, 2, at(90))])
     assert tuples(risk.deepest_drawdowns(given)) == [(BTC, at(0), 10, at(20_001), 5, 0.5), (ETH, at(0), 1, at(0), 1, 0)]
+
+
+def test_lanes_change_no_drawdown(spark, awkward_dir):
+    found = risk.deepest_drawdowns(snapshot.read(spark, awkward_dir, "crypto_trades"), min_lane_rows=1)
+    assert_same_rows(found, run_sql(expected_sql.DEEPEST_DRAWDOWNS, awkward_dir))

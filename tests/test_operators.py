@@ -20,6 +20,7 @@ from tapeline.operators.averages import with_exponential_average
 from tapeline.operators.clipping import clipped_means
 from tapeline.operators.components import component_roots
 from tapeline.operators.grids import shared_grid_average
+from tapeline.operators.lanes import Lanes
 from tapeline.operators.pair_kernels import spread_summary
 from tapeline.operators.pairs import daily_pair_summaries
 from tapeline.operators.quantiles import lower_median, price_levels
@@ -92,8 +93,16 @@ def test_shared_grid_average(spark):
     assert tuples(shared_grid_average(given, 7)) == expected
 
 
-@pytest.mark.parametrize("rows_per_lane", [5, 10_000])
-def test_latest_tick(spark, rows_per_lane):
+def test_only_a_crowded_group_is_split_and_its_equal_rows_spread_evenly(spark):
+    given = spark.range(1200, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS time")
+    lanes = Lanes(given.groupBy("key").count(), ["key"], min_lane_rows=100)
+    dealt = lanes.deal(given, by="time")
+    assert Counter(Counter(tuples(dealt, *lanes.keys)).values()) == {100: 4, 1: 800}
+    assert tuples(lanes.join(dealt, given.select("key").distinct())) == tuples(given)
+
+
+@pytest.mark.parametrize("min_lane_rows", [5, 10_000])
+def test_latest_tick(spark, min_lane_rows):
     chance = random.Random(5)
     ticks = [(at(seconds=second), float(second)) for second in sorted(chance.sample(range(0, 900, 10), 12))]
     times = [at(seconds=second) for second in range(-20, 1000, 5)] + [ticks[3][0]] * 100
@@ -103,7 +112,7 @@ def test_latest_tick(spark, rows_per_lane):
         expected.append((time, *max(fresh, default=(None, None))))
     wanted = rows(spark, "time timestamp_ntz", zip(times))
     offered = rows(spark, "tick_time timestamp_ntz, price double", ticks)
-    assert tuples(with_latest_tick(wanted, "time", offered, "tick_time", 60, rows_per_lane)) == expected
+    assert tuples(with_latest_tick(wanted, "time", offered, "tick_time", 60, min_lane_rows)) == expected
 
 
 @pytest.mark.parametrize("max_levels_in_row", [3, 1000])

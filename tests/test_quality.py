@@ -1,5 +1,7 @@
 """Feed and table checks at their borders, worked out by hand. Faulty payloads are made up for the test."""
 
+import pytest
+
 from tapeline.operators.decode import decode_frames
 from tapeline.operators.verdicts import rejected
 from tapeline.plans.quality import feed, topic
@@ -46,7 +48,8 @@ def test_thirty_seconds_of_silence_are_no_outage(spark):
     assert tuples(checks.outages(given), "silent_seconds") == [(30.001,), (180_000.0,)]
 
 
-def test_a_spike_needs_five_trades_and_more_than_five_percent(spark):
+@pytest.mark.parametrize("min_lane_rows", [1, 1000])
+def test_a_spike_needs_five_trades_and_more_than_five_percent(spark, min_lane_rows):
     prices = {BTC: [100, 100, 100, 105, 94.9], ETH: [100, 100, 100, 900], XRP: [100, 100, 100, 105, 95]}
-    given = trades(spark, [(symbol, price, at(0)) for symbol in prices for price in prices[symbol]])
-    assert tuples(checks.price_spikes(given), "symbol", "price", "median_price") == [(BTC, 94.9, 100)]
+    given = trades(spark, [(symbol, price, at(0, price / 2)) for symbol in prices for price in prices[symbol]])
+    assert tuples(checks.price_spikes(given, min_lane_rows), "symbol", "price", "median_price") == [(BTC, 94.9, 100)]
