@@ -48,10 +48,15 @@ def clipped_means(trades: DataFrame, keys: Sequence[str], max_levels_in_row: int
     )
 
 
+def _distance(price: Column, mean: Column) -> Column:
+    """The distance as a share of the mean, so that its square neither overflows nor underflows."""
+    return F.abs(price - mean) / mean
+
+
 def _is_kept(price: Column, trades: Column, mean: Column, squares: Column) -> Column:
-    """The rule of one pass, given the remaining prices' number, mean and sum of squared deviations."""
+    """The rule of one pass, given the remaining prices' number, mean and sum of squared distances."""
     deviation = F.sqrt(squares / F.greatest(trades - 1, F.lit(1)))
-    return F.abs(price - mean) <= DEVIATIONS * deviation + SLACK * mean
+    return _distance(price, mean) <= DEVIATIONS * deviation + SLACK
 
 
 def _clip_in_rows(levels: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,8 +69,7 @@ def _clip_in_rows(levels: DataFrame, keys: list[str]) -> DataFrame:
             return let(left, lambda kept: _clipping_state(kept, done + (F.size(kept) < F.size(prices)).cast("int")))
 
         def add_square(squares: Column, level: Column) -> Column:
-            distance = level["price"] - before["mean"]
-            return squares + level["trades"] * distance * distance
+            return squares + level["trades"] * _distance(level["price"], before["mean"]) ** 2
 
         return F.when(state["passes"] == done, F.aggregate(prices, F.lit(0.0), add_square, after_pass)).otherwise(state)
 
@@ -89,7 +93,7 @@ def _clip_by_passes(levels: DataFrame, keys: list[str], lanes: Lanes) -> DataFra
     price, trades = F.col("price"), F.col("trades")
     centre = F.struct(F.sum(trades).alias("trades"), (F.sum(price * trades) / F.sum(trades)).alias("mean"))
     extent = centre.alias("centre"), F.min(price).alias("low"), F.max(price).alias("high")
-    squares = F.sum(trades * (price - F.col("centre.mean")) ** 2).alias("squares")
+    squares = F.sum(trades * _distance(price, F.col("centre.mean")) ** 2).alias("squares")
 
     def is_kept(candidate: str) -> Column:
         return _is_kept(F.col(candidate), F.col("centre.trades"), F.col("centre.mean"), F.col("squares"))

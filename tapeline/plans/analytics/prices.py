@@ -36,9 +36,9 @@ def candles(trades: DataFrame, widths_seconds: Sequence[int] = (MINUTE, HOUR, DA
         raise ValueError(f"Candle widths are whole minutes, got {widths_seconds}.")
     into_bucket = F.pmod((F.col("minute") - instant(EPOCH)).cast("long"), F.col("width_seconds"))
     minutes = minute_candles(sound_trades(trades))
-    placed = minutes.withColumn(
-        "width_seconds", F.explode(F.lit(sorted(set(widths_seconds) - {MINUTE})).cast("array<int>"))
-    ).withColumn("bucket_start", F.col("minute") - into_bucket * F.lit(timedelta(seconds=1)))
+    wider = F.lit(sorted(set(widths_seconds) - {MINUTE})).cast("array<int>")
+    start = F.col("minute") - into_bucket * F.lit(timedelta(seconds=1))
+    placed = minutes.withColumn("width_seconds", F.explode(wider)).withColumn("bucket_start", start)
     every_width = merge_candles(placed, "bucket_start", "width_seconds", "symbol")
     if MINUTE in widths_seconds:
         narrowest = minutes.withColumn("width_seconds", F.lit(MINUTE)).withColumnRenamed("minute", "bucket_start")

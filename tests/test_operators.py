@@ -120,6 +120,8 @@ def test_clipping_within_rows_and_by_passes(spark, max_levels_in_row):
     groups = {
         "lone": [5.0],
         "equal": [0.1] * 30,
+        "tiny": [1e-200, 3e-200],
+        "huge": [1e200] * 20 + [1e250],
         "calm": [float(price) for price in range(1, 20)],
         "two passes": [100.0, 101.0, 99.0] * 10 + [150.0, 1e4],
         "more than ten passes": [1.0] * 50 + [100.0**power for power in range(1, 14)],
