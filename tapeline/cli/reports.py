@@ -20,9 +20,9 @@ from tapeline.plans.quality import queries as quality_queries
 from tapeline.plans.quality import trades as trade_checks
 from tapeline.plans.stores import queries as store_queries
 from tapeline.plans.stores import serving
-from tapeline.plans.stores.lake import replay_month
+from tapeline.plans.stores.lake import MANIFEST, objects_for_month, replay_month
 from tapeline.sources import layouts
-from tapeline.sources.lake import read_lake
+from tapeline.sources.lake import read_lake, read_legacy_files
 from tapeline.sources.tables import Table
 from tapeline.streaming import queries as streaming_queries
 
@@ -129,8 +129,12 @@ def replay(
     year: Annotated[int, "the year of the month to replay"],
     month: Annotated[int, "the month, 1 to 12"],
     legacy: Legacy = False,
+    manifest: Annotated[str, "the current manifest of a legacy lake, to open only the files that matter"] = None,
 ) -> DataFrame:
     """One month of the lake's trades, wherever they were filed."""
+    if legacy and manifest:
+        names = objects_for_month(Table(spark, manifest, MANIFEST).read(), year, month)
+        return replay_month(read_legacy_files(spark, [f"{lake}/{name}" for name in names]), year, month)
     return replay_month(read_lake(spark, lake, legacy=legacy), year, month)
 
 

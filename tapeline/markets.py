@@ -7,6 +7,9 @@ BTC = COINS["btc"]
 # Label of each spread and the coin whose price it takes from BTC's.
 SPREAD_PAIRS = {"BTC-ETH": "eth", "BTC-XRP": "xrp"}
 
+# A log move beyond this within minutes is more likely a bad print than news.
+WILD_MOVE = 0.05
+
 # Period labels of the main dashboard, in hours, and the period that any other label gets.
 MAIN_PERIODS = {"1 час": 1, "1 день": 24, "1 неделя": 168}
 MAIN_FALLBACK_HOURS = 24

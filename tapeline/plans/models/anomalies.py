@@ -2,18 +2,19 @@
 
 Three signals describe a minute: how far its prices strayed, its volume, and how its spread to BTC
 moved. Each symbol's normal level and scatter of each signal are learnt from quantiles, which the
-anomalies themselves barely affect. A minute's score is the length of its three z-scores.
+anomalies themselves barely affect. A minute's score is the length of its three z-scores. A wild
+price of BTC counts against BTC alone, not against every spread.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import log_ratio
-from tapeline.functions.times import MINUTE, seconds_between, utc_date
-from tapeline.operators.averages import week_of
+from tapeline.functions.times import HOUR, MINUTE, utc_date
+from tapeline.markets import WILD_MOVE
 from tapeline.operators.bars import minute_candles, same_bucket_value
 from tapeline.operators.filters import sound_trades, with_credible_time
-from tapeline.operators.ordered import with_row_lookback
+from tapeline.operators.ordered import with_clock_window
 from tapeline.operators.quantiles import estimated_quantiles
 from tapeline.scratch import materialize
 
@@ -23,6 +24,9 @@ MIN_SCORE = 4.0
 # A symbol with fewer traded minutes has no learnt normal and is not scored.
 MIN_MINUTES = 20
 
+# A price is not compared with one that is older than this.
+MAX_PAUSE_SECONDS = 3 * HOUR
+
 # Each signal and the least scatter that it is given, so that one tick in a flat series is no alarm.
 SCATTER_FLOORS = {"price": 1e-4, "volume": 0.1, "spread": 1e-4}
 
@@ -76,28 +80,37 @@ def _signals(trades: DataFrame) -> DataFrame:
         log_ratio("close_price", same_bucket_value("close_price", "minute")).alias("gap"),
     )
 
-    def moves(window: WindowSpec) -> dict[str, Column]:
-        def move(now: Column, earlier: str) -> Column:
-            """The lesser move from the last two minutes, so that the return from a spike is no second spike."""
-            steps = []
-            for rows in (1, 2):
-                minutes = seconds_between(F.lag("minute", rows).over(window), F.col("minute")).cast("double") / MINUTE
-                steps.append((now - F.lag(earlier, rows).over(window)) / F.sqrt(minutes))
-            return F.when(F.abs(steps[1]) < F.abs(steps[0]), steps[1]).otherwise(steps[0])
-
-        return {
-            "rise": move(F.ln("high_price"), "level"),
-            "fall": move(F.ln("low_price"), "level"),
-            "spread_signal": move(F.col("gap"), "gap"),
-        }
-
-    farthest = F.when(F.abs("rise") > F.abs("fall"), F.col("rise")).otherwise(F.col("fall"))
-    moved = with_row_lookback(candles, ["symbol"], "minute", week_of("minute"), 2, moves)
-    return moved.withColumns({"price_signal": farthest, "volume_signal": F.ln("volume")}).drop(
-        "rise", "fall", "level", "gap"
+    def earlier_minutes(window: WindowSpec) -> dict[str, Column]:
+        return {f"back_{rows}": F.lag(F.struct("minute", "level", "gap"), rows).over(window) for rows in (1, 2)}
+
+    rise, fall = F.col("rise"), F.col("fall")
+    btc_move = F.col("level") - F.col("gap") - (F.col("back_1.level") - F.col("back_1.gap"))
+    return (
+        with_clock_window(candles, ["symbol"], "minute", earlier_minutes, back_seconds=MAX_PAUSE_SECONDS)
+        .withColumns({"rise": _move(F.ln("high_price"), "level"), "fall": _move(F.ln("low_price"), "level")})
+        .select(
+            *candles.drop("level", "gap").columns,
+            F.when(F.abs(rise) > F.abs(fall), rise).otherwise(fall).alias("price_signal"),
+            F.ln("volume").alias("volume_signal"),
+            F.when(F.abs(btc_move) <= WILD_MOVE, _move(F.col("gap"), "gap")).alias("spread_signal"),
+        )
     )
 
 
+def _move(now: Column, earlier: str) -> Column:
+    """The lesser move from the last two traded minutes, so that the return from a spike is no second spike.
+
+    A move across a pause is scaled to one minute, as for a random walk.
+    """
+
+    def step(back: Column) -> Column:
+        pause = (F.col("minute") - back["minute"]).cast("long")
+        return F.when(pause <= MAX_PAUSE_SECONDS, (now - back[earlier]) / F.sqrt(pause / MINUTE))
+
+    last, before_last = step(F.col("back_1")), step(F.col("back_2"))
+    return F.when(F.abs(before_last) < F.abs(last), before_last).otherwise(last)
+
+
 def _normal_behaviour(signals: DataFrame) -> DataFrame:
     figures = [F.count("*").alias("minutes")]
     for name, floor in SCATTER_FLOORS.items():

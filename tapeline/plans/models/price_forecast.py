@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import log_ratio
 from tapeline.functions.times import HOUR, MINUTE, instant, seconds_between
+from tapeline.markets import WILD_MOVE
 from tapeline.operators.bars import by_bucket, last_trade, same_bucket_value
 from tapeline.operators.filters import sound_trades
 from tapeline.operators.ordered import with_clock_window
 from tapeline.plans.models.evaluation import Forecast, evaluate
 from tapeline.scratch import materialize
 
-# A log move beyond this within minutes may be a bad print, and is kept out of the regression.
-WILD_MOVE = 0.05
-
 # Weights and corrections are pulled towards 0 as strongly as this many cases without any signal would.
 PRIOR_CASES = 30
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import epoch_ns, month_text, utc_date, year_text
+from tapeline.functions.times import epoch_ns, instant, month_text, utc_date, year_text
 from tapeline.operators.bars import mean_prices
 from tapeline.operators.filters import dashboard_coins
 from tapeline.plans.marts import minute
@@ -34,7 +34,7 @@ def replay_month(lake_rows: DataFrame, year: int, month: int) -> DataFrame:
     """
     year_folder, month_folder = f"{year:04d}", f"{month:02d}"
     if "trade_time_ns" in lake_rows.columns:
-        start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+        start, end = _month_bounds(year, month)
         in_month = F.col("trade_time_ns").between(epoch_ns(start), epoch_ns(end) - 1)
     else:
         in_month = (F.col("lake_year") == year_folder) & (F.col("lake_month") == month_folder)
@@ -81,6 +81,15 @@ def write_manifest(lake_rows: DataFrame, manifest_dir: str) -> Table:
     return manifest
 
 
+def objects_for_month(manifest: DataFrame, year: int, month: int) -> list[str]:
+    """What a replay must open in the legacy lake that a manifest describes: the month's folder, and stray files."""
+    start, end = _month_bounds(year, month)
+    folder, name = f"{year:04d}/{month:02d}/", F.col("object_name")
+    overlapping = manifest.where((F.col("first_time") < instant(end)) & (F.col("last_time") >= instant(start)))
+    places = overlapping.select(F.when(name.startswith(folder), folder).otherwise(name)).distinct()
+    return sorted(place for (place,) in places.collect())
+
+
 def rebuild_minute_mart(lake_rows: DataFrame, mart_dir: str) -> Table:
     """Replace the stored minute mart by one over the lake's whole history."""
     priced = dashboard_coins(lake_rows).where(F.isnotnull("price") & F.isnotnull("trade_time"))
@@ -89,6 +98,10 @@ def rebuild_minute_mart(lake_rows: DataFrame, mart_dir: str) -> Table:
     return mart
 
 
+def _month_bounds(year: int, month: int) -> tuple[datetime, datetime]:
+    return datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+
+
 def _folder_summary(lake_rows: DataFrame) -> DataFrame:
     return (
         _file_days(lake_rows)

@@ -4,6 +4,8 @@ A legacy lake is the work of a single-process writer: plain ``YYYY/MM`` folders,
 file's first row, and times in nanoseconds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from tapeline.sources.tables import Table
 
 
 def read_lake(spark: SparkSession, lake_dir: str, *, legacy: bool = False) -> DataFrame:
-    """A lake's rows. Spark has no nanosecond timestamps, so a legacy time is read as the stored integer."""
-    file_and_folders = F.substring_index("_metadata.file_path", "/", -3)
-    object_name = F.regexp_replace(file_and_folders, "lake_(year|month)=", "").alias("object_name")
-    if not legacy:
-        return Table(spark, lake_dir, layouts.LAKE).read().select(object_name, "*")
+    """All of a lake's rows."""
+    if legacy:
+        return read_legacy_files(spark, [lake_dir])
+    return Table(spark, lake_dir, layouts.LAKE).read().select(_object_name(), "*")
+
+
+def read_legacy_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows of legacy files or folders. Spark has no nanosecond timestamps, so it reads the stored integers."""
     reader = spark.read.schema("symbol string, price double, quantity double, trade_time bigint")
-    files = reader.parquet(lake_dir, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return with_trade_time(files.select(object_name, "*").withColumnRenamed("trade_time", "trade_time_ns"))
+    files = reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return with_trade_time(files.select(_object_name(), "*").withColumnRenamed("trade_time", "trade_time_ns"))
 
 
 def with_trade_time(legacy_rows: DataFrame) -> DataFrame:
@@ -37,3 +42,8 @@ def is_misfiled(time: str = "trade_time") -> Column:
 def is_complete() -> Column:
     """Whether a lake row has all four fields of a trade."""
     return F.isnotnull("symbol") & F.isnotnull("price") & F.isnotnull("quantity") & F.isnotnull("trade_time")
+
+
+def _object_name() -> Column:
+    file_and_folders = F.substring_index("_metadata.file_path", "/", -3)
+    return F.regexp_replace(file_and_folders, "lake_(year|month)=", "").alias("object_name")

@@ -4,6 +4,7 @@ Spark does the writing; this module only decides when its output becomes visible
 a label, and a write whose label the table already holds changes nothing.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tapeline.sources.streams import ROWS_PER_TASK, rows_per_batch
 from tapeline.sources.versions import COMMITTED, VersionedFolder
 
-MIN_ROWS_PER_RANGE = 100_000
+MIN_ROWS_PER_RANGE = 10_000
 MAX_ROWS_PER_FILE = 2 * ROWS_PER_TASK
 
 # Typical size of a row in Parquet. It turns a block size in rows into the bytes that a file stream admits.
@@ -89,8 +90,7 @@ class Table(VersionedFolder):
         not given. The source partition breaks ties, which lets a mass of equal rows span several.
         """
         row_count = rows.count() if row_count is None else row_count
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_RANGE)
-        ranges = max(1, busy_cores, row_count // ROWS_PER_TASK)
+        ranges = _range_count(row_count, self.spark.sparkContext.defaultParallelism)
         tagged = self.layout.with_folders(rows).withColumn("source_partition", F.spark_partition_id())
         return tagged.repartitionByRange(ranges, *self.layout.order_by, "source_partition").select(self.layout.columns)
 
@@ -105,3 +105,8 @@ class Table(VersionedFolder):
             rows = rows.sortWithinPartitions(*dict.fromkeys([*layout.partition_by, *layout.order_by]))
         writer = rows.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.partitionBy(layout.partition_by).parquet(folder)
+
+
+def _range_count(row_count: int, cores: int) -> int:
+    """A large table gets full ranges. In a smaller one, their number and size grow alike, to use more cores."""
+    return max(1, min(cores, math.isqrt(row_count // MIN_ROWS_PER_RANGE)), row_count // ROWS_PER_TASK)

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import instant
-from tapeline.operators.expected_sql import MINUTE_CLOSES, MINUTE_RETURNS, SOUND_TRADES
 from tapeline.plans.models import queries
 from tapeline.plans.models.anomalies import unusual_minutes
+from tapeline.plans.models.expected_sql import LOAD_BASELINE, PRICE_BASELINE, TRADED_HOURS
 from tapeline.plans.models.load_forecast import forecast_hourly_load
 from tapeline.plans.models.price_forecast import forecast_next_close
 from tapeline.plans.models.regimes import hourly_regimes, settle
@@ -22,33 +22,6 @@ from tests.compare import assert_same_rows, run_sql, tuples
 
 HELD_OUT = datetime(2025, 1, 2)
 
-PRICE_BASELINE = f"""
-WITH closes AS ({MINUTE_CLOSES}), cases AS (
-    SELECT own.symbol, own.minute, own.close_price, following.close_price AS next_close, coalesce(log_return, 0) AS x
-    FROM closes own
-    JOIN closes following ON following.symbol = own.symbol AND following.minute = own.minute + INTERVAL 1 MINUTE
-    LEFT JOIN ({MINUTE_RETURNS}) btc ON btc.symbol = 'BTCUSDT' AND btc.minute = own.minute
-)
-SELECT * EXCLUDE x, close_price * exp(x * (
-    SELECT coalesce(sum(x * ln(next_close / close_price)) / nullif(sum(x * x), 0), 0)
-    FROM cases WHERE minute + INTERVAL 1 MINUTE < '{HELD_OUT}'
-)) AS predicted_close
-FROM cases WHERE minute >= '{HELD_OUT}'"""
-
-LOAD_BASELINE = """
-WITH recent AS (FROM crypto_trades WHERE trade_time >= '2024-12-24' AND trade_time < '2025-01-03')
-SELECT grid.symbol, TIMESTAMP '2025-01-02' + to_hours(clock) AS hour_start,
-       count(*) FILTER (trade_time >= '2025-01-02') AS actual_count,
-       count(*) FILTER (trade_time < '2025-01-02') / 9 AS predicted_count
-FROM (SELECT DISTINCT symbol, unnest(range(24)) AS clock FROM recent WHERE trade_time < '2025-01-02') grid
-LEFT JOIN recent ON recent.symbol = grid.symbol AND hour(trade_time) = clock
-GROUP BY ALL"""
-
-TRADED_HOURS = f"""
-SELECT symbol, date_trunc('hour', trade_time) AS hour_start,
-       count(*) / avg(count(*)) OVER (PARTITION BY symbol) AS activity, max(price) / min(price) AS range_ratio
-FROM ({SOUND_TRADES}) GROUP BY symbol, hour_start"""
-
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
 def market_dir(request):
@@ -158,6 +131,12 @@ def test_planted_anomalies_lead_the_shortlist(spark):
     assert found[0].score >= found[1].score >= found[2].score
 
 
+def test_a_wild_btc_close_does_not_make_every_spread_unusual(spark):
+    given = [(symbol, 100, at(minute)) for symbol in (BTC, ETH, XRP) for minute in range(60)]
+    found = unusual_minutes(trades(spark, [*given, (BTC, 1000, at(30, 59))]))
+    assert tuples(found, "symbol", "minute") == [(BTC, at(30))]
+
+
 @pytest.mark.parametrize(
     "query",
     [

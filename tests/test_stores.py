@@ -16,7 +16,7 @@ from tapeline.plans.stores.rollup import MinuteRollup
 from tapeline.sources import layouts, snapshot
 from tapeline.sources.daily import DailyTable
 from tapeline.sources.files import Files
-from tapeline.sources.lake import read_lake
+from tapeline.sources.lake import read_lake, read_legacy_files
 from tapeline.sources.tables import Table
 from tests.build import BTC, ETH, NAN, XRP, at, frame, message, numbered, rows, text_trades, trades
 from tests.compare import tuples
@@ -46,6 +46,14 @@ def test_a_replay_finds_rows_that_were_filed_under_another_month(legacy_rows):
     assert tuples(lake.replay_month(legacy_rows, 2025, 1)) == [(BTC, 1.0, 1.0, NEW_YEAR, False)]
 
 
+def test_the_manifest_narrows_a_replay_to_the_files_that_matter(spark, legacy_rows, tmp_path):
+    manifest = lake.write_manifest(legacy_rows, f"{tmp_path}/manifest").read()
+    for month, names in {(2024, 11): [], (2024, 12): ["2025/01/a.parquet"], (2025, 1): ["2025/01/"]}.items():
+        assert lake.objects_for_month(manifest, *month) == names
+        opened = read_legacy_files(spark, [f"{tmp_path}/legacy/{name}" for name in names])
+        assert tuples(lake.replay_month(opened, *month)) == tuples(lake.replay_month(legacy_rows, *month))
+
+
 def test_compaction_refiles_every_row_once_however_often_it_runs(spark, legacy_rows, tmp_path):
     for _ in range(2):
         summary = lake.compact(legacy_rows, f"{tmp_path}/lake")
