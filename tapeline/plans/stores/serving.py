@@ -25,14 +25,13 @@ NOT_MIGRATED = Layout(f"{layouts.TEXT_TRADES.fields}, reason string")
 _BACKFILL = "backfill"
 
 
-def rewrite(trades: DataFrame, table_dir: str, row_count: int | None = None) -> Table:
+def rewrite(trades: DataFrame, table_dir: str) -> Table:
     """Replace a serving table by the given trades, in few files per day that are ordered by symbol and time.
 
     This is the bulk load, and also what merges the many small files that a stream has appended.
-    An estimated ``row_count`` saves counting the trades.
     """
     table = Table(trades.sparkSession, table_dir, layouts.SERVING)
-    table.replace(table.clustered(trades, row_count))
+    table.replace(table.clustered(trades))
     return table
 
 
@@ -87,15 +86,23 @@ def migrate_stand(stand_rows: DataFrame, table_dir: str, rejects_dir: str, *, st
     Rows with unreadable numbers, blank rows and probe rows are set aside unchanged. With
     ``strict``, an unreadable number fails the job before anything is written.
     """
+    spark = stand_rows.sparkSession
+    set_aside = rejected(_judged(stand_rows)).select(NOT_MIGRATED.columns)
+    if strict:
+        fail_on_rejects(set_aside.where(F.col("reason") == BAD_NUMBER))
+    Table(spark, rejects_dir, NOT_MIGRATED).replace(set_aside.hint("rebalance"))
+
+    # Rows are put into ranges first, so that sampling for the ranges parses no numbers.
+    table = Table(spark, table_dir, layouts.SERVING)
+    trades = accepted(_judged(table.clustered(stand_rows)))
+    table.replace(trades.withColumns({"price": F.col("price_value"), "quantity": F.col("quantity_value")}))
+    return table
+
+
+def _judged(stand_rows: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         stand_rows, price_value=parse_decimal(F.col("price")), quantity_value=parse_decimal(F.col("quantity"))
     )
     unreadable = F.isnull("price_value") | F.isnull("quantity_value")
     no_market = F.coalesce(F.col("symbol").isin("", PROBE_SYMBOL), F.lit(True))
-    judged = parsed.withColumn("reason", F.when(unreadable, BAD_NUMBER).when(no_market, BAD_SYMBOL))
-    if strict:
-        fail_on_rejects(judged.where(unreadable).select(NOT_MIGRATED.columns))
-
-    Table(stand_rows.sparkSession, rejects_dir, NOT_MIGRATED).replace(rejected(judged).hint("rebalance"))
-    numbers = {"price": F.col("price_value"), "quantity": F.col("quantity_value")}
-    return rewrite(accepted(judged).withColumns(numbers), table_dir, stand_rows.count())
+    return parsed.withColumn("reason", F.when(unreadable, BAD_NUMBER).when(no_market, BAD_SYMBOL))

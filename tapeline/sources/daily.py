@@ -62,10 +62,7 @@ class DailyTable(VersionedFolder):
 
     def _read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
         current = self._version_of_each_day(self.versions())
-        folders = [f"{version}/day={day}" for day, version in current.items() if wanted(day)]
-        if not folders:
-            return self.spark.createDataFrame([], self.layout.schema).limit(0)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self._read_paths([f"{version}/day={day}" for day, version in current.items() if wanted(day)])
 
     def _replace_days(self, rows: DataFrame, days: set[str], label: str) -> None:
         """Commit whole days. One of ``days`` that gets no rows becomes empty."""

@@ -6,7 +6,7 @@ a label, and a write whose label the table already holds changes nothing.
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ class Table(VersionedFolder):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet(self.folder)
 
+    def read_folders(self, names: Collection[str]) -> DataFrame:
+        """The table's own columns from those of the named innermost folders that exist. No other is even listed."""
+        folder = self.folder
+        present = self._files.find(folder, "/".join(f"{name}=*" for name in self.layout.partition_by))
+        return self._read_paths([f"{folder}/{name}" for name in present if name in names])
+
     def stream(self, block_size: int | None = None) -> DataFrame:
         """All rows, oldest files first. A micro-batch takes whole files, of about ``block_size`` rows in all."""
         admitted_bytes = rows_per_batch(self.spark, block_size) * _BYTES_PER_ROW

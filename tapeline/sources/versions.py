@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.sources.files import Files
 from tapeline.sources.layouts import Layout
@@ -65,5 +65,11 @@ class VersionedFolder:
         for superseded in self._superseded(earlier[:-GRACE_VERSIONS]):
             self._files.discard(superseded)
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows in the given folders. Without any, Spark knows that there are none and drops joins with them."""
+        if not paths:
+            return self.spark.createDataFrame([], self.layout.fields).limit(0)
+        return self.spark.read.schema(self.layout.fields).parquet(*paths)
+
     def _superseded(self, versions: list[str]) -> list[str]:
         return versions[:-1]

@@ -52,8 +52,7 @@ class DistinctTrades(LiveTable):
         return self._table.read().select(_TRADE)
 
     def _stored_in_hours_of(self, trades: DataFrame) -> DataFrame:
-        """The stored rows that could equal one of the trades. Folders are pruned by day, and row groups by hour."""
+        """The stored rows that could equal one of the trades. Folders are chosen by day, and row groups by hour."""
         hours = [hour for (hour,) in trades.select("epoch_hour").distinct().collect()]
-        days = {f"DATE '{EPOCH + timedelta(hours=hour):%Y-%m-%d}'" for hour in hours}
-        condition = f"trade_date IN ({', '.join(days)}) AND epoch_hour IN ({', '.join(map(str, hours))})"
-        return self._table.read().where(condition if hours else "false")
+        stored = self._table.read_folders({f"trade_date={EPOCH + timedelta(hours=hour):%Y-%m-%d}" for hour in hours})
+        return stored.where(f"epoch_hour IN ({', '.join(map(str, hours))})") if hours else stored
