@@ -53,7 +53,13 @@ class Files:
             self._own_folders.remove(path)
 
     def touch(self, path: str) -> None:
-        self._system.create(self._path(path), False).close()
+        self.write(path, b"")
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        stream = self._system.create(self._path(path), False)
+        stream.write(content)
+        stream.close()
 
     def move_all(self, source_folder: str, pattern: str, target_folder: str) -> None:
         """Move the files that match a glob pattern to the same relative paths, many at once."""
