@@ -6,7 +6,7 @@ at the sentences that offend, and one of them is found however long its document
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ from tapeline.llm.words import (
 )
 
 FEATURE_BITS = 30
-SAMPLE_BYTES = 24 << 20
+STEM_LETTERS = 5
+SAMPLE_BYTES = 32 << 20
 
 _SENTENCES = "array<struct<start: int, end: int, features: array<int>>>"
 _VERDICT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
@@ -87,9 +88,10 @@ def toxicity(model: ToxicityModel, text: Column | str = "text", min_sentence_sco
 
 
 def split_sentences(texts: pa.Array) -> pa.ListArray:
-    """Each text's sentences that have words: their span and their hashed 1- and 2-grams.
+    """Each text's sentences that have words: their span, and their hashed words, word pairs and stems.
 
-    A sentence ends with a line break, or with the white space after ".", "!" or "?".
+    A sentence ends with a line break, or with the white space after ".", "!" or "?". A stem is the start
+    of a word; through it, the inflections of an insult pool their evidence.
     """
     data, offsets = utf8_bytes(texts)
     ends = data == ord("\n")
@@ -97,7 +99,9 @@ def split_sentences(texts: pa.Array) -> pa.ListArray:
     cuts = sorted_distinct(np.append(np.flatnonzero(ends) + 1, offsets))
     words = Words.split(pc.utf8_lower(utf8_texts(_WITHOUT_PUNCTUATION[data], cuts)))
     hashes = words.hashes()
-    features = feature_sets([ngram_hashes(hashes, words.offsets, n) for n in (1, 2)], words.text_count, FEATURE_BITS)
+    stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)).hashes() + 1
+    ngrams = [ngram_hashes(tokens, words.offsets, n) for tokens, n in ((hashes, 1), (hashes, 2), (stems, 1))]
+    features = feature_sets(ngrams, words.text_count, FEATURE_BITS)
 
     firsts = np.searchsorted(cuts, offsets)
     positions = offsets_of(pc.utf8_length(utf8_texts(data, cuts)).to_numpy()).astype(np.int32)
