@@ -43,7 +43,11 @@ _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence are ``bias`` plus the weights of those ``features`` that it has."""
+    """The log-odds of a sentence are ``bias`` plus the weights of those ``features`` that it has.
+
+    In training, the bias also explains the toxic documents that no feature does. Scoring takes this background
+    out of every sentence, so one without evidence scores 0 and length alone makes no text toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -53,14 +57,16 @@ class ToxicityModel:
         bags = split_sentences(texts)
         sentences, offsets = bags.flatten(), list_offsets(bags)
         rows, columns = _occurrences(sentences, self.features)
-        hazards = np.logaddexp(0, self.bias + np.bincount(rows, self.weights[columns], len(sentences)))
+        evidence = np.bincount(rows, self.weights[columns], len(sentences))
+        hazards = np.logaddexp(0, self.bias + evidence) - np.logaddexp(0, self.bias)
         scores, totals, owners = -np.expm1(-hazards), -np.expm1(-sums_of(hazards, offsets)), owners_of(offsets)
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, scores)
         blamed = (totals >= min_sentence_score)[owners] & (scores >= np.minimum(worst, min_sentence_score)[owners])
         spans = pa.StructArray.from_arrays([*sentences.flatten()[:2], scores], ["start", "end", "score"]).filter(blamed)
-        return pa.StructArray.from_arrays([totals, list_array(offsets_of(blamed)[offsets], spans)], ["score", "sentences"])
+        located = list_array(offsets_of(blamed)[offsets], spans)
+        return pa.StructArray.from_arrays([totals, located], ["score", "sentences"])
 
 
 def train(
