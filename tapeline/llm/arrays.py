@@ -40,8 +40,9 @@ def equal_to_a_neighbour(ordered: Column, value: Callable[[Column], Column]) ->
     """The elements of a sorted array whose ``value`` occurs more than once."""
 
     def repeated(array: Column) -> Column:
-        return F.filter(
-            array, lambda item, i: (value(item) == value(F.get(array, i - 1))) | (value(item) == value(F.get(array, i + 1)))
-        )
+        def equals(item: Column, place: Column) -> Column:
+            return value(item) == value(F.get(array, place))
+
+        return F.filter(array, lambda item, i: equals(item, i - 1) | equals(item, i + 1))
 
     return let(ordered, repeated)

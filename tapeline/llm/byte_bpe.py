@@ -63,7 +63,8 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 def serialise_model(ranks: dict[bytes, int]) -> bytes:
     """SentencePiece's ``ModelProto`` for these tokens. Piece 0 is the unknown piece that it demands and never uses."""
     pieces = [_field(1, b"<unk>") + _field(3, 2)]
-    pieces += [_field(1, _as_letters(token).encode()) + _field(2, -float(rank)) for token, rank in ranks.items() if token]
+    for token in filter(None, ranks):
+        pieces.append(_field(1, _as_letters(token).encode()) + _field(2, -float(ranks[token])))
     bpe_trainer = _field(3, 2)
     # No dummy prefix, no removal of extra white space, and no escaping of it.
     identity_normaliser = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)
@@ -78,7 +79,8 @@ class _Codec:
         pieces = list(range(1, len(self._processor)))
         self._rank_of_piece = -np.array([0, *self._processor.get_score(pieces)], np.int32)
         tokens = np.full(self._rank_of_piece.max() + 2, None)
-        tokens[self._rank_of_piece[1:]] = np.array([_as_bytes(piece) for piece in self._processor.id_to_piece(pieces)], object)
+        for rank, piece in zip(self._rank_of_piece[1:], self._processor.id_to_piece(pieces)):
+            tokens[rank] = _as_bytes(piece)
         self._tokens = pa.array(tokens, pa.binary())
         self._encode_words = WordEncoder(self._encode_pre_tokens)
 

@@ -51,7 +51,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     Copies and repeated rows are linked like any others. A text without words has no links. A null id is the least.
     """
-    return _classes(docs, similarity, count_links=True).select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
+    classes = _classes(docs, similarity, count_links=True)
+    return classes.select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,7 +89,9 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     roots = component_roots(found.select("key", "towards")).toDF("key", "first")
     own = nodes.select("key", "fingerprint", F.col("key").alias("first"), (F.col("copies") - 1).alias("links"))
     facts = own.unionByName(found.drop("towards"), True).unionByName(roots, True).groupBy("key")
-    facts = facts.agg(F.max("fingerprint").alias("fingerprint"), F.min("first").alias("first"), F.sum("links").alias("n_links"))
+    facts = facts.agg(
+        F.max("fingerprint").alias("fingerprint"), F.min("first").alias("first"), F.sum("links").alias("n_links")
+    )
     linked = facts.where((F.col("n_links") > 0) | (F.col("first") != F.col("key"))).drop("key")
     return rows.join(lookup_table(linked, "classes"), "fingerprint", "left").select(
         "key", F.coalesce("first", "key").alias("first"), F.zeroifnull("n_links").alias("n_links")
@@ -103,7 +106,9 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
     return materialize(postings.join(shared, "band"), "postings")
 
 
-def _place_in_cells(docs: DataFrame, nodes: DataFrame, postings: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+def _place_in_cells(
+    docs: DataFrame, nodes: DataFrame, postings: DataFrame, similarity: Similarity, closeness: float
+) -> DataFrame:
     """The candidates with their ``text``, their ``cell`` and the ``cell_copies`` in it."""
     leaders = postings.groupBy("node").agg(F.min("least").alias("leader"))
     candidates = materialize(nodes.join(leaders, "node").drop("fingerprint"), "candidates")
@@ -111,20 +116,23 @@ def _place_in_cells(docs: DataFrame, nodes: DataFrame, postings: DataFrame, simi
     texts = texts.join(lookup_table(candidates.select("key"), "wanted"), "key").distinct()
     candidates = materialize(candidates.join(texts, "key"), "candidate-texts")
 
-    leader_texts = candidates.select(F.col("node").alias("leader"), F.col("key").alias("leader_key"), F.col("text").alias("leader_text"))
-    followers = candidates.join(lookup_table(leader_texts.join(leaders.select("leader").distinct(), "leader"), "leaders"), "leader")
+    leader_texts = candidates.select("node", "key", "text").toDF("leader", "leader_key", "leader_text")
+    leader_texts = leader_texts.join(leaders.select("leader").distinct(), "leader")
+    followers = candidates.join(lookup_table(leader_texts, "leaders"), "leader")
     close = partial(minhash.are_similar, n=similarity.ngram_words, threshold=closeness)
     judged = followers.withColumn("core", map_values(close, "boolean", "text", "leader_text"))
     judged = materialize(judged.drop("leader_text"), "cores")
 
     blocks = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / similarity.block_ngrams)
     cells = judged.groupBy("leader", "core").agg(blocks.alias("blocks"), F.sum("copies").alias("cell_copies"))
-    return judged.join(lookup_table(cells, "cells"), ["leader", "core"]).withColumn("cell", F.struct("leader", "core", "blocks"))
+    placed = judged.join(lookup_table(cells, "cells"), ["leader", "core"])
+    return placed.withColumn("cell", F.struct("leader", "core", "blocks"))
 
 
 def _verify_in_tiles(placed: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and node with links in it: ``key``, the number of ``links``, and a key ``towards`` which they lead."""
-    by_bucket = postings.join(placed.select("node", "cell"), "node").groupBy("band").agg(F.collect_set("cell").alias("cells"))
+    by_bucket = postings.join(placed.select("node", "cell"), "node").groupBy("band")
+    by_bucket = by_bucket.agg(F.collect_set("cell").alias("cells"))
     met = postings.join(lookup_table(by_bucket, "bucket-cells"), "band").groupBy("node")
     met = met.agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
 
@@ -150,5 +158,5 @@ def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
     links = minhash.verified_links(sets, bands, tile["left"].to_numpy(), tile["right"].to_numpy(), similarity.threshold)
     counts = links.astype(np.int64) @ tile["copies"].to_numpy()
-    keys = pa.StructArray.from_arrays(tile["key"].combine_chunks().flatten(), [field.name for field in tile["key"].type])
-    return pa.table({"key": keys, "towards": keys.take(minhash.component_labels(links)), "links": counts}).filter(counts > 0)
+    towards = tile["key"].take(minhash.component_labels(links))
+    return pa.table({"key": tile["key"], "towards": towards, "links": counts}).filter(counts > 0)

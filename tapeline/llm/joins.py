@@ -42,5 +42,6 @@ def rewrite(docs: DataFrame, edits: DataFrame, new_text: Callable[[Column], Colu
     texts = joined.select("row", F.when(F.col("edited"), new_text(whole_text("row.text"))).alias("text"))
     row = F.col("row").withField("text", F.coalesce("text", "row.text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "row.n_chars"))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     return texts.select(row.alias("row")).select("row.*")

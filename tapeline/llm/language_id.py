@@ -78,12 +78,13 @@ def train(
 
 
 def language(model: LanguageModel, text: Column | str = "text") -> Column:
-    """A struct of the likeliest ``lang``, the first by name among equals, and its posterior ``score`` under equal priors.
+    """A struct of the likeliest ``lang``, the first by name among equals, and its posterior ``score``; priors are even.
 
     A text without a letter is "und" with score 0, as is every text if the model has learnt no language.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    return map_values(lambda texts: shared.value.identify(texts), "struct<lang: string, score: double>", whole_text(text))
+    guess = "struct<lang: string, score: double>"
+    return map_values(lambda texts: shared.value.identify(texts), guess, whole_text(text))
 
 
 def vocabulary_pieces(vocabulary: bytes) -> list[bytes]:
@@ -95,9 +96,8 @@ def vocabulary_pieces(vocabulary: bytes) -> list[bytes]:
 
 def _improve(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     shared = sample.sparkSession.sparkContext.broadcast(model)
-    parts = map_tasks(
-        sample.select("text", "label"), lambda slices: shared.value.expected_uses(slices), "piece long, language long, uses double"
-    )
+    texts, schema = sample.select("text", "label"), "piece long, language long, uses double"
+    parts = map_tasks(texts, lambda slices: shared.value.expected_uses(slices), schema)
     totals = parts.groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toArrow()
     shared.unpersist()
     uses = np.full(model.probabilities.shape, SMOOTHING)

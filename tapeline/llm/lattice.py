@@ -22,7 +22,7 @@ _SUMS_PER_BLOCK = 1 << 16
 
 @dataclass(frozen=True)
 class _Lattice:
-    """Positions in a block of runs. Each of ``steps`` is (from, to, piece); steps that leave a position follow all that reach it."""
+    """Positions in a block of runs. A step is (from, to, piece); those that leave a position follow all to it."""
 
     words: np.ndarray
     starts: np.ndarray
@@ -83,7 +83,8 @@ class PieceTrie:
             stopped = np.insert(data[block[0] : block[-1]], block[1:] - block[0], _STOP)
             starts = block[:-1] - block[0] + np.arange(len(block) - 1)
             ends = starts + np.diff(block)
-            yield _Lattice(owners[first : first + runs_per_block], starts, ends, list(self._steps(stopped, starts, ends)))
+            steps = list(self._steps(stopped, starts, ends))
+            yield _Lattice(owners[first : first + runs_per_block], starts, ends, steps)
 
     def _steps(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         for skipped in range((ends - starts).max()):

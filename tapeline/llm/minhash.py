@@ -24,7 +24,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> Self:
-        """The longest bands, which admit the fewest false candidates, that find this share of the pairs at the threshold."""
+        """The longest bands, which admit the fewest false candidates, that reach the recall at the threshold."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).chance(threshold) >= recall:
@@ -72,14 +72,17 @@ def are_similar(texts: pa.Array, others: pa.Array, n: int, threshold: float) ->
     return pa.array(verdicts, pa.bool_())
 
 
-def verified_links(sets: list[np.ndarray], bands: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+def verified_links(
+    sets: list[np.ndarray], bands: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> np.ndarray:
     """The symmetric matrix of the pairs, from two masks of the sets, that share a band and reach the threshold."""
     candidates = np.zeros((left.sum(), right.sum()), bool)
     for band in bands.T:
         candidates |= band[left, None] == band[right]
     sizes = np.array([len(members) for members in sets])
     links = np.zeros((len(sets), len(sets)), bool)
-    links[np.ix_(left, right)] = candidates & _reaches(_overlaps(sets, left, right), sizes[left, None] + sizes[right], threshold)
+    similar = _reaches(_overlaps(sets, left, right), sizes[left, None] + sizes[right], threshold)
+    links[np.ix_(left, right)] = candidates & similar
     np.fill_diagonal(links, False)
     return links | links.T
 

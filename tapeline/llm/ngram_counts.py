@@ -74,17 +74,20 @@ class NgramCounts:
 
         def unpack_rows(keys: pa.Array, counts: pa.Array) -> pa.RecordBatch:
             ngrams, numbers = unpack(keys, counts)
-            return pa.record_batch({"ngram": ngrams.view(np.int64), "count": numbers}).filter((numbers >= least) & (numbers < below))
+            wanted = (numbers >= least) & (numbers < below)
+            return pa.record_batch({"ngram": ngrams[wanted].view(np.int64), "count": numbers[wanted]})
 
-        return map_slices(self.table.where(F.col("n") <= max_n).select("keys", "counts"), unpack_rows, "ngram long, count long")
+        runs = self.table.where(F.col("n") <= max_n).select("keys", "counts")
+        return map_slices(runs, unpack_rows, "ngram long, count long")
 
 
 def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     """Count the n-grams of all rows, repeated ones too, for n from 1 to ``order``."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
-    runs = map_slices(docs.select(whole_text()), partial(_count_slice, order, shards), "n long, shard long, keys binary, counts binary")
-    merged = map_groups(runs, ["n", "shard"], _merge_shard, "n long, keys binary, counts binary, total long, census array<long>")
+    run = "n long, keys binary, counts binary"
+    runs = map_slices(docs.select(whole_text()), partial(_count_slice, order, shards), f"shard long, {run}")
+    merged = map_groups(runs, ["n", "shard"], _merge_shard, f"{run}, total long, census array<long>")
     table = materialize(merged, "ngram-counts")
 
     census = np.zeros((order, levels_of(np.iinfo(np.int64).max) + 1), np.int64)
@@ -102,7 +105,8 @@ def unpack(keys: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    return {"keys": keys.astype("<u8").tobytes(), "counts": counts.astype(np.min_scalar_type(counts.max()).newbyteorder("<")).tobytes()}
+    narrowest = np.min_scalar_type(counts.max()).newbyteorder("<")
+    return {"keys": keys.astype("<u8").tobytes(), "counts": counts.astype(narrowest).tobytes()}
 
 
 def _count_slice(order: int, shards: int, texts: pa.Array) -> pa.RecordBatch:
@@ -111,7 +115,7 @@ def _count_slice(order: int, shards: int, texts: pa.Array) -> pa.RecordBatch:
         keys, counts = np.unique(ngrams[fits], return_counts=True)
         targets = ((keys >> 32) * shards >> 32).view(np.int64)
         for start, stop in pairwise([*np.flatnonzero(np.diff(targets, prepend=-1)), len(keys)]):
-            runs.append({"n": n, "shard": targets[start]} | _pack(keys[start:stop], counts[start:stop]))
+            runs.append({"shard": targets[start], "n": n} | _pack(keys[start:stop], counts[start:stop]))
     return pa.RecordBatch.from_pylist(runs)
 
 

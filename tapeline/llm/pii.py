@@ -71,9 +71,9 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
 
 def trusted_instances(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each ``instance`` that is a seed or fills an accepted pattern, with its ``trust`` and whether it is a ``seed``."""
-    uses = mentions.select("instance", (F.col("kind") != DISCOVERED).alias("seed"), F.explode_outer("patterns").alias("pattern"))
-    edges = materialize(uses.groupBy("pattern", "instance").agg(F.count("*").alias("uses"), F.max("seed").alias("seed")), "edges")
+    """Each ``instance`` that is a seed or fills an accepted pattern, with its ``trust`` and the flag ``seed``."""
+    uses = mentions.withColumn("pattern", F.explode_outer("patterns")).groupBy("pattern", "instance")
+    edges = materialize(uses.agg(F.count("*").alias("uses"), F.max(F.col("kind") != DISCOVERED).alias("seed")), "edges")
     seeds = edges.where("seed").select("instance", F.lit(1.0).alias("confidence"), "seed")
     specific = lookup_table(_specific_patterns(docs, edges, bootstrap), "specific-patterns")
     graph = materialize(edges.join(specific, "pattern").select("pattern", "instance"), "graph")
@@ -85,7 +85,8 @@ def trusted_instances(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap
     trusted = noisy_or(seeds)
     for _ in range(bootstrap.max_iterations):
         scores = graph.join(trusted, "instance", "left").groupBy("pattern")
-        scores = scores.agg(F.count("trust").alias("support"), (F.sum("trust") / (F.count("*") + 1)).alias("confidence"))
+        confidence = F.sum("trust") / (F.count("*") + 1)
+        scores = scores.agg(F.count("trust").alias("support"), confidence.alias("confidence"))
         reliable = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
         accepted = lookup_table(scores.where(reliable), "patterns")
         if accepted.isEmpty():
@@ -100,8 +101,8 @@ def trusted_instances(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     found = materialize(_mentions_by_document(docs), "mentions")
     trusted = trusted_instances(docs, found.select(F.inline(F.concat("seeds", "candidates"))), bootstrap)
-    candidates = found.select("key", F.inline("candidates"))
-    confirmed = candidates.join(lookup_table(trusted.where(~F.col("seed")).select("instance"), "discovered"), "instance")
+    discovered = lookup_table(trusted.where(~F.col("seed")).select("instance"), "discovered")
+    confirmed = found.select("key", F.inline("candidates")).join(discovered, "instance")
     added = confirmed.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("added"))
     seeds = F.transform("seeds", lambda m: F.struct(*(m[name].alias(name) for name in ("kind", "start", "end"))))
     both = found.select("key", seeds.alias("seeds")).join(lookup_table(added, "added"), "key", "left")
@@ -138,7 +139,8 @@ def _mentions_by_document(docs: DataFrame) -> DataFrame:
 
     rest = F.when(F.size("seeds") > 0, _replace_spans(text, F.col("seeds"), blank)).otherwise(text)
     searched = evaluate_once(evaluate_once(texts, seeds=seeds), rest=rest)
-    return searched.select("key", "seeds", _mentions(DISCOVERED, F.col("rest"), _CANDIDATE, F.col("has_digit")).alias("candidates"))
+    candidates = _mentions(DISCOVERED, F.col("rest"), _CANDIDATE, F.col("has_digit"))
+    return searched.select("key", "seeds", candidates.alias("candidates"))
 
 
 def _mentions(
@@ -189,10 +191,10 @@ def _replace_spans(text: Column, spans: Column, replacement: Callable[[Column, C
         def between(start: Column, end: Column) -> Column:
             return F.concat_ws("", F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))))
 
-        pieces = F.transform(
-            ordered, lambda span, i: F.concat(between(F.get(covered, i), span.start), replacement(span, F.get(covered, i)))
-        )
-        return F.concat_ws("", pieces, between(F.element_at(covered, -1), F.size(chars)))
+        def piece(span: Column, i: Column) -> Column:
+            return F.concat(between(F.get(covered, i), span.start), replacement(span, F.get(covered, i)))
+
+        return F.concat_ws("", F.transform(ordered, piece), between(F.element_at(covered, -1), F.size(chars)))
 
     def in_order(ordered: Column) -> Column:
         covered = folds_before(ordered.end, lambda left, right: F.greatest(left, right))

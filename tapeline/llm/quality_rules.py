@@ -73,12 +73,11 @@ def quality_report(
         fence = F.try_element_at("fences", F.lit(rule.name))
         return F.when((rule.signal() > fence.high) | ((rule.signal() < fence.low) & rule.two_sided), rule.name)
 
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    words = F.col("n_words")
+    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     broken = F.array_compact(F.array(*map(name_if_broken, rules)))
-    kept = ~base_failed & (F.size(broken) == 0)
-    return judged.select(
-        "key.doc_id", *_COUNTS, base_failed.alias("base_failed"), kept.alias("kept"), broken.alias("broken_rules"), "key"
-    )
+    verdict = {"base_failed": failed, "kept": ~failed & (F.size(broken) == 0), "broken_rules": broken}
+    return judged.withColumns(verdict).select("key.doc_id", *_COUNTS, *verdict, "key")
 
 
 def keep_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, **options: float) -> DataFrame:
@@ -106,7 +105,8 @@ def text_counts(texts: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
-    return parts.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("text", "words", "lines")
+    counted = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
+    return counted.drop("text", "words", "lines")
 
 
 def group_fences(counts: DataFrame, rules: Sequence[Rule], spreads: float, min_group_documents: int) -> DataFrame:
@@ -130,11 +130,9 @@ def group_fences(counts: DataFrame, rules: Sequence[Rule], spreads: float, min_g
     min_spreads = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, rule.min_spread)))
     reach = spreads * F.greatest(chosen["upper"] - chosen["lower"], F.element_at(min_spreads, F.col("rule")))
     fence = F.struct((chosen["lower"] - reach).alias("low"), (chosen["upper"] + reach).alias("high"))
-    return (
-        own.join(lookup_table(pooled, "language-quartiles"), ["language", "rule"])
-        .groupBy("group")
-        .agg(F.max("own.count").alias("count"), F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("fences"))
-    )
+    groups = own.join(lookup_table(pooled, "language-quartiles"), ["language", "rule"]).groupBy("group")
+    fences = F.map_from_entries(F.collect_list(F.struct("rule", fence)))
+    return groups.agg(F.max("own.count").alias("count"), fences.alias("fences"))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -26,7 +26,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = records.TextEncoder(corpus.tokenizer_file(RECORD_TOKENIZER), drops_white_space=True)
     records.write_records(corpus.read(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT)
     stored = records.read_records(records.read_index(spark, folder), folder)
-    return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

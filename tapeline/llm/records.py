@@ -77,7 +77,8 @@ def write_records(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: in
     rows = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"), F.spark_partition_id().alias("origin"))
     ordered = rows.repartitionByRange(shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     numbered = ordered.select("text", "doc_id", F.spark_partition_id())
-    map_tasks(numbered, lambda slices: _write_file(slices, target, shared.value, end_id), _INDEX).write.parquet(f"{folder}/index")
+    index = map_tasks(numbered, lambda slices: _write_file(slices, target, shared.value, end_id), _INDEX)
+    index.write.parquet(f"{folder}/index")
 
     totals = _stored_index(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     starts = with_prefixes(totals, [], "shard", F.floor(F.col("shard") / 4096), file_start=sum_before("n_tokens"))
@@ -85,10 +86,10 @@ def write_records(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: in
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: ``doc_id``, ``file``, ``offset`` and ``size`` in bytes, ``n_tokens``, and ``start``, the ids before it."""
+    """Per record: ``doc_id``, ``file``, ``offset``, ``size``, ``n_tokens``, and as ``start`` the ids before it."""
     starts = lookup_table(spark.read.schema("shard int, file_start long").parquet(f"{folder}/files"), "file-starts")
-    index = _stored_index(spark, folder).join(starts, "shard").withColumn("start", F.col("file_start") + F.col("ids_before"))
-    return index.select("doc_id", "file", "offset", "size", "n_tokens", "start")
+    index, start = _stored_index(spark, folder).join(starts, "shard"), F.col("file_start") + F.col("ids_before")
+    return index.select("doc_id", "file", "offset", "size", "n_tokens", start.alias("start"))
 
 
 def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None) -> DataFrame:
@@ -128,7 +129,9 @@ def _masked_checksum(data: bytes) -> bytes:
     return _CHECKSUM.pack(((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-def _write_file(slices: Iterator[list[pa.Array]], folder: str, encoder: TextEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    slices: Iterator[list[pa.Array]], folder: str, encoder: TextEncoder, end_id: int
+) -> Iterator[pa.RecordBatch]:
     system, path = _file_system(folder)
     file, ids_before = None, 0
     with ExitStack() as stack:
@@ -158,7 +161,7 @@ def _read_places(folder: str, sizes: pa.Array, names: pa.Array, offsets: pa.Arra
             for _, offset, size, row in in_file:
                 doc_ids[row], values = unframe(file.read_at(size, offset))
                 ids[row] = values.astype("<u4").tobytes()
-    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": starts, "ids": pa.array(ids, pa.binary())})
+    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": starts, "ids": ids})
 
 
 def _stored_index(spark: SparkSession, folder: str) -> DataFrame:

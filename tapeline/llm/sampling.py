@@ -18,7 +18,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int, *, per_l
     doesn't depend on partitioning. Null ids and labels are left out, as is a text of over half the bound.
     Repeated rows count once. Texts are fetched only after the draw, so the corpus isn't shuffled.
     """
-    sizes = docs.select("doc_id", document_key(), F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("size"))
+    size = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES))
+    sizes = docs.select("doc_id", document_key(), size.alias("size"))
     known = sizes.join(labels.select("doc_id", "label").dropna(), "doc_id").where(F.col("size") <= max_bytes / 2)
     stratum = F.col("label") if per_label else F.lit(0)
     lot = F.xxhash64("key") / 2.0**64 + 0.5
