@@ -24,8 +24,8 @@ HELD_OUT = datetime(2025, 1, 2)
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
-def market_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def market_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_price_forecast_is_as_good_as_its_baseline(spark, market_dir):
