@@ -13,17 +13,56 @@ EPOCH_MS_LIMIT = 4_000_000_000_000
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# JSON's grammar for the members of an array or object that holds nothing deeper than empty ones.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_ELEMENT = rf"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_ELEMENT}"
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_INNERMOST = rf"(?s)({_QUOTED})|(\[){_ELEMENT}(?:,{_ELEMENT})*+(\])|(\{{){_MEMBER}(?:,{_MEMBER})*+(\}})"
+
+# Spark's parser refuses numbers of about twice this length.
+_LONG_NUMBER = 500
+
 
 def read_object(payload: Column, object_type: str, read: Callable[[Column], Column]) -> Column:
-    """Parse a payload once and ``read`` it: as ``object_type``, or as null unless it is one well-formed JSON object.
+    """Parse a payload and ``read`` it: as ``object_type``, or as null unless it is one well-formed JSON object.
+
+    Spark's parser also refuses very deep nesting, very long numbers and keys repeated in a nested
+    object. So a payload that it refuses gets a second look, in a form that has none of these.
+    """
+
+    def look(found: Column, is_second: Column) -> Column:
+        text = F.when(~is_second, payload).when(payload.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), _simplified(payload))
+        return F.coalesce(found, let(text, lambda chosen: _parse(chosen, object_type)))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(object_type), look, read)
+
 
-    Spark's parsers stop after the first value and ignore whatever follows it. But only a payload
-    without trailing text fits both as the sole element of an array and as a member of an object.
+def _parse(payload: Column, object_type: str) -> Column:
+    """Spark's parsers stop after the first value and ignore whatever follows it.
+
+    But only a payload without trailing text fits both as the sole element of an array and as a member of an object.
     """
     stands_alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
     member = F.when(stands_alone, F.concat(F.lit('{"value":'), payload, F.lit("}")))
     envelope = F.from_json(member, f"value {object_type}, corrupt string", _STRICT)
-    return let(let(envelope, lambda parsed: F.when(parsed["corrupt"].isNull(), parsed["value"])), read)
+    return let(envelope, lambda parsed: F.when(parsed["corrupt"].isNull(), parsed["value"]))
+
+
+def _simplified(payload: Column) -> Column:
+    """An object with its well-formed nested values emptied, from the inside out, and its long numbers rounded."""
+    members = F.substr(payload, F.instr(payload, "{") + 1)
+    passes = F.array_repeat(F.lit(0), F.regexp_count(members, F.lit(r"[\[{]")))
+    flat = F.aggregate(passes, members, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1$2$3$4$5"))
+
+    def rounded(token: Column) -> Column:
+        number = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        return F.when((F.length(token) > _LONG_NUMBER) & token.rlike(rf"\A{_NUMBER}\z"), number).otherwise(token)
+
+    tokens = F.regexp_extract_all(flat, F.lit(rf"(?s){_QUOTED}|[\w.+-]++|."), 0)
+    return F.concat_ws("", F.substring_index(payload, "{", 1), F.lit("{"), F.transform(tokens, rounded))
 
 
 def json_type(value: Column) -> Column:
@@ -49,6 +88,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def boolean_value(value: Column) -> Column:
+    """The value if it is true or false, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def integer_value(value: Column) -> Column:
     """The value if it is an unquoted 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))

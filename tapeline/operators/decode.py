@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.json_shapes import BOOLEAN, EPOCH_MS, INTEGER, NUMBER, QUOTED_DECIMAL, SYMBOL, Shape, Value
 from tapeline.functions.json_values import (
+    boolean_value,
     credible_epoch_ms,
     integer_value,
     is_missing,
@@ -43,7 +44,7 @@ USUAL_MESSAGE = Shape(symbol=SYMBOL, price=NUMBER, quantity=NUMBER, trade_time=E
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Add the trade in each feed frame: symbol, price, quantity, trade_ms, trade_time and trade_number."""
+    """Add the trade in each feed frame: symbol, price, quantity, trade_ms, trade_time, trade_number, taker_sells."""
     return _frame_decoder()(frames)
 
 
@@ -107,9 +108,11 @@ class _Decoder:
 
 @cache
 def _frame_decoder() -> _Decoder:
+    keys = "struct<e: string, s: variant, p: string, q: string, {time}: variant, {number}: variant, m: variant>"
+
     def parse(parsed: Column) -> dict[str, Column]:
         # Spark can't tell t from T by name, so the keys are renamed by position.
-        frame = parsed.cast("struct<e: string, s: variant, p: string, q: string, time: variant, number: variant>")
+        frame = parsed.cast(keys.format(time="time", number="number"))
         return {
             "is_trade": frame["e"].eqNullSafe("trade"),
             "symbol": string_value(frame["s"]),
@@ -117,6 +120,7 @@ def _frame_decoder() -> _Decoder:
             "quantity": parse_decimal(frame["q"]),
             "trade_ms": credible_epoch_ms(integer_value(frame["time"])),
             "trade_number": integer_value(frame["number"]),
+            "taker_sells": boolean_value(frame["m"]),
         }
 
     fields = {
@@ -125,9 +129,9 @@ def _frame_decoder() -> _Decoder:
         "quantity": ("q", "double"),
         "trade_ms": ("T", "bigint"),
         "trade_number": ("t", "bigint"),
+        "taker_sells": ("m", "boolean"),
     }
-    keys = "struct<e: string, s: variant, p: string, q: string, T: variant, t: variant>"
-    return _Decoder(USUAL_FRAME, fields, keys, parse)
+    return _Decoder(USUAL_FRAME, fields, keys.format(time="T", number="t"), parse)
 
 
 @cache

@@ -51,7 +51,8 @@ SELECT *, epoch_ms(trade_ms) AS trade_time,
 FROM (
     SELECT *, {_string("e")} IS NOT DISTINCT FROM 'trade' AS is_trade_event, {_string("s")} AS symbol,
            {decimal(_text("p"))} AS price, {decimal(_text("q"))} AS quantity,
-           {_epoch_ms("T")} AS trade_ms, {_integer("t")} AS trade_number
+           {_epoch_ms("T")} AS trade_ms, {_integer("t")} AS trade_number,
+           if({_has_type("m", "BOOLEAN")}, {_text("m")} = 'true', NULL) AS taker_sells
     FROM (SELECT *, {JSON_OBJECT} AS body FROM {frames})
 )"""
 
@@ -70,6 +71,11 @@ SELECT * FROM (
     WHERE body IS NOT NULL
 ) WHERE COLUMNS(*) IS NOT NULL"""
 
+TEXT_FRAME_VERDICTS = f"""
+SELECT *, body IS NOT NULL AND {" AND ".join(_has_type(key, "VARCHAR", "NULL") for key in "spq")}
+          AND ({_has_type("T", "NULL")} OR {_epoch_ms("T")} IS NOT NULL) AS is_stored
+FROM (SELECT *, {JSON_OBJECT} AS body FROM feed_frames)"""
+
 DECODED_MESSAGES = f"""
 SELECT *, epoch_ms(trade_ms) AS trade_time,
        symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL AND trade_ms IS NOT NULL AS is_valid

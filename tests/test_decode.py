@@ -1,9 +1,9 @@
 """The decoders against Python's JSON parser. All payloads are made up for the test, most of them corrupted."""
 
 import json
-import math
 import random
 import re
+import sys
 
 from pyspark.sql import functions as F
 
@@ -27,6 +27,14 @@ def near_misses(payload):
     return texts
 
 
+def beyond_sparks_parser(payload):
+    """The payload with deep nesting, long numbers or repeated nested keys in each place, sound or slightly broken."""
+    deep = "[" * 1001 + '{"a": [1, "]"]}' + "]" * 1001
+    values = [deep, deep.replace("1,", "1"), deep.replace('"a"', "'a'"), deep[1:], '{"a":1,"a":2}', '[{"a":1,"a":2,}]']
+    values += ["9" * 1001, "0" * 1001, "2." + "5" * 1001, '["{\\"", {"a":"\\u00e9","a":[null]}]', '{"a":1,"a":"\n"}']
+    return [f'{payload[:-1]}, "{key}": {value}}}' for key in [*json.loads(payload), "extra"] for value in values]
+
+
 def parse(payload):
     try:
         parsed = json.loads(payload, parse_constant=int)
@@ -40,7 +48,7 @@ def string(value):
 
 
 def number(value):
-    return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+    return float(value) if type(value) in (int, float) and abs(value) <= sys.float_info.max else None
 
 
 def decimal(value):
@@ -77,7 +85,8 @@ def test_frames(spark):
         trade = string(get("s")), decimal(get("p")), decimal(get("q")), integer(get("T"))
         return *with_reason(parsed, *trade, get("e") == "trade"), integer(get("t"), -(2**63), 2**63)
 
-    assert_decodes_like(spark, decode.decode_frames, ODD_FRAMES + near_misses(frame()), expect, "trade_number")
+    payloads = ODD_FRAMES + near_misses(frame()) + beyond_sparks_parser(frame())
+    assert_decodes_like(spark, decode.decode_frames, payloads, expect, "trade_number")
 
 
 def test_text_frames(spark):
@@ -87,7 +96,8 @@ def test_text_frames(spark):
         texts = ("" if get(key) is None else string(get(key)) for key in "spq")
         return with_reason(parsed, *texts, 0 if get("T") is None else integer(get("T")))
 
-    assert_decodes_like(spark, decode.decode_text_frames, ODD_FRAMES + near_misses(frame()), expect)
+    payloads = ODD_FRAMES + near_misses(frame()) + beyond_sparks_parser(frame())
+    assert_decodes_like(spark, decode.decode_text_frames, payloads, expect)
 
 
 def test_messages(spark):
@@ -95,7 +105,8 @@ def test_messages(spark):
         numbers = number(get("price")), number(get("quantity"))
         return with_reason(parsed, string(get("symbol")), *numbers, integer(get("trade_time")))
 
-    assert_decodes_like(spark, decode.decode_messages, ODD_MESSAGES + near_misses(message(price=2.5e-7)), expect)
+    payloads = ODD_MESSAGES + near_misses(message(price=2.5e-7)) + beyond_sparks_parser(message())
+    assert_decodes_like(spark, decode.decode_messages, payloads, expect)
 
 
 def test_text_after_the_object_is_malformed_whatever_it_imitates(spark):
