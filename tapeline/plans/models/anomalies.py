@@ -1,4 +1,4 @@
-"""A daily shortlist of the minutes that deserve a person's look.
+"""A daily ranking of the minutes that deserve a person's look.
 
 Three signals describe a minute: how far its prices strayed, its volume, and how its spread to BTC
 moved. Each symbol's normal level and scatter of each signal are learnt from quantiles, which the
@@ -16,12 +16,12 @@ from tapeline.operators.bars import minute_candles, same_bucket_value
 from tapeline.operators.filters import sound_trades, with_credible_time
 from tapeline.operators.ordered import with_clock_window
 from tapeline.operators.quantiles import estimated_quantiles
+from tapeline.operators.rows import with_summary
 from tapeline.scratch import materialize
 
-PLACES_PER_DAY = 25
 MIN_SCORE = 4.0
 
-# A symbol with fewer traded minutes has no learnt normal and is not scored.
+# A symbol with fewer traded minutes borrows the scatter that is usual among the others.
 MIN_MINUTES = 20
 
 # A price is not compared with one that is older than this.
@@ -34,19 +34,16 @@ SCATTER_FLOORS = {"price": 1e-4, "volume": 0.1, "spread": 1e-4}
 _DECILE_RANGE = 2.563
 
 
-def unusual_minutes(trades: DataFrame, places_per_day: int = PLACES_PER_DAY, min_score: float = MIN_SCORE) -> DataFrame:
-    """Each UTC day's highest-scoring minutes, with the signal that stands out most as ``reason``."""
+def unusual_minutes(trades: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """All minutes that reach ``min_score``, with their ``place`` in their UTC day. ``reason`` is the leading signal."""
     by_score = Window.partitionBy("trade_date").orderBy(F.desc("score"), "symbol", "minute")
     notable = score_minutes(trades).where(F.col("score") >= min_score)
-    return (
-        notable.withColumn("trade_date", utc_date("minute"))
-        .select("trade_date", F.row_number().over(by_score).alias("place"), *notable.columns)
-        .where(F.col("place") <= places_per_day)
-    )
+    dated = notable.withColumn("trade_date", utc_date("minute"))
+    return dated.select("trade_date", F.row_number().over(by_score).alias("place"), *notable.columns)
 
 
 def score_minutes(trades: DataFrame) -> DataFrame:
-    """Every minute of every symbol with enough history, with its score and z-scores."""
+    """Every minute of every symbol, with its score, its z-scores, and whether the symbol has only ``thin_history``."""
     signals = materialize(_signals(trades), "signals")
     z_scores = {
         name: F.zeroifnull((F.col(f"{name}_signal") - F.col(f"{name}_centre")) / F.col(f"{name}_scatter"))
@@ -65,6 +62,7 @@ def score_minutes(trades: DataFrame) -> DataFrame:
         "high_price",
         "volume",
         "trade_count",
+        "thin_history",
     )
 
 
@@ -112,11 +110,15 @@ def _move(now: Column, earlier: str) -> Column:
 
 
 def _normal_behaviour(signals: DataFrame) -> DataFrame:
-    figures = [F.count("*").alias("minutes")]
+    figures = [(F.count("*") < MIN_MINUTES).alias("thin_history")]
     for name, floor in SCATTER_FLOORS.items():
         low, centre, high = estimated_quantiles(f"{name}_signal", low=0.1, centre=0.5, high=0.9)
         figures += [
             centre.alias(f"{name}_centre"),
             F.greatest((high - low) / _DECILE_RANGE, F.lit(floor)).alias(f"{name}_scatter"),
         ]
-    return signals.groupBy("symbol").agg(*figures).where(F.col("minutes") >= MIN_MINUTES)
+    own = materialize(signals.groupBy("symbol").agg(*figures), "normals")
+    scatters, is_thin = [f"{name}_scatter" for name in SCATTER_FLOORS], F.col("thin_history")
+    pooled = own.where(~is_thin).agg(*(estimated_quantiles(name, **{f"usual_{name}": 0.5})[0] for name in scatters))
+    borrowed = {name: F.coalesce(F.when(is_thin, F.col(f"usual_{name}")), name) for name in scatters}
+    return with_summary(own, pooled).withColumns(borrowed).select(own.columns)

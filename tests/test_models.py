@@ -4,6 +4,7 @@ import math
 import os
 import random
 from datetime import date, datetime
+from unittest.mock import ANY
 
 import numpy as np
 import pytest
@@ -121,7 +122,7 @@ def test_planted_anomalies_lead_the_shortlist(spark):
             price = 100 * math.exp(level + drift + chance.gauss(0, 0.0002))
             given.append((symbol, price, chance.uniform(1, 2), at(minute, 30)))
     given += [(ETH, 250.0, 0.01, at(100)), (BTC, given[3 * 200][1], 900.0, at(200)), ("NEWUSDT", 1.0, 1e9, at(5))]
-    found = unusual_minutes(rows(spark, layouts.TRADES.fields, given), places_per_day=3).orderBy("place").collect()
+    found = unusual_minutes(rows(spark, layouts.TRADES.fields, given)).orderBy("place").take(3)
     assert {(row.symbol, row.minute, row.reason) for row in found} == {
         (ETH, at(100), "price"),
         (BTC, at(200), "volume"),
@@ -131,6 +132,23 @@ def test_planted_anomalies_lead_the_shortlist(spark):
     assert found[0].score >= found[1].score >= found[2].score
 
 
+def test_every_anomaly_of_a_busy_day_is_returned_and_a_new_symbol_is_flagged(spark):
+    planted = {(ETH, minute): "volume" if minute % 40 else "price" for minute in range(20, 1420, 20)}
+    planted |= {(XRP, minute): "volume" for minute in range(20, 1220, 40)} | {("NEWUSDT", 8): "price"}
+    minutes = [(symbol, minute) for symbol in (BTC, ETH, XRP) for minute in range(1440)]
+    given = [
+        (symbol, 100.0 * (1 + (kind == "price")), 1000.0 if kind == "volume" else 1.0, at(minute - 600))
+        for symbol, minute in [*minutes, *(("NEWUSDT", minute) for minute in range(10))]
+        for kind in [planted.get((symbol, minute))]
+    ]
+    found = unusual_minutes(rows(spark, layouts.TRADES.fields, given))
+    assert tuples(found, "place") == list(zip(range(1, 102)))
+    assert tuples(found, "symbol", "minute", "reason", "thin_history") == sorted(
+        (symbol, at(minute - 600), ANY if kind == "price" else kind, symbol == "NEWUSDT")
+        for (symbol, minute), kind in planted.items()
+    )
+
+
 def test_a_wild_btc_close_does_not_make_every_spread_unusual(spark):
     given = [(symbol, 100, at(minute)) for symbol in (BTC, ETH, XRP) for minute in range(60)]
     found = unusual_minutes(trades(spark, [*given, (BTC, 1000, at(30, 59))]))
