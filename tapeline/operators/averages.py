@@ -1,9 +1,12 @@
 """Moving averages over series that have one ``avg_price`` per symbol and time bucket."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import floor_divide, utc_date
+from tapeline.functions.times import DAY, MINUTE, floor_divide, utc_date
 from tapeline.operators.ordered import with_row_lookback
 
 # With a shorter span, the weight of a day's first minute would leave the range of a double.
@@ -15,13 +18,18 @@ def week_of(time: str) -> Column:
     return floor_divide(F.unix_date(utc_date(time)), 7)
 
 
-def with_moving_average(series: DataFrame, length: int, time: str = "minute") -> DataFrame:
-    """Add ``ma``, the mean of the non-null prices in the symbol's latest rows, and ``rows_used``, their number."""
+def with_moving_average(series: DataFrame, length: int, time: str = "minute", *, is_short: bool = False) -> DataFrame:
+    """Add ``ma``, the mean of the non-null prices in the symbol's latest rows, and ``rows_used``, their number.
+
+    A series that ``is_short``, like a dashboard's period, takes one task per symbol instead of being cut into weeks.
+    """
 
     def averages(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - length, 0)
         return {"ma": F.avg("avg_price").over(frame), "rows_used": F.count("avg_price").over(frame).cast("int")}
 
+    if is_short:
+        return series.withColumns(averages(Window.partitionBy("symbol").orderBy(time)))
     return with_row_lookback(series, ["symbol"], time, week_of(time), length - 1, averages)
 
 
@@ -30,32 +38,36 @@ def with_exponential_average(series: DataFrame, span: int) -> DataFrame:
 
     The recurrence is linear, so a row's average is what its own day's prices contribute plus a
     decayed share of the average that the day began with. Days are computed in parallel, and only
-    one summary per symbol and day is chained. With join keys that can't be null, Spark adds no
-    filter to one side of the join, and so computes the series once for both.
+    one summary per symbol and day is chained. Prices are summed with weights that add up to less
+    than 1, so none can overflow. With join keys that can't be null, Spark adds no filter to one side
+    of the join, and so computes the series once for both.
     """
     if span < MIN_EXPONENTIAL_SPAN:
         raise ValueError(f"The span is at least {MIN_EXPONENTIAL_SPAN} minutes, got {span}.")
     weight = 2 / (span + 1)
     in_day = Window.partitionBy("symbol", "day").orderBy("minute")
     decay = F.col("decay")
+    rest_of_day = (1 - weight) ** (DAY // MINUTE) / decay
     within_days = (
         series.where(F.isnotnull("symbol"))
         .select("symbol", "minute", "avg_price", F.zeroifnull(F.unix_date(utc_date("minute"))).alias("day"))
         .withColumn("decay", F.pow(1 - weight, F.row_number().over(in_day)))
-        .withColumn("from_day", weight * decay * F.sum(F.col("avg_price") / decay).over(in_day))
+        .withColumn("from_day", F.sum(weight * rest_of_day * F.col("avg_price")).over(in_day) / rest_of_day)
     )
     day_ends = within_days.groupBy("symbol", "day").agg(
         F.min_by("avg_price", "minute").alias("first_price"),
         F.min(decay).alias("decay"),
         F.max_by("from_day", "minute").alias("from_day"),
     )
-    in_history = Window.partitionBy("symbol").orderBy("day")
-    opening = F.aggregate(
-        F.collect_list(F.struct(decay, "from_day")).over(in_history.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first("first_price").over(in_history),
-        lambda average, day: day["from_day"] + day["decay"] * average,
-    )
-    openings = day_ends.select("symbol", "day", opening.alias("opening"))
+
+    def chain(days: pa.Table) -> pa.Table:
+        days = days.sort_by("day")
+        steps = zip(days["from_day"].to_pylist(), days["decay"].to_pylist())
+        first_price = days["first_price"][0].as_py()
+        averages = accumulate(steps, lambda average, day: day[0] + day[1] * average, initial=first_price)
+        return days.select(["symbol", "day"]).append_column("opening", pa.array(averages, pa.float64())[:-1])
+
+    openings = day_ends.groupBy("symbol").applyInArrow(chain, "symbol string, day int, opening double")
     return within_days.join(openings, ["symbol", "day"], "left").select(
         "symbol", "minute", "avg_price", (F.col("from_day") + decay * F.col("opening")).alias("ema")
     )

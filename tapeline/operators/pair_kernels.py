@@ -32,14 +32,15 @@ def spread_summary(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> dict[str
 
 
 def moment_summary(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> dict[str, np.ndarray]:
-    """The sums from which a correlation follows, and the extremes that tell a constant series exactly."""
-    figures = {"sum_ab": np.sum(a * b, axis=1, where=common)}
+    """Means, the sums of products of deviations from them, and the extremes that tell a constant series exactly."""
+    figures, deviations = {}, []
     for side, values in (("a", a), ("b", b)):
-        figures[f"sum_{side}"] = np.sum(values, axis=1, where=common)
-        figures[f"squares_{side}"] = np.sum(values * values, axis=1, where=common)
+        figures[f"mean_{side}"] = np.mean(values, axis=1, where=common)
+        deviations.append(values - figures[f"mean_{side}"][:, None])
+        figures[f"products_{side}{side}"] = np.sum(deviations[-1] ** 2, axis=1, where=common)
         figures[f"min_{side}"] = np.min(values, axis=1, where=common, initial=np.inf)
         figures[f"max_{side}"] = np.max(values, axis=1, where=common, initial=-np.inf)
-    return figures
+    return figures | {"products_ab": np.sum(deviations[0] * deviations[1], axis=1, where=common)}
 
 
 def summarise_tile(tile: pa.Table, summary: Summary, schema: pa.Schema) -> pa.Table:

@@ -1,6 +1,6 @@
 """Which symbols move together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.bars import minute_closes, minute_returns
@@ -13,29 +13,36 @@ from tapeline.scratch import materialize
 MIN_COMMON_MINUTES = 20
 LINK_CORRELATION = 0.65
 
-_MOMENTS = ["sum_ab", *(f"{figure}_{side}" for side in "ab" for figure in ("sum", "squares", "min", "max"))]
+_MOMENTS = ["products_aa", "products_ab", "products_bb", "mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b"]
 
 
 def return_correlations(trades: DataFrame, min_common_minutes: int = MIN_COMMON_MINUTES) -> DataFrame:
     """The Pearson correlation of every two symbols' minute returns, over the minutes in which both have one.
 
-    It is null where either's returns are all equal.
+    It is null where either's returns are all equal. Each day's moments are taken about its own means and merged
+    by the parallel-variance formula (Chan et al., 1979), so a steady drift can't drown small variations.
     """
     returns = materialize(minute_returns(minute_closes(sound_trades(trades))), "returns")
-    count = F.sum("minute_count")
+    eligible = materialize(returns.groupBy("symbol").count().where(F.col("count") >= min_common_minutes), "symbols")
+    days = daily_pair_summaries(returns.join(eligible, "symbol", "left_semi"), "log_return", moment_summary, _MOMENTS)
+    pair, minutes = Window.partitionBy("symbol_a", "symbol_b"), F.col("minute_count")
+
+    def day_shift(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(minutes * mean).over(pair) / F.sum(minutes).over(pair)
+
+    def products(x: str, y: str) -> Column:
+        return F.sum(F.col(f"products_{x}{y}") + minutes * F.col(f"shift_{x}") * F.col(f"shift_{y}"))
 
     def scatter(side: str) -> Column:
-        varies = F.min(f"min_{side}") < F.max(f"max_{side}")
-        squares = F.sum(f"squares_{side}") - F.sum(f"sum_{side}") ** 2 / count
-        return F.when(varies & (squares > 0), F.sqrt(squares))
+        return F.when(F.min(f"min_{side}") < F.max(f"max_{side}"), F.sqrt(products(side, side)))
 
-    products = F.sum("sum_ab") - F.sum("sum_a") * F.sum("sum_b") / count
-    correlation = products / (scatter("a") * scatter("b"))
+    correlation = F.try_divide(products("a", "b"), scatter("a") * scatter("b"))
     within_range = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return (
-        daily_pair_summaries(returns, "log_return", moment_summary, _MOMENTS)
+        days.withColumns({f"shift_{side}": day_shift(side) for side in "ab"})
         .groupBy("symbol_a", "symbol_b")
-        .agg(count.alias("minute_count"), within_range.alias("correlation"))
+        .agg(F.sum(minutes).alias("minute_count"), within_range.alias("correlation"))
         .where(F.col("minute_count") >= min_common_minutes)
     )
 
