@@ -30,6 +30,13 @@ def since(trades: DataFrame, start: datetime) -> DataFrame:
     return trades.where(F.col("trade_time") >= instant(start))
 
 
+def before(trades: DataFrame, end: datetime) -> DataFrame:
+    """Trades strictly before ``end``. In a table by day, later folders are not opened."""
+    if "trade_date" in trades.columns:
+        trades = trades.where(F.isnull("trade_date") | (F.col("trade_date") <= instant(end).cast("date")))
+    return trades.where(F.col("trade_time") < instant(end))
+
+
 def in_period(trades: DataFrame, as_of: datetime | None, period_hours: int) -> DataFrame:
     """Trades of the last hours. There is no upper bound, so a clock that runs behind hides nothing."""
     return since(trades, period_start(as_of, period_hours))

@@ -42,9 +42,9 @@ class Lanes:
         """Put each row into all of its group's lanes."""
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), _lane_count() - 1)))
 
-    def join(self, dealt: DataFrame, facts: DataFrame) -> DataFrame:
-        """Inner-join dealt rows to one row per group: by broadcast if those are few enough, else lane by lane."""
-        return dealt.join(materialize(self.copy(facts), "group-facts"), self.keys).drop("_lane")
+    def join(self, dealt: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join dealt rows to one row per group: by broadcast if those are few enough, else lane by lane."""
+        return dealt.join(materialize(self.copy(facts), "group-facts"), self.keys, how).drop("_lane")
 
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
         return rows.join(self._crowded, self._group, "left").withColumn("_lane", lane).drop("_lanes")

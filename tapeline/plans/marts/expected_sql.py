@@ -70,6 +70,11 @@ PRICE_LINES = f"""
 SELECT minute, upper(line[:3]) || 'USDT' AS symbol, line[5:] AS series, amount
 FROM ({WEEK_MINUTE_MART}) UNPIVOT (amount FOR line IN (COLUMNS('_(price|ma)$')))"""
 
+STAND_PRICE_LINES = f"""
+SELECT minute, upper(line[:3]) || 'USDT' AS symbol, line[5:] AS series, amount, strftime(minute, '%H:%M') AS tick_label,
+       min(minute) OVER () AS axis_start, max(minute) OVER () AS axis_end
+FROM ({TEN_SECOND_MART}) UNPIVOT INCLUDE NULLS (amount FOR line IN (COLUMNS('_(price|ma)$')))"""
+
 SPREAD_LINES = f"""
 SELECT minute, pair, spread, strftime(minute, '%H:%M') AS tick_label,
        min(minute) OVER () AS axis_start, max(minute) OVER () AS axis_end

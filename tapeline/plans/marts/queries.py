@@ -46,6 +46,12 @@ def price_chart_series(
     return views.price_lines(mart_minute(spark, data_dir, as_of, period_hours))
 
 
+def stand_price_chart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 24) -> DataFrame:
+    """The stand's price and moving-average lines in Moscow time, with labels and axis range."""
+    rows = snapshot.read(spark, data_dir, "stand_trades")
+    return views.labelled_price_lines(ten_second.coin_series(rows, as_of, period_hours))
+
+
 def spread_chart_series(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period_hours: int = 24
 ) -> DataFrame:

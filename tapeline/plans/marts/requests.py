@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import MINUTE, bucket_start
 from tapeline.markets import MAIN_FALLBACK_HOURS, MAIN_PERIODS, STAND_FALLBACK_HOURS, STAND_PERIODS
 from tapeline.operators.filters import dashboard_coins
+from tapeline.operators.lanes import MIN_LANE_ROWS, Lanes
 from tapeline.operators.ordered import max_before, sum_before, with_prefixes
+from tapeline.scratch import materialize
 
 # A block of the timeline holds one row per distinct time: 600,000 at most for whole milliseconds.
 _BLOCK_SECONDS = 10 * MINUTE
@@ -25,7 +27,9 @@ def period_hours(on_stand: Column, label: Column) -> Column:
     )
 
 
-def request_periods(requests: DataFrame, main_trades: DataFrame, stand_trades: DataFrame) -> DataFrame:
+def request_periods(
+    requests: DataFrame, main_trades: DataFrame, stand_trades: DataFrame, min_lane_rows: int = MIN_LANE_ROWS
+) -> DataFrame:
     """Each request's period, and the number and latest time of the three coins' trades in it, both ends included.
 
     Periods overlap heavily, so requests are never joined to trades. A period's count is the
@@ -38,10 +42,12 @@ def request_periods(requests: DataFrame, main_trades: DataFrame, stand_trades: D
     )
     just_after_request = F.col("requested_at") + timedelta(microseconds=1)
     ends = periods.withColumn("moment", F.explode(F.array("period_start", just_after_request)))
-    history = _history_before(ends.select("on_stand", "moment"), main_trades, stand_trades)
+    moments = materialize(ends.groupBy("on_stand", "moment").count(), "period-ends")
+    lanes = Lanes(moments, ["on_stand", "moment"], min_lane_rows)
+    history = _history_before(moments, trade_events(moments, main_trades, stand_trades))
     latest = F.max("latest_before")
     return (
-        ends.join(history, ["on_stand", "moment"], "left")
+        lanes.join(lanes.deal(ends, by="request_id"), history, "left")
         .groupBy("request_id", "period_hours", "period_start")
         .agg(
             (F.max("trades_before") - F.min("trades_before")).alias("trade_count"),
@@ -50,18 +56,32 @@ def request_periods(requests: DataFrame, main_trades: DataFrame, stand_trades: D
     )
 
 
-def _history_before(moments: DataFrame, main_trades: DataFrame, stand_trades: DataFrame) -> DataFrame:
-    """For each distinct moment: how many trades came strictly before it, and when the latest of them did."""
-    events = moments.withColumn("is_trade", F.lit(False))
-    for on_stand, trades in ((False, main_trades), (True, stand_trades)):
-        events = events.union(dashboard_coins(trades).select(F.lit(on_stand), "trade_time", F.lit(True)))
-    timeline = events.groupBy("on_stand", "moment", "is_trade").count()
+def trade_events(moments: DataFrame, main_trades: DataFrame, stand_trades: DataFrame) -> DataFrame:
+    """The coins' ``trades`` per ``moment``, told apart only in the blocks of time that hold one of the given moments.
+
+    Any other block is one event at the time of its last trade, which is totalled before the shuffle.
+    """
+    block = bucket_start("moment", _BLOCK_SECONDS).alias("block")
+    opened = materialize(moments.select("on_stand", block, F.lit(True).alias("is_open")).distinct(), "open-blocks")
+    main, stand = (
+        dashboard_coins(trades).select(F.lit(on_stand).alias("on_stand"), F.col("trade_time").alias("moment"))
+        for on_stand, trades in ((False, main_trades), (True, stand_trades))
+    )
+    blocked = main.union(stand).select("*", block).join(opened, ["on_stand", "block"], "left")
+    event = F.when(F.col("is_open"), F.col("moment")).otherwise(F.col("block"))
+    events = blocked.groupBy("on_stand", event.alias("event"))
+    return events.agg(F.max("moment").alias("moment"), F.count("*").alias("trades")).drop("event")
+
+
+def _history_before(moments: DataFrame, events: DataFrame) -> DataFrame:
+    """For each moment: how many trades came strictly before it, and when the latest of them did."""
+    timeline = events.unionByName(moments.select("on_stand", "moment"), allowMissingColumns=True)
     running = with_prefixes(
         timeline,
         ["on_stand"],
-        ["moment", "is_trade"],
+        ["moment", "trades"],
         bucket_start("moment", _BLOCK_SECONDS),
-        trades_before=sum_before(F.when(F.col("is_trade"), F.col("count"))),
-        latest_before=max_before(F.when(F.col("is_trade"), F.col("moment"))),
+        trades_before=sum_before("trades"),
+        latest_before=max_before(F.when(F.isnotnull("trades"), F.col("moment"))),
     )
-    return running.where(~F.col("is_trade")).select("on_stand", "moment", "trades_before", "latest_before")
+    return running.where(F.isnull("trades")).select("on_stand", "moment", "trades_before", "latest_before")

@@ -18,7 +18,7 @@ SELECT symbol,
        min(trade_time) AS first_time,
        max(trade_time) AS last_time
 FROM IDENTIFIER(:table)
-WHERE trade_time >= :period_start
+WHERE trade_time >= :period_start AND (trade_date IS NULL OR trade_date >= date(:period_start))
 GROUP BY symbol
 """
 
@@ -28,7 +28,8 @@ def run_template(
 ) -> DataFrame:
     """Run SQL that may use ``IDENTIFIER(:table)``, ``:as_of``, ``:period_start`` and ``:period_hours``.
 
-    Spark binds the parameters as values, so no table name or period can alter the statement.
+    Spark binds the parameters as values, so no table name or period can alter the statement. A template
+    should bound ``trade_date`` as :data:`PERIOD_SUMMARY` does, so that earlier days' folders stay closed.
     """
     as_of = as_utc(as_of)
     times = {"as_of": as_of, "period_start": period_start(as_of, period_hours)}
@@ -38,8 +39,13 @@ def run_template(
 
 @contextmanager
 def as_view(rows: DataFrame) -> Iterator[str]:
-    """A table name for rows that aren't in the catalog. A query that was built in the block stays valid after it."""
+    """A table name for trades that aren't in the catalog. A query that was built in the block stays valid after it.
+
+    Trades from outside any day's folder have a null ``trade_date``.
+    """
     name = f"rows_{uuid.uuid4().hex}"
+    if "trade_date" not in rows.columns:
+        rows = rows.withColumn("trade_date", F.lit(None).cast("date"))
     rows.createTempView(name)
     try:
         yield name

@@ -49,6 +49,13 @@ def mart_prices(rows: DataFrame, as_of: datetime | None = None, period_hours: in
     return prices.select(_moscow_minute(), "*").drop("bucket_start")
 
 
+def coin_series(rows: DataFrame, as_of: datetime | None = None, period_hours: int = PERIOD_HOURS) -> DataFrame:
+    """The mart's ``avg_price`` and ``ma`` with one row per minute and symbol, which needs no pivot."""
+    prices = F.create_map(*(part for coin, symbol in COINS.items() for part in (F.lit(symbol), f"{coin}_price")))
+    series = mart_prices(rows, as_of, period_hours).select("minute", F.explode(prices).alias("symbol", "avg_price"))
+    return with_moving_average(series, MA_ROWS, is_short=True).drop("rows_used")
+
+
 def bucket_totals(rows: DataFrame, counted_from: datetime | None = None) -> DataFrame:
     """Per bucket and coin: the sum and number of readable prices, and the number of rows from ``counted_from`` on."""
     priced = rows.select(
@@ -93,7 +100,8 @@ def mart_from_totals(totals: DataFrame, first_counted_bucket: datetime, *, nan_f
         F.zeroifnull(F.sum(F.when(F.col("symbol") == symbol, F.col("counted")))).alias(f"{coin}_count")
         for coin, symbol in COINS.items()
     ]
-    mart = with_summary(with_spreads(coins_side_by_side(with_moving_average(series, MA_ROWS))), series.agg(*counts))
+    averaged = with_moving_average(series, MA_ROWS, is_short=True)
+    mart = with_summary(with_spreads(coins_side_by_side(averaged)), series.agg(*counts))
     if missing := [name for name in LAYOUT.columns if name not in mart.columns]:
         raise ValueError(f"The 10-second mart lacks the columns {missing}.")
     return mart.select(LAYOUT.columns)

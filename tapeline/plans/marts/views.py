@@ -34,6 +34,15 @@ def price_lines(mart: DataFrame) -> DataFrame:
     return mart.select("minute", F.inline(F.array(*points)))
 
 
+def labelled_price_lines(series: DataFrame) -> DataFrame:
+    """The stand's coin series as six lines with tick labels and the axis range, which all coins share."""
+    coin = Window.partitionBy("symbol")
+    axis = {"axis_start": F.min("minute").over(coin), "axis_end": F.max("minute").over(coin)}
+    lines = F.explode(F.create_map(F.lit("price"), "avg_price", F.lit("ma"), "ma")).alias("series", "amount")
+    tick_label = clock_label(time_text(F.col("minute"))).alias("tick_label")
+    return series.withColumns(axis).select("minute", "symbol", lines, tick_label, *axis)
+
+
 def spread_lines(prices: DataFrame) -> DataFrame:
     """The two spreads of a mart, or of its prices alone, in long form with tick labels and the axis range."""
     points = [

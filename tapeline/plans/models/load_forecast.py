@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import instant, utc_date
+from tapeline.operators.filters import before, since
 from tapeline.plans.models.evaluation import Forecast, evaluate
 from tapeline.scratch import materialize
 
@@ -26,10 +27,9 @@ def forecast_hourly_load(trades: DataFrame, day: date, training_days: int = TRAI
     Errors are in trades per hour. The baseline is the symbol's mean count in the same hour.
     """
     start = datetime.combine(day, time())
-    trade_time = F.col("trade_time")
-    in_range = (trade_time >= instant(start - timedelta(training_days))) & (trade_time < instant(start + timedelta(1)))
-    day_and_hour = utc_date("trade_time").alias("day"), F.hour(trade_time).alias("hour")
-    counts = materialize(trades.where(in_range).groupBy("symbol", *day_and_hour).count(), "hourly-counts")
+    in_range = before(since(trades, start - timedelta(training_days)), start + timedelta(1))
+    day_and_hour = utc_date("trade_time").alias("day"), F.hour("trade_time").alias("hour")
+    counts = materialize(in_range.groupBy("symbol", *day_and_hour).count(), "hourly-counts")
     actual = counts.where(F.col("day") == day).select("symbol", "hour", F.col("count").alias("actual_count"))
     scored = (
         _predict(counts.where(F.col("day") < day), training_days)

@@ -94,7 +94,7 @@ def rebuild_minute_mart(lake_rows: DataFrame, mart_dir: str) -> Table:
     """Replace the stored minute mart by one over the lake's whole history."""
     priced = dashboard_coins(lake_rows).where(F.isnotnull("price") & F.isnotnull("trade_time"))
     mart = Table(lake_rows.sparkSession, mart_dir, minute.LAYOUT)
-    mart.replace(minute.mart_from_prices(mean_prices(priced)))
+    mart.replace(minute.mart_from_prices(mean_prices(priced), whole_history=True))
     return mart
 
 
