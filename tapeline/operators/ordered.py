@@ -74,6 +74,11 @@ def sum_before(value: Column | str) -> Prefix:
     return Prefix(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
+def product_before(value: Column | str) -> Prefix:
+    """The product over all earlier rows, 1 if there are none."""
+    return Prefix(value, F.product, lambda left, right: F.coalesce(left, F.lit(1)) * F.coalesce(right, F.lit(1)))
+
+
 def max_before(value: Column | str) -> Prefix:
     """The greatest value of all earlier rows, null if there is none."""
     return Prefix(value, F.max, F.greatest)

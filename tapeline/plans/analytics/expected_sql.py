@@ -1,6 +1,13 @@
 """What the analytics queries return, in plain DuckDB SQL over a snapshot's tables."""
 
-from tapeline.operators.expected_sql import AS_OF, IS_USDT_MARKET, MINUTE_CLOSES, MINUTE_RETURNS, SOUND_TRADES
+from tapeline.operators.expected_sql import (
+    AS_OF,
+    FEED_TRADES,
+    IS_USDT_MARKET,
+    MINUTE_CLOSES,
+    MINUTE_RETURNS,
+    SOUND_TRADES,
+)
 
 _MINUTE_MEANS = f"""
 SELECT symbol, minute, avg(price) AS avg_price, sum(price * quantity) AS turnover, sum(quantity) AS volume
@@ -149,3 +156,54 @@ WITH RECURSIVE links AS MATERIALIZED (
 SELECT symbol, min(reached) AS cluster_symbol, count(*) AS cluster_size,
        (SELECT count(*) FROM links WHERE links.symbol = reach.symbol) AS link_count
 FROM reach GROUP BY symbol"""
+
+ROUND_TRIPS = f"""
+WITH averaged AS (
+    SELECT *, avg(price) OVER (PARTITION BY symbol ORDER BY minute ROWS 59 PRECEDING) AS ma
+    FROM (SELECT symbol, minute, avg(price) AS price FROM ({SOUND_TRADES}) GROUP BY ALL)
+), positions AS (
+    SELECT *, coalesce(last_value(CASE WHEN price > 1.001 * ma THEN true WHEN price < 0.999 * ma THEN false END
+                                  IGNORE NULLS) OVER earlier, false) AS holds
+    FROM averaged
+    WINDOW earlier AS (PARTITION BY symbol ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), orders AS (
+    FROM positions QUALIFY holds != lag(holds, 1, false) OVER (PARTITION BY symbol ORDER BY minute)
+), trips AS (
+    SELECT symbol, minute AS entry_minute, price AS entry_price, lead(minute) OVER in_turn AS exit_minute,
+           lead(price) OVER in_turn AS exit_price, exit_price / entry_price * 0.999 * 0.999 AS growth
+    FROM orders WINDOW in_turn AS (PARTITION BY symbol ORDER BY minute) QUALIFY holds
+)
+SELECT *, if(growth IS NOT NULL, product(growth) OVER (PARTITION BY symbol ORDER BY entry_minute), NULL) AS equity
+FROM trips"""
+
+ORDER_FLOW = f"""
+WITH fills AS (
+    SELECT DISTINCT symbol, trade_time, taker_sells, trade_number, price, quantity FROM ({FEED_TRADES})
+    WHERE taker_sells IS NOT NULL AND trade_number IS NOT NULL AND price > 0 AND quantity > 0
+), orders AS (
+    SELECT symbol, trade_time, taker_sells, count(*) AS fills, count(DISTINCT price) AS prices, sum(quantity) AS size
+    FROM fills GROUP BY ALL
+), sides AS (
+    SELECT symbol, date_trunc('hour', trade_time) AS hour_start, if(taker_sells, 'sell', 'buy') AS side,
+           count(*) AS order_count, sum(fills)::BIGINT AS fill_count, count(*) FILTER (prices > 1) AS sweep_orders,
+           sum(size) AS volume, max(size) AS largest_order
+    FROM orders GROUP BY ALL
+)
+SELECT *, volume / sum(volume) OVER (PARTITION BY symbol, hour_start) AS volume_share FROM sides"""
+
+VALUE_AT_RISK = f"""
+WITH closes AS ({MINUTE_CLOSES}), losses AS (
+    SELECT later.symbol, later.minute::DATE AS trade_date, 1 - later.close_price / earlier.close_price AS loss
+    FROM closes later
+    JOIN closes earlier ON later.symbol = earlier.symbol AND later.minute = earlier.minute + INTERVAL 1 MINUTE
+), history AS (
+    SELECT days.*, loss, count(*) OVER (PARTITION BY days) AS history_count,
+           row_number() OVER (PARTITION BY days ORDER BY loss) AS position
+    FROM (SELECT DISTINCT symbol, trade_date FROM losses) days
+    JOIN losses ON days.symbol = losses.symbol AND days.trade_date - losses.trade_date BETWEEN 1 AND 7
+), limits AS (
+    SELECT symbol, trade_date, history_count, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+    FROM history WHERE history_count >= 20 AND 100 * position >= 95 * history_count GROUP BY ALL
+)
+SELECT limits.*, count(*) AS minute_count, count(*) FILTER (loss > value_at_risk) AS breach_count
+FROM limits JOIN losses USING (symbol, trade_date) GROUP BY ALL"""

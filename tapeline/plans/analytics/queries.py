@@ -1,10 +1,10 @@
-"""Market analytics over a snapshot folder's serving table."""
+"""Market analytics over a snapshot folder."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.plans.analytics import correlation, prices, risk, spreads, trends
+from tapeline.plans.analytics import correlation, orders, prices, risk, spreads, trends
 from tapeline.sources import snapshot
 from tapeline.sources.snapshot import AS_OF
 
@@ -54,6 +54,21 @@ def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.crossovers(snapshot.read(spark, data_dir, "crypto_trades"))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's round trips and equity after fees, from trading on its price and moving-average lines."""
+    return trends.backtest_crossovers(snapshot.read(spark, data_dir, "crypto_trades"))
+
+
+def taker_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly buying against selling pressure, from the market orders behind the feed's fills."""
+    return orders.hourly_order_flow(snapshot.read(spark, data_dir, "feed_frames"))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily value at risk and expected shortfall from the past week, and the day's breaches."""
+    return risk.value_at_risk(snapshot.read(spark, data_dir, "crypto_trades"))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily realised volatility, from its minute returns."""
     return risk.daily_volatility(snapshot.read(spark, data_dir, "crypto_trades"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import EPOCH, MINUTE, bucket_start, instant, utc_date
+from tapeline.functions.times import EPOCH, MINUTE, bucket_start, floor_divide, instant, utc_date
 from tapeline.operators.averages import week_of
-from tapeline.operators.bars import minute_closes, minute_returns
+from tapeline.operators.bars import minute_closes, minute_returns, with_minute_before
 from tapeline.operators.filters import sound_trades, with_credible_time
 from tapeline.operators.lanes import MIN_LANE_ROWS, Lanes
 from tapeline.operators.ordered import max_before, with_prefixes
@@ -14,6 +14,10 @@ from tapeline.scratch import materialize
 # A slice holds one row per distinct time: 600,000 at most for whole milliseconds.
 _SLICE_SECONDS = 10 * MINUTE
 
+RISK_PERCENT = 95
+RISK_HISTORY_DAYS = 7
+RISK_MIN_LOSSES = 20
+
 
 def daily_volatility(trades: DataFrame) -> DataFrame:
     """Per symbol and day: the root of the summed squared minute returns, and the largest of them."""
@@ -26,6 +30,34 @@ def daily_volatility(trades: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(trades: DataFrame, percent: int = RISK_PERCENT, history_days: int = RISK_HISTORY_DAYS) -> DataFrame:
+    """Per symbol and day: the one-minute value at risk and expected shortfall of the days before, and its breaches.
+
+    A day's losses travel as one array of at most 1,440, so a group is bounded by the calendar, not by the volume.
+    """
+    paired = with_minute_before(minute_closes(sound_trades(trades)), "close_price", "previous_close")
+    days = paired.dropna(subset="previous_close").groupBy("symbol", utc_date("minute").alias("day"))
+    days = days.agg(F.collect_list(1 - F.col("close_price") / F.col("previous_close")).alias("losses"))
+    age = F.col("age")
+    lent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
+    weeks = lent.groupBy("symbol", F.date_add("day", age).alias("trade_date")).agg(
+        F.sort_array(F.flatten(F.collect_list(F.when(age > 0, F.col("losses"))))).alias("history"),
+        F.flatten(F.collect_list(F.when(age == 0, F.col("losses")))).alias("own"),
+    )
+    known, tail = F.size("history").cast("long"), F.col("tail")
+    position = floor_divide(percent * known + 99, 100)
+    judged = weeks.where((F.size("own") > 0) & (known >= RISK_MIN_LOSSES))
+    return judged.withColumn("tail", F.slice("history", position, known)).select(
+        "symbol",
+        "trade_date",
+        known.alias("history_count"),
+        tail[0].alias("value_at_risk"),
+        (F.aggregate(tail, F.lit(0.0), lambda total, loss: total + loss) / F.size(tail)).alias("expected_shortfall"),
+        F.size("own").cast("long").alias("minute_count"),
+        F.size(F.filter("own", lambda loss: loss > tail[0])).cast("long").alias("breach_count"),
+    )
+
+
 def deepest_drawdowns(trades: DataFrame, min_lane_rows: int = MIN_LANE_ROWS) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, exact to the trade.
 
