@@ -7,10 +7,10 @@ from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.cli.options import AsOf, LakeDir, Legacy, OnStand, PeriodHours, ServingDir, StandDir, TargetDir
+from tapeline.cli.options import AsOf, Feed, LakeDir, Legacy, OnStand, PeriodHours, ServingDir, StandDir, TargetDir
 from tapeline.cli.streams import LIVE_TABLES
 from tapeline.functions.times import DAY, as_utc, round_down
-from tapeline.plans.analytics import correlation, prices, risk, spreads, trends
+from tapeline.plans.analytics import correlation, orders, prices, risk, spreads, trends
 from tapeline.plans.analytics import queries as analytics_queries
 from tapeline.plans.marts import minute, templates, ten_second, views
 from tapeline.plans.marts import queries as mart_queries
@@ -22,6 +22,7 @@ from tapeline.plans.stores import queries as store_queries
 from tapeline.plans.stores import serving
 from tapeline.plans.stores.lake import MANIFEST, objects_for_month, replay_month
 from tapeline.sources import layouts
+from tapeline.sources.feeds import open_feed
 from tapeline.sources.lake import read_lake, read_legacy_files
 from tapeline.sources.tables import Table
 from tapeline.streaming import queries as streaming_queries
@@ -48,6 +49,8 @@ ANALYSES = {
     "clock-hour-averages": trends.clock_hour_averages,
     "exponential-averages": trends.exponential_averages,
     "crossovers": trends.crossovers,
+    "crossover-backtest": trends.backtest_crossovers,
+    "value-at-risk": risk.value_at_risk,
     "volatility": risk.daily_volatility,
     "drawdowns": risk.deepest_drawdowns,
     "trade-spreads": spreads.spread_at_each_trade,
@@ -109,6 +112,11 @@ def analyse(spark: SparkSession, analysis: Annotated[str, "what to compute", ANA
     return ANALYSES[analysis](Table(spark, table, layouts.SERVING).read().select(layouts.TRADES.columns))
 
 
+def order_flow(spark: SparkSession, feed: Feed) -> DataFrame:
+    """Hourly buying against selling pressure, from the feed's fills."""
+    return orders.hourly_order_flow(open_feed(spark, feed).read())
+
+
 def forecast(
     spark: SparkSession,
     subject: Annotated[str, "next-minute closes or hourly trade counts", ("price", "load")],
@@ -171,4 +179,16 @@ def query(
     return SNAPSHOT_QUERIES[name](spark, snapshot)
 
 
-COMMANDS = (minute_mart, ten_second_mart, dashboard, analyse, forecast, replay, reconcile, read_live, sql, query)
+COMMANDS = (
+    minute_mart,
+    ten_second_mart,
+    dashboard,
+    analyse,
+    order_flow,
+    forecast,
+    replay,
+    reconcile,
+    read_live,
+    sql,
+    query,
+)

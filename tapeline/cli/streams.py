@@ -24,18 +24,19 @@ from tapeline.cli.options import (
 )
 from tapeline.plans.marts import ten_second
 from tapeline.sources import layouts
+from tapeline.sources.catalog import CatalogTable
 from tapeline.sources.feeds import open_feed
-from tapeline.sources.monthly import MonthlyTable
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import open_topic
 from tapeline.streaming import ingest, marts
 from tapeline.streaming.buckets import ClosedCandles, LastHourCounts, LiveSpreads, MinutePrices
 from tapeline.streaming.dedup import DistinctTrades
 from tapeline.streaming.extractor import extract_to_table
-from tapeline.streaming.flows import MainVariant, StandVariant
+from tapeline.streaming.flows import Dashboards, MainVariant, StandVariant
 from tapeline.streaming.jobs import Flow, StreamJob
+from tapeline.streaming.progress import ExtractorProgress
 from tapeline.streaming.sessions import ActivitySessions
-from tapeline.streaming.tickers import IngestCounters, LatestPrices
+from tapeline.streaming.tickers import IngestCounters, LatestPrices, RowCounts
 
 # Each live table and how its source is opened.
 LIVE_TABLES = {
@@ -44,15 +45,28 @@ LIVE_TABLES = {
     "closed-candles": (ClosedCandles, open_topic),
     "spreads": (LiveSpreads, open_topic),
     "ingest-counters": (IngestCounters, open_feed),
+    "extractor-progress": (ExtractorProgress, open_feed),
     "distinct-trades": (DistinctTrades, open_feed),
     "last-hour-counts": (LastHourCounts, lambda spark, path: Table(spark, path, layouts.STAND)),
+    "row-counts": (RowCounts, lambda spark, path: Table(spark, path, layouts.SERVING)),
     "activity-sessions": (ActivitySessions, lambda spark, path: Table(spark, path, layouts.SERVING)),
 }
 
 
-def main_flow(spark: SparkSession, feed: Feed, root: RootDir, topic: TopicAddress = None, as_of: AsOf = None) -> Flow:
+def main_flow(
+    spark: SparkSession,
+    feed: Feed,
+    root: RootDir,
+    topic: TopicAddress = None,
+    name: CatalogName = None,
+    as_of: AsOf = None,
+    interval: Interval = 1,
+    block_size: BlockSize = None,
+) -> Flow:
     """Run the main variant: feed to topic, lake, serving table and minute mart."""
-    return MainVariant(spark, root, open_topic(spark, topic) if topic else None).flow(open_feed(spark, feed), as_of)
+    own_topic = open_topic(spark, topic) if topic else None
+    main = MainVariant(spark, root, own_topic, table_name=name, block_size=block_size, interval_seconds=interval)
+    return main.flow(open_feed(spark, feed), as_of)
 
 
 def stand_flow(
@@ -61,10 +75,13 @@ def stand_flow(
     root: RootDir,
     name: CatalogName,
     as_of: AsOf = None,
+    interval: Interval = 1,
+    block_size: BlockSize = None,
     fresh_start: FreshStart = False,
 ) -> Flow:
     """Run the stand: feed to monthly text table and 10-second mart."""
-    return StandVariant(spark, root, name).flow(open_feed(spark, feed), as_of, fresh_start=fresh_start)
+    stand = StandVariant(spark, root, name, block_size=block_size, interval_seconds=interval)
+    return stand.flow(open_feed(spark, feed), as_of, fresh_start=fresh_start)
 
 
 def producer(
@@ -104,11 +121,12 @@ def serving_consumer(
     interval: Interval = 1,
     block_size: BlockSize = None,
     strict: Strict = False,
+    name: CatalogName = None,
 ) -> StreamJob:
     """Fill the serving table from the topic."""
     source = open_topic(spark, topic)
     return ingest.fill_serving_table(
-        source, table, rejects, checkpoint, interval_seconds=interval, block_size=block_size, strict=strict
+        source, table, rejects, checkpoint, interval_seconds=interval, block_size=block_size, strict=strict, name=name
     )
 
 
@@ -124,7 +142,7 @@ def extractor(
     fresh_start: FreshStart = False,
 ) -> StreamJob:
     """Load the feed into the stand's monthly text table."""
-    ends = open_feed(spark, feed), MonthlyTable(spark, name, table)
+    ends = open_feed(spark, feed), CatalogTable(spark, name, table, layouts.STAND)
     return extract_to_table(
         *ends, rejects, checkpoint, fresh_start=fresh_start, interval_seconds=interval, block_size=block_size
     )
@@ -162,6 +180,20 @@ def refresh_10s_mart(
     )
 
 
+def refresh_dashboards(
+    spark: SparkSession,
+    serving: ServingDir,
+    stand: StandDir,
+    root: RootDir,
+    as_of: AsOf = None,
+    period_hours: PeriodHours = 24,
+    interval: Interval = 60,
+) -> Flow:
+    """Keep both stored marts current, by the clock as well as by new trades."""
+    tables = Table(spark, serving, layouts.SERVING), Table(spark, stand, layouts.STAND)
+    return Dashboards(spark, root).flow(*tables, as_of, period_hours, interval)
+
+
 def live(
     spark: SparkSession,
     kind: Annotated[str, "the live table", LIVE_TABLES],
@@ -187,5 +219,6 @@ COMMANDS = (
     extractor,
     refresh_minute_mart,
     refresh_10s_mart,
+    refresh_dashboards,
     live,
 )

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.cli.options import (
+    AsOf,
+    CatalogName,
     Feed,
     LakeDir,
     Legacy,
+    PeriodHours,
     RejectsDir,
     ServingDir,
     StandDir,
@@ -15,9 +18,11 @@ from tapeline.cli.options import (
 )
 from tapeline.plans.quality.feed import split_frames
 from tapeline.plans.stores import serving
+from tapeline.plans.stores.curation import CuratedTrades
 from tapeline.plans.stores.lake import compact, rebuild_minute_mart, write_manifest
 from tapeline.plans.stores.rollup import MinuteRollup
 from tapeline.sources import layouts
+from tapeline.sources.catalog import open_table
 from tapeline.sources.feeds import open_feed
 from tapeline.sources.lake import read_lake
 from tapeline.sources.tables import Table
@@ -49,6 +54,29 @@ def rewrite_serving(spark: SparkSession, table: ServingDir, target: TargetDir) -
     serving.rewrite(Table(spark, table, layouts.SERVING).read(), target)
 
 
+def compact_serving(spark: SparkSession, table: ServingDir, name: CatalogName = None) -> None:
+    """Merge the serving table's small batches in place. Its readers and followers may keep running."""
+    serving.compact(open_table(spark, table, layouts.SERVING, name))
+
+
+def expire(
+    spark: SparkSession,
+    table: ServingDir,
+    lake: LakeDir,
+    name: CatalogName = None,
+    as_of: AsOf = None,
+    period_hours: PeriodHours = serving.KEEP_HOURS,
+) -> DataFrame:
+    """Remove the serving table's trades from before the period, once the lake holds them."""
+    stores = open_table(spark, table, layouts.SERVING, name), Table(spark, lake, layouts.LAKE)
+    return serving.expire(*stores, as_of, period_hours)
+
+
+def curate(spark: SparkSession, lake: LakeDir, target: TargetDir, rejects: RejectsDir, legacy: Legacy = False) -> None:
+    """Publish the lake's sound trades with repaired symbols, and quarantine the others."""
+    CuratedTrades(spark, target, rejects).rebuild(read_lake(spark, lake, legacy=legacy))
+
+
 def backfill(
     spark: SparkSession, lake: LakeDir, table: ServingDir, rejects: RejectsDir, legacy: Legacy = False
 ) -> None:
@@ -71,4 +99,16 @@ def roll_up(spark: SparkSession, table: ServingDir, topic: TopicAddress, target:
     return rollup.read()
 
 
-COMMANDS = (split_feed, compact_lake, lake_manifest, rebuild_mart, rewrite_serving, backfill, migrate_stand, roll_up)
+COMMANDS = (
+    split_feed,
+    compact_lake,
+    lake_manifest,
+    rebuild_mart,
+    rewrite_serving,
+    compact_serving,
+    expire,
+    curate,
+    backfill,
+    migrate_stand,
+    roll_up,
+)

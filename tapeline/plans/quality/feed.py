@@ -9,6 +9,7 @@ from tapeline.functions.times import HOUR, bucket_start, epoch_ms
 from tapeline.operators.decode import decode_frames
 from tapeline.operators.quantiles import estimated_quantiles
 from tapeline.operators.verdicts import NOT_TRADE, accepted, fail_on_rejects, rejected, trade_events
+from tapeline.scratch import materialize
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 
@@ -20,15 +21,19 @@ def split_frames(frames: DataFrame, trades_dir: str, rejects_dir: str, *, strict
     """Write every frame to one of two tables: its trade to the first, or itself and a reason to the second.
 
     With ``strict``, a faulty frame fails the job before anything is written. Well-formed frames
-    of other events are set aside in either mode.
+    of other events are set aside in either mode. The feed is read and decoded once, into a folder
+    per verdict.
     """
     trades = Table(frames.sparkSession, trades_dir, layouts.SERVING)
     rejects = Table(frames.sparkSession, rejects_dir, layouts.REJECTED_FRAMES)
-    decoded = decode_frames(frames)
+    rejected_frame = F.when(F.isnotnull("reason"), F.struct(*layouts.FRAMES.columns)).alias("frame")
+    decoded = decode_frames(frames).select(*layouts.TRADES.columns, rejected_frame, "reason")
+    judged = materialize(decoded, "frames", partition_by=["reason"])
+    set_aside = rejected(judged).select("frame.*", "reason")
     if strict:
-        fail_on_rejects(decoded.where(F.col("reason") != NOT_TRADE).select(rejects.layout.columns))
-    trades.replace(accepted(decoded))
-    rejects.replace(rejected(decoded).hint("rebalance"))
+        fail_on_rejects(set_aside.where(F.col("reason") != NOT_TRADE))
+    trades.replace(trades.by_folder(accepted(judged)))
+    rejects.replace(set_aside)
     return trades, rejects
 
 

@@ -68,23 +68,31 @@ def outages(trades: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> Dat
 
 
 def price_spikes(trades: DataFrame, min_lane_rows: int = MIN_LANE_ROWS) -> DataFrame:
-    """The trades more than 5% away from the exact median price of their symbol and 10-minute bucket.
+    """The trades more than 5% away from the exact median price of their symbol and 10-minute bucket."""
+    compared = with_price_ratio(sound_trades(trades), "inner", min_lane_rows)
+    return compared.where(is_spike()).select(*layouts.TRADES.columns, "median_price", "price_ratio")
 
-    Medians are needed only where a bucket's high and low are that far apart.
+
+def with_price_ratio(trades: DataFrame, how: str, min_lane_rows: int = MIN_LANE_ROWS) -> DataFrame:
+    """Join sound trades to their bucket's ``median_price``, and add their ``price_ratio`` to it.
+
+    Only a bucket that can hold a spike has a median: one with enough trades whose high and low are far apart.
     """
     group = ["symbol", "bucket"]
     lowest, highest = SPIKE_BAND
-    bucketed = sound_trades(trades).withColumn("bucket", bucket_start("trade_time", SPIKE_BUCKET_SECONDS))
+    bucketed = trades.withColumn("bucket", bucket_start("trade_time", SPIKE_BUCKET_SECONDS))
     is_wide = (F.min("price") / F.max("price") < lowest) | (F.max("price") / F.min("price") > highest)
     groups = materialize(bucketed.groupBy(group).agg(F.count("*").alias("count"), is_wide.alias("is_wide")), "buckets")
     suspects = groups.where(F.col("is_wide") & (F.col("count") >= SPIKE_MIN_TRADES)).select(group)
     lanes = Lanes(groups, group, min_lane_rows)
     dealt = lanes.deal(bucketed, by="trade_time")
     medians = lower_median(price_levels(lanes.join(dealt, suspects), group), group)
-    compared = lanes.join(dealt, medians).select(
-        *layouts.TRADES.columns, "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio")
-    )
-    return compared.where(~F.col("price_ratio").between(lowest, highest))
+    return lanes.join(dealt, medians, how).withColumn("price_ratio", F.col("price") / F.col("median_price"))
+
+
+def is_spike() -> Column:
+    """Whether a ``price_ratio`` lies outside the band."""
+    return ~F.col("price_ratio").between(*SPIKE_BAND)
 
 
 def compare_variants(main_trades: DataFrame, stand_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import year_month
+from tapeline.functions.times import utc_date, year_month
 
 
 def rows_by_month(stores: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,3 +22,16 @@ def rows_by_month(stores: Mapping[str, DataFrame]) -> DataFrame:
             F.max("trade_time").alias("last_time"),
         )
     )
+
+
+def rows_by_symbol_and_day(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows per ``symbol`` and ``trade_date``, under the given name."""
+    return rows.groupBy("symbol", utc_date("trade_time").alias("trade_date")).agg(F.count("*").alias(name))
+
+
+def blocks_by_day(stored: DataFrame) -> DataFrame:
+    """For a table as read from day folders: each day's rows, the files that hold them, and the largest of those."""
+    blocks = stored.groupBy("trade_date", F.col("_metadata.file_path").alias("block")).count()
+    return blocks.groupBy("trade_date").agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("block_count"), F.max("count").alias("largest_block")
+    )

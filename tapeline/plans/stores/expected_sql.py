@@ -1,6 +1,6 @@
 """What the store queries return, in plain DuckDB SQL over a snapshot's tables."""
 
-from tapeline.operators.expected_sql import TOPIC_TRADES, decimal
+from tapeline.operators.expected_sql import AS_OF, TOPIC_TRADES, decimal
 from tapeline.plans.marts.expected_sql import minute_mart
 
 _LAKE_ROWS = """
@@ -71,3 +71,37 @@ FROM (SELECT 'serving' AS store, trade_time FROM crypto_trades
 GROUP BY ALL"""
 
 SERVING_ROWS = "SELECT symbol, price, quantity, trade_time FROM crypto_trades"
+
+RETENTION_REPORT = f"""
+WITH lake AS ({_COMPLETE_LAKE_TRADES}), expired AS (
+    FROM ({_SERVED_TRADES}) WHERE trade_time < {AS_OF} - INTERVAL 168 HOUR
+), fates AS (
+    SELECT 'expired' AS fate, symbol, trade_time FROM expired
+    UNION ALL SELECT 'archived', symbol, trade_time FROM (FROM expired EXCEPT ALL FROM lake)
+    UNION ALL SELECT 'kept', symbol, trade_time FROM crypto_trades WHERE trade_time >= {AS_OF} - INTERVAL 168 HOUR
+    UNION ALL SELECT 'lake', symbol, trade_time FROM ({_LAKE_ROWS})
+)
+SELECT symbol, trade_time::DATE AS trade_date, count(*) FILTER (fate = 'expired') AS expired_rows,
+       count(*) FILTER (fate = 'archived') AS archived_rows, count(*) FILTER (fate = 'kept') AS serving_rows,
+       count(*) FILTER (fate IN ('lake', 'archived')) AS lake_rows
+FROM fates GROUP BY ALL HAVING expired_rows + serving_rows > 0"""
+
+CURATED_ROWS = rf"""
+WITH repaired AS (
+    SELECT translate(trim(symbol, e' \t\n\r\f' || chr(11)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+               AS symbol, price, quantity, trade_time
+    FROM ({_LAKE_ROWS})
+), tested AS (
+    SELECT *, time_bucket(INTERVAL 10 MINUTE, trade_time) AS bucket,
+           CASE WHEN symbol IS NULL OR price IS NULL OR quantity IS NULL OR trade_time IS NULL THEN 'incomplete'
+                WHEN NOT regexp_full_match(symbol, '[A-Z0-9]+') THEN 'bad_symbol'
+                WHEN NOT (isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity > 0) THEN 'bad_number'
+                WHEN year(trade_time) < 2000 THEN 'lost_time' END AS fault
+    FROM repaired
+), medians AS (
+    SELECT symbol, bucket, quantile_disc(price, 0.5) AS middle
+    FROM tested WHERE fault IS NULL GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT symbol, price, quantity, trade_time,
+       coalesce(fault, if(price / middle NOT BETWEEN 0.95 AND 1.05, 'wild_price', 'clean')) AS verdict
+FROM tested LEFT JOIN medians USING (symbol, bucket)"""

@@ -1,12 +1,16 @@
 """Store upkeep over a snapshot folder. Whatever a job writes goes to scratch space and is read back from there."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.plans.stores import lake, serving
-from tapeline.plans.stores.counts import rows_by_month
+from tapeline.plans.stores.counts import rows_by_month, rows_by_symbol_and_day
+from tapeline.plans.stores.curation import CuratedTrades
 from tapeline.plans.stores.rollup import MinuteRollup
 from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, snapshot
+from tapeline.sources.snapshot import AS_OF
 from tapeline.sources.tables import Table
 
 
@@ -39,11 +43,31 @@ def serving_backfill_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the serving table after the lake's trades that it lacked are merged in."""
     work = scratch_folder(spark, "backfill")
     copy = Table(spark, f"{work}/serving", layouts.SERVING)
-    copy.replace(snapshot.read(spark, data_dir, "crypto_trades"))
+    copy.append(snapshot.read(spark, data_dir, "crypto_trades"), "copy")
     repaired = serving.backfill(snapshot.lake_rows(spark, data_dir), copy.path, f"{work}/rejects")
     return repaired.read().drop("trade_date")
 
 
+def serving_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """On copies of both stores, per symbol and day: the rows that expire and are archived, and those left in each."""
+    work = scratch_folder(spark, "retention")
+    table, lake_copy = Table(spark, f"{work}/serving", layouts.SERVING), Table(spark, f"{work}/lake", layouts.LAKE)
+    table.append(snapshot.read(spark, data_dir, "crypto_trades"), "copy")
+    lake_copy.append(snapshot.lake_rows(spark, data_dir), "copy")
+    day = ["symbol", "trade_date"]
+    report = serving.expire(table, lake_copy, as_of)
+    report = report.join(rows_by_symbol_and_day(table.read(), "serving_rows"), day, "full")
+    return report.join(rows_by_symbol_and_day(lake_copy.read(), "lake_rows"), day, "left").fillna(0)
+
+
+def lake_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' clean table and its quarantine together: every row of the lake with its verdict."""
+    work = scratch_folder(spark, "curation")
+    curated = CuratedTrades(spark, f"{work}/clean", f"{work}/quarantine")
+    curated.rebuild(snapshot.lake_rows(spark, data_dir))
+    return curated.read_all()
+
+
 def stand_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand's text table, migrated to a numeric serving table."""
     work = scratch_folder(spark, "migration")

@@ -12,7 +12,7 @@ from tapeline.sources.layouts import MINUTE_TOTALS, Layout
 from tapeline.sources.tables import Table
 from tapeline.sources.versions import new_label
 
-TOTALS = Layout(f"{MINUTE_TOTALS.schema}, message_count bigint")
+TOTALS = Layout(f"{MINUTE_TOTALS.fields}, message_count bigint")
 
 # One bit per merged offset: bit b of a word stands for the offset 64 * word + b.
 MERGED_OFFSETS = Layout("topic_partition bigint, word bigint, bits bigint", order_by=("topic_partition", "word"))
@@ -40,18 +40,18 @@ class MinuteRollup:
     def merge(self, messages: DataFrame) -> None:
         """Add the valid messages whose offsets no earlier merge has seen.
 
-        The offsets are prepared before the rows are committed and count only afterwards. If a
+        The offsets are staged before the rows are committed and count only afterwards. If a
         merge stopped in between, the next one completes it first.
         """
         for last_label in self._totals.labels()[-1:]:
-            self._offsets.finish_appends(last_label)
+            self._offsets.release(last_label)
         label = new_label("merge")
         with cached(self._unseen_trades(messages)) as trades:
             words = trades.groupBy("topic_partition", "word").agg(F.bit_or("bit").alias("bits"))
-            self._offsets.prepare_append(words, label)
+            self._offsets.stage(words, label)
             changes = price_totals(trades).withColumn("message_count", F.col("trade_count"))
             self._totals.upsert(changes, _per_minute, label)
-        self._offsets.finish_appends(label)
+        self._offsets.release(label)
 
     def read(self) -> DataFrame:
         """The current rows. ``merge_action`` tells whether merges made a row, added to it or left it alone."""

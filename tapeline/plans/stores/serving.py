@@ -1,18 +1,23 @@
-"""Jobs that load the serving table, compare it with the lake, repair it, or fill it from the stand.
+"""Jobs that load the serving table, compare it with the lake, repair it, trim it, or fill it from the stand.
 
 Trades have no id. Two rows are the same trade if all four fields agree, times to the millisecond.
 Copies are counted rather than joined, so a mass of equal rows costs no more than one.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_decimal
-from tapeline.functions.times import HOUR, whole_ms
-from tapeline.markets import PROBE_SYMBOL
+from tapeline.functions.times import HOUR, utc_date, whole_ms
+from tapeline.markets import MAIN_PERIODS, PROBE_SYMBOL
 from tapeline.operators.bars import by_bucket
+from tapeline.operators.filters import before, period_start, since
 from tapeline.operators.rows import evaluate_once, repeat_rows
 from tapeline.operators.verdicts import BAD_NUMBER, BAD_SYMBOL, accepted, fail_on_rejects, rejected
+from tapeline.scratch import materialize
 from tapeline.sources import layouts
 from tapeline.sources.lake import is_complete
 from tapeline.sources.layouts import Layout
@@ -22,19 +27,42 @@ from tapeline.sources.versions import new_label
 INCOMPLETE_LAKE_ROWS = Layout(f"object_name string, {layouts.TRADES.fields}")
 NOT_MIGRATED = Layout(f"{layouts.TEXT_TRADES.fields}, reason string")
 
-_BACKFILL = "backfill"
+KEEP_HOURS = max(MAIN_PERIODS.values())
 
 
 def rewrite(trades: DataFrame, table_dir: str) -> Table:
-    """Replace a serving table by the given trades, in few files per day that are ordered by symbol and time.
-
-    This is the bulk load, and also what merges the many small files that a stream has appended.
-    """
+    """The bulk load: replace a serving table by the given trades, in few files per day, ordered by symbol and time."""
     table = Table(trades.sparkSession, table_dir, layouts.SERVING)
     table.replace(table.clustered(trades))
     return table
 
 
+def compact(table: Table) -> None:
+    """Merge the many small batches that a stream has appended, changing no row.
+
+    Readers and followers may go on meanwhile. Stop the jobs that append: if one did, nothing is replaced.
+    """
+    _keep_only(table, lambda rows: rows)
+
+
+def expire(table: Table, lake: Table, as_of: datetime | None = None, keep_hours: int = KEEP_HOURS) -> DataFrame:
+    """Remove the trades older than ``keep_hours``, after adding to the lake the copies of them that it lacks.
+
+    Both steps are atomic and the lake comes first, so an interrupted or repeated run loses no trade and archives
+    none twice. Stop the jobs that append first. Returns ``expired_rows`` and ``archived_rows`` by symbol and day.
+    """
+    cutoff = period_start(as_of, keep_hours)
+    copies = copies_on_each_side(before(lake.create().read(), cutoff), before(table.read(), cutoff))
+    lacking = F.greatest(F.col("in_serving") - F.col("in_lake"), F.lit(0))
+    expired = materialize(copies.where(F.col("in_serving") > 0).withColumn("lacking", lacking), "expired")
+    if not expired.isEmpty():
+        lake.append(repeat_rows(expired.where(F.col("lacking") > 0), "lacking"), new_label("expired"))
+        _keep_only(table, lambda rows: since(rows, cutoff), expired.agg(F.sum("in_serving")).first()[0])
+    return expired.groupBy("symbol", utc_date("trade_time").alias("trade_date")).agg(
+        F.sum("in_serving").alias("expired_rows"), F.sum("lacking").alias("archived_rows")
+    )
+
+
 def copies_on_each_side(lake_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
     """Each distinct, complete trade with its number of copies ``in_lake`` and ``in_serving``."""
     trade = layouts.TRADES.columns
@@ -67,16 +95,14 @@ def reconcile(lake_rows: DataFrame, serving_rows: DataFrame) -> DataFrame:
 def backfill(lake_rows: DataFrame, table_dir: str, rejects_dir: str) -> Table:
     """Append the lake's trades that the serving table lacks, with all their copies. Stored rows are never touched.
 
-    An interrupted run is completed first; otherwise a trade with only some of its copies moved in
-    would look present. After that, running again finds nothing to add. Let the table's consumer
-    catch up first: trades that it has yet to deliver would be added here and then again by it.
+    They appear all at once, so running again finds everything or nothing to add. Let the table's
+    consumer catch up first: trades that it has yet to deliver would be added here and then again by it.
     """
     spark = lake_rows.sparkSession
     table = Table(spark, table_dir, layouts.SERVING).create()
-    table.finish_appends(f"{_BACKFILL}-*")
     Table(spark, rejects_dir, INCOMPLETE_LAKE_ROWS).replace(lake_rows.where(~is_complete()).hint("rebalance"))
     missing = copies_on_each_side(lake_rows, table.read()).where(F.col("in_serving") == 0).drop("in_serving")
-    table.append(repeat_rows(missing, "in_lake"), new_label(_BACKFILL))
+    table.append(repeat_rows(missing, "in_lake"), new_label("backfill"))
     return table
 
 
@@ -99,6 +125,16 @@ def migrate_stand(stand_rows: DataFrame, table_dir: str, rejects_dir: str, *, st
     return table
 
 
+def _keep_only(table: Table, keep: Callable[[DataFrame], DataFrame], dropped_rows: int = 0) -> None:
+    """Rewrite a table from itself, provided that exactly the expected number of its rows goes."""
+
+    def check(written: DataFrame) -> None:
+        if written.count() + dropped_rows != table.read().count():
+            raise RuntimeError(f"Another writer changed {table.path} meanwhile.")
+
+    table.replace(table.clustered(keep(table.read())), check=check)
+
+
 def _judged(stand_rows: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         stand_rows, price_value=parse_decimal(F.col("price")), quantity_value=parse_decimal(F.col("quantity"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, purpose: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to scratch space, in folders by the given columns, and read them back.
 
     The result survives the loss of any executor and has no lineage. Spark also knows its true
     size, so it broadcasts it in a join exactly when it is small enough.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -37,6 +37,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def scratch_table_name(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, which leaves the catalog with the block. Queries built in it stay valid."""
+    name = f"default.scratch_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

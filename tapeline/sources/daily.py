@@ -60,6 +60,10 @@ class DailyTable(VersionedFolder):
             stored = self._read_days(lambda day: day in days).select(changes.columns)
             self._replace_days(merge(changes.unionByName(stored)), days, label)
 
+    def clear(self) -> None:
+        """Make every day empty."""
+        self._replace_days(self._read_paths([]), set(self._version_of_each_day(self.versions())), "empty")
+
     def _read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
         current = self._version_of_each_day(self.versions())
         return self._read_paths([f"{version}/day={day}" for day, version in current.items() if wanted(day)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import from_epoch_ms
 from tapeline.sources import layouts
-from tapeline.sources.streams import rows_per_batch
+from tapeline.sources.streams import FIRST_LIFE, file_stream
 from tapeline.sources.tables import Table
 
 _BYTES_PER_LINE = 140
@@ -17,6 +17,8 @@ class LineCapture:
     Lines carry no frame number or collector, and count as received when their file was last written.
     """
 
+    life = FIRST_LIFE
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -25,8 +27,7 @@ class LineCapture:
         return _as_frames(self.spark.read.text(self.path))
 
     def stream(self, block_size: int | None = None) -> DataFrame:
-        admitted_bytes = rows_per_batch(self.spark, block_size) * _BYTES_PER_LINE
-        return _as_frames(self.spark.readStream.option("maxBytesPerTrigger", admitted_bytes).text(self.path))
+        return _as_frames(file_stream(self.spark, block_size, _BYTES_PER_LINE).text(self.path))
 
 
 def open_feed(spark: SparkSession, address: str) -> LineCapture | Table:

@@ -1,12 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can write to."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import SparkSession
 
-# An object store moves a file by copying it, which takes long but runs well in parallel.
-_PARALLEL_MOVES = 16
-
 
 class Files:
     """The file system that holds ``location``. It deletes only folders that this object made."""
@@ -25,6 +20,9 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to ``folder``, that match a glob pattern."""
         depth = pattern.count("/") + 1
@@ -61,16 +59,7 @@ class Files:
         stream.write(content)
         stream.close()
 
-    def move_all(self, source_folder: str, pattern: str, target_folder: str) -> None:
-        """Move the files that match a glob pattern to the same relative paths, many at once."""
-        names = self.find(source_folder, pattern)
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda name: self.move(f"{source_folder}/{name}", f"{target_folder}/{name}"), names))
-
     def move(self, source: str, target: str) -> None:
-        """Move a file, unless an earlier attempt already put it there."""
-        if self.exists(target):
-            return
-        self.make_folder(target.rpartition("/")[0])
-        if not self._system.rename(self._path(source), self._path(target)):
+        """Rename a folder in one step, unless an earlier attempt already did."""
+        if not self.exists(target) and not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")

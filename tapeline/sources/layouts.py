@@ -38,11 +38,6 @@ class Layout:
     def partition_by(self) -> list[str]:
         return [folder.name for folder in self.folders]
 
-    @property
-    def schema(self) -> str:
-        """All that a reader sees: the table's own columns, then the partition columns."""
-        return ", ".join([self.fields, *(f"{folder.name} {folder.sql_type}" for folder in self.folders)])
-
     def with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({folder.name: folder.of_time("trade_time") for folder in self.folders})
 

@@ -3,22 +3,29 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapeline.session import shuffle_partitions
 
 ROWS_PER_TASK = 10_000_000
+FIRST_LIFE = "first"
 
 
 class Source(Protocol):
-    """Anything that a streaming job can read from its beginning."""
+    """Anything that a streaming job can read from its beginning. Its ``life`` changes whenever it is rewritten."""
 
     spark: SparkSession
+    life: str
 
     def stream(self, block_size: int | None = None) -> DataFrame: ...
 
 
 def rows_per_batch(spark: SparkSession, block_size: int | None) -> int:
-    """The given block size, or one that fills the cluster once, so that a long backlog is worked off in steps."""
-    if block_size is not None:
-        return block_size
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)) * ROWS_PER_TASK
+    """One block for each of the cluster's tasks, so that a long backlog is worked off in steps."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)) * (block_size or ROWS_PER_TASK)
+
+
+def file_stream(spark: SparkSession, block_size: int | None, bytes_per_row: int) -> DataStreamReader:
+    """A reader of whole files that takes every new one. By default Spark skips those dated over a week back."""
+    admitted_bytes = rows_per_batch(spark, block_size) * bytes_per_row
+    return spark.readStream.options(maxBytesPerTrigger=admitted_bytes, maxFileAge="10000000d")

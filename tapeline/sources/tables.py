@@ -1,7 +1,7 @@
 """Plain Parquet tables that are safe to write again after a crash.
 
-Spark does the writing; this module only decides when its output becomes visible. Every write has
-a label, and a write whose label the table already holds changes nothing.
+Spark writes each batch of rows into a hidden folder, and one rename makes it ``batch=<label>``. So readers
+see a batch whole or not at all, and a write whose label the table already holds changes nothing.
 """
 
 import math
@@ -11,9 +11,10 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.streams import ROWS_PER_TASK, rows_per_batch
+from tapeline.sources.streams import FIRST_LIFE, ROWS_PER_TASK, file_stream
 from tapeline.sources.versions import COMMITTED, VersionedFolder
 
+BATCH = "batch"
 MIN_ROWS_PER_RANGE = 10_000
 MAX_ROWS_PER_FILE = 2 * ROWS_PER_TASK
 
@@ -29,65 +30,76 @@ class Table(VersionedFolder):
         """Where the current rows lie as plain Parquet: the path itself until the table is first replaced."""
         return (self.versions() or [self.path])[-1]
 
+    @property
+    def life(self) -> str:
+        """A name that changes whenever the table is replaced, for keeping each life's stream progress apart."""
+        return self.folder.removeprefix(self.path).rpartition("/")[2] or FIRST_LIFE
+
     def create(self) -> "Table":
         """Make the table, empty, if it is absent."""
         self._files.make_folder(self.path)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(self.folder)
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(self.folder, recursiveFileLookup=not self.layout.folders).drop(BATCH)
 
     def read_folders(self, names: Collection[str]) -> DataFrame:
-        """The table's own columns from those of the named innermost folders that exist. No other is even listed."""
-        folder = self.folder
-        present = self._files.find(folder, "/".join(f"{name}=*" for name in self.layout.partition_by))
-        return self._read_paths([f"{folder}/{name}" for name in present if name in names])
+        """The table's own columns from every batch's folders of these names. No other is even listed."""
+        pattern = f"{self.folder}/{BATCH}=*/{{{','.join(names)}}}"
+        return self._read_paths([pattern] if names and self._files.any_match(pattern) else [])
 
     def stream(self, block_size: int | None = None) -> DataFrame:
-        """All rows, oldest files first. A micro-batch takes whole files, of about ``block_size`` rows in all."""
-        admitted_bytes = rows_per_batch(self.spark, block_size) * _BYTES_PER_ROW
-        reader = self.spark.readStream.schema(self.layout.schema).option("maxBytesPerTrigger", admitted_bytes)
+        """All rows, oldest files first. A micro-batch takes whole files, of about ``block_size`` rows per task."""
+        reader = file_stream(self.spark, block_size, _BYTES_PER_ROW).schema(self._stored_schema)
         folder = self.folder
         is_flat = not self.layout.folders or self._files.is_file(folder)
-        return reader.parquet(folder, recursiveFileLookup=is_flat)
+        return reader.parquet(folder, recursiveFileLookup=is_flat).drop(BATCH)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows once per label. A retry moves in what is left of the first attempt instead of writing again."""
-        self.prepare_append(rows, label)
-        self.finish_appends(label)
+    def append(self, rows: DataFrame, label: str, block_size: int | None = None) -> None:
+        """Add rows once per label, in few files per folder, each of at most ``block_size`` rows."""
+        if not self._files.exists(f"{self.folder}/{BATCH}={label}"):
+            self.stage(rows, label, block_size)
+            self.release(label)
+        self._announce()
 
-    def prepare_append(self, rows: DataFrame, label: str) -> None:
-        """Write rows to a hidden folder of the table, unless that has been done under this label."""
+    def stage(self, rows: DataFrame, label: str, block_size: int | None = None) -> None:
+        """Write rows to a hidden folder of the table."""
         folder = self.folder
-        if self.layout.folders and self._files.find(folder, "*.parquet"):
-            raise ValueError(f"{folder} has files outside its folders, which an append would hide. Rewrite it first.")
-        if not self._prepared_appends(folder, label):
-            attempt = f"{folder}/_batches/{label}/{uuid.uuid4().hex}"
-            self._write(rows, attempt)
-            self._files.touch(f"{attempt}/{COMMITTED}")
-
-    def finish_appends(self, label_pattern: str) -> None:
-        """Move in the files of prepared appends whose labels match a glob pattern."""
+        if self.layout.folders and self._files.any_match(f"{folder}/{{*.parquet,{self.layout.partition_by[0]}=*}}"):
+            raise ValueError(f"{folder} has rows outside any batch, which an append would hide. Rewrite it first.")
+        attempt = f"{folder}/_staging/{label}.{uuid.uuid4().hex}"
+        self._write(self.by_folder(rows), attempt, block_size)
+        self._files.touch(f"{attempt}/{COMMITTED}")
+
+    def release(self, label: str) -> None:
+        """Show the rows that were staged under a label, if they still wait."""
         folder = self.folder
-        data_files = "*/" * len(self.layout.folders) + "part-*"
-        for prepared in self._prepared_appends(folder, label_pattern):
-            self._files.move_all(prepared, data_files, folder)
+        for marker in self._files.find(folder, f"_staging/{label}.*/{COMMITTED}")[:1]:
+            self._files.move(f"{folder}/{marker.rpartition('/')[0]}", f"{folder}/{BATCH}={label}")
 
     def replace(
         self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make ``rows`` the table's content. ``check`` sees them as written and may raise to refuse them."""
-        if label and label in self.labels():
-            return
-        with self._new_version(label or "full") as folder:
-            self._write(rows, folder)
-            if check:
-                check(Table(self.spark, folder, self.layout).read())
+        if not label or label not in self.labels():
+            with self._new_version(label or "full") as folder:
+                self._write(rows, f"{folder}/{BATCH}=full")
+                if check:
+                    check(Table(self.spark, folder, self.layout).read())
+        self._announce()
 
     def clear(self) -> None:
-        """Make the table empty by starting a new version."""
+        """Make the table empty by starting a new version. The old files stay where they are."""
         with self._new_version("empty"):
             pass
+        self._announce()
+
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by their folder, so that not every task writes to all. Spark splits a large folder again."""
+        if not self.layout.folders:
+            return rows
+        return self.layout.with_folders(rows.select(self.layout.columns)).hint("rebalance", *self.layout.partition_by)
 
     def clustered(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Rows in ranges of the table's order, so that a bulk write makes few files that don't overlap.
@@ -100,16 +112,20 @@ class Table(VersionedFolder):
         tagged = self.layout.with_folders(rows).withColumn("source_partition", F.spark_partition_id())
         return tagged.repartitionByRange(ranges, *self.layout.order_by, "source_partition").select(self.layout.columns)
 
-    def _prepared_appends(self, folder: str, label_pattern: str) -> list[str]:
-        markers = self._files.find(folder, f"_batches/{label_pattern}/*/{COMMITTED}")
-        return [f"{folder}/{marker.rpartition('/')[0]}" for marker in markers]
+    @property
+    def _stored_schema(self) -> str:
+        folders = (f"{folder.name} {folder.sql_type}" for folder in self.layout.folders)
+        return ", ".join([self.layout.fields, f"{BATCH} string", *folders])
+
+    def _announce(self) -> None:
+        """Called after every change, for a table that others must be told about."""
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, block_size: int | None = None) -> None:
         layout = self.layout
         rows = layout.with_folders(rows.select(layout.columns))
         if layout.order_by:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*layout.partition_by, *layout.order_by]))
-        writer = rows.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer = rows.write.option("maxRecordsPerFile", block_size or MAX_ROWS_PER_FILE)
         writer.partitionBy(layout.partition_by).parquet(folder)
 
 

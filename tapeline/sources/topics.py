@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import as_utc, from_epoch_ms, instant
 from tapeline.sources import layouts
-from tapeline.sources.streams import ROWS_PER_TASK, rows_per_batch
+from tapeline.sources.streams import FIRST_LIFE, ROWS_PER_TASK, rows_per_batch
 from tapeline.sources.tables import Table
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
@@ -35,6 +35,8 @@ class FolderTopic(Table):
 class KafkaTopic:
     """A Kafka topic. It needs the spark-sql-kafka package, whose writer delivers at least once."""
 
+    life = FIRST_LIFE
+
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
         self.servers = servers

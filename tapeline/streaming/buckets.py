@@ -126,7 +126,11 @@ class ClosedCandles(LiveTable):
         with cached(trades.select(*self.LATE_LAYOUT.columns, is_late.alias("is_late"))) as judged:
             changes = bars.minute_candles(judged.where(~F.col("is_late")))
             self._table.upsert(changes, lambda rows: bars.merge_candles(rows, "minute", "symbol"), batch.label)
-            self.late.append(judged.where("is_late"), batch.label)
+            self.late.append(judged.where("is_late").hint("rebalance"), batch.label)
+
+    def clear(self) -> None:
+        super().clear()
+        self.late.clear()
 
     def read(self, final_by: datetime | None = None) -> DataFrame:
         """All candles, or those that are final once every message stored before ``final_by`` has been read."""

@@ -46,7 +46,7 @@ class DistinctTrades(LiveTable):
             repeats = self._stored_in_hours_of(numbered).join(numbered.distinct(), columns, "left_semi")
             unseen = numbered.distinct().join(repeats, columns, "left_anti")
             kept = unseen.unionByName(trades.where(F.isnull("trade_number")))
-            self._table.append(self.LAYOUT.with_folders(kept).hint("rebalance", "trade_date"), batch.label)
+            self._table.append(kept, batch.label)
 
     def read(self) -> DataFrame:
         return self._table.read().select(_TRADE)

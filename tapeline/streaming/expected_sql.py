@@ -7,6 +7,7 @@ from tapeline.operators.expected_sql import (
     FEED_TEXT_ROWS,
     FEED_TRADES,
     IS_USDT_MARKET,
+    TEXT_FRAME_VERDICTS,
     TOPIC_TRADES,
 )
 from tapeline.plans.marts.expected_sql import minute_mart, ten_second_mart
@@ -96,3 +97,40 @@ WITH moments AS (
 SELECT symbol, min(trade_time) AS session_start, max(trade_time) AS session_end, sum(trades)::BIGINT AS trade_count
 FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY symbol ORDER BY trade_time) AS session_no FROM moments)
 GROUP BY symbol, session_no"""
+
+RUNNING_FRAME_TOTALS = f"""
+SELECT DISTINCT collector_id, report_time, count(*) OVER so_far AS total_frames,
+       count(*) FILTER (is_stored) OVER so_far AS stored_frames,
+       count(*) FILTER (NOT is_stored) OVER so_far AS failed_frames
+FROM (SELECT *, time_bucket(INTERVAL 5 SECOND, received_at) + INTERVAL 5 SECOND AS report_time
+      FROM ({TEXT_FRAME_VERDICTS}))
+WINDOW so_far AS (PARTITION BY collector_id ORDER BY report_time)"""
+
+MARTS_AT_EACH_TICK = f"""
+WITH ticks AS (
+    SELECT {AS_OF} + to_hours(unnest([0, 1, 23, 25])) AS as_of
+), minutes AS (
+    SELECT as_of, date_trunc('minute', trade_time) AS minute
+    FROM ticks JOIN crypto_trades ON trade_time < as_of AND trade_time >= as_of - INTERVAL 24 HOUR
+    WHERE symbol IN ('BTCUSDT', 'ETHUSDT', 'XRPUSDT') GROUP BY ALL HAVING count(DISTINCT symbol) = 3
+), seen AS (
+    SELECT as_of, time_bucket(INTERVAL 10 SECOND, trade_time) + INTERVAL 3 HOUR AS minute,
+           if(trade_time >= as_of - INTERVAL 1 HOUR, symbol, '') AS counted
+    FROM ticks JOIN stand_trades ON trade_time < as_of AND trade_time >= as_of - INTERVAL 24 HOUR
+)
+SELECT as_of, '10s' AS mart, count(DISTINCT minute) AS mart_rows, min(minute) AS first_minute,
+       max(minute) AS last_minute, sum((counted = 'BTCUSDT')::INT)::BIGINT AS btc_count,
+       sum((counted = 'ETHUSDT')::INT)::BIGINT AS eth_count, sum((counted = 'XRPUSDT')::INT)::BIGINT AS xrp_count
+FROM ticks LEFT JOIN seen USING (as_of) GROUP BY as_of
+UNION ALL
+SELECT as_of, 'minute', count(minute), min(minute), max(minute), NULL, NULL, NULL
+FROM ticks LEFT JOIN minutes USING (as_of) GROUP BY as_of"""
+
+ROWS_AT_EACH_STAGE = f"""
+SELECT stage_no, symbol, count(*) AS row_count, min(trade_time) AS first_time, max(trade_time) AS last_time,
+       count(*) AS followed_rows
+FROM (SELECT *, unnest([1, 2, 3, 4]) AS stage_no FROM crypto_trades)
+WHERE stage_no > 2 OR trade_time < {AS_OF} - INTERVAL 1 HOUR
+GROUP BY ALL"""
+
+SERVED_ROWS_BY_DAY = f"SELECT trade_time::DATE AS trade_date, count(*) AS row_count FROM ({TOPIC_TRADES}) GROUP BY ALL"

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tapeline.functions.times import as_utc, instant
 from tapeline.markets import PROBE_PRICE, PROBE_QUANTITY, PROBE_SYMBOL
 from tapeline.operators.decode import decode_text_frames
 from tapeline.sources import layouts
-from tapeline.sources.monthly import MonthlyTable
+from tapeline.sources.catalog import CatalogTable
 from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
 from tapeline.streaming.ingest import sort_out
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def extract_to_table(
     feed: Source,
-    table: MonthlyTable,
+    table: CatalogTable,
     rejects_dir: str,
     checkpoint_dir: str,
     *,
@@ -30,22 +31,26 @@ def extract_to_table(
     interval_seconds: float = 1,
     block_size: int | None = None,
 ) -> StreamJob:
-    """Prepare the table now, and return the job that loads the feed into it and logs its counts.
+    """Prepare the table now, and return the job that loads the feed into it and logs its running totals.
 
-    A fresh start drops and recreates the table and reads the feed from its beginning. Otherwise
+    A fresh start empties the table and reads the feed from its beginning. Otherwise
     the job continues where it stopped. Each life of the table gets one probe row.
     """
     rejects = Table(feed.spark, rejects_dir, layouts.REJECTED_FRAMES).create()
+    table.create()
     if fresh_start:
-        table.recreate()
+        table.clear()
         rejects.clear()
-    else:
-        table.create()
-    log.info("%s holds %d rows", table.name, feed.spark.table(table.name).count())
+    elif log.isEnabledFor(logging.INFO):
+        log.info("%s holds %d rows", table.name, feed.spark.table(table.name).count())
     table.append(probe_row(feed.spark, probe_time), "probe")
+    totals = _RunningTotals(table, rejects)
 
     def load(batch: MicroBatch) -> None:
-        sort_out(table.name, batch, decode_text_frames(batch.rows).drop("trade_ms"), table.append, rejects)
+        frames = decode_text_frames(batch.rows).drop("trade_ms")
+        counts = sort_out(table.name, batch, frames, partial(table.append, block_size=block_size), rejects)
+        if log.isEnabledFor(logging.INFO):
+            totals.report(batch.number, *counts)
 
     return StreamJob(feed.stream(block_size), load, f"{checkpoint_dir}/{table.life}", interval_seconds)
 
@@ -58,3 +63,20 @@ def probe_row(spark: SparkSession, time: datetime | None = None) -> DataFrame:
         F.lit(PROBE_QUANTITY).alias("quantity"),
         instant(as_utc(time)).alias("trade_time"),
     )
+
+
+class _RunningTotals:
+    """The frames stored and failed in a table's life. After a start or a retry they are counted in the tables."""
+
+    def __init__(self, table: CatalogTable, rejects: Table):
+        self._table, self._rejects = table, rejects
+        self._next_batch, self._stored, self._failed = None, 0, 0
+
+    def report(self, batch_number: int, stored: int, failed: int) -> None:
+        if batch_number == self._next_batch:
+            stored, failed = self._stored + stored, self._failed + failed
+        else:
+            probe_rows = 1
+            stored, failed = self._table.read().count() - probe_rows, self._rejects.read().count()
+        self._next_batch, self._stored, self._failed = batch_number + 1, stored, failed
+        log.info("%s so far: %d received, %d stored, %d failed", self._table.name, stored + failed, stored, failed)

@@ -6,34 +6,48 @@ from pyspark.sql import SparkSession
 
 from tapeline.plans.marts import minute, ten_second
 from tapeline.sources import layouts
-from tapeline.sources.monthly import MonthlyTable
+from tapeline.sources.catalog import CatalogTable, open_table
 from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic, Topic
 from tapeline.streaming.extractor import extract_to_table
 from tapeline.streaming.ingest import archive_to_lake, fill_serving_table, publish_trades
 from tapeline.streaming.jobs import Flow, StreamJob
-from tapeline.streaming.marts import refresh_minute_mart, refresh_ten_second_mart
+from tapeline.streaming.marts import Clock, refresh_minute_mart, refresh_ten_second_mart
 
 
 class MainVariant:
-    """Feed to topic, on to the raw lake and the serving table, and to the one-week minute mart."""
+    """Feed to topic, on to the raw lake and the serving table, and to the one-week minute mart.
 
-    def __init__(self, spark: SparkSession, root: str, topic: Topic | None = None):
+    The serving table is flushed in blocks of ``block_size`` rows and every ``interval_seconds``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        topic: Topic | None = None,
+        *,
+        table_name: str | None = None,
+        block_size: int | None = None,
+        interval_seconds: float = 1,
+    ):
         self._root = root
+        self._serving_options = {"name": table_name, "block_size": block_size, "interval_seconds": interval_seconds}
         self.topic = (topic or FolderTopic(spark, f"{root}/topic")).create()
         self.lake = Table(spark, f"{root}/lake", layouts.LAKE)
-        self.serving = Table(spark, f"{root}/serving", layouts.SERVING)
+        self.serving = open_table(spark, f"{root}/serving", layouts.SERVING, table_name)
         self.mart = Table(spark, f"{root}/mart", minute.LAYOUT)
 
     def consumers(self) -> list[StreamJob]:
         """The topic's two consumers. Each keeps its own progress, so neither waits for the other."""
+        lake_folders, serving_folders = (_rejects_and_checkpoint(self._root, job) for job in ("lake", "serving"))
         return [
-            archive_to_lake(self.topic, self.lake.path, *_rejects_and_checkpoint(self._root, "lake")),
-            fill_serving_table(self.topic, self.serving.path, *_rejects_and_checkpoint(self._root, "serving")),
+            archive_to_lake(self.topic, self.lake.path, *lake_folders),
+            fill_serving_table(self.topic, self.serving.path, *serving_folders, **self._serving_options),
         ]
 
-    def flow(self, feed: Source, as_of: datetime | None = None) -> Flow:
+    def flow(self, feed: Source, as_of: Clock = None) -> Flow:
         producer = publish_trades(feed, self.topic, *_rejects_and_checkpoint(self._root, "producer"))
         consumers = self.consumers()
         refresh = refresh_minute_mart(self.serving, self.mart.path, f"{self._root}/checkpoints/mart", as_of=as_of)
@@ -41,22 +55,52 @@ class MainVariant:
 
 
 class StandVariant:
-    """Feed to the monthly text table, and on to the 10-second mart."""
+    """Feed to the monthly text table, and on to the 10-second mart.
+
+    The table is flushed in blocks of ``block_size`` rows and every ``interval_seconds``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, table_name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table_name: str,
+        *,
+        block_size: int | None = None,
+        interval_seconds: float = 1,
+    ):
         self._root = root
-        self.table = MonthlyTable(spark, table_name, f"{root}/table", f"{root}/database")
+        self._flush = {"block_size": block_size, "interval_seconds": interval_seconds}
+        self.table = CatalogTable(spark, table_name, f"{root}/table", layouts.STAND)
         self.mart = Table(spark, f"{root}/mart", ten_second.LAYOUT)
 
     def extractor(self, feed: Source, as_of: datetime | None = None, *, fresh_start: bool = False) -> StreamJob:
         folders = _rejects_and_checkpoint(self._root, "extractor")
-        return extract_to_table(feed, self.table, *folders, fresh_start=fresh_start, probe_time=as_of)
+        return extract_to_table(feed, self.table, *folders, fresh_start=fresh_start, probe_time=as_of, **self._flush)
 
     def flow(self, feed: Source, as_of: datetime | None = None, *, fresh_start: bool = False) -> Flow:
         """A fresh start empties the table, and the mart starts over with it."""
         extractor = self.extractor(feed, as_of, fresh_start=fresh_start)
-        checkpoint_dir = f"{self._root}/checkpoints/mart/{self.table.life}"
-        return Flow([[extractor], [refresh_ten_second_mart(self.table, self.mart.path, checkpoint_dir, as_of=as_of)]])
+        refresh = refresh_ten_second_mart(self.table, self.mart.path, f"{self._root}/checkpoints/mart", as_of=as_of)
+        return Flow([[extractor], [refresh]])
+
+
+class Dashboards:
+    """Both dashboards' stored marts, refreshed side by side from tables that other jobs fill."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self.minute_mart = Table(spark, f"{root}/minute", minute.LAYOUT)
+        self.ten_second_mart = Table(spark, f"{root}/10s", ten_second.LAYOUT)
+
+    def flow(
+        self, serving: Source, stand: Source, clock: Clock = None, period_hours: int = 24, interval_seconds: float = 60
+    ) -> Flow:
+        options = {"as_of": clock, "period_hours": period_hours, "interval_seconds": interval_seconds}
+        checkpoints = f"{self._root}/checkpoints"
+        by_minute = refresh_minute_mart(serving, self.minute_mart.path, f"{checkpoints}/minute", **options)
+        by_ten_seconds = refresh_ten_second_mart(stand, self.ten_second_mart.path, f"{checkpoints}/10s", **options)
+        return Flow([[by_minute, by_ten_seconds]])
 
 
 def _rejects_and_checkpoint(root: str, job: str) -> tuple[str, str]:

@@ -1,11 +1,13 @@
 """The main variant's ingestion: a producer from the feed to the topic, and the topic's two consumers.
 
 Every input row ends in exactly one place: the job's output, or its rejects with a reason.
-``block_size`` limits a micro-batch to about that many rows; by default one fills the cluster.
+A consumer stores rows in blocks, which are files, of at most ``block_size`` rows; by default they are
+large. A micro-batch takes about one block per task, and what is left is flushed at the interval.
 """
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tapeline.operators import verdicts
 from tapeline.operators.decode import decode_frames, decode_messages, encode_messages
 from tapeline.scratch import cached
 from tapeline.sources import layouts
+from tapeline.sources.catalog import open_table
 from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
@@ -39,7 +42,8 @@ def publish_trades(
         def send(trades: DataFrame, label: str) -> None:
             topic.publish(encode_messages(trades), batch.number, label)
 
-        sort_out("Producer", batch, decode_frames(batch.rows).drop("trade_number", "trade_time"), send, rejects)
+        unsent = "trade_number", "taker_sells", "trade_time"
+        sort_out("Producer", batch, decode_frames(batch.rows).drop(*unsent), send, rejects)
 
     return StreamJob(feed.stream(block_size), publish, checkpoint_dir, interval_seconds)
 
@@ -60,7 +64,7 @@ def archive_to_lake(
 
     def archive(batch: MicroBatch) -> None:
         messages = decode_messages(batch.rows).drop("trade_ms").withColumn("reason", only_malformed)
-        sort_out("Lake", batch, messages, lake.append, rejects)
+        sort_out("Lake", batch, messages, partial(lake.append, block_size=block_size), rejects)
 
     return StreamJob(topic.stream(block_size), archive, checkpoint_dir, interval_seconds)
 
@@ -74,27 +78,29 @@ def fill_serving_table(
     interval_seconds: float = 1,
     block_size: int | None = None,
     strict: bool = False,
+    name: str | None = None,
 ) -> StreamJob:
     """Append every valid message to the serving table, in files that are sorted by symbol and time.
 
     With ``strict``, an invalid message stops the job before anything of its micro-batch is stored.
+    With a ``name``, SQL can query the table by it.
     """
-    table = Table(topic.spark, table_dir, layouts.SERVING).create()
+    table = open_table(topic.spark, table_dir, layouts.SERVING, name).create()
     rejects = Table(topic.spark, rejects_dir, layouts.REJECTED_MESSAGES).create()
 
     def fill(batch: MicroBatch) -> None:
         messages = decode_messages(batch.rows).drop("trade_ms")
         if strict:
             verdicts.fail_on_rejects(messages.select(rejects.layout.columns))
-        sort_out("Serving table", batch, messages, table.append, rejects)
+        sort_out("Serving table", batch, messages, partial(table.append, block_size=block_size), rejects)
 
     return StreamJob(topic.stream(block_size), fill, checkpoint_dir, interval_seconds)
 
 
 def sort_out(
     job_name: str, batch: MicroBatch, decoded: DataFrame, store: Callable[[DataFrame, str], None], rejects: Table
-) -> None:
-    """Decode a micro-batch once, ``store`` its accepted rows, set the others aside, and log the counts.
+) -> tuple[int, int]:
+    """Decode a micro-batch once, ``store`` its accepted rows, set the others aside, and log and return both counts.
 
     Only rejected rows keep their input columns in the cache, which leaves out nearly all payloads.
     """
@@ -107,3 +113,4 @@ def sort_out(
         if failed:
             rejects.append(verdicts.rejected(rows).select("input.*", "reason").hint("rebalance"), batch.label)
     log.info("%s, batch %d: %d received, %d stored, %d failed", job_name, batch.number, total, stored, failed)
+    return stored, failed

@@ -4,13 +4,15 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeline.sources.streams import Source
+
 log = logging.getLogger(__name__)
 
 RESTART_PAUSE_SECONDS = 5
@@ -30,13 +32,24 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches, and where its progress is kept."""
+    """A stream, what to do with each of its micro-batches, and where its progress is kept.
+
+    ``tick`` is work that is due by the clock: it runs at every interval in which the stream is idle, and after
+    a drain. Once ``is_outdated`` is true, the job gives way to its ``successor``; see :func:`following`.
+    """
 
     stream: DataFrame
     handle: Callable[[MicroBatch], None]
     checkpoint_dir: str
     interval_seconds: float
     output_mode: str = "append"
+    tick: Callable[[], None] = lambda: None
+    is_outdated: Callable[[], bool] = lambda: False
+    successor: Callable[[], "StreamJob"] | None = None
+
+    def current(self) -> "StreamJob":
+        """This job, or the one that has taken its place."""
+        return self.successor() if self.is_outdated() else self
 
     def start(self, *, drain: bool = False) -> StreamingQuery:
         """Start in the background: one batch per interval, or with ``drain`` until the present input is used up."""
@@ -59,6 +72,20 @@ class StreamJob:
         self.handle(MicroBatch(rows, number, f"{stream_id}-{number}"))
 
 
+def following(source: Source, checkpoint_dir: str, build: Callable[[str], StreamJob]) -> StreamJob:
+    """The job that ``build`` makes for a checkpoint folder of the source's present life.
+
+    A rewritten table has new files, which an old checkpoint would take for new rows. So its followers start
+    over in a new folder, also in the middle of a run.
+    """
+    life = source.life
+    return replace(
+        build(f"{checkpoint_dir}/{life}"),
+        is_outdated=lambda: source.life != life,
+        successor=lambda: following(source, checkpoint_dir, build),
+    )
+
+
 @dataclass(frozen=True)
 class Flow:
     """Jobs in stages. The jobs of a stage are independent and read what earlier stages write."""
@@ -68,9 +95,10 @@ class Flow:
     def drain(self) -> None:
         """Carry everything that is available through all stages, then stop."""
         for stage in self.stages:
-            with _started(stage, drain=True) as queries:
-                for query in queries:
-                    query.awaitTermination()
+            with _started(stage, drain=True) as runs:
+                for run in runs:
+                    run.query.awaitTermination()
+                    run.job.tick()
 
     def run_until(self, stop: Event, restarts: int = 0) -> None:
         """Run all jobs at once until ``stop`` is set, then flush what is left.
@@ -90,23 +118,49 @@ class Flow:
         self.drain()
 
     def _run_all(self, stop: Event) -> None:
-        with _started([job for stage in self.stages for job in stage], drain=False) as queries:
+        with _started([job for stage in self.stages for job in stage], drain=False) as runs:
             while not stop.wait(timeout=0.5):
-                for query in queries:
-                    if failure := query.exception():
-                        raise failure
-            for query in queries:
-                _stop_between_batches(query)
+                for run in runs:
+                    run.attend()
+            for run in runs:
+                _stop_between_batches(run.query)
+
+
+class _Run:
+    """A started job."""
+
+    def __init__(self, job: StreamJob, drain: bool):
+        self.job = job.current()
+        self.query = self.job.start(drain=drain)
+        self._ticked_at = time.monotonic()
+
+    def attend(self) -> None:
+        """Raise the job's failure, if any, and do what is due by the clock."""
+        if failure := self.query.exception():
+            raise failure
+        is_due = time.monotonic() >= self._ticked_at + self.job.interval_seconds
+        if not is_due or self.query.lastProgress is None or self.query.status["isDataAvailable"]:
+            return
+        self._ticked_at = time.monotonic()
+        if self.job.is_outdated():
+            _stop_between_batches(self.query)
+            self.job = self.job.current()
+            self.query = self.job.start()
+        else:
+            self.job.tick()
+
+    def stop(self) -> None:
+        self.query.stop()
 
 
 @contextmanager
-def _started(jobs: Sequence[StreamJob], *, drain: bool) -> Iterator[list[StreamingQuery]]:
+def _started(jobs: Sequence[StreamJob], *, drain: bool) -> Iterator[list[_Run]]:
     with ExitStack() as running:
-        queries = []
+        runs = []
         for job in jobs:
-            queries.append(job.start(drain=drain))
-            running.callback(queries[-1].stop)
-        yield queries
+            runs.append(_Run(job, drain))
+            running.callback(runs[-1].stop)
+        yield runs
 
 
 def _stop_between_batches(query: StreamingQuery) -> None:

@@ -4,21 +4,35 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from tapeline.sources.streams import Source
-from tapeline.streaming.jobs import MicroBatch, StreamJob
+from tapeline.sources.daily import DailyTable
+from tapeline.sources.files import Files
+from tapeline.sources.streams import FIRST_LIFE, Source
+from tapeline.sources.tables import Table
+from tapeline.streaming.jobs import MicroBatch, StreamJob, following
 
 
 class LiveTable(ABC):
     """A result in a folder that one job keeps current and anyone can read. Made with a session and that folder."""
 
     output_mode = "append"
+    _table: Table | DailyTable
 
     def follow(
         self, source: Source, checkpoint_dir: str, *, interval_seconds: float = 10, block_size: int | None = None
     ) -> StreamJob:
-        """The job that keeps this table current."""
-        stream = self.prepare(source.stream(block_size))
-        return StreamJob(stream, self.update, checkpoint_dir, interval_seconds, self.output_mode)
+        """The job that keeps this table current. After a rewrite of the source, it builds the table anew."""
+
+        def build(folder: str) -> StreamJob:
+            if source.life != FIRST_LIFE and not Files(source.spark, folder).exists(folder):
+                self.clear()
+            stream = self.prepare(source.stream(block_size))
+            return StreamJob(stream, self.update, folder, interval_seconds, self.output_mode)
+
+        return following(source, checkpoint_dir, build)
+
+    def clear(self) -> None:
+        """Forget all rows seen so far."""
+        self._table.clear()
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 Each micro-batch is added to stored bucket totals, and the mart is recomputed from the totals of
 its period. A refresh therefore never reads a trade twice, yet a trade that is days late still
-corrects its bucket and the averages after it. ``as_of`` is rounded down to a whole bucket; if it
-is None, each refresh takes the time at which it runs.
+corrects its bucket and the averages after it. The mart is also republished as the clock moves on,
+so an outage shows as falling counts and an ageing last row.
 
-Trades from before the period are not read at all. To move the period's start back, use a new
-checkpoint folder.
+``as_of`` is a fixed time, a function that tells the time, or None for the real clock. It is rounded
+down to a whole bucket. Trades from before the period are not read at all, so the totals are built
+anew if the period's start moves back, as they are after a rewrite of the table.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from threading import Lock
+
+from pyspark.sql import DataFrame
 
 from tapeline.functions.times import MINUTE, as_utc, round_down
 from tapeline.operators.bars import add_up, price_totals, with_avg_price
@@ -17,39 +22,50 @@ from tapeline.operators.filters import dashboard_coins, period_start, since
 from tapeline.plans.marts import minute, ten_second
 from tapeline.sources import layouts
 from tapeline.sources.daily import DailyTable
+from tapeline.sources.files import Files
 from tapeline.sources.streams import Source
 from tapeline.sources.tables import Table
-from tapeline.streaming.jobs import MicroBatch, StreamJob
+from tapeline.streaming.jobs import MicroBatch, StreamJob, following
 
 WEEK_HOURS = 168
 
 # The refresh intervals that the stand's dashboard offers, in seconds.
 STAND_REFRESH_RANGE = (5, 300)
 
+Clock = datetime | Callable[[], datetime] | None
+
+_HORIZON_FOLDER = "since-%Y%m%dT%H%M%S"
+
 
 def refresh_minute_mart(
     trades: Source,
     mart_dir: str,
     checkpoint_dir: str,
     *,
-    as_of: datetime | None = None,
+    as_of: Clock = None,
     period_hours: int = WEEK_HOURS,
     interval_seconds: float = 60,
     block_size: int | None = None,
 ) -> StreamJob:
     """Keep the minute mart current. Each refresh supersedes the last."""
-    totals = DailyTable(trades.spark, f"{checkpoint_dir}/totals", layouts.MINUTE_TOTALS, "minute")
     mart = Table(trades.spark, mart_dir, minute.LAYOUT).create()
+    now = _bucket_clock(as_of, MINUTE)
+
+    def build(life_dir: str) -> StreamJob:
+        folder, horizon = _totals_reaching_back(trades, life_dir, period_start(now(), period_hours))
+        totals = DailyTable(trades.spark, f"{folder}/totals", layouts.MINUTE_TOTALS, "minute")
 
-    def start() -> datetime:
-        return period_start(round_down(as_utc(as_of), MINUTE), period_hours)
+        def add(batch: MicroBatch) -> None:
+            totals.upsert(price_totals(batch.rows), lambda rows: add_up(rows, "symbol", "minute"), batch.label)
 
-    def refresh(batch: MicroBatch) -> None:
-        totals.upsert(price_totals(batch.rows), lambda rows: add_up(rows, "symbol", "minute"), batch.label)
-        mart.replace(minute.mart_from_prices(with_avg_price(totals.read_since(start()))), batch.label)
+        def mart_at(end: datetime) -> DataFrame:
+            return minute.mart_from_prices(with_avg_price(totals.read_since(period_start(end, period_hours))))
 
-    stream = dashboard_coins(since(trades.stream(block_size), start())).select("symbol", "price", "trade_time")
-    return StreamJob(stream, refresh, f"{checkpoint_dir}/stream", interval_seconds)
+        refresh = _Refresh(mart, now, add, mart_at)
+        stream = dashboard_coins(since(trades.stream(block_size), horizon)).select("symbol", "price", "trade_time")
+        return StreamJob(stream, refresh, f"{folder}/stream", interval_seconds, tick=refresh)
+
+    return following(trades, checkpoint_dir, build)
 
 
 def refresh_ten_second_mart(
@@ -57,7 +73,7 @@ def refresh_ten_second_mart(
     mart_dir: str,
     checkpoint_dir: str,
     *,
-    as_of: datetime | None = None,
+    as_of: Clock = None,
     period_hours: int = ten_second.PERIOD_HOURS,
     interval_seconds: float = 5,
     block_size: int | None = None,
@@ -66,17 +82,58 @@ def refresh_ten_second_mart(
     shortest, longest = STAND_REFRESH_RANGE
     if not shortest <= interval_seconds <= longest:
         raise ValueError(f"The refresh interval is {shortest} to {longest} seconds, got {interval_seconds}.")
-    totals = DailyTable(rows.spark, f"{checkpoint_dir}/totals", ten_second.TOTALS_LAYOUT, "bucket_start")
     mart = Table(rows.spark, mart_dir, ten_second.LAYOUT).create()
+    now = _bucket_clock(as_of, ten_second.BUCKET_SECONDS)
+
+    def build(life_dir: str) -> StreamJob:
+        folder, horizon = _totals_reaching_back(rows, life_dir, period_start(now(), period_hours))
+        totals = DailyTable(rows.spark, f"{folder}/totals", ten_second.TOTALS_LAYOUT, "bucket_start")
+
+        def add(batch: MicroBatch) -> None:
+            totals.upsert(ten_second.bucket_totals(batch.rows), lambda both: add_up(both, "bucket_start"), batch.label)
+
+        def mart_at(end: datetime) -> DataFrame:
+            in_period = totals.read_since(period_start(end, period_hours))
+            return ten_second.mart_from_totals(in_period, period_start(end, ten_second.COUNTED_HOURS))
+
+        refresh = _Refresh(mart, now, add, mart_at)
+        stream = since(rows.stream(block_size), horizon).select("symbol", "price", "trade_time")
+        return StreamJob(stream, refresh, f"{folder}/stream", interval_seconds, tick=refresh)
+
+    return following(rows, checkpoint_dir, build)
+
+
+class _Refresh:
+    """Republishes a mart when there is a new micro-batch or a new time. The two come from different threads."""
+
+    def __init__(
+        self,
+        mart: Table,
+        now: Callable[[], datetime],
+        add: Callable[[MicroBatch], None],
+        mart_at: Callable[[datetime], DataFrame],
+    ):
+        self._mart, self._now, self._add, self._mart_at = mart, now, add, mart_at
+        self._turn = Lock()
+        self._published_as_of = None
+
+    def __call__(self, batch: MicroBatch | None = None) -> None:
+        with self._turn:
+            if batch:
+                self._add(batch)
+            as_of = self._now()
+            if batch or as_of != self._published_as_of:
+                self._mart.replace(self._mart_at(as_of))
+                self._published_as_of = as_of
+
 
-    def now() -> datetime:
-        return round_down(as_utc(as_of), ten_second.BUCKET_SECONDS)
+def _bucket_clock(as_of: Clock, bucket_seconds: int) -> Callable[[], datetime]:
+    return lambda: round_down(as_utc(as_of() if callable(as_of) else as_of), bucket_seconds)
 
-    def refresh(batch: MicroBatch) -> None:
-        totals.upsert(ten_second.bucket_totals(batch.rows), lambda both: add_up(both, "bucket_start"), batch.label)
-        end = now()
-        in_period = totals.read_since(period_start(end, period_hours))
-        mart.replace(ten_second.mart_from_totals(in_period, period_start(end, ten_second.COUNTED_HOURS)), batch.label)
 
-    stream = since(rows.stream(block_size), period_start(now(), period_hours)).select("symbol", "price", "trade_time")
-    return StreamJob(stream, refresh, f"{checkpoint_dir}/stream", interval_seconds)
+def _totals_reaching_back(source: Source, life_dir: str, start: datetime) -> tuple[str, datetime]:
+    """The folder of totals that hold all trades from ``start`` on, and the time at which they begin."""
+    names = Files(source.spark, life_dir).find(life_dir, "since-*")
+    horizons = (datetime.strptime(name, _HORIZON_FOLDER) for name in names)
+    horizon = max((horizon for horizon in horizons if horizon <= start), default=start)
+    return f"{life_dir}/{horizon:{_HORIZON_FOLDER}}", horizon

@@ -1,7 +1,6 @@
 """The streaming jobs over a snapshot folder: each drains its source into scratch space and reads the result back."""
 
-import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from tapeline.operators import verdicts
 from tapeline.operators.decode import decode_messages, decode_text_frames
 from tapeline.plans.marts import minute, ten_second
-from tapeline.scratch import scratch_folder
+from tapeline.plans.stores.counts import blocks_by_day
+from tapeline.scratch import scratch_folder, scratch_table_name
 from tapeline.sources import layouts, snapshot
 from tapeline.sources.snapshot import AS_OF
 from tapeline.sources.tables import Table
@@ -19,7 +19,8 @@ from tapeline.streaming.buckets import ClosedCandles, LastHourCounts, LiveSpread
 from tapeline.streaming.dedup import DistinctTrades
 from tapeline.streaming.flows import MainVariant, StandVariant
 from tapeline.streaming.live import LiveTable
-from tapeline.streaming.rehearsal import rehearse_restarts
+from tapeline.streaming.progress import ExtractorProgress
+from tapeline.streaming.rehearsal import rehearse_clock, rehearse_lifecycle, rehearse_restarts
 from tapeline.streaming.sessions import ActivitySessions
 from tapeline.streaming.tickers import IngestCounters, LatestPrices
 
@@ -50,11 +51,25 @@ def topic_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, f"{work}/table", layouts.SERVING).read().drop("trade_date")
 
 
+def topic_block_flush(spark: SparkSession, data_dir: str, block_size: int = 1000) -> DataFrame:
+    """The blocks that the serving table holds per day after the topic's backlog is flushed by row count."""
+    work = scratch_folder(spark, "blocks")
+    topic, table = snapshot.table(spark, data_dir, "topic_messages"), Table(spark, f"{work}/table", layouts.SERVING)
+    ingest.fill_serving_table(topic, table.path, f"{work}/rejects", f"{work}/checkpoint", block_size=block_size).drain()
+    return blocks_by_day(table.read())
+
+
 def feed_to_monthly_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stand's monthly table after a fresh start: the probe row and the feed, with numbers as text."""
-    stand = _scratch_stand(spark)
-    stand.extractor(snapshot.table(spark, data_dir, "feed_frames"), as_of, fresh_start=True).drain()
-    return spark.table(stand.table.name).drop("trade_date")
+    with scratch_table_name(spark) as name:
+        stand = StandVariant(spark, scratch_folder(spark, "stand"), name)
+        stand.extractor(snapshot.table(spark, data_dir, "feed_frames"), as_of, fresh_start=True).drain()
+        return spark.table(name).select(*layouts.STAND.columns, "yyyymm")
+
+
+def extractor_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's received, stored and failed frames since its start, every five seconds."""
+    return _drained(ExtractorProgress, snapshot.table(spark, data_dir, "feed_frames"))
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +93,20 @@ def mart_10s_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return Table(spark, f"{work}/mart", ten_second.LAYOUT).read()
 
 
+def dashboard_clock_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Both stored one-day marts as the clock moves on by 0, 1, 23 and 25 hours, past the last trade."""
+    ticks = [as_of + timedelta(hours=hours) for hours in (0, 1, 23, 25)]
+    tables = (snapshot.read(spark, data_dir, name) for name in ("crypto_trades", "stand_trades"))
+    return rehearse_clock(*tables, ticks, 24, scratch_folder(spark, "clock"))
+
+
+def serving_table_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The named serving table and a follower of it through two loads, split an hour before now, and two compactions."""
+    trades = snapshot.read(spark, data_dir, "crypto_trades")
+    with scratch_table_name(spark) as name:
+        return rehearse_lifecycle(trades, as_of - timedelta(hours=1), name, scratch_folder(spark, "lifecycle"))
+
+
 def feed_to_mart_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The one-week minute mart at the end of the main variant's whole flow."""
     main = MainVariant(spark, scratch_folder(spark, "main"))
@@ -87,8 +116,9 @@ def feed_to_mart_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def feed_to_mart_10s(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 10-second mart at the end of the stand's whole flow."""
-    stand = _scratch_stand(spark)
-    stand.flow(snapshot.table(spark, data_dir, "feed_frames"), as_of, fresh_start=True).drain()
+    with scratch_table_name(spark) as name:
+        stand = StandVariant(spark, scratch_folder(spark, "stand"), name)
+        stand.flow(snapshot.table(spark, data_dir, "feed_frames"), as_of, fresh_start=True).drain()
     return stand.mart.read()
 
 
@@ -143,7 +173,3 @@ def _drained(kind: type[LiveTable], source: Table) -> DataFrame:
     table = kind(source.spark, f"{work}/table")
     table.follow(source, f"{work}/checkpoint").drain()
     return table.read()
-
-
-def _scratch_stand(spark: SparkSession) -> StandVariant:
-    return StandVariant(spark, scratch_folder(spark, "stand"), f"stand_{uuid.uuid4().hex}.trades")

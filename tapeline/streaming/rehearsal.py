@@ -1,15 +1,24 @@
-"""A restart rehearsal: replay a captured topic in parts, stopping both consumers after each."""
+"""Rehearsals of restarts, outages and compactions: captured rows are replayed in parts through the real jobs."""
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import instant
-from tapeline.streaming.flows import MainVariant
+from tapeline.operators.filters import before, period_start, since
+from tapeline.plans.marts.columns import COUNT_COLUMNS
+from tapeline.plans.stores import serving
+from tapeline.scratch import materialize
+from tapeline.sources import layouts
+from tapeline.sources.catalog import CatalogTable
+from tapeline.sources.tables import Table
+from tapeline.streaming.flows import Dashboards, MainVariant
 from tapeline.streaming.jobs import Flow
+from tapeline.streaming.tickers import RowCounts
 
 _REPORT = "run_no int, sink string, added_rows bigint, total_rows bigint"
 
@@ -35,3 +44,60 @@ def rehearse_restarts(messages: DataFrame, horizons: Sequence[datetime | None],
             report.append({"run_no": run_no, "sink": sink, "added_rows": total - totals[sink], "total_rows": total})
             totals[sink] = total
     return spark.createDataFrame(pa.Table.from_pylist(report), _REPORT)
+
+
+def rehearse_clock(
+    trades: DataFrame, stand_rows: DataFrame, ticks: Sequence[datetime], period_hours: int, root: str
+) -> DataFrame:
+    """Each stored mart's size, time range and last-hour counts after every tick. ``root`` is a new folder.
+
+    Rows arrive as the clock passes their time, so ticks after the last trade play an outage.
+    """
+    spark = trades.sparkSession
+    tables = Table(spark, f"{root}/serving", layouts.SERVING), Table(spark, f"{root}/stand", layouts.STAND)
+    dashboards = Dashboards(spark, f"{root}/marts")
+    reports = []
+    for number, (last_tick, tick) in enumerate(zip([period_start(ticks[0], period_hours), *ticks], ticks)):
+        for table, rows in zip(tables, (trades, stand_rows)):
+            table.append(before(since(rows, last_tick), tick), f"tick-{number}")
+        dashboards.flow(*tables, tick, period_hours).drain()
+        by_minute = dashboards.minute_mart.read().withColumns(dict.fromkeys(COUNT_COLUMNS, F.lit(None).cast("long")))
+        both = _describe(by_minute, "minute", tick).union(_describe(dashboards.ten_second_mart.read(), "10s", tick))
+        reports.append(materialize(both, "tick"))
+    return reduce(DataFrame.union, reports)
+
+
+def rehearse_lifecycle(trades: DataFrame, second_load_from: datetime, name: str, root: str) -> DataFrame:
+    """What SQL readers and a follower see of a named serving table, per stage and symbol. ``root`` is a new folder.
+
+    The stages are a first load, a compaction, a second load, and a repeated creation with another compaction.
+    """
+    spark = trades.sparkSession
+    table = CatalogTable(spark, name, f"{root}/serving", layouts.SERVING).create()
+    stages = [
+        lambda: table.append(before(trades, second_load_from), "first-load"),
+        lambda: serving.compact(table),
+        lambda: table.append(since(trades, second_load_from), "second-load"),
+        lambda: serving.compact(table.create()),
+    ]
+    reports = []
+    for stage_no, stage in enumerate(stages, start=1):
+        stage()
+        follower = RowCounts(spark, f"{root}/counts")
+        follower.follow(table, f"{root}/checkpoint").drain()
+        times = F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time")
+        by_name = spark.table(name).groupBy("symbol").agg(F.count("*").alias("row_count"), *times)
+        seen = by_name.join(follower.read().toDF("symbol", "followed_rows"), "symbol", "full")
+        reports.append(materialize(seen.select(F.lit(stage_no).alias("stage_no"), "*"), "stage"))
+    return reduce(DataFrame.union, reports)
+
+
+def _describe(mart: DataFrame, name: str, as_of: datetime) -> DataFrame:
+    return mart.agg(
+        instant(as_of).alias("as_of"),
+        F.lit(name).alias("mart"),
+        F.count("*").alias("mart_rows"),
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        *(F.max(count).alias(count) for count in COUNT_COLUMNS),
+    )

@@ -75,3 +75,23 @@ class LatestPrices(LiveTable):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+class RowCounts(LiveTable):
+    """From the serving table: each symbol's number of rows."""
+
+    output_mode = "complete"
+
+    LAYOUT = Layout("symbol string, row_count bigint")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = Table(spark, path, self.LAYOUT).create()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("symbol").agg(F.count("*").alias("row_count"))
+
+    def update(self, batch: MicroBatch) -> None:
+        self._table.replace(batch.rows.hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()

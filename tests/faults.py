@@ -1,9 +1,7 @@
 """Making a job fail at the worst moments."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import replace
-from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -13,18 +11,9 @@ from tapeline.sources.files import Files
 from tapeline.streaming.jobs import MicroBatch, StreamJob
 
 
-@contextmanager
-def crash_while_moving_files() -> Iterator[None]:
-    """Within the block, only the first file of an append becomes visible."""
-    move, attempts = Files.move, count()
-
-    def move_only_the_first(files: Files, source: str, target: str) -> None:
-        if next(attempts):
-            raise OSError("planned crash")
-        move(files, source, target)
-
-    with patch.object(Files, "move", move_only_the_first):
-        yield
+def crash_before_showing_a_batch() -> AbstractContextManager:
+    """Within the block, an append writes all its files and then fails."""
+    return patch.object(Files, "move", side_effect=OSError("planned crash"))
 
 
 def crash_before_saving_progress(job: StreamJob) -> None:

@@ -48,6 +48,16 @@ def test_repairing_stores_after_the_main_flow(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/comparison"), "matched_rows", "lake_only") == [(1, 0)] * 3
 
 
+def test_upkeep_of_a_named_serving_table(spark, run, tmp_path):
+    run("split-feed --feed lines:~/feed --target ~/serving --rejects ~/rejects")
+    run("compact-serving --table ~/serving --name commands.serving")
+    assert spark.table("commands.serving").count() == 3
+    run("expire --table ~/serving --lake ~/lake --name commands.serving --as-of 2025-02-01")
+    assert spark.table("commands.serving").count() == 0
+    run("curate --lake ~/lake --target ~/clean --rejects ~/quarantine")
+    assert Table(spark, f"{tmp_path}/clean", layouts.SERVING).read().count() == 3
+
+
 def test_the_stand_job_by_job(spark, run, tmp_path, capsys):
     (tmp_path / "count.sql").write_text("SELECT count(*) * 111 FROM IDENTIFIER(:table) WHERE trade_time <= :as_of")
     run("extractor --feed lines:~/feed --table ~/stand --name commands.trades --rejects ~/r1 --checkpoint ~/c1 --once")

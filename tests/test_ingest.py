@@ -1,25 +1,30 @@
 """Ingestion neither loses nor repeats a row across stops and crashes. Faulty payloads are made up for the test."""
 
 import logging
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.operators.decode import decode_messages
+from tapeline.plans.stores import serving
+from tapeline.plans.stores.counts import blocks_by_day
 from tapeline.sources import layouts
-from tapeline.sources.monthly import MonthlyTable
+from tapeline.sources.catalog import CatalogTable
+from tapeline.sources.feeds import LineCapture
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
-from tapeline.streaming import ingest, jobs
+from tapeline.streaming import expected_sql, ingest, jobs, queries
 from tapeline.streaming.extractor import extract_to_table
 from tapeline.streaming.flows import MainVariant, StandVariant
 from tapeline.streaming.jobs import Flow, StreamJob
 from tests.build import BTC, ETH, XRP, at, deliver, frame, message, millis, numbered
-from tests.compare import tuples
-from tests.faults import crash_before_saving_progress, crash_while_moving_files
+from tests.compare import assert_same_rows, run_sql, tuples
+from tests.faults import crash_before_saving_progress, crash_before_showing_a_batch
 
 
 @pytest.fixture
@@ -54,10 +59,10 @@ def test_the_producer_resumes_after_a_crash(spark, feed, topic, folders):
     assert tuples(rejects, "frame_id", "payload", "reason") == [(1, None, "malformed"), (2, "{cut", "malformed")]
 
 
-def test_the_lake_keeps_unfit_objects_and_completes_a_half_stored_batch(spark, topic, folders, tmp_path):
+def test_the_lake_keeps_unfit_objects_and_stores_a_crashed_batch_once(spark, topic, folders, tmp_path):
     lake = Table(spark, f"{tmp_path}/lake", layouts.LAKE)
     send(topic, message(), message(price="1", time=at(-5000)), "{}", "[]")
-    with crash_while_moving_files(), pytest.raises(StreamingQueryException):
+    with crash_before_showing_a_batch(), pytest.raises(StreamingQueryException):
         ingest.archive_to_lake(topic, lake.path, *folders).drain()
     ingest.archive_to_lake(topic, lake.path, *folders).drain()
 
@@ -122,7 +127,7 @@ def test_a_job_is_restarted_after_a_passing_failure(topic, tmp_path, monkeypatch
 
 
 def test_the_extractor_continues_unless_told_to_start_afresh(spark, feed, folders, tmp_path, caplog):
-    table = MonthlyTable(spark, "extractor.trades", f"{tmp_path}/table")
+    table = CatalogTable(spark, "extractor.trades", f"{tmp_path}/table", layouts.STAND)
     expected = [("", ""), (BTC, "n/a"), (ETH, "100.5"), ("TEST", "1234.56780000")]
     caplog.set_level(logging.INFO, "tapeline")
 
@@ -137,15 +142,71 @@ def test_the_extractor_continues_unless_told_to_start_afresh(spark, feed, folder
     assert "extractor.trades, batch 0: 4 received, 3 stored, 1 failed" in caplog.messages
 
 
-def test_a_late_frame_reaches_every_store_of_the_main_variant(spark, feed, tmp_path):
+def test_the_extractor_reports_totals_that_outlast_a_crash(spark, feed, folders, tmp_path, caplog):
+    table = CatalogTable(spark, "totals.trades", f"{tmp_path}/table", layouts.STAND)
+    caplog.set_level(logging.INFO, "tapeline")
+    for payloads in ([frame(), "{cut"], [frame(), frame()], [None]):
+        send(feed, *payloads)
+    crash_before_saving_progress(extract_to_table(feed, table, *folders, block_size=1))
+    extract_to_table(feed, table, *folders, block_size=1).drain()
+    assert [line.partition(" so far: ")[2] for line in caplog.messages if " so far: " in line] == [
+        "2 received, 1 stored, 1 failed",
+        "2 received, 1 stored, 1 failed",
+        "4 received, 3 stored, 1 failed",
+        "5 received, 3 stored, 2 failed",
+    ]
+
+
+@pytest.mark.parametrize("as_lines", [False, True], ids=["parquet", "lines"])
+def test_a_restored_file_with_an_old_date_is_ingested(spark, feed, topic, folders, as_lines):
+    for symbol, days_old in ((BTC, 0), (ETH, 30)):
+        earlier = set(Path(feed.path).iterdir())
+        if as_lines:
+            Path(feed.path, symbol).write_text(frame(symbol))
+        else:
+            send(feed, frame(symbol))
+        (file,) = set(Path(feed.path).iterdir()) - earlier
+        os.utime(file, (time.time() - days_old * 86400,) * 2)
+        ingest.publish_trades(LineCapture(spark, feed.path) if as_lines else feed, topic, *folders).drain()
+    assert tuples(decode_messages(topic.read()), "symbol") == [(BTC,), (ETH,)]
+
+
+def test_both_variants_store_one_large_file_in_blocks(spark, feed, tmp_path):
+    send(feed, *[frame()] * 2500)
+    main = MainVariant(spark, f"{tmp_path}/main", block_size=1000)
+    stand = StandVariant(spark, f"{tmp_path}/stand", "blocks.trades", block_size=1000)
+    send(main.topic, *[message()] * 2500)
+    Flow([[*main.consumers(), stand.extractor(feed, at(0))]]).drain()
+    blocks = [blocks_by_day(table.read()).first()[1:] for table in (main.serving, stand.table)]
+    # The probe row is a block of its own.
+    assert blocks == [(2500, 3, 1000), (2501, 4, 1000)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_a_backlog_is_stored_whole_in_blocks_of_the_given_size(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    blocks = queries.topic_block_flush(spark, data_dir, block_size=300)
+    assert_same_rows(blocks.select("trade_date", "row_count"), run_sql(expected_sql.SERVED_ROWS_BY_DAY, data_dir))
+    assert blocks.where("largest_block > 300 OR block_count * largest_block < row_count").isEmpty()
+
+
+def test_a_query_over_a_snapshot_leaves_nothing_in_the_catalog(spark, empty_dir):
+    before = spark.catalog.listDatabases(), spark.catalog.listTables()
+    assert queries.feed_to_monthly_table(spark, empty_dir).count() == 1
+    assert (spark.catalog.listDatabases(), spark.catalog.listTables()) == before
+
+
+def test_a_late_frame_reaches_every_store_of_the_main_variant_across_a_compaction(spark, feed, tmp_path):
     MainVariant(spark, f"{tmp_path}/main").flow(feed, at(60)).drain()
     send(feed, *(frame(symbol, "10.0", at(minute)) for symbol in (BTC, ETH, XRP) for minute in (0, 1)))
     MainVariant(spark, f"{tmp_path}/main").flow(feed, at(60)).drain()
     send(feed, frame(BTC, "30.0", at(0)))
-    main = MainVariant(spark, f"{tmp_path}/main")
+    main = MainVariant(spark, f"{tmp_path}/main", table_name="main.trades")
+    serving.compact(main.serving)
     main.flow(feed, at(60)).drain()
 
     assert [store.read().count() for store in (main.topic, main.lake, main.serving)] == [7, 7, 7]
+    assert spark.table("main.trades").count() == 7
     assert tuples(main.mart.read(), "minute", "btc_price", "btc_ma") == [(at(0), 20, 20), (at(1), 10, 15)]
 
 

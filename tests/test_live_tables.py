@@ -1,23 +1,29 @@
 """Stored results are the same however their input is ordered, cut into batches, or interrupted."""
 
+import logging
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 
 from tapeline.plans.marts import expected_sql as marts_sql
 from tapeline.plans.marts import minute, ten_second
+from tapeline.plans.stores import serving
 from tapeline.sources import layouts, snapshot
 from tapeline.sources.tables import Table
 from tapeline.streaming import expected_sql
 from tapeline.streaming.buckets import ClosedCandles, LastHourCounts, LiveSpreads, MinutePrices
 from tapeline.streaming.dedup import DistinctTrades
-from tapeline.streaming.jobs import MicroBatch, StreamJob
+from tapeline.streaming.jobs import Flow, MicroBatch, StreamJob
 from tapeline.streaming.marts import refresh_minute_mart, refresh_ten_second_mart
+from tapeline.streaming.progress import ExtractorProgress
 from tapeline.streaming.sessions import ActivitySessions
 from tapeline.streaming.tickers import IngestCounters, LatestPrices
 from tests import awkward
 from tests.ahead import run_ahead
-from tests.build import BTC, ETH, at, deliver, message, trades
+from tests.build import BTC, ETH, XRP, at, deliver, frame, message, numbered, text_trades, trades
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.faults import crash_before_saving_progress
 
@@ -30,6 +36,7 @@ CASES = {
     ClosedCandles: ("topic_messages", expected_sql.CLOSED_CANDLES),
     LatestPrices: ("topic_messages", expected_sql.LATEST_PRICES),
     IngestCounters: ("feed_frames", expected_sql.COLLECTOR_COUNTERS),
+    ExtractorProgress: ("feed_frames", expected_sql.RUNNING_FRAME_TOTALS),
     DistinctTrades: ("feed_frames", expected_sql.DISTINCT_TRADES),
     LastHourCounts: ("stand_trades", expected_sql.SLIDING_HOUR_COUNTS),
     ActivitySessions: ("crypto_trades", expected_sql.ACTIVITY_SESSIONS),
@@ -102,3 +109,83 @@ def test_a_candle_closes_two_minutes_after_its_end(spark, tmp_path):
     assert tuples(candles.read(), "minute", "high_price") == [(at(0), 1.0), (at(1), 100.5)]
     assert tuples(candles.read(final_by=at(3)), "minute") == [(at(0),)]
     assert tuples(candles.late.read(), "topic_offset", "price") == [(1, 9.0)]
+
+
+def all_coins(price, minute):
+    return [(symbol, price, at(minute)) for symbol in (BTC, ETH, XRP)]
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """A serving table in which every coin has traded once, at 10."""
+    served = Table(spark, f"{tmp_path}/serving", layouts.SERVING)
+    served.append(trades(spark, all_coins(10, 0)), "first")
+    return served
+
+
+@pytest.fixture
+def mart(spark, tmp_path):
+    return Table(spark, f"{tmp_path}/mart", minute.LAYOUT).create()
+
+
+def test_followers_count_no_trade_twice_after_a_compaction(spark, table, mart, tmp_path):
+    sessions = ActivitySessions(spark, f"{tmp_path}/sessions")
+    refresh = refresh_minute_mart(table, mart.path, f"{tmp_path}/refresh", as_of=at(60))
+    followers = Flow([[refresh, sessions.follow(table, f"{tmp_path}/follow")]])
+    followers.drain()
+    serving.compact(table)
+    table.append(trades(spark, [(BTC, 40, at(0))]), "second")
+    for _ in range(2):
+        followers.drain()
+        assert tuples(mart.read(), "btc_price") == [(25,)]
+        assert tuples(sessions.read(), "symbol", "trade_count") == [(BTC, 2), (ETH, 1), (XRP, 1)]
+
+
+def test_a_longer_period_on_an_old_checkpoint_finds_the_earlier_trades(table, mart, tmp_path):
+    for period_hours, mart_rows in ((1, 0), (24, 1), (1, 0)):
+        refresh_minute_mart(table, mart.path, f"{tmp_path}/refresh", as_of=at(300), period_hours=period_hours).drain()
+        assert mart.read().count() == mart_rows
+
+
+def test_the_stands_counts_fall_when_only_the_clock_moves(spark, tmp_path):
+    stand, stored = Table(spark, f"{tmp_path}/stand", layouts.STAND), Table(spark, f"{tmp_path}/10s", ten_second.LAYOUT)
+    stand.append(text_trades(spark, all_coins("10", 0)), "first")
+    for as_of, counts in ((at(1), [(1,)]), (at(300), [(0,)]), (at(3000), [])):
+        refresh_ten_second_mart(stand, stored.path, f"{tmp_path}/refresh", as_of=as_of).drain()
+        assert tuples(stored.read(), "btc_count") == counts
+        assert_same_rows(stored.read(), ten_second.ten_second_mart(stand.read(), as_of))
+
+
+def test_a_running_refresh_follows_a_compaction_and_the_clock(spark, table, mart, tmp_path):
+    times, stop = [at(1)], Event()
+    job = refresh_minute_mart(table, mart.path, f"{tmp_path}/refresh", as_of=lambda: times[-1], interval_seconds=1)
+
+    def wait_for(prices):
+        deadline = time.monotonic() + 120
+        while tuples(mart.read(), "btc_price") != prices:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run_until, stop)
+        try:
+            wait_for([(10,)])
+            serving.compact(table)
+            table.append(trades(spark, [(BTC, 40, at(0))]), "second")
+            wait_for([(25,)])
+            times.append(at(20_000))
+            wait_for([])
+        finally:
+            stop.set()
+        running.result()
+
+
+@pytest.mark.parametrize("kind", [IngestCounters, ExtractorProgress], ids=lambda kind: kind.__name__)
+def test_totals_are_reported_after_each_batch(spark, tmp_path, caplog, kind):
+    feed = Table(spark, f"{tmp_path}/feed", layouts.FRAMES)
+    caplog.set_level(logging.INFO, "tapeline")
+    for payload in (frame(), None):
+        deliver(feed.path, feed.layout, numbered([payload]))
+    kind(spark, f"{tmp_path}/totals").follow(feed, f"{tmp_path}/follow", block_size=1).drain()
+    reports = [record.args for record in caplog.records if record.name == kind.__module__]
+    assert [(batch, row["total_frames"], row["failed_frames"]) for batch, row in reports] == [(0, 1, 0), (1, 2, 1)]

@@ -6,12 +6,17 @@ import pytest
 
 from tapeline.plans.analytics import queries as analytics
 from tapeline.plans.marts import queries as marts
+from tapeline.plans.marts import templates
 from tapeline.plans.marts.minute import minute_mart
+from tapeline.plans.marts.requests import trade_events
 from tapeline.plans.marts.ten_second import ten_second_mart
+from tapeline.plans.models.load_forecast import forecast_hourly_load
 from tapeline.plans.quality import queries as quality
+from tapeline.plans.quality.feed import split_frames
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
-from tests.build import BTC, at, text_trades, trades
+from tests.build import BTC, at, frame, numbered, rows, text_trades, trades
+from tests.compare import tuples
 
 
 @pytest.fixture
@@ -33,10 +38,13 @@ def final_plan(capsys):
         marts.mart_minute,
         marts.mart_10s,
         marts.spread_chart_series,
+        marts.stand_price_chart,
         marts.moving_avg_60,
         analytics.ohlcv_candles,
         analytics.exponential_moving_avg,
         analytics.ma_crossovers,
+        analytics.taker_order_flow,
+        analytics.value_at_risk_backtest,
         quality.trade_number_gaps,
         quality.feed_outages,
     ],
@@ -58,16 +66,50 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_dir, fina
     assert details.count("from_json(") == 1
 
 
+def test_the_minute_mart_needs_four_exchanges(spark, sample_dir, final_plan):
+    tree, _ = final_plan(marts.mart_minute(spark, sample_dir))
+    assert tree.count(" Exchange") <= 4
+
+
+def period_summary(served):
+    with templates.as_view(served) as view:
+        return templates.run_template(served.sparkSession, templates.PERIOD_SUMMARY, view, at(60), 6)
+
+
 @pytest.mark.parametrize(
-    ("layout", "build", "mart"),
-    [(layouts.SERVING, trades, minute_mart), (layouts.STAND, text_trades, ten_second_mart)],
-    ids=["serving", "stand"],
+    ("layout", "build", "job"),
+    [
+        (layouts.SERVING, trades, lambda served: minute_mart(served, at(60), 6)),
+        (layouts.STAND, text_trades, lambda stored: ten_second_mart(stored, at(60), 6)),
+        (layouts.SERVING, trades, period_summary),
+        (layouts.SERVING, trades, lambda served: forecast_hourly_load(served, at(1440).date(), 1).predictions),
+    ],
+    ids=["serving", "stand", "template", "load forecast"],
 )
-def test_folders_before_the_period_are_not_opened(spark, tmp_path, layout, build, mart):
+def test_folders_before_the_period_are_not_opened(spark, tmp_path, layout, build, job):
     table = Table(spark, str(tmp_path), layout)
     table.append(build(spark, [(BTC, "1", at(-2000))]), "old")
     (old_file,) = tmp_path.rglob("part-*")
     table.append(build(spark, [(BTC, "1", at(0))]), "new")
-    expected = mart(table.read(), at(60), 6).collect()
+    expected = tuples(job(table.read()))
     old_file.write_text("Made up for the test: opening this file fails the query.")
-    assert mart(table.read(), at(60), 6).collect() == expected
+    assert tuples(job(table.read())) == expected
+
+
+def test_a_strict_split_reads_each_frame_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    frames = rows(spark, layouts.FRAMES.fields, numbered([frame(), frame(e="other")]))
+    split_frames(frames.mapInArrow(counted, frames.schema), f"{tmp_path}/trades", f"{tmp_path}/rejects", strict=True)
+    assert seen.value == 2
+
+
+def test_trades_are_told_apart_only_in_the_blocks_where_a_period_ends(spark):
+    moments = trades(spark, [(BTC, 1, at(25))]).selectExpr("false AS on_stand", "trade_time AS moment")
+    served = trades(spark, [(BTC, 1, at(minute)) for minute in range(60)])
+    assert tuples(trade_events(moments, served, served.limit(0)), "trades") == [(1,)] * 10 + [(10,)] * 5

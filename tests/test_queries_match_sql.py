@@ -23,6 +23,7 @@ EXPECTED_SQL = {
     marts.mart_10s: marts_sql.TEN_SECOND_MART,
     marts.mart_10s_nan_filled: marts_sql.NAN_FILLED_TEN_SECOND_MART,
     marts.price_chart_series: marts_sql.PRICE_LINES,
+    marts.stand_price_chart: marts_sql.STAND_PRICE_LINES,
     marts.spread_chart_series: marts_sql.SPREAD_LINES,
     marts.kpi_snapshot: marts_sql.MAIN_KPIS,
     marts.kpi_snapshot_10s: marts_sql.STAND_KPIS,
@@ -42,6 +43,8 @@ EXPECTED_SQL = {
     stores.mart_rebuild_from_lake: stores_sql.REBUILT_MINUTE_MART,
     stores.lake_serving_reconciliation: stores_sql.RECONCILIATION,
     stores.serving_backfill_from_lake: stores_sql.BACKFILLED_TRADES,
+    stores.serving_retention: stores_sql.RETENTION_REPORT,
+    stores.lake_to_curated_table: stores_sql.CURATED_ROWS,
     stores.stand_to_serving_table: stores_sql.MIGRATED_TRADES,
     stores.write_serving_table: stores_sql.SERVING_ROWS,
     stores.write_serving_table_monthly: stores_sql.STAND_ROWS_BY_MONTH,
@@ -68,6 +71,9 @@ EXPECTED_SQL = {
     analytics.moving_avg_clock_hour: analytics_sql.CLOCK_HOUR_AVERAGES,
     analytics.exponential_moving_avg: analytics_sql.EXPONENTIAL_AVERAGES,
     analytics.ma_crossovers: analytics_sql.CROSSOVERS,
+    analytics.crossover_backtest: analytics_sql.ROUND_TRIPS,
+    analytics.taker_order_flow: analytics_sql.ORDER_FLOW,
+    analytics.value_at_risk_backtest: analytics_sql.VALUE_AT_RISK,
     analytics.realized_volatility: analytics_sql.DAILY_VOLATILITY,
     analytics.max_drawdown: analytics_sql.DEEPEST_DRAWDOWNS,
     analytics.trade_level_spread: analytics_sql.SPREAD_AT_EACH_TRADE,
@@ -82,9 +88,12 @@ EXPECTED_SQL = {
     streaming.topic_to_raw_lake: streaming_sql.ARCHIVED_MESSAGES,
     streaming.topic_to_serving_table: streaming_sql.SERVED_TRADES,
     streaming.feed_to_monthly_table: streaming_sql.MONTHLY_TABLE,
+    streaming.extractor_running_totals: streaming_sql.RUNNING_FRAME_TOTALS,
     streaming.ingest_counters: streaming_sql.EXTRACTOR_COUNTS,
     streaming.mart_minute_refresh: marts_sql.WEEK_MINUTE_MART,
     streaming.mart_10s_refresh: marts_sql.TEN_SECOND_MART,
+    streaming.dashboard_clock_refresh: streaming_sql.MARTS_AT_EACH_TICK,
+    streaming.serving_table_lifecycle: streaming_sql.ROWS_AT_EACH_STAGE,
     streaming.feed_to_mart_minute: streaming_sql.FEED_MINUTE_MART,
     streaming.feed_to_mart_10s: streaming_sql.FEED_TEN_SECOND_MART,
     streaming.ingest_resume_after_stop: streaming_sql.ROWS_AFTER_EACH_RUN,

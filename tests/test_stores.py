@@ -12,6 +12,7 @@ from tapeline.functions.times import epoch_ns
 from tapeline.operators.verdicts import FaultyRow
 from tapeline.plans.quality.feed import split_frames
 from tapeline.plans.stores import lake, serving
+from tapeline.plans.stores.curation import CuratedTrades
 from tapeline.plans.stores.rollup import MinuteRollup
 from tapeline.sources import layouts, snapshot
 from tapeline.sources.daily import DailyTable
@@ -20,7 +21,7 @@ from tapeline.sources.lake import read_lake, read_legacy_files
 from tapeline.sources.tables import Table
 from tests.build import BTC, ETH, NAN, XRP, at, frame, message, numbered, rows, text_trades, trades
 from tests.compare import tuples
-from tests.faults import crash_while_moving_files
+from tests.faults import crash_before_showing_a_batch
 
 NEW_YEAR = datetime(2025, 1, 1)
 LAST_MOMENT = datetime(2024, 12, 31, 23, 59, 59, 999_000)
@@ -82,7 +83,7 @@ def test_a_second_rebuild_leaves_the_same_mart(spark, tmp_path):
 
 def test_a_rewritten_serving_table_has_ordered_files_per_day(spark, sample_dir, tmp_path):
     table = serving.rewrite(snapshot.read(spark, sample_dir, "crypto_trades"), str(tmp_path))
-    days = list(Path(table.folder).glob("trade_date=*"))
+    days = list(Path(table.folder).glob("*/trade_date=*"))
     assert len(days) > 10
     for day in days:
         stored = [row for file in sorted(day.glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]
@@ -97,7 +98,7 @@ def test_an_interrupted_or_repeated_backfill_adds_no_row_twice(spark, tmp_path):
     held = [(BTC, NAN, 1.0, at(0))] * 2 + [(ETH, 2.0, 1.0, at(0))] * 2
     held += [(XRP, 3.0, 1.0, NEW_YEAR), (XRP, None, 1.0, at(0))]
     lake_rows = rows(spark, serving.INCOMPLETE_LAKE_ROWS.fields, [("file", *trade) for trade in held])
-    with crash_while_moving_files(), pytest.raises(OSError):
+    with crash_before_showing_a_batch(), pytest.raises(OSError):
         serving.backfill(lake_rows, table.path, f"{tmp_path}/rejects")
     for _ in range(2):
         serving.backfill(lake_rows, table.path, f"{tmp_path}/rejects")
@@ -105,6 +106,44 @@ def test_an_interrupted_or_repeated_backfill_adds_no_row_twice(spark, tmp_path):
     assert tuples(Table(spark, f"{tmp_path}/rejects", serving.INCOMPLETE_LAKE_ROWS).read()) == [("file", *held[-1])]
 
 
+def test_a_compaction_gives_way_to_a_concurrent_append(spark, tmp_path):
+    table, cluster = Table(spark, str(tmp_path), layouts.SERVING), Table.clustered
+    table.append(trades(spark, [(BTC, 1, at(0))]), "first")
+
+    def append_meanwhile(_, given):
+        table.append(trades(spark, [(ETH, 1, at(0))]), "second")
+        return cluster(table, given)
+
+    with patch.object(Table, "clustered", append_meanwhile), pytest.raises(RuntimeError, match="Another writer"):
+        serving.compact(table)
+    assert tuples(table.read(), "symbol") == [(BTC,), (ETH,)]
+
+
+def test_an_interrupted_or_repeated_expiry_loses_no_trade_and_archives_none_twice(spark, tmp_path):
+    table, archive = Table(spark, f"{tmp_path}/table", layouts.SERVING), Table(spark, f"{tmp_path}/lake", layouts.LAKE)
+    table.append(trades(spark, [*[(BTC, NAN, at(-1))] * 3, (ETH, 1, at(0, -0.001)), (XRP, 1, at(0))]), "load")
+    archive.append(trades(spark, [(BTC, NAN, at(-1)), *[(ETH, 1, at(0, -0.001))] * 2]), "load")
+    for crash in (crash_before_showing_a_batch(), patch.object(Table, "replace", side_effect=OSError)):
+        with crash, pytest.raises(OSError):
+            serving.expire(table, archive, at(60), keep_hours=1)
+        assert table.read().count() == 5
+    for _ in range(2):
+        serving.expire(table, archive, at(60), keep_hours=1)
+        assert tuples(table.read(), "symbol") == [(XRP,)]
+        assert tuples(archive.read(), "symbol") == [(BTC,)] * 3 + [(ETH,)] * 2
+    assert len(table.versions()) == 1
+
+
+def test_a_second_curation_adds_nothing_and_the_quarantine_keeps_original_values(spark, tmp_path):
+    sound = [("a", symbol, price, 1.0, at(0)) for symbol, price in [(BTC, 100.0)] * 3 + [("btcusdt\t", 105.0)]]
+    faulty = {("b", " btcUSDT", 106.0, 1.0, at(9)): "wild_price", ("c", "eth", None, 1.0, None): "incomplete"}
+    curated = CuratedTrades(spark, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    for _ in range(2):
+        curated.rebuild(rows(spark, serving.INCOMPLETE_LAKE_ROWS.fields, [*sound, *faulty]))
+    assert tuples(curated.clean.read(), "symbol", "price") == [(BTC, 100)] * 3 + [(BTC, 105)]
+    assert tuples(curated.quarantine.read()) == [(*row, verdict) for row, verdict in faulty.items()]
+
+
 def test_a_migration_sets_rows_aside_unchanged_or_fails_when_strict(spark, tmp_path):
     folders = f"{tmp_path}/serving", f"{tmp_path}/rejects"
     readable = [(BTC, " -1e1 ", at(0)), ("TEST", "1", at(0)), ("", "2", at(0))]

@@ -2,6 +2,8 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,12 +13,12 @@ from tapeline.operators.bars import add_up
 from tapeline.operators.filters import since
 from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, versions
+from tapeline.sources.catalog import CatalogTable
 from tapeline.sources.daily import DailyTable
-from tapeline.sources.monthly import MonthlyTable
 from tapeline.sources.tables import Table
 from tests.build import BTC, ETH, at, deliver, rows, text_trades, trades
 from tests.compare import tuples
-from tests.faults import crash_while_moving_files
+from tests.faults import crash_before_showing_a_batch
 
 DAY = 1440
 
@@ -42,14 +44,37 @@ def test_an_append_counts_once_per_label(spark, table):
     assert prices_in(table) == [1, 1, 2, 2]
 
 
-def test_a_retry_completes_a_half_visible_append(spark, table):
-    with crash_while_moving_files(), pytest.raises(OSError):
+def test_an_append_is_seen_whole_or_not_at_all(spark, table):
+    with crash_before_showing_a_batch(), pytest.raises(OSError):
         table.append(priced(spark, 1, 2, 3), "batch")
-    assert len(prices_in(table)) == 1
+    assert prices_in(table) == []
     table.append(priced(spark, 1, 2, 3), "batch")
     assert prices_in(table) == [1, 2, 3]
 
 
+def scattered(spark):
+    """6,400 trades of four days in 64 partitions, each of which has some of every day."""
+    day = "timestamp_ntz '2025-01-01 00:00:00' + make_dt_interval(int(id % 4))"
+    return spark.range(6400, numPartitions=64).selectExpr("'A' symbol", "1d price", "1d quantity", f"{day} trade_time")
+
+
+def test_an_append_from_many_tasks_makes_one_file_per_day_and_leaves_nothing_behind(spark, table):
+    table.append(scattered(spark), "batch")
+    assert len(table.read().inputFiles()) == 4
+    assert list(Path(table.path, "_staging").iterdir()) == []
+
+
+def test_an_append_makes_as_many_file_system_calls_for_many_files_as_for_few(spark, table):
+    calls = []
+    system = table._files._system
+    for label, block_size in (("few", None), ("many", 100)):
+        table._files._system = Mock(wraps=system)
+        table.append(scattered(spark), label, block_size)
+        calls.append([name for name, _, _ in table._files._system.method_calls])
+    assert len(table.read().inputFiles()) == 4 + 64
+    assert calls[0] == calls[1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(priced(spark, 1))
     failing = spark.range(8).selectExpr(
@@ -92,6 +117,15 @@ def test_a_flat_export_can_be_read_by_period_but_not_appended_to(spark, table):
         table.append(priced(spark, 3), "batch")
 
 
+def test_day_folders_from_another_writer_can_be_read_and_rewritten(spark, table):
+    table.layout.with_folders(priced(spark, 1, 2)).write.mode("append").partitionBy("trade_date").parquet(table.path)
+    with pytest.raises(ValueError, match="Rewrite it first"):
+        table.append(priced(spark, 3), "batch")
+    table.replace(table.read())
+    table.append(priced(spark, 3), "batch")
+    assert prices_in(table) == [1, 2, 3]
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     daily = DailyTable(spark, str(tmp_path), layouts.MINUTE_TOTALS, "minute")
     assert daily.read().collect() == []
@@ -114,12 +148,13 @@ def test_a_version_stays_while_it_holds_the_newest_copy_of_any_day(spark, tmp_pa
 
 
 def test_the_monthly_table_is_visible_to_sql_and_starts_over_without_deleting(spark, tmp_path):
-    monthly = MonthlyTable(spark, "lifecycle.trades", str(tmp_path / "it's a table")).create()
+    monthly = CatalogTable(spark, "lifecycle.trades", str(tmp_path / "it's a table"), layouts.STAND).create()
     monthly.append(text_trades(spark, [(BTC, "1", datetime(2024, 12, 31)), (ETH, "x", at(0))]), "batch")
     files = [file.removeprefix("file://").replace("%20", " ") for file in monthly.read().inputFiles()]
     assert tuples(spark.table(monthly.create().name), "yyyymm", "price") == [(202412, "1"), (202501, "x")]
 
-    monthly.recreate().append(text_trades(spark, [(BTC, "2", at(0))]), "batch")
+    monthly.clear()
+    monthly.append(text_trades(spark, [(BTC, "2", at(0))]), "batch")
     assert tuples(spark.table(monthly.name), "yyyymm", "price") == [(202501, "2")]
     assert all(map(os.path.exists, files))
 
@@ -127,9 +162,9 @@ def test_the_monthly_table_is_visible_to_sql_and_starts_over_without_deleting(sp
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     spark.range(1).select(F.lit(1).alias("precious")).write.saveAsTable("default.managed")
     with pytest.raises(ValueError, match="not an external table"):
-        MonthlyTable(spark, "default.managed", str(tmp_path)).recreate()
+        CatalogTable(spark, "default.managed", str(tmp_path), layouts.STAND).clear()
     with pytest.raises(ValueError, match="database.table"):
-        MonthlyTable(spark, "default.managed PURGE", str(tmp_path))
+        CatalogTable(spark, "default.managed PURGE", str(tmp_path), layouts.STAND)
     assert spark.table("default.managed").count() == 1
 
 
