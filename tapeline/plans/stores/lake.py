@@ -21,6 +21,8 @@ MANIFEST = Layout(
     order_by=("first_time",),
 )
 
+MAX_STRAY_FILES = 10_000
+
 
 class RowCountMismatch(RuntimeError):
     """A rewritten store doesn't hold as many rows as its source."""
@@ -81,12 +83,17 @@ def write_manifest(lake_rows: DataFrame, manifest_dir: str) -> Table:
     return manifest
 
 
-def objects_for_month(manifest: DataFrame, year: int, month: int) -> list[str]:
-    """What a replay must open in the legacy lake that a manifest describes: the month's folder, and stray files."""
+def objects_for_month(manifest: DataFrame, year: int, month: int, max_strays: int = MAX_STRAY_FILES) -> list[str]:
+    """What a replay must open in the legacy lake that a manifest describes: the month's folder, and stray files.
+
+    If there are more than ``max_strays`` of those, their whole folders are named instead.
+    """
     start, end = _month_bounds(year, month)
-    folder, name = f"{year:04d}/{month:02d}/", F.col("object_name")
+    name = F.col("object_name")
     overlapping = manifest.where((F.col("first_time") < instant(end)) & (F.col("last_time") >= instant(start)))
-    places = overlapping.select(F.when(name.startswith(folder), folder).otherwise(name)).distinct()
+    is_stray = ~name.startswith(f"{year:04d}/{month:02d}/")
+    by_name = is_stray & (overlapping.where(is_stray).count() <= max_strays)
+    places = overlapping.select(F.when(by_name, name).otherwise(F.regexp_replace(name, "[^/]+$", ""))).distinct()
     return sorted(place for (place,) in places.collect())
 
 

@@ -53,6 +53,7 @@ def test_the_manifest_narrows_a_replay_to_the_files_that_matter(spark, legacy_ro
         assert lake.objects_for_month(manifest, *month) == names
         opened = read_legacy_files(spark, [f"{tmp_path}/legacy/{name}" for name in names])
         assert tuples(lake.replay_month(opened, *month)) == tuples(lake.replay_month(legacy_rows, *month))
+    assert lake.objects_for_month(manifest, 2024, 12, max_strays=0) == ["2025/01/"]
 
 
 def test_compaction_refiles_every_row_once_however_often_it_runs(spark, legacy_rows, tmp_path):
