@@ -38,7 +38,7 @@ class ByteBpe:
         self._split_pattern = split_pattern
 
     def encode(self, text: Column | str = "text") -> Column:
-        """The ids of a text, none for an empty one. The spelling of a special token is ordinary text."""
+        """The ids of a text, none for a null or empty one. The spelling of a special token is ordinary text."""
         model, pattern = self._model, self._split_pattern
         return map_values(lambda texts: _codec(model.value).encode(texts, pattern), "array<int>", whole_text(text))
 
@@ -48,7 +48,7 @@ class ByteBpe:
         return map_values(lambda lists: _codec(model.value).decode(lists), "binary", ids)
 
     def encode_documents(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``ids`` and ``n_tokens``."""
+        """Per row, repeated or not: ``doc_id``, ``ids`` and ``n_tokens``. Other columns are ignored."""
         return docs.select("doc_id", self.encode().alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

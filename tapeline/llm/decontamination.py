@@ -31,15 +31,16 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
     """Per row: ``doc_id``, ``n_words``, ``hit_words``, ``items`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. ``hit_words`` holds the positions, from 0, of the words inside
-    any occurrence of a window; ``items`` the ids of those windows' items, sorted as text. A text without
-    words has no hits and an item without words no windows. An item with a null id hits but isn't listed.
+    any occurrence of a window; ``items`` the ids of those windows' items, sorted as text. A null or
+    wordless text has no hits and such an item no windows. An item with a null id hits but isn't listed. Repeated
+    rows get equal reports, an empty table none, and other columns are ignored.
     """
     found = _matches(docs, benchmark, window_words)
     return docs.select("doc_id", document_key()).join(materialize(found, "matches"), "key").drop("key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that aren't contaminated, unchanged."""
+    """The rows that aren't contaminated, with all their columns. Exactly one hit in 20 words contaminates."""
     return without(docs, _matches(docs, benchmark, window_words).where("contaminated"))
 
 

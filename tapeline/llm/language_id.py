@@ -64,7 +64,8 @@ def train(
 ) -> LanguageModel:
     """Fit on at most ``sample_bytes`` of text for each value of ``lang`` that isn't null.
 
-    ``vocabulary`` is the content of a SentencePiece model, of which only the pieces are used.
+    ``vocabulary`` is the content of a SentencePiece model, of which only the pieces are used. Repeated rows count
+    once, and an empty table teaches no language.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample_bytes, per_label=True)
     labels, pieces = sample.select("label").distinct(), len(vocabulary_pieces(vocabulary))
@@ -80,7 +81,8 @@ def train(
 def language(model: LanguageModel, text: Column | str = "text") -> Column:
     """A struct of the likeliest ``lang``, the first by name among equals, and its posterior ``score``; priors are even.
 
-    A text without a letter is "und" with score 0, as is every text if the model has learnt no language.
+    A null text or one without a letter is "und" with score 0, as is every text if the model has learnt no language.
+    All words count, however long the text is.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     guess = "struct<lang: string, score: double>"

@@ -52,7 +52,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Positions count code points from 0, with the end excluded. Seeds are the leftmost matches of each kind that
     pass its check, so seeds of different kinds may overlap. Discovered identifiers come last and overlap nothing;
-    once trusted, one is reported wherever it occurs. A text without any has an empty list.
+    once trusted, one is reported wherever it occurs. A text without any, such as a null one, has an empty list.
+    Repeated rows get equal spans and add no support. An empty table gives no rows, and other columns are ignored.
     """
     return _spans(docs, bootstrap).select("key.doc_id", "spans")
 
@@ -60,7 +61,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All documents, with each span replaced by its kind, as in "[EMAIL]". ``n_chars``, if any, follows.
 
-    Overlapping spans become one mark, named after the first.
+    Overlapping spans become one mark, named after the first. A null text stays null, and all other columns pass.
     """
 
     def mark(span: Column, covered: Column) -> Column:

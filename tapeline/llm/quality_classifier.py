@@ -56,7 +56,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_bytes: int = SAMPLE_BYTE
     """Fit on at most ``sample_bytes`` of the documents that ``labels`` (``doc_id``, ``label``) marks 1 for good or 0.
 
     ``cost`` is the weight of the hinge loss. Without labels every text scores 0.5, and with one class only,
-    its smoothed share.
+    its smoothed share. Null labels are left out, and repeated rows count once.
     """
     sample = labelled_sample(docs, labels, sample_bytes)
     rows = sample.select("lot", "label", map_values(ngram_features, "array<int>", "text").alias("features")).toArrow()
@@ -65,13 +65,13 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_bytes: int = SAMPLE_BYTE
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
-    """The probability that a text is good. One without known n-grams, such as an empty one, gets the bias's."""
+    """The probability that a text is good. One without known n-grams, like a null or empty one, gets the bias's."""
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_values(lambda texts: shared.value.probabilities(texts), "double", whole_text(text))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that score ``min_score`` or more."""
+    """The rows whose whole text scores ``min_score`` or more, with all their columns and repeats."""
     scored = docs.select(F.struct("*").alias("row"), quality_score(model).alias("score"))
     return scored.where(F.col("score") >= min_score).select("row.*")
 

@@ -60,8 +60,9 @@ def quality_report(
     """Per row: ``doc_id``, the counts of :func:`text_counts`, ``base_failed``, ``kept``, ``broken_rules`` and ``key``.
 
     ``docs`` also needs ``lang`` and ``source``; null is a value like any other there. A document fails the base
-    if it has under 50 words, as an empty one does, or over half of them are repeated. Otherwise it is kept unless
+    if it has under 50 words, as a null one does, or over half of them are repeated. Otherwise it is kept unless
     a signal lies over ``spreads`` interquartile ranges beyond its group's quartiles; on a fence is inside.
+    Repeated rows all count and get equal verdicts. An empty table gives no rows, and other columns are ignored.
     """
     group = F.struct("lang", "source").alias("group")
     counts = materialize(text_counts(docs.select(document_key(), group, "text")), "text-counts")

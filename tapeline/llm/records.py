@@ -64,7 +64,8 @@ class TextEncoder:
 def write_records(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, shards: int | None = None) -> None:
     """Write one record per row, its ids followed by ``end_id``, into a new dataset in ascending order of ``doc_id``.
 
-    Null ids come first, and rows with equal ids go by a hash of their text. An empty text is just its end id.
+    Null ids come first, rows with equal ids go by a hash of their text, and repeated rows are all written. A null or
+    empty text is just its end id, and an empty table an empty dataset. Other columns are ignored.
     ``shards`` is the number of files and of tasks; by default it is that of the session's shuffle partitions.
     """
     spark = docs.sparkSession

@@ -75,7 +75,8 @@ def train(
     """Fit on at most ``sample_bytes`` of the documents that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
     The bound also bounds the model. ``penalty`` is the price of a unit of weight, which lets few n-grams
-    explain many documents. Without toxic examples every text scores near 0.
+    explain many documents. Without toxic examples every text scores 0. Null labels are left out, and repeated
+    rows count once.
     """
     sample = labelled_sample(docs, labels, sample_bytes)
     rows = sample.select("lot", "label", map_values(split_sentences, _SENTENCES, "text").alias("bag")).toArrow()
@@ -87,7 +88,7 @@ def toxicity(model: ToxicityModel, text: Column | str = "text", min_sentence_sco
     """A struct of the text's ``score`` and its offending ``sentences``, each with ``start``, ``end`` and ``score``.
 
     Positions count code points from 0, with the end excluded. If only the sentences together reach
-    ``min_sentence_score``, the worst one is listed, or all that tie. A text without words scores 0.
+    ``min_sentence_score``, the worst one is listed, or all that tie. A null or wordless text scores 0.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_values(lambda texts: shared.value.judge(texts, min_sentence_score), _VERDICT, whole_text(text))
