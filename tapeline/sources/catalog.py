@@ -15,18 +15,16 @@ class CatalogTable(Table):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"Expected a name like database.table, got {name!r}.")
         super().__init__(spark, path, layout)
-        self.name = name
-
-    def create(self) -> "CatalogTable":
-        """Make the database and the table if they are absent, keeping any rows that are already stored."""
-        super().create()
-        self._announce()
-        return self
+        self.name, self._location = name, None
 
     def _announce(self) -> None:
-        # Made absolute, or the catalog would look in its warehouse folder.
+        """Make the database and the table if they are absent, and point the table at the current folder."""
         location = self._files.absolute(self.folder).replace("\\", "\\\\").replace("'", "\\'")
-        if not self.spark.catalog.tableExists(self.name):
+        if location == self._location:
+            # This only forgets the table's files. REFRESH TABLE would list them all again after every batch.
+            state = self.spark._jsparkSession.sessionState()
+            state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self.name))
+        elif not self.spark.catalog.tableExists(self.name):
             # Such a table finds its folders itself, so the catalog needn't hold an entry for every batch.
             session = self.spark.newSession()
             session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
@@ -39,6 +37,7 @@ class CatalogTable(Table):
             raise ValueError(f"{self.name} is not an external table; the catalog would own and could delete its files.")
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+        self._location = location
 
 
 def open_table(spark: SparkSession, path: str, layout: Layout, name: str | None = None) -> Table:

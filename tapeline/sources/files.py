@@ -50,10 +50,7 @@ class Files:
             self._system.delete(self._path(path), True)
             self._own_folders.remove(path)
 
-    def touch(self, path: str) -> None:
-        self.write(path, b"")
-
-    def write(self, path: str, content: bytes) -> None:
+    def write(self, path: str, content: bytes = b"") -> None:
         """Write a small file that must not exist yet."""
         stream = self._system.create(self._path(path), False)
         stream.write(content)

@@ -38,6 +38,7 @@ class Table(VersionedFolder):
     def create(self) -> "Table":
         """Make the table, empty, if it is absent."""
         self._files.make_folder(self.path)
+        self._announce()
         return self
 
     def read(self) -> DataFrame:
@@ -52,13 +53,12 @@ class Table(VersionedFolder):
     def stream(self, block_size: int | None = None) -> DataFrame:
         """All rows, oldest files first. A micro-batch takes whole files, of about ``block_size`` rows per task."""
         reader = file_stream(self.spark, block_size, _BYTES_PER_ROW).schema(self._stored_schema)
-        folder = self.folder
-        is_flat = not self.layout.folders or self._files.is_file(folder)
-        return reader.parquet(folder, recursiveFileLookup=is_flat).drop(BATCH)
+        is_flat = not self.layout.folders or self._files.is_file(self.path)
+        return reader.parquet(self.folder, recursiveFileLookup=is_flat).drop(BATCH)
 
     def append(self, rows: DataFrame, label: str, block_size: int | None = None) -> None:
         """Add rows once per label, in few files per folder, each of at most ``block_size`` rows."""
-        if not self._files.exists(f"{self.folder}/{BATCH}={label}"):
+        if not self._has_taken(label):
             self.stage(rows, label, block_size)
             self.release(label)
         self._announce()
@@ -70,7 +70,7 @@ class Table(VersionedFolder):
             raise ValueError(f"{folder} has rows outside any batch, which an append would hide. Rewrite it first.")
         attempt = f"{folder}/_staging/{label}.{uuid.uuid4().hex}"
         self._write(self.by_folder(rows), attempt, block_size)
-        self._files.touch(f"{attempt}/{COMMITTED}")
+        self._files.write(f"{attempt}/{COMMITTED}")
 
     def release(self, label: str) -> None:
         """Show the rows that were staged under a label, if they still wait."""
@@ -117,6 +117,12 @@ class Table(VersionedFolder):
         folders = (f"{folder.name} {folder.sql_type}" for folder in self.layout.folders)
         return ", ".join([self.layout.fields, f"{BATCH} string", *folders])
 
+    def _has_taken(self, label: str) -> bool:
+        """Whether a batch came since the table was last emptied, even if a compaction has merged it by now."""
+        lives = [self.path, *self.versions()]
+        emptied = max((number for number, folder in enumerate(lives) if folder.endswith("_empty")), default=0)
+        return any(self._files.exists(f"{folder}/{BATCH}={label}") for folder in lives[emptied:])
+
     def _announce(self) -> None:
         """Called after every change, for a table that others must be told about."""
 

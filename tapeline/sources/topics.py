@@ -38,9 +38,7 @@ class KafkaTopic:
     life = FIRST_LIFE
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
-        self.spark = spark
-        self.servers = servers
-        self.name = name
+        self.spark, self.servers, self.name = spark, servers, name
 
     def create(self) -> "KafkaTopic":
         """Nothing to do: the broker makes the topic when it is first used."""

@@ -61,7 +61,7 @@ class VersionedFolder:
         except BaseException:
             self._files.discard(folder)
             raise
-        self._files.touch(f"{folder}/{COMMITTED}")
+        self._files.write(f"{folder}/{COMMITTED}")
         for superseded in self._superseded(earlier[:-GRACE_VERSIONS]):
             self._files.discard(superseded)
 

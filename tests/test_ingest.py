@@ -74,6 +74,15 @@ def test_the_lake_keeps_unfit_objects_and_stores_a_crashed_batch_once(spark, top
     assert tuples(Table(spark, folders[0], layouts.REJECTED_MESSAGES).read()) == [(3, 3, at(0), "[]", "malformed")]
 
 
+def test_a_batch_that_is_retried_after_a_compaction_is_not_stored_again(spark, topic, folders, tmp_path):
+    table = Table(spark, f"{tmp_path}/serving", layouts.SERVING)
+    send(topic, message(BTC))
+    crash_before_saving_progress(ingest.fill_serving_table(topic, table.path, *folders))
+    serving.compact(table)
+    ingest.fill_serving_table(topic, table.path, *folders).drain()
+    assert tuples(table.read(), "symbol") == [(BTC,)]
+
+
 def test_a_strict_consumer_stops_at_the_block_with_an_invalid_message(spark, topic, folders, tmp_path):
     table = Table(spark, f"{tmp_path}/serving", layouts.SERVING)
     send(topic, message(BTC))
