@@ -17,6 +17,11 @@ class CatalogTable(Table):
         super().__init__(spark, path, layout)
         self.name, self._location = name, None
 
+    def recreate(self) -> None:
+        """Drop the table, which creating it has shown to be external, and make it anew, empty."""
+        self.spark.sql(f"DROP TABLE {self.create().name}")
+        self.clear()
+
     def _announce(self) -> None:
         """Make the database and the table if they are absent, and point the table at the current folder."""
         location = self._files.absolute(self.folder).replace("\\", "\\\\").replace("'", "\\'")

@@ -33,15 +33,16 @@ def extract_to_table(
 ) -> StreamJob:
     """Prepare the table now, and return the job that loads the feed into it and logs its running totals.
 
-    A fresh start empties the table and reads the feed from its beginning. Otherwise
+    A fresh start drops and recreates the table and reads the feed from its beginning. Otherwise
     the job continues where it stopped. Each life of the table gets one probe row.
     """
     rejects = Table(feed.spark, rejects_dir, layouts.REJECTED_FRAMES).create()
-    table.create()
     if fresh_start:
-        table.clear()
+        table.recreate()
         rejects.clear()
-    elif log.isEnabledFor(logging.INFO):
+    else:
+        table.create()
+    if log.isEnabledFor(logging.INFO):
         log.info("%s holds %d rows", table.name, feed.spark.table(table.name).count())
     table.append(probe_row(feed.spark, probe_time), "probe")
     totals = _RunningTotals(table, rejects)

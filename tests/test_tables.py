@@ -153,7 +153,7 @@ def test_the_monthly_table_is_visible_to_sql_and_starts_over_without_deleting(sp
     files = [file.removeprefix("file://").replace("%20", " ") for file in monthly.read().inputFiles()]
     assert tuples(spark.table(monthly.create().name), "yyyymm", "price") == [(202412, "1"), (202501, "x")]
 
-    monthly.clear()
+    monthly.recreate()
     monthly.append(text_trades(spark, [(BTC, "2", at(0))]), "batch")
     assert tuples(spark.table(monthly.name), "yyyymm", "price") == [(202501, "2")]
     assert all(map(os.path.exists, files))
@@ -162,7 +162,7 @@ def test_the_monthly_table_is_visible_to_sql_and_starts_over_without_deleting(sp
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     spark.range(1).select(F.lit(1).alias("precious")).write.saveAsTable("default.managed")
     with pytest.raises(ValueError, match="not an external table"):
-        CatalogTable(spark, "default.managed", str(tmp_path), layouts.STAND).clear()
+        CatalogTable(spark, "default.managed", str(tmp_path), layouts.STAND).recreate()
     with pytest.raises(ValueError, match="database.table"):
         CatalogTable(spark, "default.managed PURGE", str(tmp_path), layouts.STAND)
     assert spark.table("default.managed").count() == 1
