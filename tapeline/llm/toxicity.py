@@ -79,8 +79,7 @@ def train(
     rows count once.
     """
     sample = labelled_sample(docs, labels, sample_bytes)
-    rows = sample.select("lot", "label", map_values(split_sentences, _SENTENCES, "text").alias("bag")).toArrow()
-    rows = rows.sort_by([("lot", "ascending"), ("label", "ascending")])
+    rows = sample.select("label", map_values(split_sentences, _SENTENCES, "text").alias("bag")).toArrow()
     return fit(rows["bag"].combine_chunks(), rows["label"].to_numpy() > 0, penalty)
 
 
