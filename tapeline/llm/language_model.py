@@ -44,9 +44,9 @@ class Estimator:
     vocabulary: int
     context_prior: float
 
-    def log_probabilities(self, texts: pa.Array, fetched: pa.ListArray) -> pa.Array:
-        """Each text's log10 probability, where P(w | h) = (c(h w) + prior * P(w | h without its first)) / (c(h) + prior)."""
-        tokens, (rare, rare_counts) = Tokens.of(texts), fetched.flatten().flatten()
+    def log_probabilities(self, tokens: Tokens, fetched: pa.ListArray) -> np.ndarray:
+        """Each text's log10 probability. P(w | h) is (c(h w) + prior * P(w | the end of h)) / (c(h) + prior)."""
+        rare, rare_counts = fetched.flatten().flatten()
         rare_levels = bloom.levels_of(rare_counts.to_numpy())
 
         def levels_within(ngrams: np.ndarray, at_most: np.ndarray) -> np.ndarray:
@@ -61,8 +61,9 @@ class Estimator:
             # An n-gram is no more frequent than its two parts, which saves probes and removes most false positives.
             contexts = np.roll(levels, 1) * fits
             levels = levels_within(ngrams, np.minimum(contexts, levels)) * fits
-            probabilities = (bloom.counts_of(levels) + self.context_prior * probabilities) / (bloom.counts_of(contexts) + self.context_prior)
-        return pa.array(sums_of(np.log10(probabilities), tokens.offsets))
+            smoothed = bloom.counts_of(levels) + self.context_prior * probabilities
+            probabilities = smoothed / (bloom.counts_of(contexts) + self.context_prior)
+        return sums_of(np.log10(probabilities), tokens.offsets)
 
     def absent_ngrams(self, texts: pa.Array) -> pa.ListArray:
         """Each text's n-grams that the filter doesn't hold."""
@@ -95,8 +96,8 @@ def train(
     counts = count_ngrams(docs, order)
     entries = counts.census.sum(axis=0) * np.arange(counts.census.shape[1])
     least_level = _least_level_that_fits(entries, max_filter_bytes * 8 // bloom.BITS_PER_ENTRY)
-    words = _build_filter(counts, least_level, bloom.words_for(int(entries[least_level:].sum())))
-    estimator = Estimator(bloom.LogFrequencyFilter(words), least_level, order, counts.tokens, counts.vocabulary, context_prior)
+    built = _build_filter(counts, least_level, bloom.words_for(int(entries[least_level:].sum())))
+    estimator = Estimator(built, least_level, order, counts.tokens, counts.vocabulary, context_prior)
     return BloomLanguageModel(counts, docs.sparkSession.sparkContext.broadcast(estimator))
 
 
@@ -109,20 +110,21 @@ def score(docs: DataFrame, model: BloomLanguageModel, max_broadcast_words: int =
     """
     counts, estimator = model.counts, model.estimator
     least_count = int(bloom.LEAST_COUNTS[_least_level_that_fits(counts.census[0], max_broadcast_words)])
-    by_frequent_words = map_values(
-        _frequent_word_scorer(counts, least_count), "struct<n_tokens: long, total: double, rare: array<long>>", "text"
-    )
-    scored = _with_fetched_ngrams(docs, model).select(
-        F.monotonically_increasing_id().alias("row"),
-        "key.doc_id",
-        map_values(lambda *columns: estimator.value.log_probabilities(*columns), "double", "text", "fetched").alias("score"),
-        by_frequent_words.alias("words"),
-    )
-    scored = materialize(scored.select("row", "doc_id", "score", "words.*"), "scores")
+    score_words = _frequent_word_scorer(counts, least_count)
+
+    def score_slice(texts: pa.Array, fetched: pa.ListArray) -> pa.StructArray:
+        tokens = Tokens.of(texts)
+        columns = score_words(tokens) | {"score": estimator.value.log_probabilities(tokens, fetched)}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    figures = "struct<n_tokens: long, total: double, rare: array<long>, score: double>"
+    scored = _with_fetched_ngrams(docs, model).withColumn("found", map_values(score_slice, figures, "text", "fetched"))
+    scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "key.doc_id", "found.*"), "scores")
 
     rare_counts = materialize(counts.rows(1, below=least_count), "rare-words")
     rare = scored.select("row", F.explode("rare").alias("ngram")).join(rare_counts, "ngram")
-    gains = rare.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("count") / WORD_PRIOR)).alias("gain"))
+    gain = F.sum(F.log10(1 + F.col("count") / WORD_PRIOR))
+    gains = rare.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"))
     frequent = scored.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).drop("rare")
     return frequent.join(gains, "row", "left").select(
         *("doc_id", "n_tokens", "score"),
@@ -140,7 +142,7 @@ def _least_level_that_fits(sizes: np.ndarray, room: int) -> int:
     return max(1, int((np.cumsum(sizes[::-1]) > room).sum()))
 
 
-def _build_filter(counts: NgramCounts, least_level: int, size: int) -> np.ndarray:
+def _build_filter(counts: NgramCounts, least_level: int, size: int) -> bloom.LogFrequencyFilter:
     """Tasks set the bits of their keys and unite them page by page; only the finished filter is collected."""
 
     def set_bits(keys: pa.Array, numbers: pa.Array) -> pa.RecordBatch:
@@ -163,7 +165,7 @@ def _build_filter(counts: NgramCounts, least_level: int, size: int) -> np.ndarra
     pages = np.zeros((size // _PAGE_WORDS + 1, _PAGE_WORDS), np.uint64)
     for page, words in materialize(united, "filter").toLocalIterator():
         pages[page] = np.frombuffer(words, np.uint64)
-    return pages.ravel()[:size]
+    return bloom.LogFrequencyFilter(pages.ravel()[:size])
 
 
 def _with_fetched_ngrams(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
@@ -173,23 +175,23 @@ def _with_fetched_ngrams(docs: DataFrame, model: BloomLanguageModel) -> DataFram
     if least_count == 1:
         return texts.withColumn("fetched", F.array().cast("array<struct<ngram: long, count: long>>"))
     absent = map_values(lambda part: estimator.value.absent_ngrams(part), "array<long>", "text")
-    wanted = texts.select("key", absent.alias("absent")).select("key", F.explode(F.array_distinct("absent")).alias("ngram"))
+    wanted = texts.withColumn("absent", absent).select("key", F.explode(F.array_distinct("absent")).alias("ngram"))
     found = wanted.join(model.counts.rows(model.counts.order, below=least_count), "ngram").groupBy("key")
-    return texts.join(materialize(found.agg(F.collect_set(F.struct("ngram", "count")).alias("fetched")), "fetched"), "key", "left")
+    fetched = found.agg(F.collect_set(F.struct("ngram", "count")).alias("fetched"))
+    return texts.join(materialize(fetched, "fetched"), "key", "left")
 
 
-def _frequent_word_scorer(counts: NgramCounts, least_count: int) -> Callable[[pa.Array], pa.StructArray]:
+def _frequent_word_scorer(counts: NgramCounts, least_count: int) -> Callable[[Tokens], dict]:
     """A function that scores texts as if all words below a count were unknown, and lists those as ``rare``."""
     frequent = counts.table.sparkSession.sparkContext.broadcast(counts.rows(1, least=least_count).toArrow())
     probabilities = partial(word_probabilities, tokens=counts.tokens, vocabulary=counts.vocabulary)
 
-    def score_words(texts: pa.Array) -> pa.StructArray:
-        tokens = Tokens.of(texts)
+    def score_words(tokens: Tokens) -> dict:
         words = tokens.hashes.view(np.int64)
         places = pc.index_in(words, frequent.value["ngram"].combine_chunks())
         known = frequent.value["count"].take(places).fill_null(0).to_numpy()
         totals = sums_of(np.log10(probabilities(known)), tokens.offsets)
         rare = list_array(offsets_of(known == 0)[tokens.offsets], words[known == 0])
-        return pa.StructArray.from_arrays([np.diff(tokens.offsets), totals, rare], ["n_tokens", "total", "rare"])
+        return {"n_tokens": np.diff(tokens.offsets), "total": totals, "rare": rare}
 
     return score_words
