@@ -22,16 +22,19 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to the least node that it knows."""
-    least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    handed = edges.join(least, F.col("root") == F.col("via"), "left")
+    handed = edges.join(_least_roots(edges).toDF("via", "least"), F.col("root") == F.col("via"), "left")
     return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    handed = edges.join(least, "node").select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
-    return handed.where("node != root").distinct()
+    handed = edges.join(_least_roots(edges), "node").select(F.explode(F.array("node", "root")), "least")
+    return handed.toDF("node", "root").where("node != root").distinct()
+
+
+def _least_roots(edges: DataFrame) -> DataFrame:
+    """Stored, because Spark can split a hub's partition in a join with a table, but not in one with an aggregate."""
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")), "least-roots")
 
 
 def _is_stars(edges: DataFrame) -> bool:
