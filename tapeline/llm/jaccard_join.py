@@ -2,8 +2,9 @@
 
 1. Documents with equal sets become one *node*, so exact copies cost nothing more.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Each candidate follows the least node in its buckets as its *leader*. Those close enough to the leader that
-   they must be linked form its *core* cell, which needs no comparing; the others form its second cell.
+3. Candidates whose buckets have the same least node form a *crowd*, led by the one in the fullest buckets, which
+   lies in its middle. Those so close to the leader that they must be linked form the crowd's *core* cell, which
+   needs no comparing; the others form its second cell.
 4. Cells are dealt into blocks of bounded size. Two blocks whose cells share a bucket meet in a *tile*, where one
    task verifies their candidate pairs on the full sets. Every pair is in one tile only.
 5. A tile returns each node's number of links and one link towards its component, never its pairs.
@@ -99,10 +100,10 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """``band``, ``node`` and the bucket's ``least`` node, for every bucket of two or more nodes."""
+    """``band`` and ``node``, with the bucket's ``least`` node and number of ``nodes``, if that is two or more."""
     postings = nodes.select("node", F.explode("bands").alias("band"))
     buckets = postings.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("nodes"))
-    shared = lookup_table(buckets.where(F.col("nodes") > 1).drop("nodes"), "buckets")
+    shared = lookup_table(buckets.where(F.col("nodes") > 1), "buckets")
     return materialize(postings.join(shared, "band"), "postings")
 
 
@@ -110,23 +111,23 @@ def _place_in_cells(
     docs: DataFrame, nodes: DataFrame, postings: DataFrame, similarity: Similarity, closeness: float
 ) -> DataFrame:
     """The candidates with their ``text``, their ``cell`` and the ``cell_copies`` in it."""
-    leaders = postings.groupBy("node").agg(F.min("least").alias("leader"))
-    candidates = materialize(nodes.join(leaders, "node").drop("fingerprint"), "candidates")
+    crowds = postings.groupBy("node").agg(F.min("least").alias("crowd"), F.sum("nodes").alias("centrality"))
+    candidates = materialize(nodes.join(crowds, "node").drop("fingerprint"), "candidates")
     texts = docs.select(document_key(), whole_text().alias("text"))
     texts = texts.join(lookup_table(candidates.select("key"), "wanted"), "key").distinct()
     candidates = materialize(candidates.join(texts, "key"), "candidate-texts")
 
-    leader_texts = candidates.select("node", "key", "text").toDF("leader", "leader_key", "leader_text")
-    leader_texts = leader_texts.join(leaders.select("leader").distinct(), "leader")
-    followers = candidates.join(lookup_table(leader_texts, "leaders"), "leader")
+    leader = F.max(F.struct("centrality", "key", "text"))
+    leaders = candidates.groupBy("crowd").agg(leader.key.alias("leader_key"), leader.text.alias("leader_text"))
+    followers = candidates.join(lookup_table(leaders, "leaders"), "crowd")
     close = partial(minhash.are_similar, n=similarity.ngram_words, threshold=closeness)
     judged = followers.withColumn("core", map_values(close, "boolean", "text", "leader_text"))
     judged = materialize(judged.drop("leader_text"), "cores")
 
     blocks = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / similarity.block_ngrams)
-    cells = judged.groupBy("leader", "core").agg(blocks.alias("blocks"), F.sum("copies").alias("cell_copies"))
-    placed = judged.join(lookup_table(cells, "cells"), ["leader", "core"])
-    return placed.withColumn("cell", F.struct("leader", "core", "blocks"))
+    cells = judged.groupBy("crowd", "core").agg(blocks.alias("blocks"), F.sum("copies").alias("cell_copies"))
+    placed = judged.join(lookup_table(cells, "cells"), ["crowd", "core"])
+    return placed.withColumn("cell", F.struct("crowd", "core", "blocks"))
 
 
 def _verify_in_tiles(placed: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:

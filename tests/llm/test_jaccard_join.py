@@ -80,9 +80,9 @@ def test_null_and_repeated_ids_are_rows_like_any_other(spark):
     assert tuples(joined) == [(None, None, 2), (4, None, 2), (4, None, 2), (4, 4, 1), (9, 4, 1)]
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+def test_a_crowd_around_one_original_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verify_tile", lambda *_: 1 / 0)
-    crowd = documents(spark, [edited(prose(1, 300), seed, 1) for seed in range(400)])
+    crowd = documents(spark, [edited(prose(1, 300), seed, 0 if seed == 77 else 2) for seed in range(400)])
     assert set(tuples(jaccard_join.jaccard_join(crowd), "class_id", "n_links")) == {(0, 399)}
 
 
