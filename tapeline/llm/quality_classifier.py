@@ -7,6 +7,7 @@ sigmoid fitted to cross-validated margins turns it into a probability (Platt, 19
 
 import string
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.sampling import labelled_sample
 from tapeline.llm.tasks import map_values
-from tapeline.llm.words import Words, feature_sets, list_offsets, ngram_hashes, sums_of, utf8_bytes, utf8_texts
+from tapeline.llm.words import Words, feature_sets, ngram_hashes, utf8_bytes, utf8_texts
 
 FEATURE_BITS = 21
 SAMPLE_BYTES = 24 << 20
@@ -33,6 +34,9 @@ _SHAPE_OF_BYTE = np.frombuffer(
     np.uint8,
 )
 
+# The features of each text.
+Rows = list[np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -44,12 +48,11 @@ class QualityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def margins(self, features: pa.ListArray) -> np.ndarray:
-        columns, values, offsets = _scaled_rows(features, self.ratios)
-        return sums_of(self.weights[columns] * values, offsets) + self.bias
+    def margins(self, rows: Rows) -> np.ndarray:
+        return np.array([self.weights.take(row) @ _scaled(row, self.ratios) for row in rows], np.float64) + self.bias
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(self.slope * self.margins(ngram_features(texts)) + self.intercept))
+        return pa.array(_sigmoid(self.slope * self.margins(as_rows(ngram_features(texts))) + self.intercept))
 
 
 def train(docs: DataFrame, labels: DataFrame, *, sample_bytes: int = SAMPLE_BYTES, cost: float = 1.0) -> QualityModel:
@@ -59,9 +62,9 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_bytes: int = SAMPLE_BYTE
     its smoothed share. Null labels are left out, and repeated rows count once.
     """
     sample = labelled_sample(docs, labels, sample_bytes)
-    rows = sample.select("lot", "label", map_values(ngram_features, "array<int>", "text").alias("features")).toArrow()
-    rows = rows.sort_by([("lot", "ascending"), ("label", "ascending")])
-    return fit(rows["features"].combine_chunks(), rows["label"].to_numpy() > 0, cost)
+    table = sample.select("lot", "label", map_values(ngram_features, "array<int>", "text").alias("features")).toArrow()
+    rows, order = as_rows(table["features"]), np.argsort(table["lot"].to_numpy())
+    return fit([rows[place] for place in order], table["label"].to_numpy()[order] > 0, cost)
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
@@ -85,22 +88,27 @@ def ngram_features(texts: pa.Array) -> pa.ListArray:
     return feature_sets(ngrams, len(texts), FEATURE_BITS)
 
 
-def fit(features: pa.ListArray, good: np.ndarray, cost: float) -> QualityModel:
+def as_rows(features: pa.ListArray | pa.ChunkedArray) -> Rows:
+    """Views of the lists. All that follows goes row by row, so that the sample is never copied."""
+    return [row.values.to_numpy() for row in features]
+
+
+def fit(rows: Rows, good: np.ndarray, cost: float) -> QualityModel:
     """Fit on all rows, and calibrate on margins from models that haven't seen the row."""
     folds = np.arange(len(good)) % CALIBRATION_FOLDS
     margins = np.zeros(len(good))
     for fold in range(CALIBRATION_FOLDS):
-        unseen = folds == fold
-        margins[unseen] = _fit_margins(features.filter(~unseen), good[~unseen], cost).margins(features.filter(unseen))
+        seen = folds != fold
+        margins[~seen] = _fit_margins(list(compress(rows, seen)), good[seen], cost).margins(list(compress(rows, ~seen)))
     slope, intercept = _fit_sigmoid(margins, good)
-    return replace(_fit_margins(features, good, cost), slope=slope, intercept=intercept)
+    return replace(_fit_margins(rows, good, cost), slope=slope, intercept=intercept)
 
 
-def log_count_ratios(features: pa.ListArray, good: np.ndarray) -> np.ndarray:
+def log_count_ratios(rows: Rows, good: np.ndarray) -> np.ndarray:
     """The log of a feature's add-one share among good rows over that among bad ones; 0 if under two rows have it."""
-    counts = np.stack(
-        [np.bincount(features.filter(rows).flatten().to_numpy(), minlength=1 << FEATURE_BITS) for rows in (good, ~good)]
-    )
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    for row, is_good in zip(rows, good):
+        counts[0 if is_good else 1][row] += 1
     known = counts.sum(axis=0) >= 2
     smoothed = counts[:, known] + 1.0
     shares = smoothed / smoothed.sum(axis=1, keepdims=True)
@@ -132,19 +140,16 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
-def _fit_margins(features: pa.ListArray, good: np.ndarray, cost: float) -> QualityModel:
-    ratios = log_count_ratios(features, good)
-    columns, values, offsets = _scaled_rows(features, ratios)
-    rows = [(columns[start:stop], values[start:stop]) for start, stop in zip(offsets, offsets[1:])]
-    return QualityModel(ratios, *dual_coordinate_descent(rows, np.where(good, 1.0, -1.0), cost))
+def _fit_margins(rows: Rows, good: np.ndarray, cost: float) -> QualityModel:
+    ratios = log_count_ratios(rows, good)
+    scaled = [(row, _scaled(row, ratios)) for row in rows]
+    return QualityModel(ratios, *dual_coordinate_descent(scaled, np.where(good, 1.0, -1.0), cost))
 
 
-def _scaled_rows(features: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indicators times ratios as sparse rows of length one, so that long texts have no larger margins."""
-    columns, offsets = features.flatten().to_numpy(), list_offsets(features)
-    values = ratios[columns]
-    norms = np.sqrt(sums_of(values * values, offsets)).clip(min=1e-6).astype(np.float32)
-    return columns, values / np.repeat(norms, np.diff(offsets)), offsets
+def _scaled(row: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Indicators times ratios, brought to length one so that long texts have no larger margins."""
+    values = ratios.take(row)
+    return values / max(float(values @ values) ** 0.5, 1e-6)
 
 
 def _fit_sigmoid(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

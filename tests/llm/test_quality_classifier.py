@@ -31,7 +31,7 @@ def test_dual_coordinate_descent_reaches_the_least_hinge_loss():
 
 
 def test_log_count_ratios_by_hand():
-    features = pa.array([[0, 1], [0, 1], [0, 2], [1]], pa.list_(pa.int32()))
+    features = [np.array(row) for row in ([0, 1], [0, 1], [0, 2], [1])]
     ratios = quality_classifier.log_count_ratios(features, np.array([True, True, True, False]))
     assert ratios[:3] == pytest.approx([np.log(4 / 7 / (1 / 3)), np.log(3 / 7 / (2 / 3)), 0])
 
@@ -39,7 +39,7 @@ def test_log_count_ratios_by_hand():
 @pytest.mark.parametrize(("good", "score"), [([], 0.5), ([True] * 8, 0.9), ([False] * 8, 0.1)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(good, score):
     features = quality_classifier.ngram_features(pa.array([prose(seed, 20) for seed in range(len(good))], pa.string()))
-    model = quality_classifier.fit(features, np.array(good, bool), 1.0)
+    model = quality_classifier.fit(quality_classifier.as_rows(features), np.array(good, bool), 1.0)
     assert model.probabilities(pa.array(["", prose(1, 20)])).to_pylist() == pytest.approx([score] * 2)
 
 
