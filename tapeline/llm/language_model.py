@@ -183,13 +183,17 @@ def _with_fetched_ngrams(docs: DataFrame, model: BloomLanguageModel) -> DataFram
 
 def _frequent_word_scorer(counts: NgramCounts, least_count: int) -> Callable[[Tokens], dict]:
     """A function that scores texts as if all words below a count were unknown, and lists those as ``rare``."""
-    frequent = counts.table.sparkSession.sparkContext.broadcast(counts.rows(1, least=least_count).toArrow())
+    table = counts.rows(1, least=least_count).toArrow().sort_by("ngram")
+    # A last entry that counts nothing gives every search a place to end.
+    entries = np.append(table["ngram"].to_numpy(), np.iinfo(np.int64).max), np.append(table["count"].to_numpy(), 0)
+    frequent = counts.table.sparkSession.sparkContext.broadcast(entries)
     probabilities = partial(word_probabilities, tokens=counts.tokens, vocabulary=counts.vocabulary)
 
     def score_words(tokens: Tokens) -> dict:
-        words = tokens.hashes.view(np.int64)
-        places = pc.index_in(words, frequent.value["ngram"].combine_chunks())
-        known = frequent.value["count"].take(places).fill_null(0).to_numpy()
+        words, (keys, numbers) = tokens.hashes.view(np.int64), frequent.value
+        distinct, codes = np.unique(words, return_inverse=True)
+        places = np.searchsorted(keys, distinct)
+        known = (numbers[places] * (keys[places] == distinct))[codes]
         totals = sums_of(np.log10(probabilities(known)), tokens.offsets)
         rare = list_array(offsets_of(known == 0)[tokens.offsets], words[known == 0])
         return {"n_tokens": np.diff(tokens.offsets), "total": totals, "rare": rare}

@@ -25,7 +25,7 @@ from tapeline.session import shuffle_partitions
 
 # The hash of the end of a text. It is also the context of a text's first token, since there are as many of those.
 END = np.uint64(0x9E3779B97F4A7C15)
-TEXT_BYTES_PER_SHARD = 16 << 20
+TEXT_BYTES_PER_SHARD = 4 << 20
 _ENTRIES_PER_ROW = 4096
 
 
