@@ -31,6 +31,8 @@ WORD_PRIOR = 0.1
 CONTEXT_PRIOR = 1000.0
 
 _PAGE_WORDS = 1 << 14
+# A task that also holds the filter takes less text at a time than others do.
+_SCORED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,8 @@ def score(docs: DataFrame, model: BloomLanguageModel, max_broadcast_words: int =
     """Per row: ``doc_id``, ``n_tokens``, the model's log10 probability as ``score``, ``n_known`` and ``unigram_score``.
 
     The last two come from exact counts: the tokens that occur in training, and the log10 probability without any
-    context, which is the baseline that shows what the n-grams add. An empty text is just its end. A model trained
-    on nothing knows only the unknown word, and so scores every text 0.
+    context, which is the baseline that shows what the n-grams add. A null or empty text is just its end. Repeated
+    rows get equal scores, and other columns are ignored. A model of an empty table scores every text 0.
     """
     counts, estimator = model.counts, model.estimator
     least_count = int(bloom.LEAST_COUNTS[_least_level_that_fits(counts.census[0], max_broadcast_words)])
@@ -118,7 +120,8 @@ def score(docs: DataFrame, model: BloomLanguageModel, max_broadcast_words: int =
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     figures = "struct<n_tokens: long, total: double, rare: array<long>, score: double>"
-    scored = _with_fetched_ngrams(docs, model).withColumn("found", map_values(score_slice, figures, "text", "fetched"))
+    found = map_values(score_slice, figures, "text", "fetched", slice_length=_SCORED_BYTES)
+    scored = _with_fetched_ngrams(docs, model).withColumn("found", found)
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "key.doc_id", "found.*"), "scores")
 
     rare_counts = materialize(counts.rows(1, below=least_count), "rare-words")

@@ -27,12 +27,14 @@ SLICE_LENGTH = 4 << 20
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def map_values(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+def map_values(
+    function: Callable[..., pa.Array], result_type: str, *columns: Column | str, slice_length: int = SLICE_LENGTH
+) -> Column:
     """One value per row, from a function of one array per column."""
     _ship_package(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(*arrays) for arrays in _slices(batch.flatten() for batch in batches))
+        return (function(*arrays) for arrays in _slices((batch.flatten() for batch in batches), slice_length))
 
     # Spark may evaluate a deterministic function anew for each use of its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(*columns))
@@ -57,10 +59,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return spread_by(rows, *keys).groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def _slices(batches: Iterable[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+def _slices(batches: Iterable[list[pa.Array]], slice_length: int = SLICE_LENGTH) -> Iterator[list[pa.Array]]:
     for arrays in batches:
         ends = np.cumsum(_lengths(arrays[0]).fill_null(0).to_numpy(), dtype=np.int64)
-        firsts = np.flatnonzero(np.diff(ends // SLICE_LENGTH, prepend=-1))
+        firsts = np.flatnonzero(np.diff(ends // slice_length, prepend=-1))
         for start, stop in pairwise([*firsts, len(ends)]):
             yield [array[start:stop] for array in arrays]
     pa.default_memory_pool().release_unused()
