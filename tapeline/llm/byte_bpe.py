@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.tasks import map_values
@@ -25,6 +27,9 @@ from tapeline.llm.words import WordEncoder, Words, list_array, list_offsets
 # The pre-tokens of the public byte-level vocabularies. No token crosses the border between two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character that Arrow's Unicode tables don't assign. Only on these do newer regex engines disagree.
+_RECENT_CHARACTER = r"[^\pL\pN\pM\pP\pS\pZ\pC]"
+
 # Byte b stands as the letter U+0100 + b, so that no piece holds white space, a control character or half a character.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
@@ -71,6 +76,21 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, piece) for piece in pieces) + _field(2, bpe_trainer) + _field(3, identity_normaliser)
 
 
+def split_pre_tokens(texts: pa.Array, split_pattern: str) -> pa.ListArray:
+    """Each text's matches of the pattern, with letters and digits as of Unicode 16, like tiktoken's.
+
+    ``regex`` is the faster engine but follows a later Unicode, so texts with recent characters go to ``tokenizers``.
+    """
+    usual = regex.compile(split_pattern).findall
+    matches = Split(Regex(split_pattern), "removed", invert=True).pre_tokenize_str
+
+    def split(text: str, is_recent: bool) -> pa.ListArray:
+        return pa.array([[match for match, _ in matches(text)] if is_recent else usual(text)], pa.list_(pa.string()))
+
+    recent = pc.match_substring_regex(texts, _RECENT_CHARACTER)
+    return pa.concat_arrays(list(map(split, texts.to_pylist(), recent.to_pylist())))
+
+
 class _Codec:
     """A loaded model. The rank of a piece is read back from its score."""
 
@@ -85,9 +105,7 @@ class _Codec:
         self._encode_words = WordEncoder(self._encode_pre_tokens)
 
     def encode(self, texts: pa.Array, split_pattern: str) -> pa.ListArray:
-        split = regex.compile(split_pattern).findall
-        pre_tokens = pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts.to_pylist()])
-        pieces = self._encode_words(Words.of(pre_tokens))
+        pieces = self._encode_words(Words.of(split_pre_tokens(texts, split_pattern)))
         return list_array(list_offsets(pieces), self._rank_of_piece[pieces.flatten().to_numpy()])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:

@@ -37,6 +37,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     assert_like_the_library(spark, corpus.tokenizer_file(name), [*ODD_TEXTS, *noise, prose(1, 60_000), " " * 5000])
 
 
+def test_characters_of_any_unicode_version_are_split_as_by_the_library(spark):
+    """After a letter or a digit "'s" is a pre-token of its own; any other sign takes the apostrophe with it."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s " for code in codes[start : start + 64]) for start in range(0, len(codes), 64)]
+    assert_like_the_library(spark, rank_file_with(b"'s"), texts)
+
+
 def test_ties_merge_from_the_left_and_a_whole_token_needs_no_merges(spark):
     assert_like_the_library(spark, rank_file_with(b"aa", b"xyz", b"bc", b"ab"), ["aaa", "xyz", "xyzx", "abc", "aabcab"])
 
