@@ -15,53 +15,16 @@ from tapeline.scratch import materialize
 def shared_grid_average(prices: DataFrame, length: int) -> DataFrame:
     """Every symbol's ``avg_price`` and ``ma`` in every bucket that any symbol has a row in.
 
-    The grid is numbered and cut into pages of ``length`` buckets. A moving window is then the start
-    of its own page plus the end of the page before, so two running sums give its mean, without
-    subtracting anything and without adding each price ``length`` times. No task holds more than a
-    page of one symbol at a time.
+    The grid is numbered and cut into pages of ``length`` buckets. A mean changes only where a price enters the
+    window or, one page later, leaves it. Only these changes are shuffled and sorted; the full grid appears
+    last, by repeating each mean up to the next change. No group is more than one symbol's page.
     """
     prices = materialize(prices.select("symbol", "bucket_start", "avg_price"), "bucket-prices")
-    buckets = prices.select("bucket_start").distinct()
-    numbered = with_prefixes(buckets, [], "bucket_start", utc_date("bucket_start"), number=sum_before(F.lit(1)))
-    page, place = floor_divide(F.col("number"), length).alias("page"), (F.col("number") % length).alias("place")
-    grid = materialize(numbered.select("bucket_start", page, place), "grid")
-
-    own_and_next = F.posexplode(F.array(F.col("page"), F.col("page") + 1)).alias("pages_back", "page")
-    page_prices = (
-        prices.where(F.isnotnull("avg_price"))
-        .join(grid, "bucket_start")
-        .select("symbol", "place", "avg_price", own_and_next)
-        .groupBy("symbol", "page")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.col("place") - F.col("pages_back") * length, "avg_price"))
-            ).alias("price_at")
-        )
-    )
-    page_buckets = grid.groupBy("page").agg(F.sort_array(F.collect_list("bucket_start")).alias("buckets"))
-    symbol_pages = with_summary(prices.select("symbol").distinct(), grid.agg(F.max("page").alias("last_page"))).select(
-        "symbol", F.explode(F.sequence(F.lit(0), F.col("last_page"))).alias("page")
-    )
-    cells = (
-        spread_by(symbol_pages.join(page_buckets, "page"), "symbol", "page")
-        .join(page_prices, ["symbol", "page"], "left")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
-        .select(
-            "symbol",
-            "page",
-            "place",
-            F.get("buckets", "place").alias("bucket_start"),
-            F.try_element_at("price_at", F.col("place")).alias("avg_price"),
-            F.try_element_at("price_at", F.col("place") - length).alias("page_before"),
-        )
-    )
-    in_page = Window.partitionBy("symbol", "page")
-    up_to_here = in_page.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    after_here = in_page.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.zeroifnull(F.sum("avg_price").over(up_to_here)) + F.zeroifnull(F.sum("page_before").over(after_here))
-    count = F.count("avg_price").over(up_to_here) + F.count("page_before").over(after_here)
-    averaged = cells.select("symbol", "bucket_start", "avg_price", F.try_divide(total, count).alias("ma"))
-    return averaged.where(F.isnotnull("bucket_start"))
+    pages = materialize(_grid_pages(prices, length), "grid")
+    means = _means_at_changes(_window_changes(prices, pages), length)
+    steady = F.posexplode(F.slice("buckets", F.col("place") + 1, "places")).alias("age", "bucket_start")
+    cells = means.join(pages, "page").select("symbol", "entering", "ma", steady)
+    return cells.select("symbol", "bucket_start", F.when(F.col("age") == 0, F.col("entering")).alias("avg_price"), "ma")
 
 
 def carried_closes(trades: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -87,3 +50,41 @@ def carried_closes(trades: DataFrame, start: datetime, end: datetime) -> DataFra
         F.col("close.price").alias("close_price"),
         (seconds_between(F.col("traded_minute"), F.col("minute")) / MINUTE).cast("long").alias("stale_minutes"),
     )
+
+
+def _grid_pages(prices: DataFrame, length: int) -> DataFrame:
+    """Each ``page``, from 0, with its ``buckets`` in order."""
+    buckets = prices.select("bucket_start").distinct()
+    numbered = with_prefixes(buckets, [], "bucket_start", utc_date("bucket_start"), number=sum_before(F.lit(1)))
+    by_page = numbered.groupBy(floor_divide(F.col("number"), length).alias("page"))
+    return by_page.agg(F.sort_array(F.collect_list("bucket_start")).alias("buckets"))
+
+
+def _window_changes(prices: DataFrame, pages: DataFrame) -> DataFrame:
+    """By ``symbol``, ``page`` and ``place``: the prices ``entering`` and ``leaving``. Place 0 always has a row."""
+    grid = pages.select("page", F.posexplode("buckets").alias("place", "bucket_start"))
+    page, price, nothing = F.col("page"), F.col("avg_price"), F.lit(None).cast("double")
+    enters = F.struct(page.alias("page"), price.alias("entering"), nothing.alias("leaving"))
+    leaves = F.struct((page + 1).alias("page"), nothing.alias("entering"), price.alias("leaving"))
+    placed = prices.where(price.isNotNull()).join(grid, "bucket_start")
+    moves = placed.select("symbol", "place", F.inline(F.array(enters, leaves)))
+
+    symbols = with_summary(prices.select("symbol").distinct(), pages.agg(F.max("page").alias("last_page")))
+    starts = symbols.select("symbol", F.explode(F.sequence(F.lit(0), "last_page")).alias("page"))
+    changes = spread_by(moves.unionByName(starts.withColumn("place", F.lit(0)), True), "symbol", "page")
+    by_place = changes.groupBy("symbol", "page", "place")
+    return by_place.agg(F.max("entering").alias("entering"), F.max("leaving").alias("leaving"))
+
+
+def _means_at_changes(changes: DataFrame, length: int) -> DataFrame:
+    """Add the mean ``ma`` and the number of ``places`` for which it holds.
+
+    The window holds what has entered in this page and what has yet to leave, so nothing is ever subtracted.
+    """
+    in_page = Window.partitionBy("symbol", "page")
+    up_to_here = in_page.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    after_here = in_page.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.zeroifnull(F.sum("entering").over(up_to_here)) + F.zeroifnull(F.sum("leaving").over(after_here))
+    count = F.count("entering").over(up_to_here) + F.count("leaving").over(after_here)
+    next_change = F.lead("place", 1, length).over(in_page.orderBy("place"))
+    return changes.withColumns({"ma": F.try_divide(total, count), "places": next_change - F.col("place")})

@@ -79,7 +79,8 @@ def test_exponential_average_equals_the_recurrence(spark, span):
     assert {(row.symbol, row.minute): row.ema for row in found} == pytest.approx(expected, rel=1e-11)
 
 
-def test_shared_grid_average(spark):
+@pytest.mark.parametrize("length", [1, 7, 100])
+def test_shared_grid_average(spark, length):
     chance = random.Random(4)
     prices = {(chance.choice("aaabc"), at(chance.randrange(3000))): chance.choice([None, 1.0, 7.0]) for _ in range(60)}
     grid = sorted({bucket for _, bucket in prices})
@@ -87,10 +88,10 @@ def test_shared_grid_average(spark):
     for symbol in "abc":
         own = [prices.get((symbol, bucket)) for bucket in grid]
         for place, bucket in enumerate(grid):
-            known = [price for price in own[max(0, place - 6) : place + 1] if price]
+            known = [price for price in own[max(0, place - length + 1) : place + 1] if price]
             expected.append((symbol, bucket, own[place], statistics.mean(known) if known else None))
     given = rows(spark, SERIES.replace("minute", "bucket_start"), [(*key, price) for key, price in prices.items()])
-    assert tuples(shared_grid_average(given, 7)) == expected
+    assert tuples(shared_grid_average(given, length)) == expected
 
 
 def test_only_a_crowded_group_is_split_and_its_equal_rows_spread_evenly(spark):
