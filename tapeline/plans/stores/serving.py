@@ -7,7 +7,7 @@ Copies are counted rather than joined, so a mass of equal rows costs no more tha
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_decimal
@@ -110,17 +110,20 @@ def migrate_stand(stand_rows: DataFrame, table_dir: str, rejects_dir: str, *, st
     """Replace a serving table by the stand's rows with their numbers parsed.
 
     Rows with unreadable numbers, blank rows and probe rows are set aside unchanged. With
-    ``strict``, an unreadable number fails the job before anything is written.
+    ``strict``, an unreadable number fails the job before either table changes.
     """
-    spark = stand_rows.sparkSession
-    set_aside = rejected(_judged(stand_rows)).select(NOT_MIGRATED.columns)
-    if strict:
+
+    def check(set_aside: DataFrame) -> None:
         fail_on_rejects(set_aside.where(F.col("reason") == BAD_NUMBER))
-    Table(spark, rejects_dir, NOT_MIGRATED).replace(set_aside.hint("rebalance"))
+
+    # The pass that finds the rejects also counts the rows, from which the number of ranges follows.
+    spark, size = stand_rows.sparkSession, Observation()
+    set_aside = rejected(_judged(stand_rows.observe(size, F.count("*").alias("rows")))).select(NOT_MIGRATED.columns)
+    Table(spark, rejects_dir, NOT_MIGRATED).replace(set_aside.hint("rebalance"), check=check if strict else None)
 
     # Rows are put into ranges first, so that sampling for the ranges parses no numbers.
     table = Table(spark, table_dir, layouts.SERVING)
-    trades = accepted(_judged(table.clustered(stand_rows)))
+    trades = accepted(_judged(table.clustered(stand_rows, size.get["rows"])))
     table.replace(trades.withColumns({"price": F.col("price_value"), "quantity": F.col("quantity_value")}))
     return table
 

@@ -13,6 +13,7 @@ from tapeline.plans.marts.ten_second import ten_second_mart
 from tapeline.plans.models.load_forecast import forecast_hourly_load
 from tapeline.plans.quality import queries as quality
 from tapeline.plans.quality.feed import split_frames
+from tapeline.plans.stores.serving import migrate_stand
 from tapeline.sources import layouts
 from tapeline.sources.tables import Table
 from tests.build import BTC, at, frame, numbered, rows, text_trades, trades
@@ -96,16 +97,27 @@ def test_folders_before_the_period_are_not_opened(spark, tmp_path, layout, build
     assert tuples(job(table.read())) == expected
 
 
-def test_a_strict_split_reads_each_frame_once(spark, tmp_path):
-    seen = spark.sparkContext.accumulator(0)
+def with_read_counter(given):
+    """The same rows, and a counter of how many of them have been read."""
+    seen = given.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             seen.add(batch.num_rows)
             yield batch
 
-    frames = rows(spark, layouts.FRAMES.fields, numbered([frame(), frame(e="other")]))
-    split_frames(frames.mapInArrow(counted, frames.schema), f"{tmp_path}/trades", f"{tmp_path}/rejects", strict=True)
+    return given.mapInArrow(counted, given.schema), seen
+
+
+def test_a_strict_split_reads_each_frame_once(spark, tmp_path):
+    frames, seen = with_read_counter(rows(spark, layouts.FRAMES.fields, numbered([frame(), frame(e="other")])))
+    split_frames(frames, f"{tmp_path}/trades", f"{tmp_path}/rejects", strict=True)
+    assert seen.value == 2
+
+
+def test_a_strict_migration_has_no_pass_just_for_counting_or_checking(spark, tmp_path):
+    stand_rows, seen = with_read_counter(text_trades(spark, [(BTC, "1", at(0))]))
+    migrate_stand(stand_rows, f"{tmp_path}/serving", f"{tmp_path}/rejects", strict=True)
     assert seen.value == 2
 
 

@@ -152,6 +152,7 @@ def test_a_migration_sets_rows_aside_unchanged_or_fails_when_strict(spark, tmp_p
     table = serving.migrate_stand(text_trades(spark, readable), *folders, strict=True)
     with pytest.raises(FaultyRow, match="1,000"):
         serving.migrate_stand(given, *folders, strict=True)
+    assert Table(spark, folders[1], serving.NOT_MIGRATED).read().count() == 2
     serving.migrate_stand(given, *folders)
     assert tuples(table.read(), "symbol", "price") == [(BTC, -10)]
     assert tuples(Table(spark, folders[1], serving.NOT_MIGRATED).read(), "symbol", "price", "reason") == [
