@@ -1,4 +1,4 @@
-"""Stored aggregates into which new and late rows are merged, one day's folder at a time."""
+"""Stored aggregates into which new and late rows are merged, one day's or hour's folder at a time."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -13,28 +13,30 @@ from tapeline.sources.versions import VersionedFolder
 
 
 class DailyTable(VersionedFolder):
-    """A table that is updated by day: a version holds only the days that changed, and the newest copy counts.
+    """A table that is updated by period: a version holds only the periods that changed, and the newest copy counts.
 
-    An update therefore costs as much as the days it touches, however long the history is.
+    An update therefore costs as much as the periods it touches, however long the history is. A period is a day,
+    named yyyy-MM-dd, or with ``by_hour`` an hour, named yyyy-MM-ddTHH, which suits tables with many rows a day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, time_column: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, time_column: str, *, by_hour: bool = False):
         super().__init__(spark, path, layout)
         self._time_column = time_column
-        self._day = utc_date(time_column).alias("day")
+        self._unit = "hour" if by_hour else "day"
+        day, hour = utc_date(time_column).cast("string"), F.lpad(F.hour(time_column).cast("string"), 2, "0")
+        self._period = (F.concat(day, F.lit("T"), hour) if by_hour else day).alias(self._unit)
 
     def read(self) -> DataFrame:
-        return self._read_days(lambda day: True)
+        return self._read_periods(lambda period: True)
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows at or after ``start``. Earlier days are not opened."""
         first_day = start.date().isoformat()
-        return self._read_days(lambda day: day >= first_day).where(F.col(self._time_column) >= instant(start))
+        return self._read_periods(lambda period: period >= first_day).where(F.col(self._time_column) >= instant(start))
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days of this table, as yyyy-MM-dd, that the rows belong to."""
-        days = rows.select(self._day).distinct()
-        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The names of the periods that the rows belong to."""
+        return [period for (period,) in rows.select(self._period).distinct().collect()]
 
     def upsert(
         self,
@@ -45,43 +47,45 @@ class DailyTable(VersionedFolder):
     ) -> None:
         """Fold changes in, once per label. ``merge`` reduces stored and new rows together to one row per key.
 
-        If merging can move a row to another day, ``also_rewrite`` names the days that may be
+        If merging can move a row to another period, ``also_rewrite`` names the periods that may be
         affected besides those of the changes.
         """
         applied = self.labels()
         if label in applied:
             return
         if not applied:
-            self._replace_days(merge(changes), set(), label)
+            self._replace_periods(merge(changes), set(), label)
             return
         with cached(changes):
-            touched = self.days_of(changes)
-            days = set(touched).union(also_rewrite(touched) if also_rewrite and touched else [])
-            stored = self._read_days(lambda day: day in days).select(changes.columns)
-            self._replace_days(merge(changes.unionByName(stored)), days, label)
+            touched = self.periods_of(changes)
+            periods = set(touched).union(also_rewrite(touched) if also_rewrite and touched else [])
+            stored = self._read_periods(lambda period: period in periods).select(changes.columns)
+            self._replace_periods(merge(changes.unionByName(stored)), periods, label)
 
     def clear(self) -> None:
-        """Make every day empty."""
-        self._replace_days(self._read_paths([]), set(self._version_of_each_day(self.versions())), "empty")
+        """Make every period empty."""
+        self._replace_periods(self._read_paths([]), set(self._version_of_each_period(self.versions())), "empty")
 
-    def _read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
-        current = self._version_of_each_day(self.versions())
-        return self._read_paths([f"{version}/day={day}" for day, version in current.items() if wanted(day)])
+    def _read_periods(self, wanted: Callable[[str], bool]) -> DataFrame:
+        current = self._version_of_each_period(self.versions()).items()
+        return self._read_paths([f"{version}/{self._unit}={period}" for period, version in current if wanted(period)])
 
-    def _replace_days(self, rows: DataFrame, days: set[str], label: str) -> None:
-        """Commit whole days. One of ``days`` that gets no rows becomes empty."""
-        by_day = rows.select(*self.layout.columns, self._day).hint("rebalance", "day")
+    def _replace_periods(self, rows: DataFrame, periods: set[str], label: str) -> None:
+        """Commit whole periods. One of ``periods`` that gets no rows becomes empty."""
+        by_period = rows.select(*self.layout.columns, self._period).hint("rebalance", self._unit)
         with self._new_version(label) as folder:
-            by_day.write.mode("append").partitionBy("day").parquet(folder)
-            for day in days:
-                self._files.make_folder(f"{folder}/day={day}")
+            by_period.write.mode("append").partitionBy(self._unit).parquet(folder)
+            for period in periods:
+                self._files.make_folder(f"{folder}/{self._unit}={period}")
 
-    def _version_of_each_day(self, versions: list[str]) -> dict[str, str]:
+    def _version_of_each_period(self, versions: list[str]) -> dict[str, str]:
         committed = set(versions)
-        names = self._files.find(self._versions_dir, "v[0-9]*/day=*")
-        copies = (f"{self._versions_dir}/{name}".rsplit("/day=", 1) for name in names)
-        return {day: version for version, day in copies if version in committed}
+        names = self._files.find(self._versions_dir, "v[0-9]*/*=*")
+        if any(f"/{self._unit}=" not in name for name in names):
+            raise ValueError(f"{self.path} isn't stored by {self._unit}. Build the table anew in another folder.")
+        copies = (f"{self._versions_dir}/{name}".rsplit(f"/{self._unit}=", 1) for name in names)
+        return {period: version for version, period in copies if version in committed}
 
     def _superseded(self, versions: list[str]) -> list[str]:
-        in_use = set(self._version_of_each_day(versions).values()) if versions else set()
+        in_use = set(self._version_of_each_period(versions).values()) if versions else set()
         return [version for version in versions[:-1] if version not in in_use]

@@ -8,6 +8,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
@@ -24,10 +26,11 @@ class Files:
         return bool(self._system.globStatus(self._path(pattern)))
 
     def find(self, folder: str, pattern: str) -> list[str]:
-        """The sorted paths, relative to ``folder``, that match a glob pattern."""
+        """The sorted paths, relative to ``folder``, that match a glob pattern. They leave the JVM as one string."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        paths = self._as_sequence(self._paths_of(matches)).mkString("\0").split("\0") if matches else []
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -46,13 +46,14 @@ class LiveSpreads(LiveTable):
     """From the topic: the 10-second spread between BTC and every other USDT market.
 
     A bucket that has only one side so far is stored too, but not shown, so either may come first.
+    A symbol has up to 8,640 buckets a day, so a micro-batch rewrites hours rather than days.
     """
 
     BUCKET_SECONDS = 10
     LAYOUT = Layout("symbol string, bucket_start timestamp_ntz, price_sum double, trade_count bigint, btc_price double")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DailyTable(spark, path, self.LAYOUT, "bucket_start")
+        self._table = DailyTable(spark, path, self.LAYOUT, "bucket_start", by_hour=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("payload")

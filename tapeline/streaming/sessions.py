@@ -49,7 +49,7 @@ class ActivitySessions(LiveTable):
         first, last = (F.col("session_start") - gap).cast("date"), (F.col("session_end") + gap).cast("date")
         near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
         earliest_end = datetime.fromisoformat(min(days)) - gap
-        return self._table.days_of(self._table.read_since(earliest_end).where(near))
+        return self._table.periods_of(self._table.read_since(earliest_end).where(near))
 
 
 def join_spells(spells: DataFrame) -> DataFrame:

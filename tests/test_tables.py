@@ -15,6 +15,7 @@ from tapeline.scratch import scratch_folder
 from tapeline.sources import layouts, versions
 from tapeline.sources.catalog import CatalogTable
 from tapeline.sources.daily import DailyTable
+from tapeline.sources.files import Files
 from tapeline.sources.tables import Table
 from tests.build import BTC, ETH, at, deliver, rows, text_trades, trades
 from tests.compare import tuples
@@ -137,6 +138,27 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert len(daily.read_since(at(2 * DAY)).inputFiles()) == 1
 
 
+def test_a_table_by_hour_rewrites_only_the_hours_it_touches(spark, tmp_path):
+    hourly = DailyTable(spark, str(tmp_path), layouts.MINUTE_TOTALS, "minute", by_hour=True)
+    for label, minutes in (("first", [-1, 0, 59, 60]), ("late", [59])):
+        changes = rows(spark, layouts.MINUTE_TOTALS.fields, [(BTC, at(minute), 5.0, 1) for minute in minutes])
+        hourly.upsert(changes, lambda both: add_up(both, "symbol", "minute"), label)
+    assert tuples(hourly.read(), "minute", "trade_count") == [(at(-1), 1), (at(0), 1), (at(59), 2), (at(60), 1)]
+    assert [folder.name for folder in Path(hourly.versions()[1]).glob("*=*")] == ["hour=2025-01-02T10"]
+    assert tuples(hourly.read_since(at(59)), "minute") == [(at(59),), (at(60),)]
+    with pytest.raises(ValueError, match="isn't stored by day"):
+        DailyTable(spark, str(tmp_path), layouts.MINUTE_TOTALS, "minute").read()
+
+
+def test_a_listing_keeps_odd_names_apart_and_may_be_empty(spark, tmp_path):
+    names = ["a\nb", "a b", "a, b", "ж"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    files = Files(spark, str(tmp_path))
+    assert files.find(str(tmp_path), "*") == names
+    assert files.find(str(tmp_path), "*/*") == files.find(str(tmp_path), "absent") == []
+
+
 def test_a_version_stays_while_it_holds_the_newest_copy_of_any_day(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "GRACE_VERSIONS", 1)
     daily = DailyTable(spark, str(tmp_path), layouts.MINUTE_TOTALS, "minute")
