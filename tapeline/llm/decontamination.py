@@ -2,8 +2,9 @@
 
 Texts are normalised to words: A to Z are lower-cased, and every ASCII character but a letter or a digit
 separates. A *window* is 13 consecutive words of a benchmark item, or the whole of a shorter one. The
-windows' hashes are broadcast, every position of every document probes them in the task that reads it,
-and a hit counts once the words themselves are equal. Only hits and one row per document are shuffled.
+set of the windows' hashes is broadcast, and every position of every document probes it in the task that reads it.
+Only the positions found there meet the windows themselves, and are hits if the words are equal. Nothing else but
+one row per document is shuffled.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.binding import let
 from tapeline.llm.arrays import indexes
 from tapeline.llm.corpus import document_key, whole_text
-from tapeline.llm.joins import broadcast_shares, rewrite, without
+from tapeline.llm.joins import broadcast_if_small, broadcast_shares, rewrite, without
 from tapeline.operators.rows import evaluate_once
 from tapeline.scratch import materialize
 
@@ -24,6 +25,8 @@ WINDOW_WORDS = 13
 # A document is contaminated if one in so many of its words is hit.
 WORDS_PER_HIT = 20
 
+# The set keeps 32 bits of each hash, its *mark*, in the row of its *slot*. So many share a row on average.
+_MARKS_PER_SLOT = 16
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
@@ -71,12 +74,16 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The report by ``key``. Windows that are too many for one broadcast are probed in several passes."""
+    """The report by ``key``. A set that is too large for one broadcast is probed in several passes."""
     windows = materialize(benchmark_windows(benchmark, window_words), "windows")
-    lengths = [row[0] for row in windows.select(F.size("window")).distinct().collect()] or [window_words]
-    passes = max(1, math.ceil(broadcast_shares(windows)))
-    turn = F.pmod(F.xxhash64("item", "window_hash"), F.lit(passes))
-    parts = [materialize(_probe(docs, windows.where(turn == number), lengths), "hits") for number in range(passes)]
+    by_length = dict(windows.groupBy(F.size("window")).count().collect()) or {window_words: 0}
+    slot = F.pmod("window_hash", F.lit(sum(by_length.values()) // _MARKS_PER_SLOT + 1)).alias("slot")
+    hash_set = materialize(windows.groupBy(slot).agg(F.collect_set(_mark()).alias("marks")), "hash-set")
+    passes = max(1, math.ceil(broadcast_shares(hash_set)))
+
+    positions, spelled = _positions(docs, sorted(by_length)).select("*", slot), broadcast_if_small(windows)
+    suspects = (_probe(positions, hash_set.where(F.col("slot") % passes == number)) for number in range(passes))
+    parts = [materialize(_verify(part, spelled), "hits") for part in suspects]
 
     def united(column: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
@@ -86,19 +93,29 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFr
     return found.withColumn("contaminated", (hit > 0) & (WORDS_PER_HIT * hit >= F.col("n_words")))
 
 
-def _probe(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+def _positions(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each run of words of these lengths, with its ``window_hash``. One is ``first``, even in a wordless text."""
     texts = evaluate_once(docs.select(document_key(), "text"), words=_words()).drop("text")
-    positions = (
+    return (
         evaluate_once(texts, hashes=_word_hashes("words"), n_words=F.size("words").cast("long"))
         .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("start", F.explode(indexes(F.greatest(F.size("words") - F.col("length") + 1, F.lit(1)))))
+        .withColumn("window_hash", F.xxhash64(F.slice("hashes", F.col("start") + 1, "length")))
+        .withColumn("first", (F.col("start") == 0) & (F.col("length") == max(lengths)))
     )
-    same_hash = F.xxhash64(F.slice("hashes", F.col("start") + 1, "length")) == F.col("window_hash")
-    same_words = F.slice("words", F.col("start") + 1, "length") == F.col("window")
-    probed = positions.join(F.broadcast(windows), same_hash, "left")
 
-    # The first position stays in any case, so that a clean document is counted in the same scan.
-    verified = probed.where(F.col("window").isNotNull() | (F.col("start") == 0)).select(
+
+def _probe(positions: DataFrame, hash_set: DataFrame) -> DataFrame:
+    """The positions in the set, with their ``passage``. The first stays in any case, to report a clean document."""
+    in_set = F.array_contains("marks", _mark())
+    passage = F.when(in_set, F.slice("words", F.col("start") + 1, "length")).alias("passage")
+    probed = positions.join(F.broadcast(hash_set), "slot", "left").where(in_set | F.col("first"))
+    return probed.select("key", "n_words", "start", "window_hash", passage)
+
+
+def _verify(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    same_words = F.col("passage") == F.col("window")
+    verified = suspects.join(windows, "window_hash", "left").select(
         "key",
         "n_words",
         F.when(same_words, F.struct("start", (F.col("start") + F.size("window") - 1).alias("last"))).alias("span"),
@@ -110,6 +127,10 @@ def _probe(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame
     )
 
 
+def _mark() -> Column:
+    return F.shiftright("window_hash", 32).cast("int")
+
+
 def _words() -> Column:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)

@@ -19,15 +19,19 @@ def broadcast_shares(stored: DataFrame) -> float:
     return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) / limit
 
 
-def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store the smaller side of a join, and mark it for broadcast if it is small enough.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small enough.
 
     A larger one is shuffled. Since it comes straight from files, Spark can then split a hot key's partition.
     """
-    stored = materialize(rows, purpose)
     return F.broadcast(stored) if broadcast_shares(stored) <= 1 else stored
 
 
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store the smaller side of a join, and :func:`broadcast_if_small`."""
+    return broadcast_if_small(materialize(rows, purpose))
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in the column ``key`` of ``keys``."""
     return keyed_rows(docs).join(lookup_table(keys.select("key"), "dropped"), "key", "left_anti").select("row.*")

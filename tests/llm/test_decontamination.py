@@ -1,6 +1,7 @@
 """Benchmark hits against a plain search."""
 
 import re
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -42,8 +43,8 @@ def search(text):
     return len(words), sorted(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-def assert_equals_the_search(spark, texts):
-    report = decontamination.contamination_report(documents(spark, texts), benchmark(spark, ITEMS))
+def assert_equals_the_search(spark, texts, unused_items=()):
+    report = decontamination.contamination_report(documents(spark, texts), benchmark(spark, [*ITEMS, *unused_items]))
     assert tuples(report) == [(doc_id, *search(text)) for doc_id, text in enumerate(texts)]
 
 
@@ -52,8 +53,11 @@ def test_hits_equal_a_plain_search(spark):
     assert_equals_the_search(spark, TEXTS)
 
 
-def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, tiny_broadcasts):
-    assert_equals_the_search(spark, TEXTS)
+@pytest.mark.parametrize(("more_words", "scans"), [(60, 1), (280, 3)], ids=["hashes fit", "hashes don't fit"])
+def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, tiny_broadcasts, more_words, scans):
+    with patch.object(decontamination, "_probe", wraps=decontamination._probe) as probe:
+        assert_equals_the_search(spark, TEXTS, [prose(101, more_words)])
+    assert probe.call_count == scans
 
 
 def test_equal_hashes_of_different_words_are_no_hits(spark, monkeypatch):
