@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.lattice import PieceTrie
-from tapeline.llm.sampling import labelled_sample
+from tapeline.llm.sampling import stratified_sample
 from tapeline.llm.tasks import map_tasks, map_values
 from tapeline.llm.words import Words, sums_of
 
@@ -67,7 +67,7 @@ def train(
     ``vocabulary`` is the content of a SentencePiece model, of which only the pieces are used. Repeated rows count
     once, and an empty table teaches no language.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample_bytes, per_label=True)
+    sample = stratified_sample(docs, "lang", sample_bytes)
     labels, pieces = sample.select("label").distinct(), len(vocabulary_pieces(vocabulary))
     if labels.count() * pieces > MAX_PARAMETERS:
         raise ValueError(f"This vocabulary allows for {MAX_PARAMETERS // pieces} languages at most.")

@@ -1,6 +1,6 @@
 """The bounded sample of labelled texts on which classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.corpus import document_key, whole_text
@@ -11,17 +11,30 @@ from tapeline.scratch import materialize
 MIN_TEXT_BYTES = 500
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int, *, per_label: bool = False) -> DataFrame:
-    """``text``, ``label`` and ``lot`` of labelled documents with at most ``max_bytes`` of text, in all or per label.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
+    """``text``, ``label`` and ``lot`` of labelled documents with at most ``max_bytes`` of text in all.
 
     ``labels`` has ``doc_id`` and ``label``. Documents are drawn whole, in the order of a hash, so the sample
     doesn't depend on partitioning. Null ids and labels are left out, as is a text of over half the bound.
     Repeated rows count once. Texts are fetched only after the draw, so the corpus isn't shuffled.
     """
-    size = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES))
-    sizes = docs.select("doc_id", document_key(), size.alias("size"))
-    known = sizes.join(labels.select("doc_id", "label").dropna(), "doc_id").where(F.col("size") <= max_bytes / 2)
-    stratum = F.col("label") if per_label else F.lit(0)
+    once = labels.select("doc_id", "label").dropna().distinct()
+    known = docs.select("doc_id", document_key(), _size()).join(once, "doc_id").drop("doc_id")
+    return _draw(docs, known, F.lit(0), max_bytes)
+
+
+def stratified_sample(docs: DataFrame, label: str, max_bytes: int) -> DataFrame:
+    """Like :func:`labelled_sample`, with ``max_bytes`` for each value of a column of ``docs``. Ids may be null."""
+    known = docs.select(document_key(), _size(), F.col(label).alias("label")).dropna(subset="label")
+    return _draw(docs, known, F.col("label"), max_bytes)
+
+
+def _size() -> Column:
+    return F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("size")
+
+
+def _draw(docs: DataFrame, known: DataFrame, stratum: Column, max_bytes: int) -> DataFrame:
+    known = known.where(F.col("size") <= max_bytes / 2)
     lot = F.xxhash64("key") / 2.0**64 + 0.5
     known = materialize(known.distinct().withColumns({"stratum": stratum, "lot": lot}), "labelled")
 
