@@ -8,7 +8,6 @@ n-gram costs one entry per slice, and a shard's size doesn't depend on the size
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tapeline.llm.bloom import levels_of
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.tasks import map_groups, map_slices
-from tapeline.llm.words import Words, extend, owners_of
+from tapeline.llm.words import Words, extend, offsets_of, owners_of, utf8_bytes, utf8_texts
 from tapeline.scratch import materialize
 from tapeline.session import shuffle_partitions
 
@@ -52,7 +51,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """``table`` has runs of sorted ``keys`` and their ``counts`` for each ``n``, packed as bytes.
+    """``table`` has runs of sorted ``keys`` and their ``counts`` for each ``shard`` and ``n``, packed as bytes.
 
     ``census[n - 1, level]`` is the number of different n-grams whose count has that level.
     """
@@ -85,8 +84,8 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     """Count the n-grams of all rows, repeated ones too, for n from 1 to ``order``."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
-    run = "n long, keys binary, counts binary"
-    runs = map_slices(docs.select(whole_text()), partial(_count_slice, order, shards), f"shard long, {run}")
+    run = "shard long, n long, keys binary, counts binary"
+    runs = map_slices(docs.select(whole_text()), partial(_count_slice, order, shards), run)
     merged = map_groups(runs, ["n", "shard"], _merge_shard, f"{run}, total long, census array<long>")
     table = materialize(merged, "ngram-counts")
 
@@ -98,35 +97,51 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
 
 def unpack(keys: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts of several runs. Each run stores its counts in as few bytes as its largest needs."""
-    key_runs = [np.frombuffer(run.as_buffer(), "<u8") for run in keys]
-    buffers = (run.as_buffer() for run in counts)
-    count_runs = [np.frombuffer(buffer, f"<u{len(buffer) // len(run)}") for buffer, run in zip(buffers, key_runs)]
-    return np.concatenate(key_runs), np.concatenate(count_runs).astype(np.int64)
+    (key_bytes, key_offsets), (count_bytes, count_offsets) = utf8_bytes(keys), utf8_bytes(counts)
+    lengths = np.diff(key_offsets) // 8
+    digits = np.zeros(len(key_bytes), np.uint8)
+    digits[_stored_bytes(np.diff(count_offsets) // lengths, lengths)] = count_bytes
+    return key_bytes.view("<u8"), digits.view("<i8")
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    narrowest = np.min_scalar_type(counts.max()).newbyteorder("<")
-    return {"keys": keys.astype("<u8").tobytes(), "counts": counts.astype(narrowest).tobytes()}
+def _pack(keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Adjoining runs as bytes, all at once: the larger the corpus, the more and the shorter a slice's runs are."""
+    lengths, widths = np.diff(offsets), (np.frexp(np.maximum.reduceat(counts, offsets[:-1]))[1] + 7) // 8
+    digits = counts.astype("<i8").view(np.uint8)[_stored_bytes(widths, lengths)]
+    return {
+        "keys": utf8_texts(keys.astype("<u8"), 8 * offsets).view(pa.binary()),
+        "counts": utf8_texts(digits, offsets_of(widths * lengths)).view(pa.binary()),
+    }
+
+
+def _stored_bytes(widths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which of the eight bytes of every count its run stores."""
+    return np.repeat(np.arange(8) < widths[:, None], lengths, axis=0).ravel()
+
+
+def _cut_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys: the shards that own any, and the offsets of their runs."""
+    owners = ((keys >> 32) * shards >> 32).view(np.int64)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    return owners[firsts], np.append(firsts, len(keys))
 
 
 def _count_slice(order: int, shards: int, texts: pa.Array) -> pa.RecordBatch:
     runs = []
     for n, (ngrams, fits) in enumerate(Tokens.of(texts).ngrams(order), 1):
         keys, counts = np.unique(ngrams[fits], return_counts=True)
-        targets = ((keys >> 32) * shards >> 32).view(np.int64)
-        for start, stop in pairwise([*np.flatnonzero(np.diff(targets, prepend=-1)), len(keys)]):
-            runs.append({"shard": targets[start], "n": n} | _pack(keys[start:stop], counts[start:stop]))
-    return pa.RecordBatch.from_pylist(runs)
+        owners, offsets = _cut_by_shard(keys, shards)
+        runs.append(pa.record_batch({"shard": owners, "n": np.full(len(owners), n)} | _pack(keys, counts, offsets)))
+    return pa.Table.from_batches(runs).combine_chunks().to_batches()[0]
 
 
 def _merge_shard(runs: pa.Table) -> pa.Table:
-    keys, counts = unpack(runs["keys"], runs["counts"])
+    keys, counts = unpack(runs["keys"].combine_chunks(), runs["counts"].combine_chunks())
     order = np.argsort(keys)
     firsts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
     keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-    merged = []
-    for start in range(0, len(keys), _ENTRIES_PER_ROW):
-        run = slice(start, start + _ENTRIES_PER_ROW)
-        summary = {"total": counts[run].sum(), "census": np.bincount(levels_of(counts[run]))}
-        merged.append({"n": runs["n"][0].as_py()} | _pack(keys[run], counts[run]) | summary)
-    return pa.Table.from_pylist(merged)
+    starts = np.arange(0, len(keys), _ENTRIES_PER_ROW)
+    group = {name: pa.repeat(runs[name][0], len(starts)) for name in ("shard", "n")}
+    census = [np.bincount(levels) for levels in np.split(levels_of(counts), starts[1:])]
+    summary = {"total": np.add.reduceat(counts, starts), "census": census}
+    return pa.table(group | _pack(keys, counts, np.append(starts, len(keys))) | summary)
