@@ -1,8 +1,8 @@
 """An n-gram language model whose counts are held in a log-frequency Bloom filter.
 
 The filter takes about two bytes per n-gram. It is broadcast, and texts are scored in the tasks that read them.
-Its size is bounded: where the corpus has more n-grams than fit, it holds the frequent ones, and the rare ones
-of each text are fetched from the table of counts by a join. None is pruned either way.
+Its size is bounded: where the corpus has more n-grams than fit, it holds the frequent ones. Distinct texts are
+then gathered into bundles, each of which fetches its rare n-grams from the table of counts. None is pruned either way.
 """
 
 from collections.abc import Callable
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm import bloom
-from tapeline.llm.corpus import document_key, whole_text
-from tapeline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, unpack
+from tapeline.llm.corpus import whole_text
+from tapeline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, text_bytes, unpack
 from tapeline.llm.tasks import map_groups, map_slices, map_values
-from tapeline.llm.words import list_array, offsets_of, sums_of
+from tapeline.llm.words import list_array, list_offsets, offsets_of, sorted_distinct, sums_of
 from tapeline.scratch import materialize
 
 MAX_FILTER_BYTES = 128 << 20
@@ -33,6 +33,7 @@ CONTEXT_PRIOR = 1000.0
 _PAGE_WORDS = 1 << 14
 # A task that also holds the filter takes less text at a time than others do.
 _SCORED_BYTES = 1 << 20
+_FIGURES = "struct<n_tokens: long, total: double, rare: array<long>, score: double>"
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,20 @@ class Estimator:
     vocabulary: int
     context_prior: float
 
-    def log_probabilities(self, tokens: Tokens, fetched: pa.ListArray) -> np.ndarray:
-        """Each text's log10 probability. P(w | h) is (c(h w) + prior * P(w | the end of h)) / (c(h) + prior)."""
-        rare, rare_counts = fetched.flatten().flatten()
-        rare_levels = bloom.levels_of(rare_counts.to_numpy())
+    def log_probabilities(self, tokens: Tokens, fetched: pa.Array | None = None) -> np.ndarray:
+        """Each text's log10 probability. P(w | h) is (c(h w) + prior * P(w | the end of h)) / (c(h) + prior).
+
+        ``fetched`` has the levels of the :meth:`absent_ngrams`. Without it, they count as unseen.
+        """
+        absent = None if fetched is None else pa.array(self.absent_ngrams(tokens))
 
         def levels_within(ngrams: np.ndarray, at_most: np.ndarray) -> np.ndarray:
             levels = self._probe(ngrams, at_most)
-            places = pc.index_in(ngrams.view(np.int64), rare)
-            levels[pc.indices_nonzero(places.is_valid()).to_numpy()] = rare_levels[places.drop_null().to_numpy()]
-            return levels
+            if fetched is None:
+                return levels
+            return pc.coalesce(fetched.take(pc.index_in(ngrams, absent)).cast(pa.uint8()), levels).to_numpy()
 
-        levels = levels_within(tokens.hashes, self._highest_levels(len(tokens.hashes)))
+        levels = levels_within(tokens.hashes, np.full(len(tokens.hashes), bloom.levels_of(self.tokens), np.uint8))
         probabilities = word_probabilities(bloom.counts_of(levels).clip(max=self.tokens), self.tokens, self.vocabulary)
         for ngrams, fits in tokens.ngrams(self.order)[1:]:
             # An n-gram is no more frequent than its two parts, which saves probes and removes most false positives.
@@ -67,12 +70,10 @@ class Estimator:
             probabilities = smoothed / (bloom.counts_of(contexts) + self.context_prior)
         return sums_of(np.log10(probabilities), tokens.offsets)
 
-    def absent_ngrams(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's n-grams that the filter doesn't hold."""
-        tokens = Tokens.of(texts)
-        ngrams, fits = (np.column_stack(parts).ravel() for parts in zip(*tokens.ngrams(self.order)))
-        absent = fits & (self._probe(ngrams, self._highest_levels(len(ngrams))) == 0)
-        return list_array(offsets_of(absent)[tokens.offsets * self.order], ngrams[absent].view(np.int64))
+    def absent_ngrams(self, tokens: Tokens) -> np.ndarray:
+        """The sorted, distinct n-grams that the filter doesn't hold."""
+        distinct = sorted_distinct(np.concatenate([ngrams[fits] for ngrams, fits in tokens.ngrams(self.order)]))
+        return distinct[self.filter.levels(distinct, np.full(len(distinct), self.least_level)) < self.least_level]
 
     def _probe(self, ngrams: np.ndarray, at_most: np.ndarray) -> np.ndarray:
         distinct, places = np.unique(ngrams, return_inverse=True)
@@ -81,9 +82,6 @@ class Estimator:
         levels = self.filter.levels(distinct, bounds)
         return (levels * (levels >= self.least_level))[places]
 
-    def _highest_levels(self, length: int) -> np.ndarray:
-        return np.full(length, bloom.levels_of(self.tokens), np.uint8)
-
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -114,15 +112,17 @@ def score(docs: DataFrame, model: BloomLanguageModel, max_broadcast_words: int =
     least_count = int(bloom.LEAST_COUNTS[_least_level_that_fits(counts.census[0], max_broadcast_words)])
     score_words = _frequent_word_scorer(counts, least_count)
 
-    def score_slice(texts: pa.Array, fetched: pa.ListArray) -> pa.StructArray:
+    def score_slice(texts: pa.Array, fetched: pa.Array | None = None) -> pa.StructArray:
         tokens = Tokens.of(texts)
         columns = score_words(tokens) | {"score": estimator.value.log_probabilities(tokens, fetched)}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    figures = "struct<n_tokens: long, total: double, rare: array<long>, score: double>"
-    found = map_values(score_slice, figures, "text", "fetched", slice_length=_SCORED_BYTES)
-    scored = _with_fetched_ngrams(docs, model).withColumn("found", found)
-    scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "key.doc_id", "found.*"), "scores")
+    if estimator.value.least_level == 1:
+        found = map_values(score_slice, _FIGURES, whole_text(), slice_length=_SCORED_BYTES)
+        scored = docs.select("doc_id", found.alias("found"))
+    else:
+        scored = _score_in_bundles(docs, model, score_slice)
+    scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "scores")
 
     rare_counts = materialize(counts.rows(1, below=least_count), "rare-words")
     rare = scored.select("row", F.explode("rare").alias("ngram")).join(rare_counts, "ngram")
@@ -171,17 +171,22 @@ def _build_filter(counts: NgramCounts, least_level: int, size: int) -> bloom.Log
     return bloom.LogFrequencyFilter(pages.ravel()[:size])
 
 
-def _with_fetched_ngrams(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
-    """``key``, ``text``, and as ``fetched`` the counts of those of its n-grams that were too rare for the filter."""
-    texts, estimator = docs.select(document_key(), whole_text().alias("text")), model.estimator
-    least_count = int(bloom.LEAST_COUNTS[estimator.value.least_level])
-    if least_count == 1:
-        return texts.withColumn("fetched", F.array().cast("array<struct<ngram: long, count: long>>"))
-    absent = map_values(lambda part: estimator.value.absent_ngrams(part), "array<long>", "text")
-    wanted = texts.withColumn("absent", absent).select("key", F.explode(F.array_distinct("absent")).alias("ngram"))
-    found = wanted.join(model.counts.rows(model.counts.order, below=least_count), "ngram").groupBy("key")
-    fetched = found.agg(F.collect_set(F.struct("ngram", "count")).alias("fetched"))
-    return texts.join(materialize(fetched, "fetched"), "key", "left")
+def _score_in_bundles(docs: DataFrame, model: BloomLanguageModel, score_slice: Callable[..., pa.Array]) -> DataFrame:
+    """Each row's ``doc_id`` and what is ``found`` for its text. Copies count once, so they can't swell a bundle."""
+    estimator, size = model.estimator, text_bytes(docs)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    bundle = F.pmod(F.xxhash64("text"), F.lit(size // _SCORED_BYTES + 1)).alias("bundle")
+    bundles = texts.groupBy(bundle).agg(F.collect_set("text").alias("texts"))
+    bundles = model.counts.fetch_levels(bundles, lambda tokens: estimator.value.absent_ngrams(tokens), size)
+
+    def score_bundles(lists: pa.ListArray, levels: pa.ListArray) -> pa.ListArray:
+        parts = [score_slice(members.values, fetched.values) for members, fetched in zip(lists, levels)]
+        return list_array(list_offsets(lists), pa.concat_arrays(parts))
+
+    digests = F.transform("texts", lambda text: F.sha2(text, 256)).alias("digest")
+    found = map_values(score_bundles, f"array<{_FIGURES}>", "texts", "levels").alias("found")
+    by_text = bundles.select(digests, found).select(F.inline(F.arrays_zip("digest", "found")))
+    return texts.withColumn("digest", F.sha2("text", 256)).join(materialize(by_text, "text-scores"), "digest")
 
 
 def _frequent_word_scorer(counts: NgramCounts, least_count: int) -> Callable[[Tokens], dict]:

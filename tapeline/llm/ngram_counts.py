@@ -6,6 +6,7 @@ n-gram costs one entry per slice, and a shard's size doesn't depend on the size
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.llm.arrays import indexes
 from tapeline.llm.bloom import levels_of
 from tapeline.llm.corpus import whole_text
-from tapeline.llm.tasks import map_groups, map_slices
-from tapeline.llm.words import Words, extend, offsets_of, owners_of, utf8_bytes, utf8_texts
+from tapeline.llm.tasks import map_groups, map_slices, map_tasks
+from tapeline.llm.words import Words, extend, list_array, list_offsets, offsets_of, owners_of, utf8_bytes, utf8_texts
 from tapeline.scratch import materialize
 from tapeline.session import shuffle_partitions
 
@@ -59,6 +61,7 @@ class NgramCounts:
     table: DataFrame
     census: np.ndarray
     tokens: int
+    shards: int
 
     @property
     def order(self) -> int:
@@ -79,11 +82,29 @@ class NgramCounts:
         runs = self.table.where(F.col("n") <= max_n).select("keys", "counts")
         return map_slices(runs, unpack_rows, "ngram long, count long")
 
+    def fetch_levels(self, bundles: DataFrame, wanted: Callable[[Tokens], np.ndarray], total_bytes: int) -> DataFrame:
+        """Add to each numbered ``bundle`` of ``texts`` the ``levels`` of the sorted n-grams that it wants, or null.
+
+        A bundle sends one array to each shard, and gets a byte per n-gram back. Where the texts' ``total_bytes`` are
+        a multiple of what was counted, each shard is copied into that many lanes, so that its questions stay as few.
+        """
+        lanes = max(1, total_bytes // (self.shards * TEXT_BYTES_PER_SHARD))
+        ask, question = partial(_ask, wanted, self.shards), "shard long, bundle long, wanted array<long>"
+        asked = map_tasks(bundles.select("texts", "bundle"), ask, question).withColumn("lane", F.col("bundle") % lanes)
+        runs = self.table.select("shard", "keys", "counts", F.explode(indexes(F.lit(lanes))).alias("lane"))
+        answer = "shard long, bundle long, levels array<byte>"
+        answers = map_groups(asked.unionByName(runs, True), ["shard", "lane"], _answer, answer)
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shard", "levels"))).levels)
+        return bundles.join(answers.groupBy("bundle").agg(in_order.alias("levels")), "bundle", "left")
+
+
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
 
 def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     """Count the n-grams of all rows, repeated ones too, for n from 1 to ``order``."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
+    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes(docs) / TEXT_BYTES_PER_SHARD))
     run = "shard long, n long, keys binary, counts binary"
     runs = map_slices(docs.select(whole_text()), partial(_count_slice, order, shards), run)
     merged = map_groups(runs, ["n", "shard"], _merge_shard, f"{run}, total long, census array<long>")
@@ -92,7 +113,7 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
     census = np.zeros((order, levels_of(np.iinfo(np.int64).max) + 1), np.int64)
     for n, level, ngrams in table.select("n", F.posexplode("census")).groupBy("n", "pos").sum("col").collect():
         census[n - 1, level] = ngrams
-    return NgramCounts(table, census, table.where(F.col("n") == 1).agg(F.sum("total")).first()[0] or 0)
+    return NgramCounts(table, census, table.where(F.col("n") == 1).agg(F.sum("total")).first()[0] or 0, shards)
 
 
 def unpack(keys: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,3 +166,23 @@ def _merge_shard(runs: pa.Table) -> pa.Table:
     census = [np.bincount(levels) for levels in np.split(levels_of(counts), starts[1:])]
     summary = {"total": np.add.reduceat(counts, starts), "census": census}
     return pa.table(group | _pack(keys, counts, np.append(starts, len(keys))) | summary)
+
+
+def _ask(
+    wanted: Callable[[Tokens], np.ndarray], shards: int, slices: Iterator[list[pa.Array]]
+) -> Iterator[pa.RecordBatch]:
+    for bundles, numbers in slices:
+        for texts, number in zip(bundles, numbers):
+            keys = wanted(Tokens.of(texts.values))
+            owners, offsets = _cut_by_shard(keys, shards)
+            runs = list_array(offsets, keys.view(np.int64))
+            yield pa.record_batch({"shard": owners, "bundle": pa.repeat(number, len(owners)), "wanted": runs})
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    asked, runs = group.filter(group["bundle"].is_valid()), group.filter(group["bundle"].is_null())
+    keys, counts = unpack(runs["keys"].combine_chunks(), runs["counts"].combine_chunks())
+    wanted = asked["wanted"].combine_chunks()
+    places = pc.index_in(wanted.flatten(), pa.array(keys.view(np.int64)))
+    levels = pa.array(levels_of(counts), pa.int8()).take(places).fill_null(0)
+    return asked.select(["shard", "bundle"]).append_column("levels", list_array(list_offsets(wanted), levels))

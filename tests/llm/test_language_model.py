@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tapeline.llm import bloom, corpus, language_model, queries
+from tapeline.llm import bloom, corpus, language_model, ngram_counts, queries
 from tests.compare import tuples
 from tests.llm.texts import ODD_TEXTS, column, documents, prose
 
@@ -82,6 +83,24 @@ def test_scores_follow_the_counts_whatever_fits_into_a_broadcast(spark, order, m
     assert scored["score"][SCORED.index(prose(1, 200))] > scored["score"][-1] + 10
 
 
+def test_fetched_scores_do_not_depend_on_bundles_lanes_or_copies(spark, monkeypatch):
+    model = language_model.train(documents(spark, TRAINING), max_filter_bytes=2000)
+    in_one_bundle = column(language_model.score(documents(spark, SCORED), model), "score")
+    monkeypatch.setattr(language_model, "_SCORED_BYTES", 1000)
+    monkeypatch.setattr(ngram_counts, "TEXT_BYTES_PER_SHARD", 10_000)
+    assert model.estimator.value.least_level > 1
+    assert column(language_model.score(documents(spark, SCORED * 20), model), "score") == in_one_bundle * 20
+
+
+@pytest.mark.parametrize("shards", [1, 7, 25_000_000])
+def test_a_slices_runs_hold_its_counts_however_many_shards_there_are(shards):
+    texts = [*TRAINING, "la " * 70_000]
+    runs = ngram_counts._count_slice(2, shards, pa.array([text or "" for text in texts]))
+    keys, numbers = ngram_counts.unpack(runs["keys"], runs["counts"])
+    assert len(set(keys)) == len(keys)
+    assert sorted(numbers) == sorted(count(texts, 2).values())
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = language_model.train(documents(spark, []))
     assert tuples(language_model.score(documents(spark, ["a b"]), model)) == [(0, 3, 0.0, 0, 0.0)]
