@@ -18,7 +18,7 @@ RootDir = Annotated[str, "the folder for all of the flow's tables and progress"]
 AsOf = Annotated[datetime, "the end of the period, in UTC unless it has an offset (default: now)"]
 PeriodHours = Annotated[int, "the length of the period"]
 Interval = Annotated[float, "seconds from one micro-batch to the next"]
-BlockSize = Annotated[int, "the most rows in a stored block; a micro-batch takes about one per task (default: large)"]
+BlockSize = Annotated[int, "the most rows in a stored block; it also bounds the size of a micro-batch (default: large)"]
 Strict = Annotated[bool, "fail on a faulty row instead of setting it aside"]
 OnStand = Annotated[bool, "the input belongs to the stand"]
 FreshStart = Annotated[bool, "recreate the table and read the feed from its beginning"]

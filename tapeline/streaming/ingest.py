@@ -2,7 +2,7 @@
 
 Every input row ends in exactly one place: the job's output, or its rejects with a reason.
 A consumer stores rows in blocks, which are files, of at most ``block_size`` rows; by default they are
-large. A micro-batch takes about one block per task, and what is left is flushed at the interval.
+large. Of small blocks, a micro-batch takes many per task. What is left is flushed at the interval.
 """
 
 import logging
@@ -17,7 +17,7 @@ from tapeline.operators.decode import decode_frames, decode_messages, encode_mes
 from tapeline.scratch import cached
 from tapeline.sources import layouts
 from tapeline.sources.catalog import open_table
-from tapeline.sources.streams import Source
+from tapeline.sources.streams import Source, stream_many_blocks
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
 from tapeline.streaming.jobs import MicroBatch, StreamJob
@@ -66,7 +66,7 @@ def archive_to_lake(
         messages = decode_messages(batch.rows).drop("trade_ms").withColumn("reason", only_malformed)
         sort_out("Lake", batch, messages, partial(lake.append, block_size=block_size), rejects)
 
-    return StreamJob(topic.stream(block_size), archive, checkpoint_dir, interval_seconds)
+    return StreamJob(stream_many_blocks(topic, block_size), archive, checkpoint_dir, interval_seconds)
 
 
 def fill_serving_table(
@@ -83,6 +83,7 @@ def fill_serving_table(
     """Append every valid message to the serving table, in files that are sorted by symbol and time.
 
     With ``strict``, an invalid message stops the job before anything of its micro-batch is stored.
+    A micro-batch then takes only about one block per task, so that the job stops close to that message.
     With a ``name``, SQL can query the table by it.
     """
     table = open_table(topic.spark, table_dir, layouts.SERVING, name).create()
@@ -94,7 +95,8 @@ def fill_serving_table(
             verdicts.fail_on_rejects(messages.select(rejects.layout.columns))
         sort_out("Serving table", batch, messages, partial(table.append, block_size=block_size), rejects)
 
-    return StreamJob(topic.stream(block_size), fill, checkpoint_dir, interval_seconds)
+    stream = topic.stream(block_size) if strict else stream_many_blocks(topic, block_size)
+    return StreamJob(stream, fill, checkpoint_dir, interval_seconds)
 
 
 def sort_out(

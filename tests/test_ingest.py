@@ -199,6 +199,23 @@ def test_a_backlog_is_stored_whole_in_blocks_of_the_given_size(spark, request, t
     assert blocks.where("largest_block > 300 OR block_count * largest_block < row_count").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("consumer", "layout"),
+    [(ingest.fill_serving_table, layouts.SERVING), (ingest.archive_to_lake, layouts.LAKE)],
+    ids=["serving", "lake"],
+)
+def test_a_backlog_of_many_files_fills_whole_blocks_in_one_batch(spark, topic, folders, tmp_path, consumer, layout):
+    table = Table(spark, f"{tmp_path}/table", layout)
+    for first in range(0, 18, 3):
+        send(topic, *(message(price=price) for price in range(first, first + 3)), "{cut")
+    consumer(topic, table.path, *folders, block_size=4).drain()
+
+    assert len(list(Path(table.path).glob("batch=*"))) == 1
+    assert tuples(table.read().groupBy("_metadata.file_path").count(), "count") == [(2,), (4,), (4,), (4,), (4,)]
+    assert sorted(row.price for row in table.read().collect()) == list(range(18))
+    assert tuples(Table(spark, folders[0], layouts.REJECTED_MESSAGES).read(), "payload") == [("{cut",)] * 6
+
+
 def test_a_query_over_a_snapshot_leaves_nothing_in_the_catalog(spark, empty_dir):
     before = spark.catalog.listDatabases(), spark.catalog.listTables()
     assert queries.feed_to_monthly_table(spark, empty_dir).count() == 1

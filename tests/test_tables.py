@@ -76,6 +76,15 @@ def test_an_append_makes_as_many_file_system_calls_for_many_files_as_for_few(spa
     assert calls[0] == calls[1]
 
 
+def test_the_blocks_of_one_busy_day_are_written_by_several_tasks(spark, table):
+    same_trade = "'A' symbol", "1d price", "1d quantity", "timestamp_ntz '2025-01-01 00:00:00' trade_time"
+    table.append(spark.range(40_000, numPartitions=8).selectExpr(*same_trade), "batch", block_size=1000)
+    sizes = [size for (size,) in tuples(table.read().groupBy("_metadata.file_path").count(), "count")]
+    tasks = {Path(file).name.split("-")[1] for file in table.read().inputFiles()}
+    assert sizes == [1000] * 40
+    assert len(tasks) == min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(priced(spark, 1))
     failing = spark.range(8).selectExpr(
