taker_order_flow: shuffle fills once instead of twice

Symptom: taker_order_flow shuffled 58 MB for a feed of 24 MB.
Evidence: Dropping redelivered fills shuffled 781,748 rows (24 MB), and grouping them into orders shuffled 765,771 rows (26 MB) again.
Fix: Shuffle by order once; one sort drops the copies and sums each order. Partitions with over twice their share keep both shuffles, so a huge order never fills one task. To size them, the decoded fills go to a scratch table, which needs spark.checkpoint.dir on a cluster.
Effect: at 1 GB of input CPU 288 -> 280 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 201 -> 118 MB; at 6 GB of input CPU 859 -> 764 s, shuffle 3.14 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 2.14 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 503 -> 269 MB; with hot keys, at 1 GB of input CPU 275 -> 281 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -1,12 +1,14 @@
 """Market orders, rebuilt from the feed's fills. The stored trades have lost the flag that tells buying from selling."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, bucket_start
 from tapeline.operators.decode import decode_frames
 from tapeline.operators.filters import sound_trades
 from tapeline.operators.verdicts import accepted
+from tapeline.scratch import materialize
+from tapeline.session import shuffle_partitions
 
 _ORDER = ["trade_time", "symbol", "taker_sells"]
 
@@ -14,9 +16,41 @@ _ORDER = ["trade_time", "symbol", "taker_sells"]
 def market_orders(frames: DataFrame) -> DataFrame:
     """The fills that share symbol, millisecond and side, as one order each. A redelivered fill counts once."""
     fills = sound_trades(accepted(decode_frames(frames))).select(*_ORDER, "trade_number", "price", "quantity")
+    # Stored, so that sizing the partitions doesn't decode the feed a second time.
+    fills = materialize(fills.dropna(subset=["taker_sells", "trade_number"]), "fills")
+    is_crowded = _in_crowded_partition(fills)
+    return _ordinary_orders(fills.where(~is_crowded)).unionByName(_crowded_orders(fills.where(is_crowded)))
+
+
+def _in_crowded_partition(fills: DataFrame) -> Column:
+    """Whether a shuffle by order would put the fill into a partition with more than twice its fair share."""
+    partitions = shuffle_partitions(fills.sparkSession)
+    partition = F.pmod(F.hash(*_ORDER), F.lit(partitions))
+    sizes = dict(fills.groupBy(partition).count().collect())
+    fair_share = sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > 2 * fair_share])
+
+
+def _ordinary_orders(fills: DataFrame) -> DataFrame:
+    """Orders from one shuffle. The windows share a sort, which takes less memory than aggregates in one stage."""
+    order = Window.partitionBy(_ORDER)
+    by_fill = order.orderBy("trade_number", "price", "quantity")
+    ranked = fills.withColumns({"position": F.row_number().over(by_fill), "rank": F.rank().over(by_fill)})
+    # The copies of a fill tie, so their rank is the position of the first.
+    totals = ranked.where(F.col("position") == F.col("rank")).select(
+        *_ORDER,
+        "position",
+        F.count("*").over(order).alias("fills"),
+        F.sum("quantity").over(order).alias("quantity"),
+        (F.min("price").over(order) < F.max("price").over(order)).alias("is_sweep"),
+    )
+    return totals.where(F.col("position") == 1).drop("position")
+
+
+def _crowded_orders(fills: DataFrame) -> DataFrame:
+    """The same orders from two shuffles, which spread a huge order or a much repeated fill over many tasks."""
     return (
-        fills.dropna(subset=["taker_sells", "trade_number"])
-        .distinct()
+        fills.distinct()
         .groupBy(_ORDER)
         .agg(
             F.count("*").alias("fills"),

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tapeline.plans.analytics import expected_sql, prices, risk
-from tapeline.sources import snapshot
-from tests.build import BTC, ETH, NAN, at, trades
+from tapeline.plans.analytics import expected_sql, orders, prices, risk
+from tapeline.sources import layouts, snapshot
+from tests.build import BTC, ETH, NAN, XRP, at, frame, numbered, rows, trades
 from tests.compare import assert_same_rows, run_sql, tuples
 
 
@@ -37,3 +37,25 @@ def test_a_drawdown_takes_the_earliest_peak_and_trough(spark):
 def test_lanes_change_no_drawdown(spark, awkward_dir):
     found = risk.deepest_drawdowns(snapshot.read(spark, awkward_dir, "crypto_trades"), min_lane_rows=1)
     assert_same_rows(found, run_sql(expected_sql.DEEPEST_DRAWDOWNS, awkward_dir))
+
+
+@pytest.mark.parametrize("copies", [2, 400], ids=["ordinary", "crowded"])
+def test_only_fills_equal_in_every_field_count_once(spark, copies):
+    repeated = [frame(t=1)] * copies + [frame(t=1, price="100.50")]
+    same_order = [frame(t=1, price="101.0"), frame(t=1, q="4.0"), frame(t=2), frame(t=2)]
+    other_orders = [frame(t=1, time=at(0, 0.001)), frame(t=1, m=False, q="4.0"), frame("", t=1)]
+    # Made up for the test: broken frames, none of which is a fill.
+    broken = [None, "", "{", frame(None), frame(t=None), frame(m=None), frame(T=None), frame(q="0.0")]
+    others = [frame(XRP, time=at(0, second)) for second in range(400)]
+    frames = rows(spark, layouts.FRAMES.fields, numbered([*repeated, *same_order, *other_orders, *broken, *others]))
+    assert tuples(orders.hourly_order_flow(frames)) == [
+        ("", at(0), "sell", 1, 1, 0, 2, 2, 1),
+        (BTC, at(0), "buy", 1, 1, 0, 4, 4, 0.25),
+        (BTC, at(0), "sell", 2, 5, 1, 12, 10, 0.75),
+        (XRP, at(0), "sell", 400, 400, 0, 800, 2, 1),
+    ]
+
+
+@pytest.mark.parametrize("payloads", [[], [None]])
+def test_a_feed_without_fills_has_no_order_flow(spark, payloads):
+    assert tuples(orders.hourly_order_flow(rows(spark, layouts.FRAMES.fields, numbered(payloads)))) == []

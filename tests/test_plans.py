@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tapeline.plans.analytics import queries as analytics
+from tapeline.plans.analytics.orders import market_orders
 from tapeline.plans.marts import queries as marts
 from tapeline.plans.marts import templates
 from tapeline.plans.marts.minute import minute_mart
@@ -72,6 +73,19 @@ def test_the_minute_mart_needs_four_exchanges(spark, sample_dir, final_plan):
     assert tree.count(" Exchange") <= 4
 
 
+def test_order_flow_shuffles_fills_once_and_then_only_hourly_totals(spark, sample_dir, final_plan):
+    tree, _ = final_plan(analytics.taker_order_flow(spark, sample_dir))
+    assert tree.count(" Exchange") == 3
+
+
+@pytest.mark.parametrize("numbers", [range(200), [7] * 200], ids=["huge order", "repeated fill"])
+def test_a_crowded_order_is_summed_in_parts_before_it_meets_in_one_task(spark, final_plan, numbers):
+    frames = rows(spark, layouts.FRAMES.fields, numbered(frame(t=number) for number in numbers))
+    tree, _ = final_plan(market_orders(frames))
+    assert tree.count(" Exchange") == 2
+    assert "Window" not in tree
+
+
 def period_summary(served):
     with templates.as_view(served) as view:
         return templates.run_template(served.sparkSession, templates.PERIOD_SUMMARY, view, at(60), 6)
